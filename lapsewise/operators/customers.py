@@ -174,7 +174,7 @@ def _horizon_steps() -> Steps:
     return [{"expected_reorder_days": horizon}, {"inactivity_ratio": ratio}]
 
 
-def _rounded_period_sum(amount: str, period: policy.Period) -> dict[str, Column]:
+def rounded_period_sum(amount: str, period: policy.Period) -> dict[str, Column]:
     """A period's sum is 0 when there is nothing to add, but unknown if the period is the whole history."""
     name = f"{amount}_{period.name}"
     return {name: to_cents(F.expr(f"if(lines_{period.name} = line_count, {name}, coalesce({name}, 0))"))}
@@ -186,9 +186,9 @@ def _trend_steps() -> Steps:
     trend = rules.behavior_trend(went_silent, F.col("sales_last_90_days"), F.col("sales_previous_90_days"))
     return [
         {
-            **_rounded_period_sum("sales", policy.LAST_PERIOD),
-            **_rounded_period_sum("sales", policy.PREVIOUS_PERIOD),
-            **_rounded_period_sum("profit", policy.LAST_PERIOD),
+            **rounded_period_sum("sales", policy.LAST_PERIOD),
+            **rounded_period_sum("sales", policy.PREVIOUS_PERIOD),
+            **rounded_period_sum("profit", policy.LAST_PERIOD),
         },
         {"behavior_trend": trend},
     ]
@@ -207,8 +207,8 @@ def _value_steps() -> Steps:
             "avg_order_value": quotient(sales, orders),
             "profit_margin_pct": percent(profit, sales),
             "customer_segment": rules.frequency_segment(orders),
-            **_rounded_period_sum("profit", policy.PREVIOUS_PERIOD),
-            **_rounded_period_sum("sales", policy.LAST_YEAR),
+            **rounded_period_sum("profit", policy.PREVIOUS_PERIOD),
+            **rounded_period_sum("sales", policy.LAST_YEAR),
         },
         {
             "lifetime_sales": to_cents(sales),

@@ -41,6 +41,7 @@ def customer_days(lines: DataFrame) -> DataFrame:
             profit="sum(profit)",
             least_order_id="min(order_id)",
             greatest_order_id="max(order_id)",
+            segment="min(segment)",
         )
     )
     orders = lines.groupBy("customer_id", "order_id").agg(*named(order_date="min(order_date)"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.operators import campaigns, ranking
+from lapsewise.operators import campaigns, matching, ranking
 from lapsewise.operators.risk import scored_customers
 from lapsewise.sources.storage import child, materialize, output_folder, write_table
 from lapsewise.sources.tables import read_campaign_tables, read_lines, read_table
@@ -39,3 +39,8 @@ def campaign_lift_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order credited to the last retention contact before it, so that no sale counts twice."""
     return campaigns.campaign_attribution(*read_campaign_tables(spark, data_dir))
+
+
+def matched_campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of campaigns that ran without a control group, against similar uncontacted customers."""
+    return matching.matched_campaign_effect(*read_campaign_tables(spark, data_dir))
