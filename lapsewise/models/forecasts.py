@@ -18,6 +18,9 @@ YEAR_DAYS = 365
 # A customer's value per order day is blended with the typical one as if by this many further days.
 TYPICAL_VALUE_WEIGHT = 2
 
+# A year counts in the fit as at most this multiple of the run rate, so one mistyped amount cannot bend it.
+MAX_GROWTH_FACTOR = 50
+
 _NEXT_ORDER = {"next_order_date": f"min(order_date) {days_ahead(policy.LAPSE_DAYS)}"}
 _LAST_YEAR = {
     f"{measure}_{policy.LAST_YEAR.name}": f"sum({measure}) {days_back(0, policy.LAST_YEAR.oldest)}"
@@ -81,7 +84,7 @@ def sales_holdout(lines: DataFrame) -> Forecast:
     days_per_year = f"order_days / ({tenure}) * {YEAR_DAYS}"
     run_rate = f"({day_value} * {days_per_year})"
 
-    factor = f"greatest(actual_sales, 0) / {run_rate}"
+    factor = f"least(greatest(actual_sales, 0) / {run_rate}, {MAX_GROWTH_FACTOR})"
     model = regression.fit(training, BEHAVIOR_TERMS, factor, family="poisson", weight=days_per_year)
     forecast = model.transform(customers).withColumns(rounded_period_sum("sales", policy.LAST_YEAR))
     predictions = forecast.selectExpr(

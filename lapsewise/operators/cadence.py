@@ -55,7 +55,9 @@ def order_gaps(lines: DataFrame) -> DataFrame:
 
 def reorder_waits(lines: DataFrame) -> DataFrame:
     """Each order day with the wait that it starts: until the next one, or cut off by the end of the data."""
-    days = customer_days(lines).selectExpr("*", f"lead(order_date) OVER ({_ALONG_DAYS}) AS next_order_date")
+    days = customer_days(lines).selectExpr(
+        "customer_id", "order_date", "sales", f"lead(order_date) OVER ({_ALONG_DAYS}) AS next_order_date"
+    )
     return days.withColumns(
         {
             "reordered": F.isnotnull("next_order_date"),

@@ -12,7 +12,6 @@ from lapsewise.operators.customers import customer_lifetime
 from lapsewise.operators.risk import customer_detail
 from lapsewise.plans.ingest import REJECTED_TABLE
 from lapsewise.sources import csv_files, relations
-from lapsewise.sources.orders import read_source
 from lapsewise.sources.storage import child, exists, output_folder, small_table, touch, write_table
 from lapsewise.sources.tables import read_lines, read_table, table_path
 
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine reporting views under their SQL names, and return the size of each."""
-    names = publishing.register_views(read_source(spark, table_path(data_dir, "order_lines")))
+    names = publishing.register_views(read_lines(spark, data_dir))
     publishing.inspect_views(spark)
     sizes = (
         f"SELECT '{name}' AS view_name, count(*) AS row_count, {len(spark.table(name).columns)} AS column_count "
@@ -65,7 +64,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | Non
     exports = publishing.export_reports(read_lines(spark, data_dir), folder)
     checks = publishing.reconcile_reports({name: export.read(spark) for name, export in exports.items()})
     checks = write_table(checks, child(folder, "reconciliation"))
-    for check in checks.where("NOT passed").collect():
+    for check in checks.where(f"NOT {publishing.PASSED}").collect():
         log.error("Check %s failed: found %s, expected %s", check.check_name, check.actual, check.expected)
     return checks
 

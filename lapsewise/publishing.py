@@ -39,6 +39,8 @@ MATRIX_REPORT = "churn_retention_matrix"
 ACTION_REPORT = "churn_action_summary"
 KPI_REPORT = "churn_kpi_summary"
 
+PASSED = "passed"
+
 
 class Export(NamedTuple):
     """A written CSV report."""
@@ -175,5 +177,5 @@ def reconcile_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     totals = amounts.groupBy("check_name").pivot("role", ["actual", "expected", "roundings"]).sum("amount")
     every_check = amounts.sparkSession.tvf.explode(F.lit(list(checks))).toDF("check_name")
     return every_check.join(totals, "check_name", "left").fillna(0).selectExpr(
-        "check_name", "actual", "expected", "abs(actual - expected) * 200 <= roundings AS passed"
+        "check_name", "actual", "expected", f"abs(actual - expected) * 200 <= roundings AS {PASSED}"
     )

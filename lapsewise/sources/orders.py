@@ -53,16 +53,22 @@ def pick_line_columns(frame: DataFrame, columns: Mapping[str, str | Column] | No
 
 
 def to_order_lines(
-    frame: DataFrame, columns: Mapping[str, str | Column] | None = None, id_type: str = "bigint"
+    frame: DataFrame,
+    columns: Mapping[str, str | Column] | None = None,
+    id_type: str = "bigint",
+    date_format: str | None = None,
 ) -> DataFrame:
-    """Map and convert a frame to order lines. Use ``id_type="string"`` for ids such as ``CA-2016-152156``.
+    """Map and convert a frame to order lines. Ids with letters in them need ``id_type="string"``.
 
     Rows without a customer, an order or a date are not order lines and are left out. Text that may be
     malformed belongs in :func:`lapsewise.operators.cleaning.clean_orders`, which keeps what it refuses.
     """
+    picked = pick_line_columns(frame, columns)
+    if date_format:
+        picked = picked.withColumn("order_date", F.to_date("order_date", date_format))
     types = {field.name: field.dataType.simpleString() for field in ORDER_LINES}
     types.update(customer_id=id_type, order_id=id_type)
-    typed = pick_line_columns(frame, columns).selectExpr(*(f"CAST({name} AS {types[name]})" for name in LINE_COLUMNS))
+    typed = picked.selectExpr(*(f"CAST({name} AS {types[name]})" for name in LINE_COLUMNS))
     return typed.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
 
 
@@ -72,10 +78,11 @@ def scan_orders(
     source_format: str = "parquet",
     columns: Mapping[str, str | Column] | None = None,
     id_type: str = "bigint",
+    date_format: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
     """Read one source with :func:`read_source` and convert it with :func:`to_order_lines`."""
-    return to_order_lines(read_source(spark, source, source_format, database), columns, id_type)
+    return to_order_lines(read_source(spark, source, source_format, database), columns, id_type, date_format)
 
 
 def scan_warehouse(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:

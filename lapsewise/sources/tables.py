@@ -27,14 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed order history that the reports start from."""
-    return read_table(spark, data_dir, "order_lines")
+    """The typed order history that the reports start from. Its ids may be numbers or text."""
+    path = table_path(data_dir, "order_lines")
+    lines = spark.read.parquet(path)
+    schemas.require_columns(lines, schemas.LINE_COLUMNS, path)
+    return lines.selectExpr(*schemas.LINE_COLUMNS)
 
 
 def read_campaign_tables(spark: SparkSession, data_dir: str) -> CampaignTables:
     """The contact log, the campaign list and the order history."""
-    names = ("campaign_contacts", "campaigns", "order_lines")
-    return CampaignTables(*(read_table(spark, data_dir, name) for name in names))
+    contacts, campaigns = (read_table(spark, data_dir, name) for name in ("campaign_contacts", "campaigns"))
+    return CampaignTables(contacts, campaigns, read_lines(spark, data_dir))
 
 
 def stream_table(

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from lapsewise.plans.sql import statement
@@ -47,3 +48,9 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str, ordere
     columns, rows = run_sql(statement(name), data_dir)
     assert result.dtypes == columns
     assert_same_rows(result.collect(), rows, ordered)
+
+
+def statement_table(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of the statement called ``name``, with decimals and dates as Python objects."""
+    columns, rows = run_sql(statement(name), data_dir)
+    return pd.DataFrame(rows, columns=[column for column, _ in columns])

@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -50,3 +51,40 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return awkward_data.write_folder(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_data.SCHEMAS, []))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Run all selected cases of a parametrised test at once; each case then waits for its own outcome.
+
+    On inputs this small a job spends its time planning on one core, so several fit beside each other.
+    """
+    running = {}
+
+    def outcome(test, check):
+        for case in request.session.items:
+            if case.function is test.function and case not in running:
+                running[case] = pool.submit(check, **case.callspec.params)
+        return running[test].result()
+
+    pool = ThreadPoolExecutor(6)
+    yield outcome
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
