@@ -15,6 +15,7 @@ from lapsewise.operators.customers import customer_orders, latest_date, latest_p
 from lapsewise.operators.risk import scored_customers, with_risk
 from lapsewise.operators.skew import ROWS_PER_SLICE, heavy_keys, salted_join
 from lapsewise.operators.timeline import customer_days
+from lapsewise.session import shuffle_partitions
 from lapsewise.sources.storage import materialize
 
 RETURN_WINDOW_DAYS = 90
@@ -26,24 +27,31 @@ def order_sequence(lines: DataFrame) -> DataFrame:
     """Give every line the date of the customer's previous line, by date and then order id.
 
     Only the line that opens a customer's day looks back to an earlier day; all others get their own
-    date. Equal lines are counted rather than sorted, and written out again in slices.
+    date. Equal lines are counted rather than sorted, and a huge group of them is written out in slices.
     """
     keys = ["customer_id", "order_id", "order_date"]
-    copies = lines.groupBy(*keys).agg(*named(copies="count(*)"))
+    groups = lines.groupBy(*keys).agg(*named(copies="count(*)"))
     openers = customer_days(lines).selectExpr(
         "customer_id",
         "least_order_id AS order_id",
         "order_date",
-        "0L AS skipped",
         f"lag(order_date) OVER ({_ALONG_DAYS}) AS day_before",
         "true AS opens_day",
     )
-    slices = copies.selectExpr("*", f"explode(sequence(0L, copies - 1, {ROWS_PER_SLICE}L)) AS skipped")
-    return (
-        slices.join(openers, [*keys, "skipped"], "left")
-        .selectExpr("*", f"explode(sequence(1, int(least(copies - skipped, {ROWS_PER_SLICE})))) AS copy")
+    one_slice = f"explode(sequence(1, int(least(copies, {ROWS_PER_SLICE})))) AS copy"
+    first_slices = (
+        groups.join(openers, keys, "left")
+        .selectExpr("*", one_slice)
         .selectExpr(*keys, "if(opens_day AND copy = 1, day_before, order_date) AS previous_order_date")
     )
+    further_slices = (
+        groups.where(f"copies > {ROWS_PER_SLICE}")
+        .selectExpr(*keys, f"explode(sequence(copies - {ROWS_PER_SLICE}, 1L, -{ROWS_PER_SLICE}L)) AS copies")
+        .repartition(shuffle_partitions(lines.sparkSession), *keys, "copies")
+        .selectExpr("*", one_slice)
+        .selectExpr(*keys, "order_date AS previous_order_date")
+    )
+    return first_slices.union(further_slices)
 
 
 def order_gaps(lines: DataFrame) -> DataFrame:

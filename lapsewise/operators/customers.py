@@ -60,13 +60,11 @@ def latest_profile(lines: DataFrame) -> DataFrame:
     The latest line has the greatest date, then the greatest order id. Among lines that still tie, the
     least texts win, nulls last, so the choice never depends on row order.
     """
-    precedence = named(
-        newest_day="-unix_date(order_date)",
-        newest_order=reversed_order(F.col("order_id"), lines.schema["order_id"].dataType),
+    newest_order = reversed_order(F.col("order_id"), lines.schema["order_id"].dataType)
+    texts = (f"isnull({name}), {name}" for name in ("segment", "region", "state", "city", "customer_name"))
+    latest = lines.withColumn("newest_order", newest_order).groupBy("customer_id").agg(
+        *named(line=f"min(struct(-unix_date(order_date), newest_order, {', '.join(texts)}))")
     )
-    for name in ("segment", "region", "state", "city", "customer_name"):
-        precedence += [F.isnull(name), name]
-    latest = lines.groupBy("customer_id").agg(F.min(F.struct(*precedence)).alias("line"))
     return latest.selectExpr("customer_id", *(f"line.{name}" for name in PROFILE_COLUMNS))
 
 
@@ -98,15 +96,20 @@ def customer_totals(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
         anchor = F.lit(as_of)
         lines = lines.where(F.col("order_date") <= anchor)
     aged = lines.withColumn("age", F.datediff(anchor, "order_date"))
-    parts = [_sums(aged), _order_counts(aged), _day_counts(lines), latest_profile(lines)]
+    sums, order_flags, order_counts = _aggregates()
+    orders = aged.groupBy("customer_id", "order_id").agg(*order_flags)
+    parts = [
+        aged.groupBy("customer_id").agg(*sums),
+        orders.groupBy("customer_id").agg(*order_counts),
+        lines.groupBy("customer_id").agg(*named(active_order_days="count(DISTINCT order_date)")),
+        latest_profile(lines),
+    ]
     return reduce(lambda left, right: left.join(right, "customer_id", "left"), parts)
 
 
-def _in_period(period: policy.Period) -> str:
-    return f"age >= {period.youngest} AND age <= {period.oldest}"
-
-
-def _sums(aged: DataFrame) -> DataFrame:
+@built_once
+def _aggregates() -> tuple[list[Column], list[Column], list[Column]]:
+    """Sums over a customer's lines, period flags over an order's lines, and counts over those orders."""
     sums = {
         "analysis_date": "date_add(max(order_date), min(age))",
         "first_order_date": "min(order_date)",
@@ -117,22 +120,15 @@ def _sums(aged: DataFrame) -> DataFrame:
         "lifetime_sales": "sum(sales)",
         "lifetime_profit": "sum(profit)",
     }
-    for period in policy.PERIODS:
-        sums[f"lines_{period.name}"] = f"count_if({_in_period(period)})"
-        for amount in ("sales", "profit"):
-            sums[f"{amount}_{period.name}"] = f"sum({amount}) FILTER (WHERE {_in_period(period)})"
-    return aged.groupBy("customer_id").agg(*named(**sums))
-
-
-def _order_counts(aged: DataFrame) -> DataFrame:
-    flags = {period.name: f"bool_or({_in_period(period)})" for period in policy.PERIODS}
-    counts = {f"orders_{name}": f"count_if({name})" for name in flags}
-    orders = aged.groupBy("customer_id", "order_id").agg(*named(**flags))
-    return orders.groupBy("customer_id").agg(*named(total_orders="count(order_id)", **counts))
-
-
-def _day_counts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("customer_id").agg(*named(active_order_days="count(DISTINCT order_date)"))
+    order_flags, order_counts = {}, {"total_orders": "count(order_id)"}
+    for name, youngest, oldest in policy.PERIODS:
+        in_period = f"age >= {youngest} AND age <= {oldest}"
+        sums[f"lines_{name}"] = f"count(*) FILTER (WHERE {in_period})"
+        sums[f"sales_{name}"] = f"sum(sales) FILTER (WHERE {in_period})"
+        sums[f"profit_{name}"] = f"sum(profit) FILTER (WHERE {in_period})"
+        order_flags[name] = f"bool_or({in_period})"
+        order_counts[f"orders_{name}"] = f"count_if({name})"
+    return named(**sums), named(**order_flags), named(**order_counts)
 
 
 def with_cadence(totals: DataFrame) -> DataFrame:

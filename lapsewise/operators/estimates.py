@@ -21,6 +21,9 @@ SPAN_MONTHS = (1, 3, 12)
 QUANTILE_ACCURACY = 2_000
 ORDER_VALUE_QUANTILES = {"p25_value": 0.25, "p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
 
+# A double holds 15 digits, of which an amount needs four after the point.
+EXACT_DOUBLE_LIMIT = 10**11
+
 # A grid of 2^10 - 1 quantiles adds at most 0.0005 to the sketch's error and is searched in ten steps.
 GRID_BITS = 10
 
@@ -104,12 +107,22 @@ def approx_order_value_quantiles(lines: DataFrame) -> DataFrame:
     heavy = heavy_keys(bands, ["customer_id"], weight="line_count")
     orders = customer_orders(lines).where("order_sales IS NOT NULL")
     banded = salted_join(orders, bands.drop("line_count"), ["customer_id"], heavy, ["order_id"])
-    quantiles = F.percentile_approx("order_sales", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
-    groups = banded.groupBy("churn_risk_band", F.year("order_date").alias("order_year")).agg(
-        *named(order_count="count(*)", quantiles=quantiles)
-    )
-    values = (f"quantiles[{place}] AS {name}" for place, name in enumerate(ORDER_VALUE_QUANTILES))
-    return groups.selectExpr("churn_risk_band", "order_year", "order_count", *values)
+    return order_value_quantiles(banded.withColumn("order_year", F.year("order_date")), ["churn_risk_band", "order_year"])
+
+
+def order_value_quantiles(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the number of orders and sketched quantiles that are each the value of a real order.
+
+    The sketch works in doubles. If a quantile is too large for a double to hold its four places, a second
+    pass looks up the order that it came from.
+    """
+    sketched = F.percentile_approx("order_sales", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
+    groups = materialize(orders.groupBy(*keys).agg(*named(order_count="count(*)", quantiles=sketched)))
+    places = {name: place for place, name in enumerate(ORDER_VALUE_QUANTILES)}
+    if groups.where(f"exists(quantiles, value -> abs(value) >= {EXACT_DOUBLE_LIMIT})").isEmpty():
+        return groups.select(*keys, "order_count", *named(**{name: f"quantiles[{n}]" for name, n in places.items()}))
+    nearest = {name: f"min_by(order_sales, abs(order_sales - quantiles[{n}]))" for name, n in places.items()}
+    return orders.join(groups, keys).groupBy(*keys, "order_count").agg(*named(**nearest))
 
 
 def sampled_kpi_preview(lines: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -37,23 +37,28 @@ def with_percentiles(
     """Add, for each ``name: column``, the mean rank among ties over the number of non-null values.
 
     So 10, 20, 20 and 40 give 0.25, 0.625, 0.625 and 1, which neither ``percent_rank`` nor
-    ``cume_dist`` does. ``customers`` is read several times; pass a stored table.
+    ``cume_dist`` does. Ties are counted before anything is sorted. The columns must share a type, and
+    ``customers`` is read twice; pass a stored table.
     """
-    result = customers
-    for name, column in columns.items():
-        # Structs compare equal where their fields are null, so null groups and values join like others.
-        key = F.struct(*within, column)
-        counts = customers.groupBy(key.alias("ranked")).agg(*named(ties="count(*)"))
-        values = counts.withColumn("value", F.col("ranked")[column]).where("value IS NOT NULL")
-        if within:
-            values = values.withColumn("scope", F.col("ranked").dropFields(column))
-        percentiles = with_positions(values, "value", ["scope"] if within else []).selectExpr(
-            "ranked", f"(at_or_below - (ties - 1) / 2) / at_or_below_overall AS {name}"
-        )
-        heavy = heavy_keys(counts, ["ranked"], weight="ties")
-        keyed = result.withColumn("ranked", key)
-        result = salted_join(keyed, percentiles, ["ranked"], heavy, ["customer_id"], "left").drop("ranked")
-    return result
+    # Structs compare equal where their fields are null, so null groups and values join like any others.
+    scope = "".join(f", {name}" for name in within)
+    keys = {
+        name: f"struct(struct({measure} AS measure{scope}) AS scope, {column} AS value)"
+        for measure, (name, column) in enumerate(columns.items())
+    }
+    cells = customers.selectExpr(f"explode(array({', '.join(keys.values())})) AS ranked")
+    counts = cells.groupBy("ranked").agg(*named(ties="count(*)"))
+    heavy = heavy_keys(counts, ["ranked"], weight="ties")
+    values = counts.selectExpr("*", "ranked.*").where("value IS NOT NULL")
+    percentiles = with_positions(values, "value", ["scope"]).selectExpr(
+        "ranked", "(at_or_below - (ties - 1) / 2) / at_or_below_overall AS percentile"
+    )
+
+    for name, key in keys.items():
+        keyed = customers.selectExpr("*", f"{key} AS ranked")
+        placed = salted_join(keyed, percentiles, ["ranked"], heavy, ["customer_id"], "left")
+        customers = placed.drop("ranked").withColumnRenamed("percentile", name)
+    return customers
 
 
 def with_priority_score(customers: DataFrame) -> DataFrame:

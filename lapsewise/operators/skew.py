@@ -79,18 +79,16 @@ def running_totals(
     """
     keys = [*group, "block"]
     blocked = rows.withColumn("block", block)
+    per_group = f"PARTITION BY {', '.join(group)}" if group else ""
 
-    whole_group = Window.partitionBy(*group).orderBy("block")
-    earlier_blocks = whole_group.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = whole_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = blocked.groupBy(*keys).agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
-    offsets = totals.select(
+    blocks = blocked.groupBy(*keys).agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
+    along_blocks = f"{per_group} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    offsets = blocks.selectExpr(
         *keys,
-        *(F.sum(name).over(earlier_blocks).alias(name) for name in sums),
-        *(F.sum(name).over(all_blocks).alias(f"{name}_overall") for name in sums),
+        *(f"coalesce(sum({name}) OVER ({along_blocks} 1 PRECEDING), 0) AS {name}_before" for name in sums),
+        *(f"sum({name}) OVER ({along_blocks} UNBOUNDED FOLLOWING) AS {name}_overall" for name in sums),
     )
 
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return blocked.join(offsets, keys).withColumns(
-        {name: F.zeroifnull(name) + F.sum(F.expr(value)).over(so_far) for name, value in sums.items()}
-    )
+    in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    local = blocked.selectExpr("*", *(f"sum({value}) OVER ({in_block}) AS {name}" for name, value in sums.items()))
+    return local.join(offsets, keys).withColumns({name: F.expr(f"{name}_before + {name}") for name in sums})

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 # RFC 4180: a quote inside quotes is doubled, a backslash is ordinary, and white space is content.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # Enough optional places for every digit of the smallest double.
 _PLAIN_NUMBER = "0.0" + "#" * 339

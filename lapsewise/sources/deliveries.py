@@ -18,6 +18,9 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD_SCHEMA = StructType([*ORDERS_RAW.fields, StructField("malformed", StringType())])
 
+# from_csv takes U+FFFF for the end of its input, so that character is parsed under a two-character stand-in.
+_STAND_INS = ((chr(0xFFFE), chr(0xFFFE) + "0"), (chr(0xFFFF), chr(0xFFFE) + "1"))
+
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Name, id and time of the delivery that counts for each file. Contents are not read."""
@@ -26,9 +29,17 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
+    for character, stand_in in _STAND_INS:
+        record = F.replace(record, F.lit(character), F.lit(stand_in))
     return F.from_csv(record, _RECORD_SCHEMA.simpleString(), {**DIALECT, "columnNameOfCorruptRecord": "malformed"})
 
 
+def _restored(field: str) -> str:
+    for character, stand_in in reversed(_STAND_INS):
+        field = f"replace({field}, '{stand_in}', '{character}')"
+    return field
+
+
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Cut files into records, and records into the ten raw fields.
 
@@ -57,7 +68,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         "record_number",
         "fault",
         "if(fault IS NULL, NULL, record) AS record",
-        *(f"fields.{name}" for name in LINE_COLUMNS),
+        *(f"{_restored(f'fields.{name}')} AS {name}" for name in LINE_COLUMNS),
     )
 
 

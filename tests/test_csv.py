@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from hypothesis import example, given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
 from lapsewise.plans import ingest
@@ -19,7 +19,7 @@ from tests.awkward_data import NAMES, NOON
 
 HEADER = ",".join(LINE_COLUMNS)
 TEXTS = st.text(st.sampled_from('ab ,"\\\r\n\t#\'\x00\x85\xe9\N{ZERO WIDTH NO-BREAK SPACE}\U0001f600' + chr(0xFFFF)), max_size=6)
-FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.explicit, Phase.generate])
 
 
 def records_in(folder: Path) -> list[list[str]]:

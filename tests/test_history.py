@@ -40,10 +40,10 @@ def test_a_backfill_resumes_and_one_date_can_be_redone(spark, awkward_dir, tmp_p
 
 
 def test_alerts_add_up_over_dates_but_not_over_reruns(spark, tmp_path):
-    earlier = [line(1, 1, 100), line(2, 2, 30)]
+    earlier = [line(1, 1, 100), line(2, 2, 30), line(3, 4, 125)]
     for name, rows in (("first", earlier), ("again", earlier), ("later", [*earlier, line(2, 3, 0)])):
         data_dir = awkward_data.write_folder(tmp_path / name, {"order_lines": rows})
         history.risk_alerts(spark, data_dir, str(tmp_path))
 
     alerts = spark.read.parquet(str(tmp_path / "risk_alerts")).select("alert_date", "customer_id", "churn_risk_band")
-    assert sorted(alerts.collect()) == [(date(2024, 2, 29), 1, "Low Risk"), (date(2024, 3, 30), 1, "High Risk")]
+    assert sorted(alerts.collect()) == [(date(2024, 2, 29), 3, "High Risk"), (date(2024, 3, 30), 1, "High Risk")]
