@@ -4,6 +4,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache, wraps
+from itertools import zip_longest
 from typing import Any, TypeVar
 
 from pyspark import SparkContext
@@ -23,10 +24,10 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
-def with_steps(frame: DataFrame, steps: Steps) -> DataFrame:
-    """Add or replace columns step by step; each step sees the columns of the steps before it."""
-    for columns in steps:
-        frame = frame.withColumns(columns)
+def with_steps(frame: DataFrame, *recipes: Steps) -> DataFrame:
+    """Add or replace columns step by step. Step n of every recipe runs at once, after all steps n - 1."""
+    for steps in zip_longest(*recipes, fillvalue={}):
+        frame = frame.withColumns({name: column for step in steps for name, column in step.items()})
     return frame
 
 

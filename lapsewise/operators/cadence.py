@@ -11,7 +11,7 @@ from lapsewise import policy
 from lapsewise.functions import rules
 from lapsewise.functions.columns import named
 from lapsewise.functions.rounding import EXACT_MONEY, MONEY
-from lapsewise.operators.customers import customer_orders, latest_date, latest_profile, with_reorder_horizon
+from lapsewise.operators.customers import customer_orders, latest_date, latest_profile
 from lapsewise.operators.risk import scored_customers, with_risk
 from lapsewise.operators.skew import ROWS_PER_SLICE, heavy_keys, salted_join
 from lapsewise.operators.timeline import customer_days
@@ -90,14 +90,16 @@ def order_day_cadence(lines: DataFrame) -> DataFrame:
             )
         )
     )
+    horizon = rules.expected_reorder_days(F.col("is_one_time"), rules.gap_or_default(F.col("mean_gap_days")))
     by_day = scored_customers(lines).join(gaps, "customer_id").withColumns(
         {
             "line_score": F.col("churn_risk_score"),
             "line_band": F.col("churn_risk_band"),
-            "avg_days_between_orders": rules.gap_or_default(F.col("mean_gap_days")),
+            "expected_reorder_days": horizon,
+            "inactivity_ratio": rules.inactivity_ratio(F.col("days_since_last_order"), horizon),
         }
     )
-    return with_risk(with_reorder_horizon(by_day)).selectExpr(
+    return with_risk(by_day).selectExpr(
         "customer_id",
         "mean_gap_days",
         "median_gap_days",

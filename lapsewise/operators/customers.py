@@ -131,88 +131,73 @@ def _aggregates() -> tuple[list[Column], list[Column], list[Column]]:
     return named(**sums), named(**order_flags), named(**order_counts)
 
 
-def with_cadence(totals: DataFrame) -> DataFrame:
-    """Add lifespan, silence, mean gap between lines, reorder horizon and inactivity ratio."""
-    return with_reorder_horizon(with_steps(totals, _gap_steps()))
-
+def with_measures(totals: DataFrame) -> DataFrame:
+    """Turn :func:`customer_totals` into the rounded, reportable measures."""
+    return with_steps(totals, _rhythm_steps(), _value_steps(), _recency_steps(), _change_steps())
 
-def with_reorder_horizon(customers: DataFrame) -> DataFrame:
-    """Set the reorder horizon and the inactivity ratio from ``avg_days_between_orders``."""
-    return with_steps(customers, _horizon_steps())
 
+def with_score_inputs(totals: DataFrame) -> DataFrame:
+    """Only those measures that the risk score reads. They need no count of distinct orders."""
+    return with_steps(totals, _rhythm_steps(), _recency_steps())
 
-def with_trend(totals: DataFrame) -> DataFrame:
-    """Round the 90-day sums that the score reads and add the trend label."""
-    return with_steps(totals, _trend_steps())
 
+def with_dated_measures(customers: DataFrame) -> DataFrame:
+    """Only those measures that move with the analysis date, for rows that already carry the others."""
+    return with_steps(customers, _recency_steps(), _change_steps())
 
-def with_measures(totals: DataFrame) -> DataFrame:
-    """Turn ``customer_totals`` into the rounded, reportable measures."""
-    return with_steps(with_trend(with_cadence(totals)), _value_steps())
 
-
-@built_once
-def _gap_steps() -> Steps:
-    gap = rules.mean_gap_days(F.col("customer_lifespan_days"), F.col("line_count"))
-    return [
-        {
-            "customer_lifespan_days": F.datediff("last_order_date", "first_order_date"),
-            "days_since_last_order": F.datediff("analysis_date", "last_order_date"),
-        },
-        {"avg_days_between_orders": rules.gap_or_default(gap)},
-    ]
+def rounded_period_sum(amount: str, period: policy.Period) -> dict[str, Column]:
+    """A period's sum is 0 when there is nothing to add, but unknown if the period is the whole history."""
+    name = f"{amount}_{period.name}"
+    return {name: to_cents(F.expr(f"if(lines_{period.name} = line_count, {name}, coalesce({name}, 0))"))}
 
 
 @built_once
-def _horizon_steps() -> Steps:
+def _rhythm_steps() -> Steps:
+    lifespan = F.datediff("last_order_date", "first_order_date")
+    gap = rules.gap_or_default(rules.mean_gap_days(lifespan, F.col("line_count")))
     horizon = rules.expected_reorder_days(F.col("is_one_time"), F.col("avg_days_between_orders"))
-    ratio = rules.inactivity_ratio(F.col("days_since_last_order"), F.col("expected_reorder_days"))
-    return [{"expected_reorder_days": horizon}, {"inactivity_ratio": ratio}]
+    return [{"customer_lifespan_days": lifespan, "avg_days_between_orders": gap}, {"expected_reorder_days": horizon}]
 
 
-def rounded_period_sum(amount: str, period: policy.Period) -> dict[str, Column]:
-    """A period's sum is 0 when there is nothing to add, but unknown if the period is the whole history."""
-    name = f"{amount}_{period.name}"
-    return {name: to_cents(F.expr(f"if(lines_{period.name} = line_count, {name}, coalesce({name}, 0))"))}
+@built_once
+def _value_steps() -> Steps:
+    sales, profit, orders = F.col("lifetime_sales"), F.col("lifetime_profit"), F.col("total_orders")
+    from_exact_sums = {
+        "avg_line_sales": quotient(sales, F.col("priced_lines")),
+        "avg_order_value": quotient(sales, orders),
+        "profit_margin_pct": percent(profit, sales),
+        "customer_segment": rules.frequency_segment(orders),
+    }
+    return [from_exact_sums, {"lifetime_sales": to_cents(sales), "lifetime_profit": to_cents(profit)}]
 
 
 @built_once
-def _trend_steps() -> Steps:
+def _recency_steps() -> Steps:
     went_silent = F.expr("lines_last_90_days = 0 AND lines_previous_90_days > 0")
     trend = rules.behavior_trend(went_silent, F.col("sales_last_90_days"), F.col("sales_previous_90_days"))
+    ratio = rules.inactivity_ratio(F.col("days_since_last_order"), F.col("expected_reorder_days"))
     return [
         {
+            "days_since_last_order": F.datediff("analysis_date", "last_order_date"),
             **rounded_period_sum("sales", policy.LAST_PERIOD),
             **rounded_period_sum("sales", policy.PREVIOUS_PERIOD),
             **rounded_period_sum("profit", policy.LAST_PERIOD),
         },
         {"behavior_trend": trend},
+        {"inactivity_ratio": ratio},
     ]
 
 
 @built_once
-def _value_steps() -> Steps:
-    sales, profit, orders = F.col("lifetime_sales"), F.col("lifetime_profit"), F.col("total_orders")
-
-    def change(measure: str) -> Column:
-        return rules.change_pct(F.col(f"{measure}_last_90_days"), F.col(f"{measure}_previous_90_days"))
-
+def _change_steps() -> Steps:
+    changes = (
+        rules.change_pct(F.col(f"{measure}_last_90_days"), F.col(f"{measure}_previous_90_days"))
+        for measure in ("orders", "sales", "profit")
+    )
     return [
-        {
-            "avg_line_sales": quotient(sales, F.col("priced_lines")),
-            "avg_order_value": quotient(sales, orders),
-            "profit_margin_pct": percent(profit, sales),
-            "customer_segment": rules.frequency_segment(orders),
-            **rounded_period_sum("profit", policy.PREVIOUS_PERIOD),
-            **rounded_period_sum("sales", policy.LAST_YEAR),
-        },
-        {
-            "lifetime_sales": to_cents(sales),
-            "lifetime_profit": to_cents(profit),
-            "order_change_pct": change("orders"),
-            "sales_change_pct": change("sales"),
-            "profit_change_pct": change("profit"),
-        },
+        rounded_period_sum("profit", policy.PREVIOUS_PERIOD) | rounded_period_sum("sales", policy.LAST_YEAR),
+        dict(zip(CHANGE_COLUMNS, changes)),
     ]
 
 

@@ -17,7 +17,7 @@ from lapsewise.operators.cadence import reorder_waits
 from lapsewise.operators.customers import date_span, latest_date
 from lapsewise.operators.risk import scored_customers
 from lapsewise.operators.summaries import kpi_summary
-from lapsewise.operators.timeline import score_probes, timeline_at, timeline_on
+from lapsewise.operators.timeline import SO_FAR, score_probes, timeline_at, timeline_on
 from lapsewise.sources.storage import small_table
 
 SNAPSHOT_COLUMNS = (
@@ -166,7 +166,8 @@ def churn_countdown(lines: DataFrame) -> DataFrame:
     """The day on which each unflagged customer will be flagged if they buy nothing more.
 
     A score can change only when the silence or the inactivity ratio crosses a threshold, or when an
-    order day leaves one of the two periods. Only those days are scored.
+    order day leaves one of the two periods. Only those days are scored, on a timeline of the last 180
+    days; the probes bring the lifetime totals along, since those no longer change.
     """
     half_a_hundredth = Decimal("0.005")
     silences = [
@@ -174,24 +175,31 @@ def churn_countdown(lines: DataFrame) -> DataFrame:
         *(str(status.min_days) for status in policy.STATUSES[1:]),
         *(f"int(ceil(expected_reorder_days * {ratio - half_a_hundredth}))" for ratio, _ in policy.RATIO_POINTS[1:]),
     ]
+    lifetime = ("first_order_date", "line_count", "is_one_time")
     thresholds = (
         scored_customers(lines)
         .where(f"days_since_last_order <= {policy.LAPSE_DAYS}")
         .selectExpr("*", f"explode(array({', '.join(silences)})) AS silence")
         .where(f"silence >= days_since_last_order AND silence <= {policy.CHURNED.min_days}")
-        .selectExpr("customer_id", "date_add(last_order_date, silence) AS analysis_date")
+        .selectExpr(
+            "customer_id",
+            "date_add(last_order_date, silence) AS analysis_date",
+            *(f"{name} AS final_{name}" for name in lifetime),
+        )
     )
-    ages = f"array({policy.LAST_PERIOD.oldest + 1}, {policy.PREVIOUS_PERIOD.oldest + 1})"
+    lookback = max(policy.PREVIOUS_PERIOD.oldest, policy.LAPSE_DAYS)
+    recent_lines = lines.where(F.col("order_date") >= days_before_end(lines, lookback))
+    exit_ages = f"array({policy.LAST_PERIOD.oldest + 1}, {policy.PREVIOUS_PERIOD.oldest + 1})"
     period_exits = (
-        lines.where(F.col("order_date") >= days_before_end(lines, policy.PREVIOUS_PERIOD.oldest))
-        .select("customer_id", "order_date")
+        recent_lines.select("customer_id", "order_date")
         .distinct()
-        .selectExpr("*", f"explode({ages}) AS age")
+        .selectExpr("*", f"explode({exit_ages}) AS age")
         .selectExpr("customer_id", "date_add(order_date, age) AS analysis_date")
         .where(F.col("analysis_date") > latest_date(lines))
     )
 
-    scored = score_probes(timeline_at(lines, thresholds.union(period_exits)))
+    timeline = timeline_at(recent_lines, thresholds.unionByName(period_exits, allowMissingColumns=True))
+    scored = score_probes(timeline, **{name: f"max(final_{name}) {SO_FAR}" for name in lifetime})
     result = "struct(analysis_date, churn_risk_score, days_since_last_order, churn_flag)"
     outlook = scored.groupBy("customer_id").agg(
         *named(today=f"min({result})", flagged=f"min({result}) FILTER (WHERE churn_flag = 1)")

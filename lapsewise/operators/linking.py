@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewise import policy
 from lapsewise.functions.columns import named
-from lapsewise.operators.skew import heavy_keys, salted_join
+from lapsewise.operators.skew import ROWS_PER_SLICE, heavy_keys, salted_join
 from lapsewise.sources.storage import materialize
 
 IDENTITY = ["customer_name", "state", "city"]
@@ -17,7 +17,7 @@ def account_links(lines: DataFrame) -> DataFrame:
     An identity shared by n accounts gives n - 1 links, not every pair.
     """
     complete = " AND ".join(f"{name} != ''" for name in IDENTITY)
-    members = lines.where(complete).select(*IDENTITY, "customer_id").distinct()
+    members = lines.where(f"customer_id IS NOT NULL AND {complete}").select(*IDENTITY, "customer_id").distinct()
     shared = members.groupBy(*IDENTITY).agg(*named(parent="min(customer_id)", accounts="count(*)"))
     shared = shared.where("accounts > 1")
     links = salted_join(members, shared, IDENTITY, heavy_keys(shared, IDENTITY, "accounts"), ["customer_id"])
@@ -29,34 +29,31 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). The number of links never grows, and a chain of n accounts takes
-    about log n passes. Each step is stored, so a lost executor repeats only that step.
+    about log n passes. Each pass is stored, so a lost executor repeats only part of that pass.
     """
-    links = materialize(links.distinct())
-    while not _forms_stars(links):
-        links = materialize(_merge_parents(materialize(_skip_to_grandparents(links))))
-    return links
-
-
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(*named(least="min(parent)"))
-
-
-def _skip_to_grandparents(links: DataFrame) -> DataFrame:
-    above = _least_parents(links).withColumnRenamed("child", "parent")
-    joined = salted_join(links, above, ["parent"], heavy_keys(links, ["parent"]), ["child"], "left")
-    return joined.selectExpr("child", "coalesce(least, parent) AS parent").distinct()
-
-
-def _merge_parents(links: DataFrame) -> DataFrame:
-    joined = salted_join(links, _least_parents(links), ["child"], heavy_keys(links, ["child"]), ["parent"])
-    return joined.selectExpr("if(parent = least, child, parent) AS child", "least AS parent").distinct()
+    while True:
+        links = materialize(links.distinct())
+        ends = links.unpivot([], ["child", "parent"], "role", "account")
+        accounts = ends.groupBy("account").agg(*named(links="count(*)", is_child="bool_or(role = 'child')"))
+        # A child that occurs in just one link has one parent and is nobody's parent itself.
+        unsettled, most_links = accounts.selectExpr("bool_or(is_child AND links > 1)", "max(links)").first()
+        if not unsettled:
+            return links
+
+        has_hubs = most_links > ROWS_PER_SLICE
+        grandparents = _with_least_parent(links, "parent", has_hubs)
+        links = grandparents.selectExpr("child", "coalesce(least, parent) AS parent").distinct()
+        links = _with_least_parent(links, "child", has_hubs).selectExpr(
+            "if(parent = least, child, parent) AS child", "least AS parent"
+        )
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every child occurs in just one link, and so is nobody's parent."""
-    ends = links.unpivot([], ["child", "parent"], "role", "account")
-    roles = ends.groupBy("account").agg(*named(links="count(*)", is_child="bool_or(role = 'child')"))
-    return roles.where("is_child AND links > 1").isEmpty()
+def _with_least_parent(links: DataFrame, end: str, has_hubs: bool) -> DataFrame:
+    """Add ``least``, the least parent of the account at the given ``end`` of each link, if it has any."""
+    least = links.groupBy("child").agg(*named(least="min(parent)")).withColumnRenamed("child", end)
+    if has_hubs:
+        return salted_join(links, least, [end], heavy_keys(links, [end]), ["child", "parent"], "left")
+    return links.join(least, end, "left")
 
 
 def linked_accounts(lines: DataFrame) -> DataFrame:

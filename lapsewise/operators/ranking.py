@@ -93,9 +93,15 @@ def priority_order() -> list[Column]:
     return [F.desc("retention_priority_score"), F.desc_nulls_last("lifetime_sales"), F.asc("customer_id")]
 
 
+def ranked_detail(detail: DataFrame) -> DataFrame:
+    """:func:`with_priority_rank` for a wide stored table: four columns are ranked, and joined back once."""
+    ranks = with_priority_rank(detail.select("customer_id", "churn_risk_score", *VALUE_PERCENTILES.values()))
+    return detail.join(ranks.select("customer_id", *PRIORITY_COLUMNS), "customer_id")
+
+
 def priority_rank(detail: DataFrame) -> DataFrame:
     """All customers with their priority score, rank and group, in outreach order."""
-    return with_priority_rank(materialize(detail)).orderBy(*priority_order())
+    return ranked_detail(materialize(detail)).orderBy(*priority_order())
 
 
 def first_priorities(scored: DataFrame, k: int = 10) -> DataFrame:

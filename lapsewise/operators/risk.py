@@ -1,12 +1,14 @@
 """The rule-based churn score, with its band, status, flags and recommended action."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
 from lapsewise.functions import rules
 from lapsewise.functions.columns import Steps, built_once, with_steps
-from lapsewise.operators.customers import PROFILE_COLUMNS, AsOf, customer_features
+from lapsewise.operators.customers import PROFILE_COLUMNS, AsOf, customer_features, latest_date
 
 POINT_COLUMNS = (
     "recency_points", "ratio_points", "trend_points", "silence_points", "one_time_points", "loss_points",
@@ -67,6 +69,16 @@ def scored_customers(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     return with_risk(customer_features(lines, as_of))
 
 
+def shortlist(lines: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``pick(scored_customers(lines))`` for a top-k ``pick`` by score and value, at a third of the cost.
+
+    The k customers are found from the one-shuffle score. Their names, places and distinct counts are then
+    worked out from their own lines alone.
+    """
+    picked = [row.customer_id for row in pick(scored_customers(lines)).select("customer_id").collect()]
+    return pick(scored_customers(lines.where(F.col("customer_id").isin(picked)), latest_date(lines)))
+
+
 def risk_score(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Each customer's score beside the six components that add up to it."""
     return scored_customers(lines, as_of).selectExpr("customer_id", *POINT_COLUMNS, "churn_risk_score")

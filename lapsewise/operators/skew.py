@@ -16,13 +16,16 @@ HEAVY_KEY_LIMIT = 2_000
 DAYS_PER_BIN = 64
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The keys that are too frequent for one task, each with its number of ``slices``.
 
-    If ``rows`` is already aggregated, ``weight`` names the column that holds its row counts.
+    If ``rows`` already has one row per key, ``weight`` names the column that holds the row counts.
     """
-    slices = f"CAST(least(ceil(sum({weight}) / {ROWS_PER_SLICE}), {MAX_SLICES}) AS int)"
-    sliced = rows.groupBy(*keys).agg(*named(slices=slices)).where("slices > 1")
+    if weight is None:
+        rows, weight = rows.groupBy(*keys).count(), "count"
+    sliced = rows.where(f"{weight} > {ROWS_PER_SLICE}").selectExpr(
+        *keys, f"int(least(ceil({weight} / {ROWS_PER_SLICE}), {MAX_SLICES})) AS slices"
+    )
     return sliced.orderBy(F.desc("slices"), *keys).limit(HEAVY_KEY_LIMIT)
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from lapsewise import policy
 from lapsewise.functions.columns import array_literal, named
 from lapsewise.functions.rounding import MONEY
-from lapsewise.operators.customers import with_cadence, with_trend
+from lapsewise.operators.customers import with_score_inputs
 from lapsewise.operators.risk import with_risk
+from lapsewise.session import shuffle_partitions
 
 _ALONG_DAYS = "PARTITION BY customer_id ORDER BY day"
 SO_FAR = f"OVER ({_ALONG_DAYS} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -61,7 +62,7 @@ def timeline_on(lines: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     The probes are made from each customer's first row, after the shuffle, so they never travel.
     """
-    days = customer_days(lines)
+    days = customer_days(lines).repartition(shuffle_partitions(lines.sparkSession), "customer_id")
     is_first = F.expr("row_number() OVER (PARTITION BY customer_id ORDER BY order_date) = 1")
     own_date = F.array("order_date")
     row_dates = F.when(F.col("is_first"), F.concat(own_date, array_literal(dates, "date"))).otherwise(own_date)
@@ -78,6 +79,7 @@ def score_probes(timeline: DataFrame, **further_windows: str) -> DataFrame:
     """The risk result of each probe, from the lines dated on or before it.
 
     A probe that precedes the customer's first line has a null ``line_count``, and its labels mean nothing.
+    ``further_windows`` add columns, or replace totals of the same name.
     """
     totals = {
         "first_order_date": f"min(order_date) {SO_FAR}",
@@ -91,5 +93,5 @@ def score_probes(timeline: DataFrame, **further_windows: str) -> DataFrame:
         in_period = days_back(period.youngest, period.oldest)
         for measure in ("lines", "sales", "profit"):
             totals[f"{measure}_{period.name}"] = f"coalesce(sum({measure}) {in_period}, 0)"
-    probes = timeline.select("*", *named(**totals, **further_windows)).where("order_date IS NULL")
-    return with_risk(with_trend(with_cadence(probes)))
+    probes = timeline.select("*", *named(**totals | further_windows)).where("order_date IS NULL")
+    return with_risk(with_score_inputs(probes))

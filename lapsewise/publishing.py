@@ -112,7 +112,7 @@ def export_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
         return reduce(lambda a, b: a | b, in_parallel(spark, *steps))
 
     def ranked_report(detail: DataFrame) -> dict[str, Export]:
-        ranked = ranking.with_priority_rank(detail)
+        ranked = ranking.ranked_detail(detail)
         written, _ = in_parallel(
             spark,
             partial(export, DETAIL_REPORT, ranked.orderBy(*ranking.priority_order())),

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.operators.skew import heavy_keys, salted_join
 from lapsewise.schemas import LINE_COLUMNS, ORDER_LINES, REQUIRED_COLUMNS, require_columns
 from lapsewise.sources.csv_files import read_csv
 from lapsewise.sources.relations import Database, read_relation
@@ -89,8 +90,8 @@ def scan_warehouse(spark: SparkSession, location: str, source_format: str = "par
     """Order lines from the six tables of a TPC-H style warehouse in a folder or a catalog schema.
 
     Such a warehouse has no cost or city. Retail price stands in for cost, and the nation with the order
-    key's remainder by seven for the city. No join is hinted: Spark broadcasts a side only when its size
-    allows, and adaptive execution splits the partition of a dominant customer, order or part.
+    key's remainder by seven for the city. Customers are joined to orders rather than to lines, with
+    dominant ones split. No table is hinted as small: Spark broadcasts one only when its size allows.
     """
 
     def table(name: str) -> DataFrame:
@@ -112,9 +113,10 @@ def scan_warehouse(spark: SparkSession, location: str, source_format: str = "par
     )
     places = table("nation").join(table("region"), F.expr("n_regionkey = r_regionkey"))
     customers = table("customer").join(places, F.expr("c_nationkey = n_nationkey"))
-    sold = items.join(table("orders"), F.expr("l_orderkey = o_orderkey")).join(
-        customers, F.expr("o_custkey = c_custkey")
-    )
+    orders = table("orders")
+    owners = customers.withColumnRenamed("c_custkey", "o_custkey")
+    owned = salted_join(orders, owners, ["o_custkey"], heavy_keys(orders, ["o_custkey"]), ["o_orderkey"])
+    sold = items.join(owned, F.expr("l_orderkey = o_orderkey"))
     return to_order_lines(
         sold,
         {

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from lapsewise.functions.columns import named
 from lapsewise.operators.campaigns import IS_TREATED
 from lapsewise.operators.changes import placed_events
+from lapsewise.session import in_parallel
 from lapsewise.sources.batches import AppendTable, KeyedTable
 from lapsewise.sources.storage import child
 
@@ -73,8 +74,11 @@ class CampaignConversions:
 
     def process(self, rows: DataFrame, batch: int) -> None:
         """Match the new contacts, and again the earlier contacts that a new order may convert."""
-        new_contacts = self.contacts.append(rows.where("contact_id IS NOT NULL").distinct(), batch)
-        new_orders = self.orders.append(rows.where("event_id IS NOT NULL").distinct(), batch)
+        new_contacts, new_orders = in_parallel(
+            rows.sparkSession,
+            lambda: self.contacts.append(rows.where("contact_id IS NOT NULL").distinct(), batch),
+            lambda: self.orders.append(rows.where("event_id IS NOT NULL").distinct(), batch),
+        )
 
         within_reach = F.col("micros") >= new_orders.agg(F.min("micros") - CONVERSION_WINDOW).scalar()
         buyers = new_orders.select("customer_id").distinct()

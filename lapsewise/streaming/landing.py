@@ -10,6 +10,7 @@ from lapsewise.functions.rounding import exact_total
 from lapsewise.operators.changes import VALID, event_total, placed_events, with_event_checks
 from lapsewise.operators.cleaning import accepted_lines, rejected_lines, validate_orders
 from lapsewise.schemas import ORDER_FEED, ORDER_LINES, ORDERS_RAW
+from lapsewise.session import in_parallel
 from lapsewise.sources import deliveries
 from lapsewise.sources.batches import AppendTable, KeyedTable
 from lapsewise.sources.storage import child, materialize
@@ -41,8 +42,11 @@ class EventLanding:
         earliest = events.agg(F.min("sent_at")).scalar()
         landed = self._landed(batch - 1).where(F.col("sent_at") >= earliest)
         fresh = materialize(with_event_checks(events.distinct().join(landed, "event_id", "anti")))
-        self.events.append(fresh.where(f"status = '{VALID}'"), batch)
-        self.quarantine.append(fresh.where(f"status != '{VALID}'"), batch)
+        in_parallel(
+            events.sparkSession,
+            lambda: self.events.append(fresh.where(f"status = '{VALID}'"), batch),
+            lambda: self.quarantine.append(fresh.where(f"status != '{VALID}'"), batch),
+        )
 
     def result(self) -> DataFrame:
         """Every event, valid or not, with its checks."""
@@ -111,9 +115,12 @@ class FileLanding:
         origin = ("file_name", "delivery_id", "record_number")
         rejected = rejected_lines(records, *origin).withColumnRenamed("reject_reason", "reason")
         refused = deliveries.unreadable_records(judged).unionByName(rejected, allowMissingColumns=True)
-        self.clean.replace(accepted_lines(records, *origin), batch, cleared=files)
-        self.quarantine.replace(refused, batch, cleared=files)
-        self.ledger.replace(_ledger_entries(judged), batch)
+        in_parallel(
+            arrivals.sparkSession,
+            lambda: self.clean.replace(accepted_lines(records, *origin), batch, cleared=files),
+            lambda: self.quarantine.replace(refused, batch, cleared=files),
+            lambda: self.ledger.replace(_ledger_entries(judged), batch),
+        )
 
     def result(self) -> DataFrame:
         """The ledger: one row per file name."""

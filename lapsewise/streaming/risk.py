@@ -2,45 +2,54 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
 from lapsewise.operators.changes import change_lines
-from lapsewise.operators.customers import PERIOD_COUNTS, PERIOD_SUMS, customer_totals, with_measures
-from lapsewise.operators.risk import DETAIL_COLUMNS, INDICATOR_COLUMNS, with_risk
+from lapsewise.operators.customers import (
+    LIFETIME_COLUMNS,
+    PERIOD_COUNTS,
+    PERIOD_SUMS,
+    PROFILE_COLUMNS,
+    customer_features,
+    customer_totals,
+    with_dated_measures,
+)
+from lapsewise.operators.risk import DETAIL_COLUMNS, INDICATOR_COLUMNS, scored_customers, with_risk
 from lapsewise.operators.skew import heavy_keys, salted_join
 from lapsewise.operators.summaries import kpi_summary, segment_summary
+from lapsewise.session import in_parallel
 from lapsewise.sources.batches import KeyedTable
 from lapsewise.sources.storage import child, materialize, write_table
 from lapsewise.streaming.orders import OrderBook
 
-_DATED_COLUMNS = ("analysis_date", *PERIOD_COUNTS, *PERIOD_SUMS)
+# The results that depend only on a customer's own lines, and not on the analysis date.
+_UNDATED_COLUMNS = {
+    *LIFETIME_COLUMNS, *PROFILE_COLUMNS, "line_count", "customer_lifespan_days", "expected_reorder_days",
+    "customer_segment",
+}
 
 
 class RiskTable:
     """Risk results that equal a full rebuild after every batch, without being one.
 
-    Lifetime totals do not depend on the analysis date, so they are stored and redone only for customers
-    whose orders changed. While the analysis date stands, only those customers are rescored. When it
-    moves, everybody is, from their stored totals and the last 180 days of lines.
+    Lifetime measures are redone only for customers whose orders changed. While the analysis date stands,
+    only those customers are rescored. When it moves, everybody is, from their stored lifetime measures
+    and the last 180 days of lines.
     """
 
     columns: Sequence[str] = INDICATOR_COLUMNS
 
     def __init__(self, history: DataFrame, folder: str):
-        spark = history.sparkSession
-        totals = customer_totals(history)
-        lifetimes = totals.drop(*_DATED_COLUMNS)
-        results = with_risk(with_measures(totals)).selectExpr(*self.columns)
+        initial = scored_customers(history).selectExpr(*self.columns, "line_count")
         self.folder = folder
         self.book = OrderBook(history, folder)
-        self.lifetimes = KeyedTable(spark, child(folder, "customer_lifetimes"), lifetimes.schema, ["customer_id"])
-        self.table = KeyedTable(spark, child(folder, "customer_risk"), results.schema, ["customer_id"])
+        self.table = KeyedTable(history.sparkSession, child(folder, "customer_risk"), initial.schema, ["customer_id"])
         if self.table.last_batch() is None:
-            stored = self.lifetimes.overwrite(lifetimes, 0)
-            self.table.overwrite(_score(stored, history, _analysis_date(stored)), 0)
+            self.table.overwrite(initial, 0)
 
     def process(self, events: DataFrame, batch: int) -> None:
         """Apply a batch of feed events and bring the risk table up to date."""
@@ -48,22 +57,23 @@ class RiskTable:
         moved_lines = self.book.replaced_lines(changes, batch).unionByName(change_lines(changes))
         touched = materialize(moved_lines.select("customer_id").distinct())
 
-        before = self.lifetimes.read(batch - 1)
+        kept_columns = [name for name in self.table.schema.names if name in _UNDATED_COLUMNS]
+        before = self.table.read(batch - 1).selectExpr(*kept_columns)
         lines = self.book.lines(batch)
         heavy = heavy_keys(before, ["customer_id"], weight="line_count")
-        their_lines = salted_join(lines, touched, ["customer_id"], heavy, ["order_id", "sales"])
-        their_totals = self.lifetimes.replace(customer_totals(their_lines), batch, cleared=touched)
+        their_lines = salted_join(lines, touched, ["customer_id"], heavy, ["order_id"])
+        theirs = materialize(customer_features(their_lines).selectExpr(*kept_columns))
 
-        after = self.lifetimes.read(batch)
-        today = _analysis_date(after)
-        if today == _analysis_date(before):
-            self.table.replace(_score(their_totals, their_lines, today), batch, cleared=touched)
+        after = before.join(touched, "customer_id", "anti").unionByName(theirs)
+        previous_date, today = in_parallel(lines.sparkSession, *(partial(_last_day, rows) for rows in (before, after)))
+        if today == previous_date:
+            self.table.replace(_rescored(theirs, their_lines, today), batch, cleared=touched)
         else:
-            self.table.overwrite(_score(after, lines, today), batch)
+            self.table.overwrite(_rescored(after, lines, today), batch)
 
     def result(self) -> DataFrame:
         """One row per customer who has a line."""
-        return self.table.read()
+        return self.table.read().drop("line_count")
 
 
 class RiskDashboard(RiskTable):
@@ -83,17 +93,21 @@ class RiskDashboard(RiskTable):
 
     def _publish_summaries(self, batch: int) -> None:
         detail = self.table.read(batch)
-        write_table(kpi_summary(detail), child(self.folder, "kpi_summary"))
-        write_table(segment_summary(detail), child(self.folder, "segment_summary"))
+        in_parallel(
+            detail.sparkSession,
+            lambda: write_table(kpi_summary(detail), child(self.folder, "kpi_summary")),
+            lambda: write_table(segment_summary(detail), child(self.folder, "segment_summary")),
+        )
 
 
-def _analysis_date(lifetimes: DataFrame) -> date | None:
-    return lifetimes.agg(F.max("last_order_date")).first()[0]
+def _last_day(customers: DataFrame) -> date | None:
+    return customers.agg(F.max("last_order_date")).first()[0]
 
 
-def _score(lifetimes: DataFrame, lines: DataFrame, today: date | None) -> DataFrame:
+def _rescored(customers: DataFrame, lines: DataFrame, today: date | None) -> DataFrame:
     anchor = F.lit(today).cast("date")
     recent_lines = lines.where(F.col("order_date") >= F.date_sub(anchor, policy.PREVIOUS_PERIOD.oldest))
     recent = customer_totals(recent_lines, anchor).selectExpr("customer_id", *PERIOD_COUNTS, *PERIOD_SUMS)
-    totals = lifetimes.join(recent, "customer_id", "left").fillna(0, list(PERIOD_COUNTS))
-    return with_risk(with_measures(totals.withColumn("analysis_date", anchor)))
+    joined = customers.join(recent, "customer_id", "left").fillna(0, list(PERIOD_COUNTS))
+    dated = joined.withColumns({"analysis_date": anchor, "is_one_time": F.expr("total_orders = 1")})
+    return with_risk(with_dated_measures(dated))

@@ -89,9 +89,9 @@ def test_scheduled_runs_over_a_growing_feed_equal_a_rebuild(request, side_by_sid
 
         merged = lines_frame(spark, run_sql(statement("merge_order_changes"), str(folder / "in"))[1])
         stored = table(merged, str(folder / "out")).table
-        expected = rebuild(merged).collect()
-        assert_same_rows(stored.read(2).collect(), expected)
-        assert_same_rows(stored.read(3).collect(), expected)
+        expected = rebuild(merged)
+        for batch in (2, 3):
+            assert_same_rows(stored.read(batch).select(expected.columns).collect(), expected.collect())
 
     side_by_side(request.node, check)
 
