@@ -67,7 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _import_orders(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    database = Database.from_environment(split_column=arguments.split_column) if arguments.format == "postgres" else None
+    from_database = arguments.format == "postgres"
+    database = Database.from_environment(split_column=arguments.split_column) if from_database else None
     lines = scan_orders(
         spark,
         arguments.source,
@@ -83,7 +84,8 @@ def _import_orders(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run a job and deliver its result. Returns whether all checks passed, for a job that makes any."""
     job = JOBS[arguments.command]
-    result = job(spark, arguments.data_dir, **{option.name: getattr(arguments, option.name) for option in _job_options(job)})
+    options = {option.name: getattr(arguments, option.name) for option in _job_options(job)}
+    result = job(spark, arguments.data_dir, **options)
     if arguments.to_parquet:
         write_table(result, arguments.to_parquet)
     elif arguments.to_csv:

@@ -78,6 +78,12 @@ def reversed_order(value: Column, data_type: DataType) -> Column:
     return F.concat(F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("~"))
 
 
+def customer_lot(purpose: str, seed: int) -> Column:
+    """A uniform draw from [0, 1) per customer that depends only on their id, the purpose and the seed."""
+    bits = F.xxhash64(F.lit(f"{purpose} {seed}"), "customer_id")
+    return F.shiftrightunsigned(bits, 11) / 2**53
+
+
 def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """Reuse the columns that ``build`` returns for as long as the Spark context lives.
 

@@ -1,6 +1,5 @@
 """Learned customer segments by recency, frequency and spending."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from lapsewise.functions.columns import array_literal, named
 from lapsewise.sources.storage import materialize, small_table
 
+Centres = list[list[float]]
+
 COORDINATES = {
     "recency": "log1p(days_since_last_order)",
     "frequency": "log1p(total_orders)",
@@ -31,7 +32,8 @@ def behavior_clusters(risk: DataFrame, k: int = 5, seed: int = 0) -> Clustering:
     """K-means on the standardised coordinates, numbered from the most recently active cluster."""
     customers = materialize(risk.selectExpr(*CUSTOMER_COLUMNS))
     moments = (
-        f"struct(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0D))" for value in COORDINATES.values()
+        f"struct(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0D))"
+        for value in COORDINATES.values()
     )
     customer_count, *scaling = customers.selectExpr("count(*)", *moments).first()
     standardised = [
@@ -60,19 +62,20 @@ def behavior_clusters(risk: DataFrame, k: int = 5, seed: int = 0) -> Clustering:
     )
 
 
-def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
     distances = (" + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(c)) for c in centres)
     return points.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
         "*", "array_min(distances) AS distance", "int(array_position(distances, distance)) - 1 AS nearest"
     )
 
 
-def _without_empty_clusters(points: DataFrame, centres: list[list[float]], k: int) -> tuple[list[list[float]], list[Row]]:
+def _without_empty_clusters(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, list[Row]]:
     """While fewer than ``k`` clusters have members, make a new centre of a point in a cluster that can split."""
+    measures = named(
+        silence="avg(days_since_last_order)", least="min(point)", greatest="max(point)", spread="sum(distance)"
+    )
     while True:
-        clusters = _with_nearest(points, centres).groupBy("nearest").agg(
-            *named(silence="avg(days_since_last_order)", least="min(point)", greatest="max(point)", spread="sum(distance)")
-        ).collect()
+        clusters = _with_nearest(points, centres).groupBy("nearest").agg(*measures).collect()
         divisible = [cluster for cluster in clusters if cluster.least != cluster.greatest]
         if len(clusters) >= k or not divisible:
             return centres, clusters

@@ -1,4 +1,4 @@
-"""Fitting, saving and judging generalised linear models."""
+"""Fitting, saving and testing generalised linear models."""
 
 from collections.abc import Mapping, Sequence
 
@@ -55,7 +55,8 @@ def load(path: str) -> PipelineModel:
 
 
 def _by_predictor(results: DataFrame, actual: str, predictors: Sequence[str]) -> DataFrame:
-    numbers = results.selectExpr(f"double({actual}) AS actual", *(f"double(coalesce({p}, 0)) AS {p}" for p in predictors))
+    predicted = (f"double(coalesce({name}, 0)) AS {name}" for name in predictors)
+    numbers = results.selectExpr(f"double({actual}) AS actual", *predicted)
     return numbers.unpivot("actual", list(predictors), "predictor", "predicted")
 
 

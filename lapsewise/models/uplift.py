@@ -58,11 +58,12 @@ def uplift_holdout(responses: DataFrame, campaigns: DataFrame, lines: DataFrame)
         "log_window": f"ln(greatest(response_days, 1) / {policy.DEFAULT_RESPONSE_DAYS})",
     }
     if_treated = {f"treated_{name}": f"is_treated * ({term})" for name, term in {"at_all": "1", **shared}.items()}
-    model = regression.fit(training.selectExpr("*", f"int({IS_TREATED}) AS is_treated"), shared | if_treated, "responded")
+    as_assigned = training.selectExpr("*", f"int({IS_TREATED}) AS is_treated")
+    model = regression.fit(as_assigned, shared | if_treated, "responded")
 
     later = examples.where(f"analysis_date > {cutoff}")
     for is_treated, name in enumerate(("held_back_chance", "treated_chance")):
         supposed = model.transform(later.withColumn("is_treated", F.lit(is_treated)))
         later = supposed.selectExpr(*later.columns, f"prediction AS {name}")
-    predictions = later.selectExpr(*ENTRY_KEY, "arm", "responded", "treated_chance - held_back_chance AS predicted_uplift")
-    return Forecast(model, predictions)
+    uplift = "treated_chance - held_back_chance AS predicted_uplift"
+    return Forecast(model, later.selectExpr(*ENTRY_KEY, "arm", "responded", uplift))

@@ -1,7 +1,7 @@
 """Buying rhythm: gaps between orders, lapses, time to reorder and order-by-order histories.
 
-No window here runs over a customer's lines or orders, of which one account may hold billions. They run
-over the customer's distinct order days, which the calendar bounds.
+No window here runs over all lines or orders of a customer, of which one account may hold billions. They
+run over the customer's distinct order days, which the calendar bounds, or over evenly sized blocks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,14 @@ from lapsewise.functions.columns import named
 from lapsewise.functions.rounding import EXACT_MONEY, MONEY
 from lapsewise.operators.customers import customer_orders, latest_date, latest_profile
 from lapsewise.operators.risk import scored_customers, with_risk
-from lapsewise.operators.skew import ROWS_PER_SLICE, heavy_keys, salted_join
+from lapsewise.operators.skew import (
+    LINE_SPREAD,
+    ROWS_PER_SLICE,
+    heavy_keys,
+    salted_join,
+    with_preceding,
+    with_range_blocks,
+)
 from lapsewise.operators.timeline import customer_days
 from lapsewise.session import shuffle_partitions
 from lapsewise.sources.storage import materialize
@@ -150,34 +157,25 @@ def reorder_survival(lines: DataFrame) -> DataFrame:
 
 
 def order_history(orders: DataFrame) -> DataFrame:
-    """Number the rows of ``customer_orders`` per customer, with gaps and running sales.
-
-    Orders are sorted only within their day; a window over the day totals supplies what came before.
-    ``orders`` is read twice; pass a stored table.
-    """
-    earlier_days = f"OVER ({_ALONG_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    before = (
-        orders.groupBy("customer_id", "order_date")
-        .agg(*named(orders="count(*)", sales="sum(order_sales)"))
-        .selectExpr(
-            "customer_id",
-            "order_date",
-            f"coalesce(sum(orders) {earlier_days}, 0) AS orders_before",
-            f"coalesce(sum(sales) {earlier_days}, 0) AS sales_before",
-            f"datediff(order_date, lag(order_date) OVER ({_ALONG_DAYS})) AS days_before",
-        )
+    """Number the rows of ``customer_orders`` per customer, with gaps and running sales."""
+    in_sequence = with_preceding(
+        with_range_blocks(orders, ["customer_id", "order_date", "order_id"]),
+        group=["customer_id"],
+        order=["order_date", "order_id"],
+        orders_before=("sum", "1"),
+        sales_before=("sum", "order_sales"),
+        date_before=("max", "order_date"),
     )
-    that_day = "OVER (PARTITION BY customer_id, order_date ORDER BY order_id)"
-    return orders.join(before, ["customer_id", "order_date"]).selectExpr(
+    return in_sequence.selectExpr(
         "customer_id",
         "order_id",
-        f"int(orders_before + row_number() {that_day}) AS order_number",
+        "int(orders_before + 1) AS order_number",
         "order_date",
-        f"if(row_number() {that_day} = 1, days_before, 0) AS days_since_previous",
+        "datediff(order_date, date_before) AS days_since_previous",
         "line_count",
         "order_sales",
         "order_profit",
-        f"sales_before + coalesce(sum(order_sales) {that_day}, 0) AS running_sales",
+        "sales_before + coalesce(order_sales, 0) AS running_sales",
     )
 
 
@@ -186,5 +184,5 @@ def critical_customer_orders(lines: DataFrame) -> DataFrame:
     scores = materialize(scored_customers(lines).select("customer_id", "line_count", "churn_risk_score"))
     critical = scores.where(f"churn_risk_score >= {policy.CRITICAL_RISK.min_score}")
     heavy = heavy_keys(critical, ["customer_id"], weight="line_count")
-    their_lines = salted_join(lines, critical.select("customer_id"), ["customer_id"], heavy, ["order_id", "sales"])
-    return order_history(materialize(customer_orders(their_lines)))
+    their_lines = salted_join(lines, critical.select("customer_id"), ["customer_id"], heavy, LINE_SPREAD)
+    return order_history(customer_orders(their_lines))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
-from lapsewise.functions.columns import named
+from lapsewise.functions.columns import customer_lot, named
 from lapsewise.functions.dates import utc_date
 from lapsewise.functions.rounding import EXACT_MONEY, exact_total, percent, quotient
 from lapsewise.operators.customers import customer_orders, latest_date
-from lapsewise.operators.skew import heavy_keys, join_in_window, running_totals
+from lapsewise.operators.skew import LINE_SPREAD, heavy_keys, join_in_window, with_preceding
 from lapsewise.operators.timeline import score_probes, timeline_at
 from lapsewise.sources.storage import materialize
 
@@ -23,8 +23,8 @@ ARM_COUNTS = {
     "control_buyers": f"count_if({IS_CONTROL} AND response_orders > 0)",
 }
 
-# The control draw ranks a band's customers in blocks named by this many leading bits of their lot.
-_LOT_BLOCK_BITS = 14
+# The control draw ranks a band's customers in this many blocks of neighbouring lots.
+_LOT_BLOCKS = 16_384
 
 
 def usable_contacts(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def campaign_responses(contacts: DataFrame, campaigns: DataFrame, lines: DataFra
     entries = materialize(campaign_entries(contacts, campaigns))
     windows = entries.select(*ENTRY_KEY, *named(**_response_window(lines)))
     heavy = heavy_keys(lines, ["customer_id"])
-    bought = join_in_window(lines, windows, heavy, ["order_id", "sales"]).groupBy(*ENTRY_KEY).agg(
+    bought = join_in_window(lines, windows, heavy, LINE_SPREAD).groupBy(*ENTRY_KEY).agg(
         *named(orders="count(DISTINCT order_id)", sales="sum(sales)", profit="sum(profit)")
     )
     closed = F.datediff(latest_date(lines), "contact_date") >= F.col("response_days")
@@ -180,14 +180,14 @@ def campaign_audience(
     candidates = (
         ranked.where(F.col("churn_risk_band").isin(*policy.HIGH_RISK_BANDS))
         .join(resting, "customer_id", "anti")
-        .withColumn("lot", F.xxhash64(F.lit(seed), "customer_id"))
+        .withColumn("lot", customer_lot("control group", seed))
+        .selectExpr("*", f"int(lot * {_LOT_BLOCKS}) AS block")
     )
-    block = F.shiftright("lot", 64 - _LOT_BLOCK_BITS)
-    drawn = running_totals(candidates, ["churn_risk_band"], block, ["lot", "customer_id"], {"place": "1"})
+    drawn = with_preceding(candidates, ["churn_risk_band"], ["lot", "customer_id"], ahead=("sum", "1"))
     return drawn.selectExpr(
         "customer_id",
         "churn_risk_band",
         "recommended_retention_action",
         "retention_priority_rank",
-        f"if(place * 100 <= place_overall * {control_pct}, '{policy.CONTROL}', '{policy.TREATED}') AS arm",
+        f"if((ahead + 1) * 100 <= ahead_overall * {control_pct}, '{policy.CONTROL}', '{policy.TREATED}') AS arm",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.columns import Steps, built_once, first_match, named, with_steps
 from lapsewise.functions.parsing import PARSERS, trimmed, trimmed_or_null
 from lapsewise.operators.customers import latest_profile
-from lapsewise.operators.skew import heavy_keys, salted_join
+from lapsewise.operators.skew import LINE_SPREAD, heavy_keys, salted_join
 from lapsewise.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 from lapsewise.sources.storage import materialize
 
@@ -42,7 +42,7 @@ def _validation_steps() -> Steps:
 
 
 def validate_orders(raw: DataFrame) -> DataFrame:
-    """Judge every raw row once. Columns other than the ten order fields pass through.
+    """Check every raw row once. Columns other than the ten order fields pass through.
 
     A good row has its typed line in ``accepted``. A bad one has ``reject_reason``, which names its first
     faulty column, and its untouched text in ``received``.
@@ -65,7 +65,7 @@ def with_latest_names(lines: DataFrame) -> DataFrame:
     """Give all lines of a customer the name on their latest one. Pass a stored table."""
     names = latest_profile(lines).select("customer_id", "customer_name")
     heavy = heavy_keys(lines, ["customer_id"])
-    renamed = salted_join(lines.drop("customer_name"), names, ["customer_id"], heavy, ["order_id", "sales"])
+    renamed = salted_join(lines.drop("customer_name"), names, ["customer_id"], heavy, LINE_SPREAD)
     return renamed.select(*lines.columns)
 
 
@@ -118,10 +118,10 @@ def order_line_conflicts(lines: DataFrame) -> DataFrame:
     suspects = materialize(lines.groupBy("order_id").agg(*named(differs=differs), *span).where("differs"))
     heavy = heavy_keys(suspects, ["order_id"], weight="line_count")
     orders = (
-        salted_join(lines, suspects, ["order_id"], heavy, ["customer_id", "order_date", "sales"])
+        salted_join(lines, suspects, ["order_id"], heavy, LINE_SPREAD)
         .groupBy("order_id", *extent)
         .agg(*named(order_customers="count(DISTINCT customer_id)", order_dates="count(DISTINCT order_date)"))
         .withColumnRenamed("order_id", "subject_id")
     )
-    order_conflicts = orders.unpivot(["subject_id", *extent], ["order_customers", "order_dates"], "conflict", "variants")
+    order_conflicts = orders.unpivot(["subject_id", *extent], None, "conflict", "variants")
     return name_conflicts.unionByName(order_conflicts).where("variants > 1")

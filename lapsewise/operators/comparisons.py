@@ -15,9 +15,8 @@ def risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "analysis_date", "days_since_last_order", "total_orders", "lifetime_sales", "churn_risk_score",
         "churn_risk_band",
     )
-    pairs = _side_by_side(
-        old.select("customer_id", "churn_risk_score", "churn_risk_band"), new.select("customer_id", *reported), "customer_id"
-    )
+    old_scores = old.select("customer_id", "churn_risk_score", "churn_risk_band")
+    pairs = _side_by_side(old_scores, new.select("customer_id", *reported), "customer_id")
     return pairs.selectExpr(
         "customer_id",
         """CASE WHEN old IS NULL THEN 'inserted'

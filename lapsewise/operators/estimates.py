@@ -1,11 +1,11 @@
 """Fast estimates from sketches and samples, each with a known error."""
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import array_literal, named
+from lapsewise.functions.columns import array_literal, customer_lot, named
 from lapsewise.functions.dates import month_of
 from lapsewise.operators.customers import customer_orders, latest_date
 from lapsewise.operators.ranking import VALUE_PERCENTILES, with_priority_score
@@ -91,7 +91,7 @@ def approx_priority_score(risk: DataFrame) -> DataFrame:
     return with_priority_score(customers.withColumns(percentiles))
 
 
-def _leading_count(grid: Column, holds) -> Column:
+def _leading_count(grid: Column, holds: Callable[[Column], Column]) -> Column:
     """Binary search for the number of points at the start of the grid for which ``holds`` is true."""
     strides = array_literal((2**bit for bit in reversed(range(GRID_BITS))), "int")
 
@@ -107,7 +107,8 @@ def approx_order_value_quantiles(lines: DataFrame) -> DataFrame:
     heavy = heavy_keys(bands, ["customer_id"], weight="line_count")
     orders = customer_orders(lines).where("order_sales IS NOT NULL")
     banded = salted_join(orders, bands.drop("line_count"), ["customer_id"], heavy, ["order_id"])
-    return order_value_quantiles(banded.withColumn("order_year", F.year("order_date")), ["churn_risk_band", "order_year"])
+    dated = banded.withColumn("order_year", F.year("order_date"))
+    return order_value_quantiles(dated, ["churn_risk_band", "order_year"])
 
 
 def order_value_quantiles(orders: DataFrame, keys: list[str]) -> DataFrame:
@@ -130,8 +131,7 @@ def sampled_kpi_preview(lines: DataFrame, fraction: float = 0.1, seed: int = 0)
 
     A hash of id and seed draws whole customers before any shuffle, the same ones on every run.
     """
-    lots = 2**32
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(lots)) < math.ceil(fraction * lots)
+    drawn = customer_lot("preview", seed) < fraction
     sample = scored_customers(lines.where(drawn), as_of=latest_date(lines))
     rows = (
         f"struct('{metric}' AS metric, count(*) AS sample_customers, avg({value}) AS estimate, "

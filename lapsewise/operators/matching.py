@@ -1,5 +1,8 @@
 """The effect of campaigns without a control group, estimated by coarsened exact matching."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,70 +34,77 @@ def matched_campaign_effect(
     This removes the bias of targeting by risk, recency and frequency, but not of anything unrecorded; with
     ``uncontrolled_only=False`` the estimate can be checked against campaigns that did hold customers back.
     """
-    entries = materialize(campaign_entries(contacts, campaigns))
-    finished = F.expr(IS_TREATED) & (F.datediff(latest_date(lines), "contact_date") >= F.col("response_days"))
-    entries = entries.withColumn("measurable", finished)
-    studied = entries.groupBy("campaign_id", "response_days").agg(
-        *named(
-            has_controls=f"bool_or({IS_CONTROL})",
-            treated_customers="count_if(measurable)",
-            comparison_date="date_from_unix_date(int(floor(avg(unix_date(contact_date)) FILTER (WHERE measurable))))",
-        )
-    )
+    window_closed = F.datediff(latest_date(lines), "contact_date") >= F.col("response_days")
+    entries = campaign_entries(contacts, campaigns).withColumn("measurable", F.expr(IS_TREATED) & window_closed)
+    entries = materialize(entries)
+    studied = _campaign_overview(entries)
     studied = materialize(studied.where("NOT has_controls") if uncontrolled_only else studied)
     # The calendar bounds the set of dates.
-    dates, longest = studied.where("treated_customers > 0").agg(F.collect_set("comparison_date"), F.max("response_days")).first()
-
-    def classed(timeline: DataFrame) -> DataFrame:
-        next_order = f"min(order_date) {days_ahead(max(longest or 0, 1))}"
-        scored = score_probes(timeline, order_days=f"count(order_date) {SO_FAR}", next_order_date=next_order)
-        return scored.where("order_days > 0").select("*", *named(**STRATUM, wait="datediff(next_order_date, analysis_date)"))
+    dates, horizon = studied.selectExpr(
+        "sort_array(collect_set(comparison_date))",
+        "greatest(max(response_days) FILTER (WHERE treated_customers > 0), 1)",
+    ).first()
 
     probes = entries.where("measurable").join(studied, "campaign_id", "semi").selectExpr(
         "campaign_id", "customer_id", "response_days", "contact_date AS analysis_date"
     )
-    treated = classed(timeline_at(lines, probes)).groupBy("campaign_id", *STRATUM).agg(
+    treated = _classed(timeline_at(lines, probes), horizon).groupBy("campaign_id", *STRATUM).agg(
         *named(treated="count(*)", treated_rate="count_if(wait <= response_days) / count(*)")
     )
-
-    disturbed = (
-        contacts.where(IS_TREATED)
-        .select("customer_id", utc_date("contacted_at").alias("day"), array_literal(sorted(dates), "date").alias("dates"))
-        .selectExpr("customer_id", f"explode(filter(dates, d -> abs(datediff(d, day)) <= {QUIET_DAYS})) AS analysis_date")
-        .distinct()
-    )
-    uncontacted = classed(timeline_on(lines, sorted(dates))).join(disturbed, ["customer_id", "analysis_date"], "anti")
-    comparison = (
-        uncontacted.groupBy(F.col("analysis_date").alias("comparison_date"), *STRATUM, "wait")
+    others = (
+        _classed(timeline_on(lines, dates), horizon)
+        .join(_contacted_near(contacts, dates), ["customer_id", "analysis_date"], "anti")
+        .groupBy(F.col("analysis_date").alias("comparison_date"), *STRATUM, "wait")
         .count()
         .join(studied, "comparison_date")
         .groupBy("campaign_id", *STRATUM)
         .agg(*named(others="sum(count)", other_rate="sum(if(wait <= response_days, count, 0)) / sum(count)"))
     )
+    effects = _pooled_over_classes(treated.join(others, ["campaign_id", *STRATUM]))
+    return (
+        campaigns.select("campaign_id", "campaign_name")
+        .join(studied.select("campaign_id", "comparison_date", "treated_customers"), "campaign_id")
+        .join(effects, "campaign_id", "left")
+        .fillna(0, ["matched_customers", "comparison_customers"])
+    )
 
+
+def _campaign_overview(entries: DataFrame) -> DataFrame:
+    mean_day = "avg(unix_date(contact_date)) FILTER (WHERE measurable)"
+    return entries.groupBy("campaign_id", "response_days").agg(
+        *named(
+            has_controls=f"bool_or({IS_CONTROL})",
+            treated_customers="count_if(measurable)",
+            comparison_date=f"date_from_unix_date(int(floor({mean_day})))",
+        )
+    )
+
+
+def _classed(timeline: DataFrame, horizon: int) -> DataFrame:
+    """Each probe of a known customer with its class, and the ``wait`` for an order within ``horizon`` days."""
+    scored = score_probes(
+        timeline, order_days=f"count(order_date) {SO_FAR}", next_order_date=f"min(order_date) {days_ahead(horizon)}"
+    )
+    wait = "datediff(next_order_date, analysis_date)"
+    return scored.where("order_days > 0").select("*", *named(**STRATUM, wait=wait))
+
+
+def _contacted_near(contacts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each customer with those of ``dates`` around which they were treated."""
+    contact_date = utc_date("contacted_at")
+    near = F.filter(array_literal(dates, "date"), lambda day: F.abs(F.datediff(day, contact_date)) <= QUIET_DAYS)
+    return contacts.where(IS_TREATED).select("customer_id", F.explode(near).alias("analysis_date")).distinct()
+
+
+def _pooled_over_classes(classes: DataFrame) -> DataFrame:
     variance = "treated * treated_rate * (1 - treated_rate) + pow(treated, 2) * other_rate * (1 - other_rate) / others"
-    effects = treated.join(comparison, ["campaign_id", *STRATUM]).groupBy("campaign_id").agg(
+    return classes.groupBy("campaign_id").agg(
         *named(
             matched_customers="sum(treated)",
             comparison_customers="sum(others)",
             treated_rate_pct="100 * sum(treated * treated_rate) / sum(treated)",
             matched_rate_pct="100 * sum(treated * other_rate) / sum(treated)",
+            lift_pct="100 * sum(treated * (treated_rate - other_rate)) / sum(treated)",
             lift_error_pct=f"100 * sqrt(sum({variance})) / sum(treated)",
         )
     )
-    return (
-        studied.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id")
-        .join(effects, "campaign_id", "left")
-        .selectExpr(
-            "campaign_id",
-            "campaign_name",
-            "comparison_date",
-            "treated_customers",
-            "coalesce(matched_customers, 0) AS matched_customers",
-            "coalesce(comparison_customers, 0) AS comparison_customers",
-            "treated_rate_pct",
-            "matched_rate_pct",
-            "treated_rate_pct - matched_rate_pct AS lift_pct",
-            "lift_error_pct",
-        )
-    )

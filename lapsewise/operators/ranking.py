@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions import rules
 from lapsewise.functions.columns import named
-from lapsewise.operators.skew import heavy_keys, running_totals, salted_join
+from lapsewise.operators.skew import heavy_keys, salted_join, with_preceding
 from lapsewise.sources.storage import materialize
 
 VALUE_PERCENTILES = {"sales_percentile": "lifetime_sales", "profit_percentile": "lifetime_profit"}
@@ -25,10 +25,11 @@ _BLOCKS_PER_LOG_UNIT = 200
 def with_positions(counts: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
     """Place distinct non-null values, each with its number of ``ties``, in rising order.
 
-    Adds ``at_or_below``, the rows up to and including the value, and ``at_or_below_overall``.
+    Adds ``below``, the number of rows with a smaller value, and ``population``, the number of all rows.
     """
-    block = F.expr(f"CAST(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_LOG_UNIT} AS int)")
-    return running_totals(counts, group, block, [value], {"at_or_below": "ties"})
+    blocked = counts.selectExpr("*", f"int(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_LOG_UNIT}) AS block")
+    placed = with_preceding(blocked, group, [value], below=("sum", "ties"))
+    return placed.withColumnRenamed("below_overall", "population")
 
 
 def with_percentiles(
@@ -51,7 +52,7 @@ def with_percentiles(
     heavy = heavy_keys(counts, ["ranked"], weight="ties")
     values = counts.selectExpr("*", "ranked.*").where("value IS NOT NULL")
     percentiles = with_positions(values, "value", ["scope"]).selectExpr(
-        "ranked", "(at_or_below - (ties - 1) / 2) / at_or_below_overall AS percentile"
+        "ranked", "(below + (ties + 1) / 2) / population AS percentile"
     )
 
     for name, key in keys.items():

@@ -1,11 +1,12 @@
 """Joins and running totals that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import named
+from lapsewise.sources.storage import materialize
 
 # A key is cut into slices of about ROWS_PER_SLICE rows. Only the HEAVY_KEY_LIMIT most frequent keys
 # are cut; each of the others holds less than 1 / HEAVY_KEY_LIMIT of the rows and is joined as it is.
@@ -13,8 +14,14 @@ ROWS_PER_SLICE = 10_000
 MAX_SLICES = 16_384
 HEAVY_KEY_LIMIT = 2_000
 
+# Order lines have no key and may be identical in their millions, so the split they were read from helps
+# to spread them. A retried task reads the same split and sends its rows the same way.
+LINE_SPREAD = ("order_id", "spark_partition_id()")
+
 DAYS_PER_BIN = 64
 
+_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
+
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The keys that are too frequent for one task, each with its number of ``slices``.
@@ -71,27 +78,38 @@ def join_in_window(
     return inside.drop("bin", "first_day", "last_day")
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], block: Column, order: Sequence[str], sums: Mapping[str, str]
+def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store ``rows`` with a ``block`` number that rises along ``order``, in blocks of about equal size.
+
+    This works for any type and distribution of keys, as long as ``order`` tells the rows apart.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
+def with_preceding(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: tuple[str, str]
 ) -> DataFrame:
-    """Running sums along ``order`` within each group, without sorting a group in one task.
+    """Aggregate, for each row, the rows before it in its group, without sorting a group in one task.
+
+    A measure is ``(function, expression)`` with the function ``sum``, ``min`` or ``max``. It adds its
+    value over the preceding rows, an empty sum being 0, and ``<name>_overall`` for the whole group.
 
-    ``block`` must never fall along ``order``. Blocks are summed side by side, and only their totals,
-    one row each, are accumulated per group. Every entry of ``sums`` adds the running sum under its
-    name and the group's whole sum as ``<name>_overall``. Group and block values must not be null.
+    ``rows`` needs a ``block`` column that never falls along ``order``; neither it nor the group may be
+    null. Blocks are worked through side by side, and only their totals are accumulated per group.
     """
     keys = [*group, "block"]
-    blocked = rows.withColumn("block", block)
-    per_group = f"PARTITION BY {', '.join(group)}" if group else ""
-
-    blocks = blocked.groupBy(*keys).agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
-    along_blocks = f"{per_group} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    offsets = blocks.selectExpr(
-        *keys,
-        *(f"coalesce(sum({name}) OVER ({along_blocks} 1 PRECEDING), 0) AS {name}_before" for name in sums),
-        *(f"sum({name}) OVER ({along_blocks} UNBOUNDED FOLLOWING) AS {name}_overall" for name in sums),
-    )
-
-    in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    local = blocked.selectExpr("*", *(f"sum({value}) OVER ({in_block}) AS {name}" for name, value in sums.items()))
-    return local.join(offsets, keys).withColumns({name: F.expr(f"{name}_before + {name}") for name in sums})
+    preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    along_rows = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    along_blocks = f"PARTITION BY {', '.join(group)} ORDER BY block" if group else "ORDER BY block"
+
+    in_block, block_totals, across_blocks, combined = {}, {}, {}, {}
+    for name, (function, value) in measures.items():
+        in_block[name] = f"{function}({value}) OVER ({along_rows} {preceding})"
+        block_totals[name] = f"{function}({value})"
+        across_blocks[f"{name}_carried"] = f"{function}({name}) OVER ({along_blocks} {preceding})"
+        across_blocks[f"{name}_overall"] = f"{function}({name}) OVER ({along_blocks} {everything})"
+        combined[name] = F.expr(_COMBINE[function].format(f"{name}_carried", name))
+
+    carried = rows.groupBy(*keys).agg(*named(**block_totals)).select(*keys, *named(**across_blocks))
+    return rows.select("*", *named(**in_block)).join(carried, keys).withColumns(combined)

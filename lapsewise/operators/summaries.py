@@ -148,7 +148,7 @@ def revenue_concentration(risk: DataFrame) -> DataFrame:
         .agg(*named(ties="count(*)", high_risk=F.count_if(rules.is_high_risk(F.col("churn_risk_score")))))
     )
     # Ten times the mean rank over the count, rounded up, in whole numbers.
-    decile = "(5 * (2 * at_or_below - ties + 1) + at_or_below_overall - 1) div at_or_below_overall"
+    decile = "(5 * (2 * below + ties + 1) + population - 1) div population"
     deciles = (
         with_positions(values, "lifetime_sales")
         .groupBy(*named(sales_decile=f"CAST({decile} AS int)"))

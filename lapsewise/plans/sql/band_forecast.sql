@@ -1,7 +1,9 @@
 -- Today's bands carried forward by the observed month-end moves.
 WITH RECURSIVE bands (band) AS (VALUES ('Healthy'), ('Low Risk'), ('Medium Risk'), ('High Risk'), ('Critical Risk')),
 moves AS MATERIALIZED (
-    SELECT churn_risk_band AS band, lead(churn_risk_band) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS target
+    SELECT
+        churn_risk_band AS band,
+        lead(churn_risk_band) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS target
     FROM ${backfill_risk_snapshots}
     WHERE snapshot_date = last_day(snapshot_date)
     QUALIFY target IS NOT NULL

@@ -7,7 +7,9 @@ WITH files AS (
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, delivery_id DESC) = 1
 ),
 records AS (
-    SELECT file_name, delivery_id, unnest(records) AS record, unnest(generate_series(1, greatest(len(records), 1))) AS place
+    SELECT
+        file_name, delivery_id, unnest(records) AS record,
+        unnest(generate_series(1, greatest(len(records), 1))) AS place
     FROM files
 ),
 split AS (
@@ -22,6 +24,7 @@ split AS (
 SELECT
     *,
     first_value(f) OVER (PARTITION BY file_name ORDER BY place) IS NOT DISTINCT FROM [
-        'customer_id', 'customer_name', 'order_id', 'order_date', 'sales', 'profit', 'segment', 'region', 'state', 'city'
+        'customer_id', 'customer_name', 'order_id', 'order_date', 'sales', 'profit',
+        'segment', 'region', 'state', 'city'
     ] AS loaded
 FROM split

@@ -16,7 +16,9 @@ ahead AS (
     FROM ages
 ),
 expected AS (
-    SELECT customer_id, age_months, active_months, sum(retained_customers / eligible_customers) AS expected_active_months
+    SELECT
+        customer_id, age_months, active_months,
+        sum(retained_customers / eligible_customers) AS expected_active_months
     FROM ahead JOIN curve USING (cohort_period_month)
     GROUP BY ALL
 )

@@ -3,7 +3,8 @@ WITH months AS (SELECT *, coalesce(monthly_sales, 0) AS closing FROM ${customer_
 carried AS (SELECT customer_id, (order_month + INTERVAL 1 MONTH)::DATE AS order_month, closing AS opening FROM months),
 pairs AS (FROM months FULL JOIN carried USING (customer_id, order_month)),
 calendar AS (
-    SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month FROM months
+    SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month
+    FROM months
 )
 SELECT
     order_month,

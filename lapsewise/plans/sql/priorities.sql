@@ -3,9 +3,11 @@ WITH placed AS (
     SELECT
         *,
         if(lifetime_sales IS NULL, NULL,
-            (rank() OVER by_sales + count(*) OVER by_sales) / 2 / count(lifetime_sales) OVER whole) AS sales_percentile,
+            (rank() OVER by_sales + count(*) OVER by_sales) / 2 / count(lifetime_sales) OVER whole
+        ) AS sales_percentile,
         if(lifetime_profit IS NULL, NULL,
-            (rank() OVER by_profit + count(*) OVER by_profit) / 2 / count(lifetime_profit) OVER whole) AS profit_percentile
+            (rank() OVER by_profit + count(*) OVER by_profit) / 2 / count(lifetime_profit) OVER whole
+        ) AS profit_percentile
     FROM scoped
     WINDOW
         whole AS (PARTITION BY scope),
@@ -28,5 +30,6 @@ ranked AS (
 )
 SELECT
     *,
-    if(retention_priority_rank <= 25, 'Top 25', if(retention_priority_rank <= 75, 'Next 50', 'Long Tail')) AS priority_group
+    if(retention_priority_rank <= 25, 'Top 25', if(retention_priority_rank <= 75, 'Next 50', 'Long Tail'))
+        AS priority_group
 FROM ranked

@@ -19,7 +19,9 @@ deciles AS (
 )
 SELECT
     *,
-    $quotient{100 * sum(total_lifetime_sales) OVER from_top; sum(total_lifetime_sales) OVER ()} AS cumulative_sales_pct,
-    $quotient{100 * sum(revenue_at_high_risk) OVER from_top; sum(revenue_at_high_risk) OVER ()} AS cumulative_at_risk_pct
+    $quotient{100 * sum(total_lifetime_sales) OVER from_top; sum(total_lifetime_sales) OVER ()}
+        AS cumulative_sales_pct,
+    $quotient{100 * sum(revenue_at_high_risk) OVER from_top; sum(revenue_at_high_risk) OVER ()}
+        AS cumulative_at_risk_pct
 FROM deciles
 WINDOW from_top AS (ORDER BY sales_decile DESC)

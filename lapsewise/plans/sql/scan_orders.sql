@@ -2,7 +2,8 @@
 WITH priced AS (
     SELECT
         l_orderkey,
-        try_cast(l_extendedprice::VARCHAR AS DECIMAL(12, 2)) * (1 - try_cast(l_discount::VARCHAR AS DECIMAL(3, 2))) AS revenue,
+        try_cast(l_extendedprice::VARCHAR AS DECIMAL(12, 2))
+            * (1 - try_cast(l_discount::VARCHAR AS DECIMAL(3, 2))) AS revenue,
         try_cast(l_quantity::VARCHAR AS DECIMAL(6, 2)) * try_cast(p_retailprice::VARCHAR AS DECIMAL(10, 2)) AS cost
     FROM lineitem JOIN part ON p_partkey = l_partkey
 )

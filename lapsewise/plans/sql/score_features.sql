@@ -41,8 +41,9 @@ measured AS (
 scored AS (
     SELECT
         *,
-        greatest(if(inactivity_ratio >= 1, 10, 0), if(2 * inactivity_ratio >= 3, 15, 0), if(inactivity_ratio >= 2, 25, 0))
-            AS ratio_points,
+        greatest(
+            if(inactivity_ratio >= 1, 10, 0), if(2 * inactivity_ratio >= 3, 15, 0), if(inactivity_ratio >= 2, 25, 0)
+        ) AS ratio_points,
         if(orders_last_90_days = 0, 10, 0) AS silence_points,
         if(profit_last_90_days < 0, 5, 0) AS loss_points,
         recency_points + ratio_points + trend_points + silence_points + one_time_points + loss_points

@@ -104,8 +104,10 @@ class KeyedTable:
 
         reader = self.spark.read.schema(StructType([*self.schema.fields, _CLEARED, _BATCH]))
         changes = reader.option("basePath", self.path).parquet(*(child(self.path, f"batch={n}") for n in pending))
-        newest = changes.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+        # Neither join reuses an aggregate's partitioning, which leaves adaptive execution free to split a heavy key.
+        changed = changes.select(*self.keys, "batch").distinct()
         if len(pending) > 1:
+            newest = changed.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
             changes = changes.join(newest, [*self.keys, "batch"], "semi")
-        kept = rows.join(newest, list(self.keys), "anti")
+        kept = rows.join(changed, list(self.keys), "anti")
         return kept.selectExpr(*self.schema.names).union(changes.where("NOT cleared").selectExpr(*self.schema.names))

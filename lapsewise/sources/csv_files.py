@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from lapsewise.sources.storage import require_replaceable
+
 # RFC 4180: a quote inside quotes is doubled, a backslash is ordinary, and white space is content.
 DIALECT = {
     "escape": '"',
@@ -17,11 +19,12 @@ _PLAIN_NUMBER = "0.0" + "#" * 339
 
 
 def export_csv(frame: DataFrame, path: str) -> int:
-    """Replace the folder ``path`` with ``frame`` as CSV and return the number of records written.
+    """Write ``frame`` as CSV into the folder ``path``, in place of an earlier export; returns the row count.
 
     Each task writes its own UTF-8 file with a header; sorted by name, the files keep the row order.
     Null and empty text are both an empty field, and numbers never have an exponent.
     """
+    require_replaceable(frame.sparkSession, str(path))
     floating = [field.name for field in frame.schema if isinstance(field.dataType, (DoubleType, FloatType))]
     plain = frame.withColumns({name: _without_exponent(F.col(f"`{name}`")) for name in floating})
     written = Observation()

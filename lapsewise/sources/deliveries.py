@@ -10,7 +10,6 @@ from lapsewise.sources.csv_files import DIALECT
 
 DELIVERY_COLUMNS = ("file_name", "delivery_id", "delivered_at")
 EMPTY_FILE, WRONG_HEADER, WRONG_FIELD_COUNT = "empty_file", "wrong_header", "wrong_field_count"
-FILE_FAULTS = (EMPTY_FILE, WRONG_HEADER)
 
 # A record runs to the next line break outside quotes. The possessive quantifiers keep matching linear
 # and off the stack, and a quote that is never closed takes the rest of its file.

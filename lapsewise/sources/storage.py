@@ -3,7 +3,9 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SPARK_OUTPUT_FILES = "{part-*,.part-*,_*,._*}"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("intermediates_scope", default=None)
 
 
 def child(folder: str, *names: str) -> str:
@@ -35,8 +40,18 @@ def output_folder(spark: SparkSession, folder: str | None, label: str) -> str:
     return str(folder) if folder else child(shared_folder(spark), "lapsewise", f"{label}-{uuid.uuid4().hex}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but earlier output, so that a typo costs no data."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        _, output_files = _locate(spark, child(path, _SPARK_OUTPUT_FILES))
+        if len(file_system.listStatus(location)) > len(file_system.globStatus(output_files) or ()):
+            raise FileExistsError(f"{path} holds files that are not an earlier output; choose another folder")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.option(_MARK_SUCCESS, "true").parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -75,16 +90,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute an intermediate result once, for several later readers.
 
     It goes to a new table in the shared folder, so it outlives any executor, is read column by
-    column, and has a true size on which Spark can base a broadcast. The table is dropped when the
-    application ends.
+    column, and has a true size on which Spark can base a broadcast. This table, and nothing else, is
+    dropped when the application ends or the surrounding :func:`intermediates_scope` does.
     """
     path = output_folder(frame.sparkSession, None, "intermediate")
     stored = write_table(frame, path)
     file_system, location = _locate(frame.sparkSession, path)
-    file_system.deleteOnExit(location)
+    scope = _scope.get()
+    if scope is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.callback(file_system.delete, location, True)
     return stored
 
 
+@contextmanager
+def intermediates_scope() -> Iterator[None]:
+    """Drop the tables that :func:`materialize` makes inside this block at its end, as a stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, such as fitted parameters, as a table that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

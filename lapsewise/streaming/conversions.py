@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewise.functions.columns import named
 from lapsewise.operators.campaigns import IS_TREATED
 from lapsewise.operators.changes import placed_events
+from lapsewise.operators.skew import heavy_keys, salted_join, with_preceding, with_range_blocks
 from lapsewise.session import in_parallel
 from lapsewise.sources.batches import AppendTable, KeyedTable
-from lapsewise.sources.storage import child
+from lapsewise.sources.storage import child, materialize
 
 # Times are microseconds since 1970.
 SECOND = 1_000_000
@@ -34,30 +34,23 @@ def contacts_and_orders(contacts: DataFrame, feed: DataFrame) -> DataFrame:
 def first_orders_after(contacts: DataFrame, orders: DataFrame) -> DataFrame:
     """Match each contact with its customer's next order, if that comes within the conversion window.
 
-    Joining on the customer would pair all their contacts with all their orders. Instead both are sorted
-    together within each hour, and every hour is handed the first order of the hours after it.
+    Joining on the customer would pair all their contacts with all their orders. Instead both are walked
+    together backwards in time, carrying the earliest order seen so far. At equal times the contact comes
+    first, so it does not see an order of the very same instant.
     """
-    hour = f"micros div {HOUR} AS hour"
-    rows = contacts.selectExpr("*", hour).unionByName(
-        orders.selectExpr("customer_id", "micros", hour, "struct(micros, event_id, order_id) AS placed"),
-        allowMissingColumns=True,
-    )
-    later = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    handed_down = (
-        rows.groupBy("customer_id", "hour")
-        .agg(*named(first="min(placed)", contacts="count(contact_id)"))
-        .selectExpr("*", f"min(first) OVER (PARTITION BY customer_id ORDER BY hour DESC {later}) AS placed")
-        .where("contacts > 0 AND placed IS NOT NULL")
-        .selectExpr("customer_id", "placed.micros", "hour", "placed")
-    )
-    # At equal times the contact sorts first, so it does not see an order of the very same instant.
-    backwards = "PARTITION BY customer_id, hour ORDER BY micros DESC, contact_id NULLS LAST"
+    placed = orders.selectExpr("customer_id", "micros", "struct(micros, event_id, order_id) AS placed")
+    rows = contacts.unionByName(placed, allowMissingColumns=True).selectExpr("*", "-micros AS backwards")
+    walk = ["backwards", "placed", "contact_id"]
+    blocked = with_range_blocks(rows, ["customer_id", *walk])
     return (
-        rows.unionByName(handed_down, allowMissingColumns=True)
-        .selectExpr("*", f"min(placed) OVER ({backwards} {later}) AS next")
+        with_preceding(blocked, ["customer_id"], walk, next=("min", "placed"))
         .where(f"contact_id IS NOT NULL AND next.micros - micros <= {CONVERSION_WINDOW}")
         .selectExpr(
-            "contact_id", "campaign_id", "customer_id", "next.event_id", "next.order_id",
+            "contact_id",
+            "campaign_id",
+            "customer_id",
+            "next.event_id",
+            "next.order_id",
             f"(next.micros - micros) div {SECOND} AS seconds_to_order",
         )
     )
@@ -80,12 +73,16 @@ class CampaignConversions:
             lambda: self.orders.append(rows.where("event_id IS NOT NULL").distinct(), batch),
         )
 
-        within_reach = F.col("micros") >= new_orders.agg(F.min("micros") - CONVERSION_WINDOW).scalar()
+        def within_reach(contacts: DataFrame, orders: DataFrame) -> DataFrame:
+            return contacts.where(F.col("micros") >= orders.agg(F.min("micros") - CONVERSION_WINDOW).scalar())
+
+        orders = self.orders.read(batch)
         buyers = new_orders.select("customer_id").distinct()
-        reopened = self.contacts.read(batch - 1).where(within_reach).join(buyers, "customer_id", "semi")
-        contacts = new_contacts.unionByName(reopened).distinct()
-        orders = self.orders.read(batch).where(F.col("micros") > contacts.agg(F.min("micros")).scalar())
-        self.table.replace(first_orders_after(contacts, orders), batch)
+        earlier = within_reach(self.contacts.read(batch - 1), new_orders)
+        reopened = salted_join(earlier, buyers, ["customer_id"], heavy_keys(earlier, ["customer_id"]), ["contact_id"])
+        contacts = materialize(within_reach(new_contacts, orders).unionByName(reopened).distinct())
+        later_orders = orders.where(F.col("micros") > contacts.agg(F.min("micros")).scalar())
+        self.table.replace(first_orders_after(contacts, later_orders), batch)
 
     def result(self) -> DataFrame:
         """One row per converted contact."""

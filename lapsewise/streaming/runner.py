@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewise.sources.storage import child
+from lapsewise.sources.storage import child, intermediates_scope
 
 
 class BatchJob(Protocol):
@@ -22,9 +22,14 @@ class BatchJob(Protocol):
 
 def start(stream: DataFrame, job: BatchJob, every: str | None = None) -> StreamingQuery:
     """Start or resume ``job``: at an interval such as ``"5 minutes"``, or until it has caught up."""
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        with intermediates_scope():
+            job.process(rows, batch_id + 1)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: job.process(rows, batch_id + 1))
+        stream.writeStream.foreachBatch(process)
         .outputMode("update")
         .option("checkpointLocation", child(job.folder, "stream_progress"))
         .trigger(**trigger)

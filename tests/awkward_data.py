@@ -18,13 +18,13 @@ END = date(2024, 3, 30)
 NOON = datetime(2024, 3, 30, 12, tzinfo=timezone.utc)
 TILL = 7
 
-_KEY, _NUMBER, _TEXT = pa.int64(), pa.float64(), pa.string()
+_KEY, _REAL, _TEXT = pa.int64(), pa.float64(), pa.string()
 SCHEMAS = {name: to_arrow_schema(schema) for name, schema in schemas.TABLES.items()} | {
     "lineitem": pa.schema(
-        {"l_orderkey": _KEY, "l_partkey": _KEY, "l_quantity": _NUMBER, "l_extendedprice": _NUMBER, "l_discount": _NUMBER}
+        {"l_orderkey": _KEY, "l_partkey": _KEY, "l_quantity": _REAL, "l_extendedprice": _REAL, "l_discount": _REAL}
     ),
     "orders": pa.schema({"o_orderkey": _KEY, "o_custkey": _KEY, "o_orderdate": pa.timestamp("us")}),
-    "part": pa.schema({"p_partkey": _KEY, "p_retailprice": _NUMBER}),
+    "part": pa.schema({"p_partkey": _KEY, "p_retailprice": _REAL}),
     "customer": pa.schema({"c_custkey": _KEY, "c_name": _TEXT, "c_nationkey": pa.int32(), "c_mktsegment": _TEXT}),
     "nation": pa.schema({"n_nationkey": pa.int32(), "n_name": _TEXT, "n_regionkey": pa.int32()}),
     "region": pa.schema({"r_regionkey": pa.int32(), "r_name": _TEXT}),
@@ -39,7 +39,7 @@ AMOUNTS = [
 HUGE_AMOUNTS = ["99999999999999.9999", "-99999999999999.9999"]
 NAMES = [
     None, "", " ", "Ada", "ada", " Ada ", 'Bo "B", Ltd', "back\\slash\\", "two\nlines", "two\r\nlines", "tab\t", "NULL",
-    "#1", "é", "é", "～", "\U0001f600", "﻿mark", "x" * 1500,
+    "#1", "\xe9", "e\u0301", "\uff5e", "\U0001f600", "\ufeffmark", "x" * 1500,
 ]
 SEGMENTS = [None, "", "Home", "home", "Trade"]
 REGIONS = [None, "", "North", "north", "a/b=c%20", "__HIVE_DEFAULT_PARTITION__", "r" * 300]
@@ -47,11 +47,11 @@ STATES = [None, "", "East", "West", "Mid"]
 CITIES = [None, "", *(f"Town {n}" for n in range(12))]
 
 RAW_IDS = [
-    None, "", " ", "007", " 7\t", "+7", "-7", "7.0", "1e3", " 7", "٧", "NULL", "9" * 18, "1" + "0" * 18, "7\n7",
+    None, "", " ", "007", " 7\t", "+7", "-7", "7.0", "1e3", "\xa07", "\u0667", "NULL", "9" * 18, "1" + "0" * 18, "7\n7",
 ]
 RAW_DATES = [
-    None, "", "2/29/2024", "2/29/2023", "02/03/2024", " 1/1/2023\r\n", "13/1/2024", "0/1/2024", "1/0/2024", "12/31/1899",
-    "1/1/24", "2024-01-01", "001/1/2024", "1/1/2024 10:00", "4/31/2023",
+    None, "", "2/29/2024", "2/29/2023", "02/03/2024", " 1/1/2023\r\n", "13/1/2024", "0/1/2024", "1/0/2024",
+    "12/31/1899", "1/1/24", "2024-01-01", "001/1/2024", "1/1/2024 10:00", "4/31/2023",
 ]
 RAW_AMOUNTS = [
     None, "", " 5 ", "+5", "-0", "5.", ".5", "1,000", "$5", "(5)", "NaN", "1e2", "0.00005", "-0.00005", "0.000049999",
@@ -124,9 +124,9 @@ def order_files(draw: random.Random) -> list[tuple]:
             fields = _mostly(draw, row, [row[:9], (*row, None), ("Total: 3",), (" ",), (None,), (None,) * 10], 0.2)
             records += [csv_record(fields, draw)] * draw.choice([1, 1, 2])
         ending = draw.choice(["\n", "\r\n"])
-        content = draw.choice(["", "﻿"]) + ending.join(records) + draw.choice(["", ending])
+        content = draw.choice(["", "\ufeff"]) + ending.join(records) + draw.choice(["", ending])
         arrival = NOON + timedelta(hours=draw.randrange(3))
-        content = _mostly(draw, content, [None, "", "﻿", "\n\n"], 0.15)
+        content = _mostly(draw, content, [None, "", "\ufeff", "\n\n"], 0.15)
         rows.append((delivery_id, f"orders {draw.randrange(40)}.csv", arrival, content))
     return rows
 
@@ -165,7 +165,8 @@ def campaign_contacts(draw: random.Random) -> list[tuple]:
         campaign = _mostly(draw, draw.randrange(9), [None, 99])
         half_days = draw.choice([-2 * draw.choice(AGES), draw.randrange(-1000, 0), draw.randrange(-60, 120)])
         moment = NOON + timedelta(hours=12 * half_days, microseconds=draw.choice([0, 0, -1]))
-        arm = _mostly(draw, "treated" if campaign == 8 else draw.choice(["treated", "treated", "control"]), [None, "Treated"])
+        assigned = "treated" if campaign == 8 else draw.choice(["treated", "treated", "control"])
+        arm = _mostly(draw, assigned, [None, "Treated"])
         customer = _mostly(draw, _customer(draw), [None, 200, 999])
         rows += [(contact_id, campaign, customer, _mostly(draw, moment), arm, _amount(draw))] * draw.choice([1, 1, 2])
     draw.shuffle(rows)
@@ -178,14 +179,20 @@ def warehouse(draw: random.Random) -> dict[str, list[tuple]]:
     return {
         "region": [(0, "South"), (1, None)],
         "nation": [(0, " Land ", 0), (1, None, 1), (2, "Nowhere", 5)],
-        "customer": [(n, draw.choice(NAMES), _mostly(draw, n % 2, [None, 2], 0.1), draw.choice(SEGMENTS)) for n in range(30)],
+        "customer": [
+            (n, draw.choice(NAMES), _mostly(draw, n % 2, [None, 2], 0.1), draw.choice(SEGMENTS)) for n in range(30)
+        ],
         "part": [(n, _mostly(draw, 9.99, odd, 0.4)) for n in range(20)],
         "orders": [
             (n, _mostly(draw, draw.randrange(32)), _mostly(draw, midnight - timedelta(hours=draw.randrange(9000))))
             for n in range(-20, 80)
         ],
         "lineitem": [
-            (draw.randrange(-22, 82), _mostly(draw, draw.randrange(21)), *(_mostly(draw, v, odd, 0.2) for v in (2.0, 25.55, 0.07)))
+            (
+                draw.randrange(-22, 82),
+                _mostly(draw, draw.randrange(21)),
+                *(_mostly(draw, usual, odd, 0.2) for usual in (2.0, 25.55, 0.07)),
+            )
             for _ in range(300)
         ],
     }

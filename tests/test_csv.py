@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
@@ -18,8 +19,9 @@ from tests import awkward_data
 from tests.awkward_data import NAMES, NOON
 
 HEADER = ",".join(LINE_COLUMNS)
-TEXTS = st.text(st.sampled_from('ab ,"\\\r\n\t#\'\x00\x85\xe9\N{ZERO WIDTH NO-BREAK SPACE}\U0001f600' + chr(0xFFFF)), max_size=6)
-FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.explicit, Phase.generate])
+RARE_CHARACTERS = "".join(map(chr, (0, 0x85, 0xE9, 0xFEFF, 0xFFFE, 0xFFFF, 0x1F600)))
+TEXTS = st.text(st.sampled_from("a01 ,\"\\\r\n\t#'" + RARE_CHARACTERS), max_size=6)
+FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 
 
 def records_in(folder: Path) -> list[list[str]]:
@@ -53,11 +55,23 @@ def test_numbers_are_plain_and_a_second_export_replaces_the_first(spark, tmp_pat
     export_csv(frame, tmp_path / "numbers")
 
     assert records_in(tmp_path / "numbers") == [
-        ["1250000000000000.0", "100000000000000000000.00", "2024-02-09"], ["-0.000000003", "0.00", ""], ["88.6", "", ""],
+        ["1250000000000000.0", "100000000000000000000.00", "2024-02-09"],
+        ["-0.000000003", "0.00", ""],
+        ["88.6", "", ""],
     ]
     assert sorted(read_export(spark, tmp_path / "numbers", frame.schema).collect()) == sorted(rows)
 
 
+def test_an_export_never_replaces_somebody_elses_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            export_csv(spark.range(1), target)
+
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.lists(TEXTS, min_size=9, max_size=11), min_size=25, max_size=30), st.booleans())
 def test_delivered_records_are_read_as_they_were_written(spark, records, quote_all):
@@ -68,7 +82,9 @@ def test_delivered_records_are_read_as_they_were_written(spark, records, quote_a
     loaded = deliveries.raw_records(deliveries.parse_deliveries(files)).select("record_number", *LINE_COLUMNS)
 
     assert sorted(loaded.collect()) == [
-        (number, *(field or None for field in record)) for number, record in enumerate(records, start=1) if len(record) == 10
+        (number, *(field or None for field in record))
+        for number, record in enumerate(records, start=1)
+        if len(record) == 10
     ]
 
 

@@ -23,7 +23,8 @@ def test_active_customers_are_close_for_every_month_span_and_region(spark, data_
 
     rows = estimates.approx_active_customers(spark, data_dir).collect()
 
-    assert len(rows) == len({row[:3] for row in rows}) == (len(regions) + 1) * (lines.month.max() - lines.month.min() + 1)
+    months = lines.month.max() - lines.month.min() + 1
+    assert len(rows) == len({row[:3] for row in rows}) == (len(regions) + 1) * months
     for row in rows:
         scope = lines if row.all_regions else regions[repr(row.region)]
         month = row.order_month.year * 12 + row.order_month.month
@@ -81,6 +82,7 @@ def test_the_preview_brackets_the_true_means_and_ignores_row_order(spark, medium
 
 
 def test_estimates_of_no_orders(spark, empty_dir):
-    for job in (estimates.approx_active_customers, estimates.approx_priority_score, estimates.approx_order_value_quantiles):
-        assert job(spark, empty_dir).collect() == []
+    assert estimates.approx_active_customers(spark, empty_dir).collect() == []
+    assert estimates.approx_priority_score(spark, empty_dir).collect() == []
+    assert estimates.approx_order_value_quantiles(spark, empty_dir).collect() == []
     assert [row[1:] for row in estimates.sampled_kpi_preview(spark, empty_dir).collect()] == [(0, None, None)] * 3

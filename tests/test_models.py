@@ -68,7 +68,8 @@ def test_the_sales_forecast_ranks_better_than_last_year_and_adds_up(spark, mediu
     lines = pd.read_parquet(f"{medium_dir}/order_lines.parquet")
     later = lines.order_date > lines.order_date.max() - timedelta(365)
     assert set(found.index) == set(lines.customer_id[~later])
-    assert (found.actual_sales == lines[later].groupby("customer_id").sales.sum().reindex(found.index, fill_value=0)).all()
+    later_sales = lines[later].groupby("customer_id").sales.sum()
+    assert (found.actual_sales == later_sales.reindex(found.index, fill_value=0)).all()
     numbers = found.astype(float).fillna(0)
     agreement = numbers.rank().corr().actual_sales
     assert agreement.predicted_sales > agreement.sales_last_12_months
@@ -156,7 +157,8 @@ def test_a_daily_buyer_overflows_nothing(spark):
 def test_clusters_are_settled_and_tighter_than_the_bands(spark, medium_dir):
     found = models.behavior_clusters(spark, medium_dir).toPandas()
 
-    points = np.log1p(found[["days_since_last_order", "total_orders", "lifetime_sales"]].astype(float).fillna(0).clip(0))
+    measures = found[["days_since_last_order", "total_orders", "lifetime_sales"]].astype(float)
+    points = np.log1p(measures.fillna(0).clip(0))
     points = (points - points.mean()) / points.std()
     means = points.groupby(found.cluster_id).mean()
     nearest = np.square(points.to_numpy()[:, None] - means.to_numpy()).sum(axis=2).argmin(axis=1) + 1
@@ -174,7 +176,9 @@ def test_clusters_are_settled_and_tighter_than_the_bands(spark, medium_dir):
 def test_there_are_fewer_clusters_only_with_fewer_points(spark, distinct_points):
     silences = [5_000] * 200 + [0, 1, 5_001, 5_002, 5_003][: distinct_points - 1]
     rows = [(n, days, 1, None, "Healthy") for n, days in enumerate(silences)]
-    columns = "customer_id int, days_since_last_order int, total_orders int, lifetime_sales double, churn_risk_band string"
+    columns = (
+        "customer_id int, days_since_last_order int, total_orders int, lifetime_sales double, churn_risk_band string"
+    )
 
     found = clusters.behavior_clusters(small_table(spark, rows, columns)).customers.toPandas()
 
@@ -185,7 +189,9 @@ def test_there_are_fewer_clusters_only_with_fewer_points(spark, distinct_points)
 @pytest.mark.parametrize(
     ("name", "hidden_days"), [("churn_model_holdout", 180), ("reorder_time_model", 180), ("lifetime_value_model", 365)]
 )
-def test_held_out_lines_do_not_move_a_prediction(request, side_by_side, spark, awkward_dir, tmp_path_factory, name, hidden_days):
+def test_held_out_lines_do_not_move_a_prediction(
+    request, side_by_side, spark, awkward_dir, tmp_path_factory, name, hidden_days
+):
     def check(name, hidden_days):
         cutoff = awkward_data.END - timedelta(hidden_days)
         known = [row for row in awkward_data.tables(seed=1)["order_lines"] if row[3] <= cutoff]

@@ -75,7 +75,9 @@ def test_a_report_holds_the_rows_of_the_last_run_only(exports, reports_dir, awkw
 
 
 def test_the_matrix_report_is_the_wide_table(spark, exports, awkward_dir):
-    assert_matches_statement(matrix_cells(exports["churn_retention_matrix"].read(spark)), "retention_matrix", awkward_dir)
+    matrix = exports["churn_retention_matrix"].read(spark)
+
+    assert_matches_statement(matrix_cells(matrix), "retention_matrix", awkward_dir)
 
 
 def test_sound_reports_reconcile_and_a_damaged_one_is_named(spark, exports):

@@ -15,7 +15,8 @@ from tests.building import line, lines_frame
 
 # Customer, age in days, number of lines, and sales and profit per line.
 BOUNDARY_ORDERS = [
-    (1, 400, 1, 10, 1), (1, 366, 1, 10, 1), (1, 365, 1, 10, 1), (1, 100, 1, 100, 10), (1, 40, 1, 60, 6), (1, 0, 1, 60, 6),
+    (1, 400, 1, 10, 1), (1, 366, 1, 10, 1), (1, 365, 1, 10, 1),
+    (1, 100, 1, 100, 10), (1, 40, 1, 60, 6), (1, 0, 1, 60, 6),
     (2, 180, 2, 25, 2.5),
     (3, 181, 1, 40, 4),
     (4, 190, 3, 10, 1), (4, 90, 2, 15, 2),

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators import cadence, linking
-from lapsewise.operators.skew import heavy_keys, running_totals, salted_join
+from lapsewise.operators.skew import heavy_keys, salted_join, with_preceding, with_range_blocks
 from lapsewise.plans import dashboard
 from lapsewise.sources.storage import small_table
 from tests.building import line, lines_frame
@@ -25,7 +25,7 @@ def largest_task_share(frame) -> float:
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_heavy_key(spark, settings, how):
     settings(PLAIN_SHUFFLES)
-    rows = spark.range(600_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 999 > 0 THEN id % 999 END AS key")
+    rows = spark.range(600_000).selectExpr("id", "if(id % 2 = 0, 7, nullif(id % 999, 0)) AS key")
     table = spark.range(1_000).selectExpr("id % 500 AS key", "id AS value")
 
     salted = salted_join(rows, table, ["key"], heavy_keys(rows, ["key"]), ["id"], how)
@@ -36,14 +36,19 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_heavy_key(spark, setti
     assert largest_task_share(salted) < 0.25 < 0.5 < largest_task_share(plain)
 
 
-def test_running_totals_equal_one_window_per_group(spark):
-    rows = spark.range(3_000).selectExpr("id", "id % 3 AS team", "pmod(hash(id), 100) - 20 AS amount")
+def test_preceding_aggregates_equal_one_window_per_group(spark, settings):
+    settings(PLAIN_SHUFFLES)
+    rows = spark.range(3_000).selectExpr("id", "least(id % 9, 2) AS team", "nullif(pmod(hash(id), 999), 7) AS amount")
+    blocked = with_range_blocks(rows, ["team", "id"])
 
-    found = running_totals(rows, ["team"], F.expr("id div 70"), ["id"], {"total": "amount"})
+    found = with_preceding(blocked, ["team"], ["id"], **{name: (name, "amount") for name in ("sum", "min", "max")})
 
     team = Window.partitionBy("team")
-    expected = rows.select("id", F.sum("amount").over(team.orderBy("id")), F.sum("amount").over(team))
-    assert_same_rows(found.select("id", "total", "total_overall").collect(), expected.collect())
+    before = team.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    total, least, greatest = (function("amount").over(before) for function in (F.sum, F.min, F.max))
+    expected = rows.select("id", F.zeroifnull(total), least, greatest, F.sum("amount").over(team))
+    assert_same_rows(found.select("id", "sum", "min", "max", "sum_overall").collect(), expected.collect())
+    assert max(row["count"] for row in blocked.groupBy("block").count().collect()) < 600
 
 
 def test_a_huge_group_of_equal_lines_keeps_one_opener_and_is_shared_out(spark, settings):

@@ -100,7 +100,9 @@ def test_a_database_table_is_read_over_several_connections(spark):
 
 def test_database_settings_come_from_the_environment_and_stay_out_of_logs():
     # A made-up login.
-    database = Database.from_environment({"PGHOST": "db", "PGDATABASE": "shop", "PGUSER": "ada", "PGPASSWORD": "made-up"})
+    variables = {"PGHOST": "db", "PGDATABASE": "shop", "PGUSER": "ada", "PGPASSWORD": "made-up"}
+
+    database = Database.from_environment(variables)
 
     assert database.url == "jdbc:postgresql://db:5432/shop"
     assert database.options == {"user": "ada", "password": "made-up"}
@@ -111,7 +113,8 @@ def test_database_settings_come_from_the_environment_and_stay_out_of_logs():
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
 
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///c"}, sparkContext=context)) == "hdfs:///c"
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

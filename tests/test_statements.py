@@ -4,6 +4,7 @@ from importlib.resources import files
 
 import pytest
 
+from lapsewise.operators import cadence, linking, skew
 from lapsewise.plans.catalog import JOBS
 from tests.comparing import assert_matches_statement
 
@@ -12,6 +13,11 @@ ORDERED_JOBS = {
     "action_summary", "priority_rank", "risk_band_exposure", "top_priorities", "top_revenue_at_risk",
     "top_risk_customers",
 }
+SPLITTING_JOBS = (
+    "campaign_attribution", "campaign_responses", "clean_orders", "critical_customer_orders",
+    "incremental_risk_refresh", "linked_accounts", "order_line_conflicts", "order_sequence", "percentile_rank",
+    "regional_priority_rank", "scan_orders", "stream_campaign_conversions",
+)
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -26,3 +32,24 @@ def test_job_matches_its_statement(request, side_by_side, spark, awkward_dir, sm
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
     side_by_side(request.node, check)
+
+
+@pytest.fixture(scope="class")
+def as_on_a_cluster(spark):
+    """A session that neither broadcasts nor merges partitions, with keys counting as heavy from three rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (skew, cadence, linking):
+            patch.setattr(module, "ROWS_PER_SLICE", 2)
+        yield session
+
+
+class TestWithHeavyKeysSplit:
+    @pytest.mark.parametrize("name", SPLITTING_JOBS)
+    def test_job_matches_its_statement(self, request, side_by_side, as_on_a_cluster, awkward_dir, name):
+        def check(name):
+            assert_matches_statement(JOBS[name](as_on_a_cluster, awkward_dir), name, awkward_dir)
+
+        side_by_side(request.node, check)
