@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewise import policy
 from lapsewise.functions import rules
 from lapsewise.functions.columns import named
-from lapsewise.functions.rounding import EXACT_MONEY, MONEY
+from lapsewise.functions.rounding import EXACT_MONEY, MONEY, percent
 from lapsewise.operators.customers import customer_orders, latest_date, latest_profile
 from lapsewise.operators.risk import scored_customers, with_risk
 from lapsewise.operators.skew import (
@@ -137,6 +137,23 @@ def lapse_spells(lines: DataFrame) -> DataFrame:
     )
 
 
+def winback_durability(lines: DataFrame) -> DataFrame:
+    """Whether customers who return after a lapse stay, by how long they were away, in steps of 90 days.
+
+    A return lasted if another order followed before a new lapse. Only returns that lie at least one
+    lapse period before the end of the data are counted, so that every outcome is known.
+    """
+    waits = reorder_waits(lines).selectExpr("*", f"lag(wait_days) OVER ({_ALONG_DAYS}) AS days_away")
+    observed = F.datediff(latest_date(lines), "order_date") >= policy.LAPSE_DAYS
+    shortest = policy.CHURNED.min_days
+    step = f"days_away - (days_away - {shortest}) % {RETURN_WINDOW_DAYS}"
+    returns = waits.where(observed).where(f"days_away >= {shortest}").groupBy(*named(min_days_away=step))
+    counts = returns.agg(
+        *named(returns="count(*)", lasting_returns=f"count_if(reordered AND wait_days <= {policy.LAPSE_DAYS})")
+    )
+    return counts.withColumn("lasting_pct", percent(F.col("lasting_returns"), F.col("returns")))
+
+
 def reorder_survival(lines: DataFrame) -> DataFrame:
     """Per segment, the Kaplan-Meier chance of still being silent so many days after an order."""
     segments = latest_profile(lines).select("customer_id", "segment")

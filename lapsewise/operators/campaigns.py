@@ -8,7 +8,7 @@ from lapsewise.functions.columns import customer_lot, named
 from lapsewise.functions.dates import utc_date
 from lapsewise.functions.rounding import EXACT_MONEY, exact_total, percent, quotient
 from lapsewise.operators.customers import customer_orders, latest_date
-from lapsewise.operators.skew import LINE_SPREAD, heavy_keys, join_in_window, with_preceding
+from lapsewise.operators.skew import join_in_window, with_preceding
 from lapsewise.operators.timeline import score_probes, timeline_at
 from lapsewise.sources.storage import materialize
 
@@ -60,8 +60,7 @@ def campaign_responses(contacts: DataFrame, campaigns: DataFrame, lines: DataFra
     """What each treated or held-back customer bought in the window after entering a campaign."""
     entries = materialize(campaign_entries(contacts, campaigns))
     windows = entries.select(*ENTRY_KEY, *named(**_response_window(lines)))
-    heavy = heavy_keys(lines, ["customer_id"])
-    bought = join_in_window(lines, windows, heavy, LINE_SPREAD).groupBy(*ENTRY_KEY).agg(
+    bought = join_in_window(lines, windows, lines).groupBy(*ENTRY_KEY).agg(
         *named(orders="count(DISTINCT order_id)", sales="sum(sales)", profit="sum(profit)")
     )
     closed = F.datediff(latest_date(lines), "contact_date") >= F.col("response_days")
@@ -137,6 +136,30 @@ def campaign_lift_by_band(responses: DataFrame, campaigns: DataFrame, lines: Dat
     return pooled.withColumn("lift_pct", _lift_pct())
 
 
+def campaign_balance(contacts: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whether each campaign's two arms were alike before contact, as they are if the draw was random.
+
+    Arms are compared on risk score and silence on the day of contact, among customers with a line by
+    then. A ``z_score`` beyond about 3 says that the campaign's measured lift should not be trusted.
+    """
+    probes = campaign_entries(contacts, campaigns).selectExpr(*ENTRY_KEY, "arm", "contact_date AS analysis_date")
+    known = score_probes(timeline_at(lines, probes)).where("line_count IS NOT NULL")
+    values = known.unpivot(["campaign_id", "arm"], ["churn_risk_score", "days_since_last_order"], "measure", "value")
+    moments = {
+        f"{arm}_{name}": f"{function}(value) FILTER (WHERE arm = '{arm}')"
+        for name, function in (("customers", "count"), ("mean", "avg"), ("variance", "var_samp"))
+        for arm in (policy.TREATED, policy.CONTROL)
+    }
+    error = "sqrt(treated_variance / treated_customers + control_variance / control_customers)"
+    return (
+        values.groupBy("campaign_id", "measure")
+        .agg(*named(**moments))
+        .where("treated_customers > 0 AND control_customers > 0")
+        .selectExpr("*", f"try_divide(treated_mean - control_mean, {error}) AS z_score")
+        .drop("treated_variance", "control_variance")
+    )
+
+
 def campaign_attribution(contacts: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:
     """Credit each order to the last treated contact before it, if that contact's window is still open.
 
@@ -154,8 +177,7 @@ def campaign_attribution(contacts: DataFrame, campaigns: DataFrame, lines: DataF
     windows = last_of_day.withColumn("next_contact_day", next_contact).withColumns(
         _response_window(lines, F.col("next_contact_day"))
     )
-    heavy = heavy_keys(lines, ["customer_id"])
-    return join_in_window(customer_orders(lines), windows, heavy, ["order_id"]).selectExpr(
+    return join_in_window(customer_orders(lines), windows, lines).selectExpr(
         "customer_id",
         "order_id",
         "order_date",

@@ -23,12 +23,12 @@ _BLOCKS_PER_LOG_UNIT = 200
 
 
 def with_positions(counts: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
-    """Place distinct non-null values, each with its number of ``ties``, in rising order.
+    """Place distinct values, each with its number of ``ties``, in rising order.
 
-    Adds ``below``, the number of rows with a smaller value, and ``population``, the number of all rows.
+    Adds ``below``, the number of rows with a smaller value, and ``population``, the number with any value.
     """
-    blocked = counts.selectExpr("*", f"int(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_LOG_UNIT}) AS block")
-    placed = with_preceding(blocked, group, [value], below=("sum", "ties"))
+    block = f"coalesce(int(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_LOG_UNIT}), 0) AS block"
+    placed = with_preceding(counts.selectExpr("*", block), group, [value], below=("sum", f"nvl2({value}, ties, 0)"))
     return placed.withColumnRenamed("below_overall", "population")
 
 
@@ -50,9 +50,8 @@ def with_percentiles(
     cells = customers.selectExpr(f"explode(array({', '.join(keys.values())})) AS ranked")
     counts = cells.groupBy("ranked").agg(*named(ties="count(*)"))
     heavy = heavy_keys(counts, ["ranked"], weight="ties")
-    values = counts.selectExpr("*", "ranked.*").where("value IS NOT NULL")
-    percentiles = with_positions(values, "value", ["scope"]).selectExpr(
-        "ranked", "(below + (ties + 1) / 2) / population AS percentile"
+    percentiles = with_positions(counts.selectExpr("*", "ranked.*"), "value", ["scope"]).selectExpr(
+        "ranked", "nvl2(value, try_divide(below + (ties + 1) / 2, population), NULL) AS percentile"
     )
 
     for name, key in keys.items():

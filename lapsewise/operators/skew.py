@@ -50,10 +50,9 @@ def salted_join(
     that key for each slice. The hash is repeatable, so a retried task sends every row the same way.
     ``heavy`` comes from :func:`heavy_keys`, whose row limit bounds the broadcast.
     """
-    heavy_on = [name for name in heavy.columns if name != "slices"]
 
     def with_slice(frame: DataFrame, slice_number: str) -> DataFrame:
-        marked = frame.join(F.broadcast(heavy), heavy_on, "left")
+        marked = frame.join(F.broadcast(heavy), list(on), "left")
         return marked.withColumn("slice", F.expr(slice_number)).drop("slices")
 
     spread = with_slice(rows, f"coalesce(pmod(hash({', '.join(spread_by)}), slices), 0)")
@@ -61,19 +60,20 @@ def salted_join(
     return spread.join(repeated, [*on, "slice"], how).drop("slice")
 
 
-def join_in_window(
-    orders: DataFrame, windows: DataFrame, heavy_customers: DataFrame, spread_by: Sequence[str]
-) -> DataFrame:
+def join_in_window(orders: DataFrame, windows: DataFrame, lines: DataFrame) -> DataFrame:
     """Pair each row of ``orders`` with the windows of its customer that hold its ``order_date``.
 
     A window runs from ``first_day`` to ``last_day``, counted in days since 1970. Both sides are cut
-    into calendar bins, so an order meets only the few windows around its own date.
+    into calendar bins, so an order meets only the few windows around its own date. Heavy bins are
+    counted on the ``lines`` behind ``orders``, which are cheaper to read a second time.
     """
-    binned_orders = orders.selectExpr("*", f"unix_date(order_date) div {DAYS_PER_BIN} AS bin")
+    keys = ["customer_id", "bin"]
+    order_bin = f"unix_date(order_date) div {DAYS_PER_BIN} AS bin"
     binned_windows = windows.where("first_day <= last_day").selectExpr(
         "*", f"explode(sequence(first_day div {DAYS_PER_BIN}, last_day div {DAYS_PER_BIN})) AS bin"
     )
-    pairs = salted_join(binned_orders, binned_windows, ["customer_id", "bin"], heavy_customers, spread_by)
+    heavy = heavy_keys(lines.selectExpr("*", order_bin), keys)
+    pairs = salted_join(orders.selectExpr("*", order_bin), binned_windows, keys, heavy, LINE_SPREAD)
     inside = pairs.where("unix_date(order_date) >= first_day AND unix_date(order_date) <= last_day")
     return inside.drop("bin", "first_day", "last_day")
 

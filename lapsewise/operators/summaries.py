@@ -10,6 +10,7 @@ from lapsewise.functions import rules
 from lapsewise.functions.columns import built_once, named
 from lapsewise.functions.rounding import percent, quotient, round_half_even
 from lapsewise.operators.ranking import with_positions
+from lapsewise.sources.storage import materialize
 
 SEGMENT_KEYS = ("customer_segment", "churn_risk_band", "inactivity_status", "recommended_retention_action")
 GEOGRAPHY = ("region", "state", "city")
@@ -150,7 +151,7 @@ def revenue_concentration(risk: DataFrame) -> DataFrame:
     # Ten times the mean rank over the count, rounded up, in whole numbers.
     decile = "(5 * (2 * below + ties + 1) + population - 1) div population"
     deciles = (
-        with_positions(values, "lifetime_sales")
+        with_positions(materialize(values), "lifetime_sales")
         .groupBy(*named(sales_decile=f"CAST({decile} AS int)"))
         .agg(
             *named(

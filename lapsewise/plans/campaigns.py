@@ -36,6 +36,11 @@ def campaign_lift_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_lift_by_band(campaigns.campaign_responses(*tables), tables.campaigns, tables.lines)
 
 
+def campaign_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each campaign's treated and held-back customers were alike before the contact."""
+    return campaigns.campaign_balance(*read_campaign_tables(spark, data_dir))
+
+
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order credited to the last retention contact before it, so that no sale counts twice."""
     return campaigns.campaign_attribution(*read_campaign_tables(spark, data_dir))

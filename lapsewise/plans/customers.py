@@ -129,6 +129,11 @@ def lapse_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.lapse_spells(read_lines(spark, data_dir))
 
 
+def winback_durability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers who come back after a lapse go on buying, by the length of their absence."""
+    return cadence.winback_durability(read_lines(spark, data_dir))
+
+
 def reorder_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, the chance that a customer is still silent so many days after an order."""
     return cadence.reorder_survival(read_lines(spark, data_dir))

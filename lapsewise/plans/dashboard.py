@@ -48,8 +48,7 @@ def risk_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which deciles of customer value the revenue and the high-risk customers sit."""
-    customers = _scored(spark, data_dir).select("lifetime_sales", "churn_risk_score")
-    return summaries.revenue_concentration(materialize(customers))
+    return summaries.revenue_concentration(_scored(spark, data_dir))
 
 
 def inactivity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import array_literal
 from lapsewise.operators import history
 from lapsewise.operators.customers import date_span
-from lapsewise.sources.storage import child, list_names, output_folder, replace_partitions, touch, write_table
+from lapsewise.sources.dated import DatedTable
+from lapsewise.sources.storage import child, output_folder, write_table
 from lapsewise.sources.tables import read_lines
 
 
@@ -21,32 +20,19 @@ def backfill_risk_snapshots(
 ) -> DataFrame:
     """Store every customer's risk result for each month end of the history, and return those snapshots.
 
-    A date is marked once its snapshot is complete, and marked dates are skipped, so a stopped backfill
-    resumes and a later run adds only new months. ``redo_date`` replaces that one snapshot instead.
+    Finished dates are skipped, so a stopped backfill resumes and a later run adds only new months.
+    ``redo_date`` replaces that one snapshot instead.
     """
     lines = read_lines(spark, data_dir)
-    path = child(output_folder(spark, out_dir, "backfill_risk_snapshots"), "risk_snapshots")
-    marks = child(path, "_finished")
+    table = DatedTable(spark, child(output_folder(spark, out_dir, "backfill"), "risk_snapshots"), "snapshot_date")
     dates = history.snapshot_dates(lines)
-    finished = set(list_names(spark, marks))
-    pending = [redo_date] if redo_date else [day for day in dates if day.isoformat() not in finished]
-
+    pending = [redo_date] if redo_date else sorted(set(dates) - table.finished_dates())
     for start in range(0, len(pending), dates_per_pass):
         some = pending[start : start + dates_per_pass]
-        snapshots = history.risk_snapshots(lines, some)
-        if len(some) == 1:
-            # Writing the folder itself also replaces a snapshot that has lost all its rows.
-            write_table(snapshots.drop("snapshot_date"), child(path, f"snapshot_date={some[0]}"))
-        else:
-            replace_partitions(snapshots, path, "snapshot_date")
-        for day in some:
-            touch(spark, child(marks, day.isoformat()))
-
-    no_snapshots = history.risk_snapshots(lines.limit(0), [])
+        table.replace(history.risk_snapshots(lines, some), some)
     if not dates:
-        return no_snapshots
-    stored = spark.read.schema(no_snapshots.schema).parquet(path).select(*history.SNAPSHOT_COLUMNS)
-    return stored.where(F.array_contains(array_literal({*dates, *pending}, "date"), F.col("snapshot_date")))
+        return history.risk_snapshots(lines, [])
+    return table.read({*dates, *pending}).select(*history.SNAPSHOT_COLUMNS)
 
 
 def risk_band_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,9 +51,10 @@ def risk_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     span = date_span(lines)
     if span is None:
         return alerts
-    today = span[1]
-    path = child(output_folder(spark, out_dir, "risk_alerts"), "risk_alerts", f"alert_date={today}")
-    return write_table(alerts.drop("alert_date"), path).withColumn("alert_date", F.lit(today)).select(*alerts.columns)
+    table = DatedTable(spark, child(output_folder(spark, out_dir, "risk_alerts"), "risk_alerts"), "alert_date")
+    _, today = span
+    table.replace(alerts, [today])
+    return table.read([today]).select(*alerts.columns)
 
 
 def churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:

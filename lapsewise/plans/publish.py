@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewise import publishing
 from lapsewise.operators import cleaning
 from lapsewise.operators.customers import customer_lifetime
-from lapsewise.operators.risk import customer_detail
+from lapsewise.operators.risk import customer_detail, scored_customers
 from lapsewise.plans.ingest import REJECTED_TABLE
 from lapsewise.sources import csv_files, relations
 from lapsewise.sources.storage import child, exists, output_folder, small_table, touch, write_table
@@ -20,14 +20,17 @@ log = logging.getLogger(__name__)
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine reporting views under their SQL names, and return the size of each."""
-    names = publishing.register_views(read_lines(spark, data_dir))
-    publishing.inspect_views(spark)
-    sizes = (
-        f"SELECT '{name}' AS view_name, count(*) AS row_count, {len(spark.table(name).columns)} AS column_count "
-        f"FROM {name}"
-        for name in names
-    )
-    return spark.sql(" UNION ALL ".join(sizes))
+    lines = read_lines(spark, data_dir)
+    names = publishing.register_views(lines)
+    # Seven views share this plan. It is cached for the checks only, so the views stay live afterwards.
+    scored = scored_customers(lines).persist()
+    try:
+        sizes = publishing.view_sizes(spark, names)
+        counted = small_table(spark, sizes.collect(), sizes.schema)
+        publishing.inspect_views(spark)
+    finally:
+        scored.unpersist()
+    return counted
 
 
 def read_relation(

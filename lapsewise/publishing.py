@@ -1,7 +1,7 @@
 """Hand results to analysts and dashboards: SQL views, CSV reports, and checks on those reports."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -74,6 +74,16 @@ def register_views(lines: DataFrame) -> list[str]:
     return list(views)
 
 
+def view_sizes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The rows and columns of each view, found by querying it under its name."""
+    sizes = (
+        f"SELECT '{name}' AS view_name, count(*) AS row_count, {len(spark.table(name).columns)} AS column_count "
+        f"FROM {name}"
+        for name in names
+    )
+    return spark.sql(" UNION ALL ".join(sizes))
+
+
 def inspect_views(spark: SparkSession) -> None:
     """Log a first look at the published views: the KPIs, the riskiest customers and the segments."""
     in_parallel(
@@ -108,7 +118,7 @@ def export_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
         log.info("Wrote %d rows to %s", written.row_count, path)
         return {name: written}
 
-    def together(*steps) -> dict[str, Export]:
+    def together(*steps: Callable[[], dict[str, Export]]) -> dict[str, Export]:
         return reduce(lambda a, b: a | b, in_parallel(spark, *steps))
 
     def ranked_report(detail: DataFrame) -> dict[str, Export]:

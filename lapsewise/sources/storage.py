@@ -80,12 +80,6 @@ def write_grouped_table(frame: DataFrame, path: str, text_column: str, order: Se
     return frame.sparkSession.read.schema(labelled.schema).parquet(path).drop("list")
 
 
-def replace_partitions(frame: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions for which ``frame`` has rows and leave the others as they are."""
-    writer = frame.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute an intermediate result once, for several later readers.
 

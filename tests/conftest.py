@@ -9,6 +9,9 @@ import pytest
 from lapsewise.session import build_session
 from tests import awkward_data
 
+# Short queries end before the optimising compiler could pay for itself.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     session = build_session("lapsewise-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lapsewise.plans import history
+from lapsewise.sources import dated
 from tests import awkward_data
 from tests.building import line
 from tests.comparing import assert_matches_statement
@@ -16,17 +17,17 @@ def files_by_folder(table: Path) -> dict[str, set[str]]:
 
 
 def test_a_backfill_resumes_and_one_date_can_be_redone(spark, awkward_dir, tmp_path, monkeypatch):
-    table, touch, marked = tmp_path / "risk_snapshots", history.touch, []
+    table, touch, marks = tmp_path / "risk_snapshots", dated.touch, []
 
-    def stop_after_five_marks(session, path):
-        if len(marked) == 5:
+    def stop_before_the_second_mark(session, path):
+        if marks:
             raise RuntimeError("stopped")
-        marked.append(f"snapshot_date={Path(path).name}")
+        marks.append(path)
         touch(session, path)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(history, "touch", stop_after_five_marks)
-        history.backfill_risk_snapshots(spark, awkward_dir, str(tmp_path), dates_per_pass=10)
+        patch.setattr(dated, "touch", stop_before_the_second_mark)
+        history.backfill_risk_snapshots(spark, awkward_dir, str(tmp_path), dates_per_pass=5)
     stopped = files_by_folder(table)
 
     history.backfill_risk_snapshots(spark, awkward_dir, str(tmp_path))
@@ -34,7 +35,7 @@ def test_a_backfill_resumes_and_one_date_can_be_redone(spark, awkward_dir, tmp_p
     snapshots = history.backfill_risk_snapshots(spark, awkward_dir, str(tmp_path), redo_date=date(2023, 6, 30))
     redone = files_by_folder(table)
 
-    assert len(stopped) == 10 and all(resumed[folder] == stopped[folder] for folder in marked)
+    assert [resumed[folder] == stopped[folder] for folder in sorted(stopped)] == [True] * 5 + [False] * 5
     assert [folder for folder in redone if redone[folder] != resumed[folder]] == ["snapshot_date=2023-06-30"]
     assert_matches_statement(snapshots, "backfill_risk_snapshots", awkward_dir)
 
