@@ -18,11 +18,8 @@ TERMS_PER_CATEGORY = 12
 
 def contact_examples(responses: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:
     """Finished responses of controlled campaigns, with the customer as they stood on the day of contact."""
-    settings = campaigns.selectExpr(
-        "campaign_id", "goal", f"coalesce(response_days, {policy.DEFAULT_RESPONSE_DAYS}) AS response_days"
-    )
     carried = (*ENTRY_KEY, "arm", "goal", "response_days")
-    probes = controlled_responses(materialize(responses)).join(settings, "campaign_id").selectExpr(
+    probes = controlled_responses(responses, campaigns).selectExpr(
         *carried, "contact_date AS analysis_date", "int(response_orders > 0) AS responded"
     )
     scored = score_probes(

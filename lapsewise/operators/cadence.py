@@ -200,6 +200,6 @@ def critical_customer_orders(lines: DataFrame) -> DataFrame:
     """The order-by-order history of every customer in the critical band."""
     scores = materialize(scored_customers(lines).select("customer_id", "line_count", "churn_risk_score"))
     critical = scores.where(f"churn_risk_score >= {policy.CRITICAL_RISK.min_score}")
-    heavy = heavy_keys(critical, ["customer_id"], weight="line_count")
+    heavy = heavy_keys(scores, ["customer_id"], weight="line_count")
     their_lines = salted_join(lines, critical.select("customer_id"), ["customer_id"], heavy, LINE_SPREAD)
     return order_history(customer_orders(their_lines))

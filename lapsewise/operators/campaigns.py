@@ -8,7 +8,7 @@ from lapsewise.functions.columns import customer_lot, named
 from lapsewise.functions.dates import utc_date
 from lapsewise.functions.rounding import EXACT_MONEY, exact_total, percent, quotient
 from lapsewise.operators.customers import customer_orders, latest_date
-from lapsewise.operators.skew import join_in_window, with_preceding
+from lapsewise.operators.skew import join_in_window, lookup_join, with_preceding
 from lapsewise.operators.timeline import score_probes, timeline_at
 from lapsewise.sources.storage import materialize
 
@@ -16,6 +16,7 @@ NO_HISTORY_BAND = "No History"
 ENTRY_KEY = ["campaign_id", "customer_id"]
 IS_TREATED = f"arm = '{policy.TREATED}'"
 IS_CONTROL = f"arm = '{policy.CONTROL}'"
+RESPONSE_DAYS = f"bigint(coalesce(response_days, {policy.DEFAULT_RESPONSE_DAYS})) AS response_days"
 ARM_COUNTS = {
     "treated_customers": f"count_if({IS_TREATED})",
     "control_customers": f"count_if({IS_CONTROL})",
@@ -32,10 +33,9 @@ def usable_contacts(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
     complete = contacts.where(
         f"customer_id IS NOT NULL AND contacted_at IS NOT NULL AND ({IS_TREATED} OR {IS_CONTROL})"
     )
-    windows = campaigns.selectExpr(
-        "campaign_id", f"bigint(coalesce(response_days, {policy.DEFAULT_RESPONSE_DAYS})) AS response_days"
-    )
-    return complete.distinct().join(windows, "campaign_id").withColumn("contact_date", utc_date("contacted_at"))
+    windows = campaigns.selectExpr("campaign_id", RESPONSE_DAYS)
+    known = lookup_join(complete.distinct(), windows, "campaign_id", ["contact_id"])
+    return known.withColumn("contact_date", utc_date("contacted_at"))
 
 
 def campaign_entries(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -78,11 +78,13 @@ def campaign_responses(contacts: DataFrame, campaigns: DataFrame, lines: DataFra
     )
 
 
-def controlled_responses(responses: DataFrame) -> DataFrame:
-    """The finished responses of campaigns that have both arms among them. Pass a stored table."""
-    closed = responses.where("window_closed")
+def controlled_responses(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The finished responses of campaigns that have both arms among them, with goal and window length."""
+    closed = materialize(responses.where("window_closed").select(*ENTRY_KEY, "arm", "contact_date", "response_orders"))
     arms = closed.groupBy("campaign_id").agg(*named(**ARM_COUNTS))
-    return closed.join(arms.where("treated_customers > 0 AND control_customers > 0"), "campaign_id", "semi")
+    settings = campaigns.selectExpr("campaign_id", "goal", RESPONSE_DAYS)
+    controlled = settings.join(arms.where("treated_customers > 0 AND control_customers > 0"), "campaign_id", "semi")
+    return lookup_join(closed, controlled, "campaign_id", ["customer_id"])
 
 
 def _lift_pct() -> Column:
@@ -121,19 +123,10 @@ def campaign_effect(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def campaign_lift_by_band(responses: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:
     """Lift by campaign goal and by the risk band that each customer had on their day of contact."""
-    probes = controlled_responses(materialize(responses)).selectExpr(
-        *ENTRY_KEY, "contact_date AS analysis_date", "arm", "response_orders"
-    )
+    probes = controlled_responses(responses, campaigns).withColumnRenamed("contact_date", "analysis_date")
     band = f"if(line_count IS NULL, '{NO_HISTORY_BAND}', churn_risk_band)"
-    per_campaign = (
-        score_probes(timeline_at(lines, probes))
-        .groupBy("campaign_id", *named(band_at_contact=band))
-        .agg(*named(**ARM_COUNTS))
-    )
-    pooled = per_campaign.join(campaigns, "campaign_id").groupBy("goal", "band_at_contact").agg(
-        *named(**{name: f"sum({name})" for name in ARM_COUNTS})
-    )
-    return pooled.withColumn("lift_pct", _lift_pct())
+    groups = score_probes(timeline_at(lines, probes)).groupBy("goal", *named(band_at_contact=band))
+    return groups.agg(*named(**ARM_COUNTS)).withColumn("lift_pct", _lift_pct())
 
 
 def campaign_balance(contacts: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:

@@ -79,13 +79,14 @@ def with_priority_rank(customers: DataFrame, within: Sequence[str] = ()) -> Data
     best_first = Window.partitionBy(*(f"ranked.{name}" for name in within)).orderBy(
         F.desc("ranked.retention_priority_score")
     )
-    ranks = (
-        keyed.select("ranked")
-        .distinct()
-        .withColumn("retention_priority_rank", F.dense_rank().over(best_first))
-        .withColumn("priority_group", rules.priority_group(F.col("retention_priority_rank")))
-    )
-    return keyed.join(ranks if within else F.broadcast(ranks), "ranked").drop("ranked")
+    scores = keyed.groupBy("ranked").count()
+    rank = F.dense_rank().over(best_first).alias("retention_priority_rank")
+    group = rules.priority_group(F.col("retention_priority_rank"))
+    ranks = scores.select("ranked", rank).withColumn("priority_group", group)
+    if not within:
+        return keyed.join(F.broadcast(ranks), "ranked").drop("ranked")
+    heavy = heavy_keys(scores, ["ranked"], weight="count")
+    return salted_join(keyed, ranks, ["ranked"], heavy, ["customer_id"]).drop("ranked")
 
 
 def priority_order() -> list[Column]:

@@ -18,6 +18,7 @@ HEAVY_KEY_LIMIT = 2_000
 # to spread them. A retried task reads the same split and sends its rows the same way.
 LINE_SPREAD = ("order_id", "spark_partition_id()")
 
+MAX_BROADCAST_ROWS = 100_000
 DAYS_PER_BIN = 64
 
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
@@ -60,6 +61,13 @@ def salted_join(
     return spread.join(repeated, [*on, "slice"], how).drop("slice")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """An inner join to a table that should be short: broadcast if it is, and salted if it is not."""
+    if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    return salted_join(rows, table, [key], heavy_keys(rows, [key]), spread_by)
+
+
 def join_in_window(orders: DataFrame, windows: DataFrame, lines: DataFrame) -> DataFrame:
     """Pair each row of ``orders`` with the windows of its customer that hold its ``order_date``.
 

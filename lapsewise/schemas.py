@@ -97,3 +97,10 @@ def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None
     missing = [name for name in names if name.lower() not in present]
     if missing:
         raise ValueError(f"{source} lacks the column(s) {', '.join(missing)}")
+
+
+def with_line_types(frame: DataFrame, id_type: str | None = None) -> DataFrame:
+    """The ten order-line columns in their declared types. Without ``id_type``, ids stay as they are."""
+    types = {field.name: field.dataType.simpleString() for field in ORDER_LINES}
+    types.update(customer_id=id_type, order_id=id_type)
+    return frame.selectExpr(*(f"CAST({name} AS {kind})" if kind else name for name, kind in types.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators.skew import heavy_keys, salted_join
-from lapsewise.schemas import LINE_COLUMNS, ORDER_LINES, REQUIRED_COLUMNS, require_columns
+from lapsewise.schemas import LINE_COLUMNS, REQUIRED_COLUMNS, require_columns, with_line_types
 from lapsewise.sources.csv_files import read_csv
 from lapsewise.sources.relations import Database, read_relation
 from lapsewise.sources.storage import child
@@ -67,10 +67,7 @@ def to_order_lines(
     picked = pick_line_columns(frame, columns)
     if date_format:
         picked = picked.withColumn("order_date", F.to_date("order_date", date_format))
-    types = {field.name: field.dataType.simpleString() for field in ORDER_LINES}
-    types.update(customer_id=id_type, order_id=id_type)
-    typed = picked.selectExpr(*(f"CAST({name} AS {types[name]})" for name in LINE_COLUMNS))
-    return typed.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
+    return with_line_types(picked, id_type).where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
 
 
 def scan_orders(
@@ -91,7 +88,7 @@ def scan_warehouse(spark: SparkSession, location: str, source_format: str = "par
 
     Such a warehouse has no cost or city. Retail price stands in for cost, and the nation with the order
     key's remainder by seven for the city. Customers are joined to orders rather than to lines, with
-    dominant ones split. No table is hinted as small: Spark broadcasts one only when its size allows.
+    dominant ones split. Adaptive execution splits a dominant order or part.
     """
 
     def table(name: str) -> DataFrame:
@@ -112,7 +109,8 @@ def scan_warehouse(spark: SparkSession, location: str, source_format: str = "par
         .selectExpr("l_orderkey", f"{sales} AS sales", f"{cost} AS cost")
     )
     places = table("nation").join(table("region"), F.expr("n_regionkey = r_regionkey"))
-    customers = table("customer").join(places, F.expr("c_nationkey = n_nationkey"))
+    # The countries of the world bound the broadcast.
+    customers = table("customer").join(F.broadcast(places), F.expr("c_nationkey = n_nationkey"))
     orders = table("orders")
     owners = customers.withColumnRenamed("c_custkey", "o_custkey")
     owned = salted_join(orders, owners, ["o_custkey"], heavy_keys(orders, ["o_custkey"]), ["o_orderkey"])

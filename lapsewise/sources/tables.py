@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "order_lines")
     lines = spark.read.parquet(path)
     schemas.require_columns(lines, schemas.LINE_COLUMNS, path)
-    return lines.selectExpr(*schemas.LINE_COLUMNS)
+    return schemas.with_line_types(lines)
 
 
 def read_campaign_tables(spark: SparkSession, data_dir: str) -> CampaignTables:

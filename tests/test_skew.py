@@ -8,10 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators import cadence, linking
+from lapsewise.operators.changes import apply_changes
 from lapsewise.operators.skew import heavy_keys, salted_join, with_preceding, with_range_blocks
 from lapsewise.plans import dashboard
+from lapsewise.schemas import LINE_COLUMNS
+from lapsewise.sources.orders import to_order_lines
 from lapsewise.sources.storage import small_table
-from tests.building import line, lines_frame
+from lapsewise.streaming.orders import OrderTable
+from tests.building import event, feed_frame, line, lines_frame
 from tests.comparing import assert_same_rows
 
 PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -62,6 +66,33 @@ def test_a_huge_group_of_equal_lines_keeps_one_opener_and_is_shared_out(spark, s
     assert largest_task_share(sequence) < 0.3
 
 
+@pytest.mark.parametrize("path", ["overlay", "stored table"])
+def test_a_giant_order_is_split_when_changes_are_applied(spark, settings, tmp_path, capsys, path):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    template = dict(zip(LINE_COLUMNS, map(F.lit, line(1, 1, 0))))
+    varied = {"order_id": F.expr("if(id < 2000, id, -1)"), "sales": "id"}
+    history = to_order_lines(spark.range(60_000), template | varied)
+    feed = feed_frame(spark, [event(order, "cancelled", 1, order) for order in range(100)])
+    if path == "overlay":
+        merged = apply_changes(history, feed)
+    else:
+        table = OrderTable(history, str(tmp_path))
+        table.process(feed, 1)
+        merged = table.result()
+
+    remaining = merged.agg(F.count("sales"))
+
+    assert remaining.collect() == [(59_900,)]
+    remaining.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
     draw = random.Random(0)
     chain = draw.sample(range(150), 150)

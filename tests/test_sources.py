@@ -2,7 +2,9 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from lapsewise.plans import publish
 from lapsewise.sources.csv_files import export_csv
 from lapsewise.sources.orders import WAREHOUSE_COLUMNS, scan_warehouse, to_order_lines
 from lapsewise.sources.relations import Database, UnreadableRelation, publish_table, read_relation
-from lapsewise.sources.storage import shared_folder
+from lapsewise.sources.storage import intermediates_scope, materialize, shared_folder
 from lapsewise.sources.tables import read_lines
 from tests.building import line, lines_frame
 from tests.comparing import assert_matches_statement, assert_same_rows
@@ -111,6 +113,19 @@ def test_database_settings_come_from_the_environment_and_stay_out_of_logs():
         Database.from_environment({})
 
 
+def test_a_scope_drops_its_own_intermediate_tables_and_no_others(spark):
+    def files_of(table) -> list[Path]:
+        return [Path(urlparse(name).path) for name in table.inputFiles()]
+
+    outside = files_of(materialize(spark.range(3)))
+    with intermediates_scope():
+        inside = files_of(materialize(spark.range(3)))
+        assert inside and all(path.exists() for path in inside)
+
+    assert not any(path.exists() for path in inside)
+    assert all(path.exists() for path in outside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

@@ -14,7 +14,7 @@ ORDERED_JOBS = {
     "top_risk_customers",
 }
 SPLITTING_JOBS = (
-    "campaign_attribution", "campaign_responses", "clean_orders", "critical_customer_orders",
+    "campaign_attribution", "campaign_lift_by_band", "campaign_responses", "clean_orders", "critical_customer_orders",
     "incremental_risk_refresh", "linked_accounts", "order_line_conflicts", "order_sequence", "percentile_rank",
     "regional_priority_rank", "scan_orders", "stream_campaign_conversions",
 )
@@ -43,6 +43,7 @@ def as_on_a_cluster(spark):
     with pytest.MonkeyPatch.context() as patch:
         for module in (skew, cadence, linking):
             patch.setattr(module, "ROWS_PER_SLICE", 2)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
         yield session
 
 
