@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 EXACT_MONEY = "decimal(38,4)"
 
-# Spark rounds a quotient of two 38-digit decimals to six places. Rounding that again to two would
+# Spark rounds the quotient of a 38-digit decimal to six places. Rounding that again to two would
 # turn 0.0049999 into 0.01, so the divisor is scaled until the sixth place is the one that is wanted.
 _PLACES_SHIFT = 10_000
 
@@ -29,7 +29,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def _rounded_once(dividend: Column, divisor: Column, divisor_factor: int) -> Column:
-    shifted = F.try_divide(dividend.cast(EXACT_MONEY), divisor.cast(EXACT_MONEY) * divisor_factor)
+    shifted = F.try_divide(dividend.cast(EXACT_MONEY), divisor * Decimal(divisor_factor))
     return to_cents(shifted * _PLACES_SHIFT)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapsewise import policy
+from lapsewise.functions.amounts import amount_sum, with_amount_parts
 from lapsewise.functions.columns import array_literal, named
 from lapsewise.functions.dates import month_of, months_apart
 from lapsewise.functions.rounding import MONEY, percent, quotient, to_cents
@@ -32,8 +33,8 @@ _ALONG_COHORT = "OVER (PARTITION BY cohort_month ORDER BY cohort_period_month)"
 
 
 def by_customer_month(lines: DataFrame) -> GroupedData:
-    """Lines grouped by customer and by the first day of their month."""
-    return lines.groupBy("customer_id", month_of("order_date").alias("order_month"))
+    """Lines, with their amount parts, grouped by customer and by the first day of their month."""
+    return with_amount_parts(lines).groupBy("customer_id", month_of("order_date").alias("order_month"))
 
 
 def customer_months(lines: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def customer_months(lines: DataFrame) -> DataFrame:
     return by_customer_month(lines).agg(
         *named(
             monthly_orders="count(DISTINCT order_id)",
-            monthly_sales=to_cents(F.sum("sales")),
-            monthly_profit=to_cents(F.sum("profit")),
+            monthly_sales=to_cents(F.expr(amount_sum("sales"))),
+            monthly_profit=to_cents(F.expr(amount_sum("profit"))),
         )
     )
 
@@ -143,7 +144,7 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
 
 def _cohort_grid(lines: DataFrame) -> DataFrame:
     """Cohort cells with exact sales and profit for every month up to the last, silent ones as zeros."""
-    months = by_customer_month(lines).agg(*named(sales="sum(sales)", profit="sum(profit)"))
+    months = by_customer_month(lines).agg(*named(sales=amount_sum("sales"), profit=amount_sum("profit")))
     cells = _with_cohort_size(cohort_cells(months, sales="sum(sales)", profit="sum(profit)"))
     silent_until = F.coalesce(
         F.expr(f"lead(cohort_period_month) {_ALONG_COHORT} - 1"),
@@ -252,7 +253,7 @@ def lifetime_value_forecast(lines: DataFrame, months_ahead: int = 12) -> DataFra
         "age_months", f"coalesce(sum(share) {ahead}, 0) + {beyond_curve} AS expected_active_months"
     )
 
-    months = by_customer_month(lines).agg(*named(sales="sum(sales)", profit="sum(profit)"))
+    months = by_customer_month(lines).agg(*named(sales=amount_sum("sales"), profit=amount_sum("profit")))
     customers = months.groupBy("customer_id").agg(
         *named(
             cohort_month="min(order_month)",

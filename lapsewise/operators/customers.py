@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lapsewise import policy
 from lapsewise.functions import rules
+from lapsewise.functions.amounts import AMOUNTS, amount_sum, with_amount_parts
 from lapsewise.functions.columns import Steps, built_once, named, reversed_order, with_steps
-from lapsewise.functions.rounding import percent, quotient, to_cents
+from lapsewise.functions.rounding import EXACT_MONEY, percent, quotient, to_cents
 
 AsOf = date | Column | None
 
@@ -35,7 +36,7 @@ TREND_COLUMNS = (*ACTIVITY_COLUMNS, *CHANGE_COLUMNS, "behavior_trend")
 
 # The columns of ``customer_totals`` that depend on the analysis date.
 PERIOD_COUNTS = tuple(f"{unit}_{period.name}" for period in policy.PERIODS for unit in ("lines", "orders"))
-PERIOD_SUMS = tuple(f"{amount}_{period.name}" for period in policy.PERIODS for amount in ("sales", "profit"))
+PERIOD_SUMS = tuple(f"{amount}_{period.name}" for period in policy.PERIODS for amount in AMOUNTS)
 
 
 def analysis_date(lines: DataFrame) -> DataFrame:
@@ -70,12 +71,12 @@ def latest_profile(lines: DataFrame) -> DataFrame:
 
 def customer_orders(lines: DataFrame) -> DataFrame:
     """One row per customer and order, dated by its earliest line, with exact sums."""
-    return lines.groupBy("customer_id", "order_id").agg(
+    return with_amount_parts(lines).groupBy("customer_id", "order_id").agg(
         *named(
             order_date="min(order_date)",
             line_count="count(*)",
-            order_sales="CAST(sum(sales) AS decimal(38,4))",
-            order_profit="CAST(sum(profit) AS decimal(38,4))",
+            order_sales=f"CAST({amount_sum('sales')} AS {EXACT_MONEY})",
+            order_profit=f"CAST({amount_sum('profit')} AS {EXACT_MONEY})",
         )
     )
 
@@ -95,7 +96,7 @@ def customer_totals(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     else:
         anchor = F.lit(as_of)
         lines = lines.where(F.col("order_date") <= anchor)
-    aged = lines.withColumn("age", F.datediff(anchor, "order_date"))
+    aged = with_amount_parts(lines).withColumn("age", F.datediff(anchor, "order_date"))
     sums, order_flags, order_counts = _aggregates()
     orders = aged.groupBy("customer_id", "order_id").agg(*order_flags)
     parts = [
@@ -117,15 +118,14 @@ def _aggregates() -> tuple[list[Column], list[Column], list[Column]]:
         "is_one_time": "min(order_id) = max(order_id)",
         "line_count": "count(*)",
         "priced_lines": "count(sales)",
-        "lifetime_sales": "sum(sales)",
-        "lifetime_profit": "sum(profit)",
+        "lifetime_sales": amount_sum("sales"),
+        "lifetime_profit": amount_sum("profit"),
     }
     order_flags, order_counts = {}, {"total_orders": "count(order_id)"}
     for name, youngest, oldest in policy.PERIODS:
         in_period = f"age >= {youngest} AND age <= {oldest}"
         sums[f"lines_{name}"] = f"count(*) FILTER (WHERE {in_period})"
-        sums[f"sales_{name}"] = f"sum(sales) FILTER (WHERE {in_period})"
-        sums[f"profit_{name}"] = f"sum(profit) FILTER (WHERE {in_period})"
+        sums |= {f"{amount}_{name}": amount_sum(amount, f"FILTER (WHERE {in_period})") for amount in AMOUNTS}
         order_flags[name] = f"bool_or({in_period})"
         order_counts[f"orders_{name}"] = f"count_if({name})"
     return named(**sums), named(**order_flags), named(**order_counts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
+from lapsewise.functions.amounts import AMOUNT_PARTS, AMOUNTS, amount_sum, with_amount_parts
 from lapsewise.functions.columns import array_literal, named
 from lapsewise.functions.rounding import MONEY
 from lapsewise.operators.customers import with_score_inputs
@@ -35,11 +36,11 @@ def days_ahead(days: int) -> str:
 
 def customer_days(lines: DataFrame) -> DataFrame:
     """One row per customer and order date. ``new_orders`` counts each order on its first day only."""
-    days = lines.groupBy("customer_id", "order_date").agg(
+    days = with_amount_parts(lines).groupBy("customer_id", "order_date").agg(
         *named(
             lines="count(*)",
-            sales="sum(sales)",
-            profit="sum(profit)",
+            sales=amount_sum("sales"),
+            **{part: f"sum({part})" for part in AMOUNT_PARTS},
             least_order_id="min(order_id)",
             greatest_order_id="max(order_id)",
             segment="min(segment)",
@@ -87,11 +88,11 @@ def score_probes(timeline: DataFrame, **further_windows: str) -> DataFrame:
         "is_one_time": f"min(least_order_id) {SO_FAR} = max(greatest_order_id) {SO_FAR}",
         "line_count": f"sum(lines) {SO_FAR}",
         "total_orders": f"sum(new_orders) {SO_FAR}",
-        "lifetime_sales": f"CAST(sum(sales) {SO_FAR} AS {MONEY})",
+        "lifetime_sales": f"CAST({amount_sum('sales', SO_FAR)} AS {MONEY})",
     }
     for period in (policy.LAST_PERIOD, policy.PREVIOUS_PERIOD):
         in_period = days_back(period.youngest, period.oldest)
-        for measure in ("lines", "sales", "profit"):
-            totals[f"{measure}_{period.name}"] = f"coalesce(sum({measure}) {in_period}, 0)"
+        totals[f"lines_{period.name}"] = f"coalesce(sum(lines) {in_period}, 0)"
+        totals |= {f"{amount}_{period.name}": amount_sum(amount, in_period) for amount in AMOUNTS}
     probes = timeline.select("*", *named(**totals | further_windows)).where("order_date IS NULL")
     return with_risk(with_score_inputs(probes))

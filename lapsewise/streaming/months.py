@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.functions.amounts import amount_sum
 from lapsewise.functions.columns import named
-from lapsewise.functions.rounding import MONEY
+from lapsewise.functions.rounding import EXACT_MONEY, MONEY
 from lapsewise.operators import cohorts
 from lapsewise.operators.changes import change_lines
 from lapsewise.operators.comparisons import monthly_kpi_changes
@@ -91,8 +92,8 @@ class MonthlyKpiTable:
 
     _MONTH_SUMS = {
         "monthly_orders": "count(DISTINCT order_id)",
-        "sales": "CAST(sum(sales) AS decimal(38,4))",
-        "profit": "CAST(sum(profit) AS decimal(38,4))",
+        "sales": f"CAST({amount_sum('sales')} AS {EXACT_MONEY})",
+        "profit": f"CAST({amount_sum('profit')} AS {EXACT_MONEY})",
         "sales_count": "count(sales)",
         "profit_count": "count(profit)",
     }

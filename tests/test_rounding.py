@@ -1,4 +1,4 @@
-"""The two ways of rounding, against exact fractions and NumPy."""
+"""Exact sums and the two ways of rounding, against decimals, fractions and NumPy."""
 
 import math
 import random
@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import functions as F
 
+from lapsewise.functions.amounts import AMOUNTS, amount_sum, with_amount_parts
 from lapsewise.functions.rounding import days_quotient, percent, quotient, round_half_even
 from lapsewise.sources.storage import small_table
 
@@ -44,6 +45,18 @@ def test_day_quotients_agree_with_exact_fractions(spark):
     assert all(rounded == exactly_rounded(days, divisor) for days, divisor, rounded in results.collect())
 
 
+def test_sums_of_amount_parts_equal_decimal_sums(spark):
+    draw = random.Random(0)
+    extremes = [None, Decimal("99999999999999.9999"), Decimal("-999.9999"), Decimal("-1000"), Decimal("0.0001")]
+    rows = [(group, amount, None) for group, amount in enumerate(extremes) for _ in range(200)]
+    rows += [(9, Decimal(draw.randrange(-(10**17), 10**17)).scaleb(-4), draw.choice(extremes)) for _ in range(2_000)]
+    lines = with_amount_parts(small_table(spark, rows, "team int, sales decimal(18,4), profit decimal(18,4)"))
+
+    sums = lines.groupBy("team").agg(*(F.expr(f"{amount_sum(amount)} <=> sum({amount})") for amount in AMOUNTS))
+
+    assert [row[1:] for row in sums.collect()] == [(True, True)] * 6
+
+
 def test_doubles_round_as_in_numpy(spark):
     values = [3.125, 1.005, 1.015, 2.675, *(n / 1000 for n in range(5, 20_000, 10))]
 
