@@ -5,6 +5,8 @@ amount is split into whole thousands and a rest in ten-thousandths, and the two
 One group would need 900 billion lines, or 90 million of the largest possible amount, to overflow them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 AMOUNTS = ("sales", "profit")
@@ -20,6 +22,11 @@ def with_amount_parts(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", *parts)
 
 
+def amount_from_parts(amount: str, total: Callable[[str], str]) -> str:
+    """SQL for the decimal sum of an amount, where ``total`` gives the SQL that sums one of its parts."""
+    return f"(({total(f'{amount}_thousands')}) * 1000BD + ({total(f'{amount}_rest')}) * 0.0001BD)"
+
+
 def amount_sum(amount: str, clause: str = "") -> str:
     """SQL that equals ``sum(amount) clause`` over rows with amount parts. ``clause`` is a FILTER or an OVER."""
-    return f"(sum({amount}_thousands) {clause} * 1000BD + sum({amount}_rest) {clause} * 0.0001BD)"
+    return amount_from_parts(amount, lambda part: f"sum({part}) {clause}")

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from lapsewise import policy
 from lapsewise.operators.customers import date_span
-from lapsewise.operators.timeline import SO_FAR, days_back, score_probes, timeline_on
+from lapsewise.operators.timeline import SO_FAR, period_total, score_probes, timeline_on
 from lapsewise.sources.storage import materialize
 
 # Window sums over the timeline that the behaviour terms need beyond those of the risk score.
 HISTORY_WINDOWS = {
     "order_days": f"count(order_date) {SO_FAR}",
-    "order_days_in_quarter": f"count(order_date) {days_back(0, policy.LAST_PERIOD.oldest)}",
-    "order_days_in_year": f"count(order_date) {days_back(0, policy.LAST_YEAR.oldest)}",
+    "order_days_in_quarter": period_total(policy.LAST_PERIOD, "nvl2(order_date, 1, 0)"),
+    "order_days_in_year": period_total(policy.LAST_YEAR, "nvl2(order_date, 1, 0)"),
 }
 HISTORY_COLUMNS = ("days_since_last_order", "customer_lifespan_days", *HISTORY_WINDOWS)
 

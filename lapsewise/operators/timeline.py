@@ -8,12 +8,13 @@ with a third of all lines has one row per day.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
-from lapsewise.functions.amounts import AMOUNT_PARTS, AMOUNTS, amount_sum, with_amount_parts
+from lapsewise.functions.amounts import AMOUNT_PARTS, AMOUNTS, amount_from_parts, amount_sum, with_amount_parts
 from lapsewise.functions.columns import array_literal, named
 from lapsewise.functions.rounding import MONEY
 from lapsewise.operators.customers import with_score_inputs
@@ -21,7 +22,7 @@ from lapsewise.operators.risk import with_risk
 from lapsewise.session import shuffle_partitions
 
 _ALONG_DAYS = "PARTITION BY customer_id ORDER BY day"
-SO_FAR = f"OVER ({_ALONG_DAYS} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+SO_FAR = f"OVER ({_ALONG_DAYS} RANGE BETWEEN UNBOUNDED PRECEDING AND 0 PRECEDING)"
 
 
 def days_back(youngest: int, oldest: int) -> str:
@@ -29,6 +30,18 @@ def days_back(youngest: int, oldest: int) -> str:
     return f"OVER ({_ALONG_DAYS} RANGE BETWEEN {oldest} PRECEDING AND {youngest} PRECEDING)"
 
 
+def period_total(period: policy.Period, value: str) -> str:
+    """The sum of a whole-number ``value`` over a period, as the difference of two running sums.
+
+    Spark keeps a running sum up to date row by row, but adds up a sliding frame anew for every row.
+    """
+    since, before = (
+        f"coalesce(sum({value}) OVER ({_ALONG_DAYS} RANGE BETWEEN UNBOUNDED PRECEDING AND {age} PRECEDING), 0)"
+        for age in (period.youngest, period.oldest + 1)
+    )
+    return f"{since} - {before}"
+
+
 def days_ahead(days: int) -> str:
     """The window clause for the ``days`` days after a timeline row."""
     return f"OVER ({_ALONG_DAYS} RANGE BETWEEN 1 FOLLOWING AND {days} FOLLOWING)"
@@ -91,8 +104,8 @@ def score_probes(timeline: DataFrame, **further_windows: str) -> DataFrame:
         "lifetime_sales": f"CAST({amount_sum('sales', SO_FAR)} AS {MONEY})",
     }
     for period in (policy.LAST_PERIOD, policy.PREVIOUS_PERIOD):
-        in_period = days_back(period.youngest, period.oldest)
-        totals[f"lines_{period.name}"] = f"coalesce(sum(lines) {in_period}, 0)"
-        totals |= {f"{amount}_{period.name}": amount_sum(amount, in_period) for amount in AMOUNTS}
+        in_period = partial(period_total, period)
+        totals[f"lines_{period.name}"] = in_period("lines")
+        totals |= {f"{amount}_{period.name}": amount_from_parts(amount, in_period) for amount in AMOUNTS}
     probes = timeline.select("*", *named(**totals | further_windows)).where("order_date IS NULL")
     return with_risk(with_score_inputs(probes))
