@@ -1,6 +1,6 @@
 """Exact percentiles and the outreach ranking, with no sort of all customers in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lapsewise.functions import rules
 from lapsewise.functions.columns import named
 from lapsewise.operators.skew import heavy_keys, salted_join, with_preceding
-from lapsewise.sources.storage import materialize
+from lapsewise.sources.storage import materialize, small_table
 
 VALUE_PERCENTILES = {"sales_percentile": "lifetime_sales", "profit_percentile": "lifetime_profit"}
+RANKING_INPUTS = ("customer_id", "churn_risk_score", *VALUE_PERCENTILES.values())
 PRIORITY_COLUMNS = ("retention_priority_score", "retention_priority_rank", "priority_group")
 TOP_PRIORITY_COLUMNS = (
     "retention_priority_rank", "customer_name", "churn_risk_band", "inactivity_status",
@@ -96,7 +97,7 @@ def priority_order() -> list[Column]:
 
 def ranked_detail(detail: DataFrame) -> DataFrame:
     """:func:`with_priority_rank` for a wide stored table: four columns are ranked, and joined back once."""
-    ranks = with_priority_rank(detail.select("customer_id", "churn_risk_score", *VALUE_PERCENTILES.values()))
+    ranks = with_priority_rank(detail.select(*RANKING_INPUTS))
     return detail.join(ranks.select("customer_id", *PRIORITY_COLUMNS), "customer_id")
 
 
@@ -116,6 +117,19 @@ def first_priorities(scored: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_priorities(detail: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` customers to contact first."""
-    needed = detail.select("customer_id", "churn_risk_score", "lifetime_profit", *TOP_PRIORITY_COLUMNS[1:])
-    return first_priorities(with_priority_score(with_percentiles(materialize(needed))), k)
+    """The ``k`` customers to contact first. As in :func:`shortlist`, only they are described in full."""
+    scored = with_priority_score(with_percentiles(materialize(detail.select(*RANKING_INPUTS))))
+    first = scored.orderBy(*priority_order()).limit(k).select("customer_id", "retention_priority_score")
+    rows = first.collect()
+    described = detail.where(F.col("customer_id").isin([row.customer_id for row in rows]))
+    return first_priorities(described.join(small_table(detail.sparkSession, rows, first.schema), "customer_id"), k)
+
+
+def shortlist(customers: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``pick(customers)`` for a top-k ``pick``, without describing the customers who are not picked.
+
+    The first pass covers everybody but computes only the sort keys. In the second, the k ids reach the
+    scans, so names, places and distinct counts are worked out from those customers' lines alone.
+    """
+    picked = [row.customer_id for row in pick(customers).select("customer_id").collect()]
+    return pick(customers.where(F.col("customer_id").isin(picked)))

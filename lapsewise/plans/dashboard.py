@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import cadence, ranking, summaries
-from lapsewise.operators.risk import INDICATOR_COLUMNS, customer_detail, scored_customers, shortlist
+from lapsewise.operators.risk import INDICATOR_COLUMNS, customer_detail, scored_customers
 from lapsewise.sources.orders import scan_warehouse
 from lapsewise.sources.storage import child, materialize, output_folder, write_grouped_table
 from lapsewise.sources.tables import read_lines
@@ -58,13 +58,13 @@ def inactivity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_customers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The riskiest customers, the most valuable first among equal scores."""
-    riskiest = shortlist(read_lines(spark, data_dir), partial(summaries.top_risk_customers, k=k))
+    riskiest = ranking.shortlist(_scored(spark, data_dir), partial(summaries.top_risk_customers, k=k))
     return riskiest.selectExpr(*INDICATOR_COLUMNS)
 
 
 def top_revenue_at_risk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The highest-revenue customers in the high and critical bands."""
-    return shortlist(read_lines(spark, data_dir), partial(summaries.top_revenue_at_risk, k=k))
+    return ranking.shortlist(_scored(spark, data_dir), partial(summaries.top_revenue_at_risk, k=k))
 
 
 def critical_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ WITH cells AS (
     SELECT column_name, value, trim(value, ' ' || chr(9) || chr(13) || chr(10)) AS text
     FROM orders_raw UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         CASE
@@ -17,12 +17,12 @@ judged AS (
 )
 SELECT
     column_name,
-    count(judged.column_name) AS row_count,
+    count(checked.column_name) AS row_count,
     row_count - count(value) AS null_count,
     count(*) FILTER (text = '') AS blank_count,
     count(*) FILTER (text != '' AND text != value) AS padded_count,
     count(*) FILTER (text != '' AND NOT readable) AS invalid_count,
     count(DISTINCT nullif(text, '')) AS distinct_count,
     max(length(value))::INT AS max_length
-FROM (SELECT column_name FROM (DESCRIBE orders_raw)) LEFT JOIN judged USING (column_name)
+FROM (SELECT column_name FROM (DESCRIBE orders_raw)) LEFT JOIN checked USING (column_name)
 GROUP BY column_name

@@ -1,7 +1,7 @@
 """Hand results to analysts and dashboards: SQL views, CSV reports, and checks on those reports."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -111,46 +111,51 @@ def export_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
     """
     require_columns(lines, LINE_COLUMNS, "The order table")
     spark = lines.sparkSession
+    by_customer, by_month = in_parallel(
+        spark, lambda: _export_customer_reports(lines, out_dir), lambda: _export_month_reports(lines, out_dir)
+    )
+    log_table("Key figures", by_customer[KPI_REPORT].read(spark))
+    return by_customer | by_month
+
+
+def _export_customer_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
+    detail = materialize(risk.customer_detail(lines))
+    summary_reports = {
+        SEGMENT_REPORT: summaries.segment_summary(detail),
+        ACTION_REPORT: summaries.action_summary(detail),
+        KPI_REPORT: summaries.kpi_summary(detail),
+    }
+    spark = lines.sparkSession
+    ranked, summary_exports = in_parallel(
+        spark, lambda: ranking.ranked_detail(detail), lambda: _export_all(spark, summary_reports, out_dir)
+    )
+    detail_export, _ = in_parallel(
+        spark,
+        lambda: _export_all(spark, {DETAIL_REPORT: ranked.orderBy(*ranking.priority_order())}, out_dir),
+        lambda: log_table("First to contact", ranking.first_priorities(ranked)),
+    )
+    return detail_export | summary_exports
+
+
+def _export_month_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
+    cells = materialize(cohorts.cohort_cells(cohorts.customer_months(lines), **cohorts.MONTHLY_KPIS))
+    retention = cohorts.retention_rates(cells)
+    reports = {
+        MONTHLY_REPORT: cohorts.in_calendar_order(cohorts.monthly_kpis_from_cells(cells)),
+        RETENTION_REPORT: cohorts.in_calendar_order(retention),
+        MATRIX_REPORT: cohorts.retention_matrix(retention),
+    }
+    return _export_all(lines.sparkSession, reports, out_dir)
+
 
-    def export(name: str, report: DataFrame) -> dict[str, Export]:
+def _export_all(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str) -> dict[str, Export]:
+    def export(name: str) -> Export:
         path = child(out_dir, name)
-        written = Export(path, export_csv(report, path), report.schema)
+        written = Export(path, export_csv(reports[name], path), reports[name].schema)
         log.info("Wrote %d rows to %s", written.row_count, path)
-        return {name: written}
-
-    def together(*steps: Callable[[], dict[str, Export]]) -> dict[str, Export]:
-        return reduce(lambda a, b: a | b, in_parallel(spark, *steps))
-
-    def ranked_report(detail: DataFrame) -> dict[str, Export]:
-        ranked = ranking.ranked_detail(detail)
-        written, _ = in_parallel(
-            spark,
-            partial(export, DETAIL_REPORT, ranked.orderBy(*ranking.priority_order())),
-            partial(log_table, "First to contact", ranking.first_priorities(ranked)),
-        )
         return written
 
-    def customer_reports() -> dict[str, Export]:
-        detail = materialize(risk.customer_detail(lines))
-        return together(
-            partial(ranked_report, detail),
-            partial(export, SEGMENT_REPORT, summaries.segment_summary(detail)),
-            partial(export, ACTION_REPORT, summaries.action_summary(detail)),
-            partial(export, KPI_REPORT, summaries.kpi_summary(detail)),
-        )
-
-    def month_reports() -> dict[str, Export]:
-        cells = materialize(cohorts.cohort_cells(cohorts.customer_months(lines), **cohorts.MONTHLY_KPIS))
-        retention = cohorts.retention_rates(cells)
-        return together(
-            partial(export, MONTHLY_REPORT, cohorts.in_calendar_order(cohorts.monthly_kpis_from_cells(cells))),
-            partial(export, RETENTION_REPORT, cohorts.in_calendar_order(retention)),
-            lambda: export(MATRIX_REPORT, cohorts.retention_matrix(retention)),
-        )
-
-    exports = together(customer_reports, month_reports)
-    log_table("Key figures", exports[KPI_REPORT].read(spark))
-    return exports
+    return dict(zip(reports, in_parallel(spark, *(partial(export, name) for name in reports))))
 
 
 def reconcile_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -163,6 +168,7 @@ def reconcile_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     urgent_customers = f"if(recommended_retention_action IN ({urgent_actions}), customer_count, 0)"
     all_customers, all_sales = (KPI_REPORT, "total_customers"), (KPI_REPORT, "total_lifetime_sales")
     monthly_buyers = (MONTHLY_REPORT, "active_customers")
+    # Each check names the actual total, the expected total, and any counts of roundings that it allows for.
     checks = {
         "segment_customers": ((SEGMENT_REPORT, "customer_count"), all_customers),
         "action_customers": ((ACTION_REPORT, "customer_count"), all_customers),

@@ -59,10 +59,10 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
     parsed = records.repartition("delivery_id", "record_number").withColumn("fields", _fields(F.col("record")))
-    judged = parsed.selectExpr(
+    checked = parsed.selectExpr(
         "*", f"coalesce(file_fault, if(fields.malformed IS NULL, NULL, '{WRONG_FIELD_COUNT}')) AS fault"
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         *DELIVERY_COLUMNS,
         "record_number",
         "fault",

@@ -109,17 +109,17 @@ class FileLanding:
             .where("loaded IS NULL OR struct(delivered_at, delivery_id) > loaded")
         )
         parsed = deliveries.parse_deliveries(arrivals.join(newer.select("delivery_id"), "delivery_id", "semi"))
-        judged = materialize(validate_orders(parsed))
+        checked = materialize(validate_orders(parsed))
 
-        files, records = judged.where("record_number = 0"), deliveries.raw_records(judged)
+        files, records = checked.where("record_number = 0"), deliveries.raw_records(checked)
         origin = ("file_name", "delivery_id", "record_number")
         rejected = rejected_lines(records, *origin).withColumnRenamed("reject_reason", "reason")
-        refused = deliveries.unreadable_records(judged).unionByName(rejected, allowMissingColumns=True)
+        refused = deliveries.unreadable_records(checked).unionByName(rejected, allowMissingColumns=True)
         in_parallel(
             arrivals.sparkSession,
             lambda: self.clean.replace(accepted_lines(records, *origin), batch, cleared=files),
             lambda: self.quarantine.replace(refused, batch, cleared=files),
-            lambda: self.ledger.replace(_ledger_entries(judged), batch),
+            lambda: self.ledger.replace(_ledger_entries(checked), batch),
         )
 
     def result(self) -> DataFrame:
@@ -127,9 +127,9 @@ class FileLanding:
         return self.ledger.read().drop("delivered_at")
 
 
-def _ledger_entries(judged: DataFrame) -> DataFrame:
+def _ledger_entries(checked: DataFrame) -> DataFrame:
     well_formed = "record_number > 0 AND fault IS NULL"
-    return judged.groupBy(*deliveries.DELIVERY_COLUMNS).agg(
+    return checked.groupBy(*deliveries.DELIVERY_COLUMNS).agg(
         *named(
             status="if(bool_or(record_number = 0 AND fault IS NOT NULL), 'refused', 'loaded')",
             accepted_lines=f"count_if({well_formed} AND reject_reason IS NULL)",
