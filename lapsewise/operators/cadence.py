@@ -17,7 +17,7 @@ from lapsewise.operators.skew import (
     LINE_SPREAD,
     ROWS_PER_SLICE,
     heavy_keys,
-    salted_join,
+    lookup_join,
     with_preceding,
     with_range_blocks,
 )
@@ -201,5 +201,5 @@ def critical_customer_orders(lines: DataFrame) -> DataFrame:
     scores = materialize(scored_customers(lines).select("customer_id", "line_count", "churn_risk_score"))
     critical = scores.where(f"churn_risk_score >= {policy.CRITICAL_RISK.min_score}")
     heavy = heavy_keys(scores, ["customer_id"], weight="line_count")
-    their_lines = salted_join(lines, critical.select("customer_id"), ["customer_id"], heavy, LINE_SPREAD)
+    their_lines = lookup_join(lines, critical.select("customer_id"), "customer_id", LINE_SPREAD, heavy)
     return order_history(customer_orders(their_lines))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.columns import Steps, built_once, first_match, named, with_steps
 from lapsewise.functions.parsing import PARSERS, trimmed, trimmed_or_null
 from lapsewise.operators.customers import latest_profile
-from lapsewise.operators.skew import LINE_SPREAD, ROWS_PER_SLICE, heavy_keys, salted_join
+from lapsewise.operators.skew import LINE_SPREAD, ROWS_PER_SLICE, heavy_keys, lookup_join, salted_join
 from lapsewise.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 from lapsewise.sources.storage import materialize
 
@@ -119,7 +119,7 @@ def order_line_conflicts(lines: DataFrame) -> DataFrame:
     notable = materialize(per_order.where(f"differs OR line_count > {ROWS_PER_SLICE}"))
     heavy = heavy_keys(notable, ["order_id"], weight="line_count")
     orders = (
-        salted_join(lines, notable.where("differs"), ["order_id"], heavy, LINE_SPREAD)
+        lookup_join(lines, notable.where("differs"), "order_id", LINE_SPREAD, heavy)
         .groupBy("order_id", *extent)
         .agg(*named(order_customers="count(DISTINCT customer_id)", order_dates="count(DISTINCT order_date)"))
         .withColumnRenamed("order_id", "subject_id")

@@ -10,7 +10,7 @@ from lapsewise.functions.dates import month_of
 from lapsewise.operators.customers import customer_orders, latest_date
 from lapsewise.operators.ranking import VALUE_PERCENTILES, with_priority_score
 from lapsewise.operators.risk import scored_customers
-from lapsewise.operators.skew import heavy_keys, salted_join
+from lapsewise.operators.skew import heavy_keys, lookup_join
 from lapsewise.sources.storage import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -106,7 +106,7 @@ def approx_order_value_quantiles(lines: DataFrame) -> DataFrame:
     bands = materialize(scored_customers(lines).select("customer_id", "line_count", "churn_risk_band"))
     heavy = heavy_keys(bands, ["customer_id"], weight="line_count")
     orders = customer_orders(lines).where("order_sales IS NOT NULL")
-    banded = salted_join(orders, bands.drop("line_count"), ["customer_id"], heavy, ["order_id"])
+    banded = lookup_join(orders, bands.drop("line_count"), "customer_id", ["order_id"], heavy)
     dated = banded.withColumn("order_year", F.year("order_date"))
     return order_value_quantiles(dated, ["churn_risk_band", "order_year"])
 

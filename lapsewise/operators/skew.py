@@ -18,7 +18,9 @@ HEAVY_KEY_LIMIT = 2_000
 # to spread them. A retried task reads the same split and sends its rows the same way.
 LINE_SPREAD = ("order_id", "spark_partition_id()")
 
-MAX_BROADCAST_ROWS = 100_000
+# A million rows of a key and a few small columns take some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 DAYS_PER_BIN = 64
 
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
@@ -61,11 +63,17 @@ def salted_join(
     return spread.join(repeated, [*on, "slice"], how).drop("slice")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """An inner join to a table that should be short: broadcast if it is, and salted if it is not."""
-    if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], heavy: DataFrame | None = None
+) -> DataFrame:
+    """An inner join to a narrow table that is often short.
+
+    The table is counted. If it is short it is broadcast, and ``rows`` is not shuffled at all; if not, the
+    join is salted. Pass ``heavy`` where the heavy keys are known without counting ``rows``.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key)
-    return salted_join(rows, table, [key], heavy_keys(rows, [key]), spread_by)
+    return salted_join(rows, table, [key], heavy_keys(rows, [key]) if heavy is None else heavy, spread_by)
 
 
 def join_in_window(orders: DataFrame, windows: DataFrame, lines: DataFrame) -> DataFrame:

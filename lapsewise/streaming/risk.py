@@ -19,7 +19,7 @@ from lapsewise.operators.customers import (
     with_dated_measures,
 )
 from lapsewise.operators.risk import DETAIL_COLUMNS, INDICATOR_COLUMNS, scored_customers, with_risk
-from lapsewise.operators.skew import heavy_keys, salted_join
+from lapsewise.operators.skew import heavy_keys, lookup_join
 from lapsewise.operators.summaries import kpi_summary, segment_summary
 from lapsewise.session import in_parallel
 from lapsewise.sources.batches import KeyedTable
@@ -61,7 +61,7 @@ class RiskTable:
         before = self.table.read(batch - 1).selectExpr(*kept_columns)
         lines = self.book.lines(batch)
         heavy = heavy_keys(before, ["customer_id"], weight="line_count")
-        their_lines = salted_join(lines, touched, ["customer_id"], heavy, ["order_id"])
+        their_lines = lookup_join(lines, touched, "customer_id", ["order_id"], heavy)
         theirs = materialize(customer_features(their_lines).selectExpr(*kept_columns))
 
         after = before.join(touched, "customer_id", "anti").unionByName(theirs)

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 import lapsewise
 from lapsewise.plans.catalog import JOBS
 from lapsewise.plans.sql import statement
+from lapsewise.sources.tables import read_lines
 from lapsewise.streaming import runner
 from lapsewise.streaming.alerts import InactivityAlerts
 from lapsewise.streaming.landing import FileLanding
 from lapsewise.streaming.months import MonthlyKpiTable, RetentionTable
-from lapsewise.streaming.orders import OrderTable
+from lapsewise.streaming.orders import OrderBook, OrderTable
 from lapsewise.streaming.risk import RiskDashboard, RiskTable
 from tests import awkward_data
 from tests.building import event, feed_frame, line, lines_frame
@@ -120,6 +121,18 @@ def test_only_touched_customers_are_rewritten_while_the_date_stands(spark, tmp_p
     assert {row.customer_id for row in written.collect()} == {2, 3}
 
 
+def test_a_small_batch_does_not_shuffle_the_history(spark, small_dir, tmp_path, capsys):
+    book = OrderBook(read_lines(spark, small_dir), str(tmp_path))
+    for batch in (1, 2):
+        changes = book.record(feed_frame(spark, [event(batch, "cancelled", 1, order=batch)]), batch)
+
+    book.replaced_lines(changes, 2).explain()
+    book.lines(2).explain()
+
+    plans = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
+
+
 def test_a_backdated_first_order_empties_the_old_cohort(spark, tmp_path):
     job = RetentionTable(lines_frame(spark, [line(1, 1, 40), line(1, 2, 0)]), str(tmp_path))
 
