@@ -63,6 +63,11 @@ def salted_join(
     return spread.join(repeated, [*on, "slice"], how).drop("slice")
 
 
+def broadcast_if_short(table: DataFrame) -> DataFrame:
+    """Count a table of a few fixed-width columns, and mark it for broadcast if it is short enough."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], heavy: DataFrame | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -139,6 +139,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file into a new shared folder that lasts as long as the application, and return its path."""
+    path = child(output_folder(spark, None, "file"), name)
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+    file_system.deleteOnExit(location.getParent())
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
