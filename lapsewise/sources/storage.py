@@ -139,6 +139,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Put a small file into a new shared folder that lasts as long as the application, and return its path."""
     path = child(output_folder(spark, None, "file"), name)
