@@ -46,6 +46,19 @@ def runs_within(offsets: np.ndarray, size: int) -> Iterator[slice]:
         first = stop
 
 
+def longer_than_each(lengths: np.ndarray) -> np.ndarray:
+    """How many sequences are longer than 0, than 1, and so on while there are any."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+
+
+def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each sequence in ascending order, going by their lowest 40 bits."""
+    low_bits = (1 << 40) - 1
+    keys = np.sort(owners(offsets) << 40 | values.astype(np.int64) & low_bits)
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    return keys & low_bits, np.searchsorted(keys, np.arange(len(offsets)) << 40)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_FIRST

@@ -1,22 +1,72 @@
 """The corpus operators as jobs over a data folder with ``documents``, ``labels`` and ``embeddings`` tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.exact_dedup import mark_exact_duplicates
+from lapsewise.llm.jaccard_join import JaccardJoin
+from lapsewise.llm.language_id import identify_languages, train_language_identifier
+from lapsewise.llm.language_model import score_texts, train_language_model
 from lapsewise.llm.license_scan import scan_licenses
 from lapsewise.llm.license_templates import NAMES, NOTICES
 from lapsewise.llm.mixing import mix_sources
 from lapsewise.llm.neighbours import nearest_neighbours
+from lapsewise.llm.pieces import decode, encode, load_piece_model
+from lapsewise.llm.quality import fit_quality_model, score_quality, text_signals
 from lapsewise.llm.secret_scan import CREDENTIAL, FORMATS, scan_secrets
+from lapsewise.llm.tasks import whole_text
+from lapsewise.sources.storage import materialize
 from lapsewise.sources.tables import table_path
 
+# What :func:`exact_duplicates` returns, stated a second time for DuckDB.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of training. The checksum of its id decides, so the split never changes."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the documents labelled good among two thirds of the corpus."""
+    signals = materialize(text_signals(read(spark, data_dir)))
+    unlabelled = signals.where(~held_out(3, 1))
+    trusted = unlabelled.join(read(spark, data_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    return _with_split(score_quality(signals, fit_quality_model(trusted, unlabelled)), held_out(3, 1))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a hidden Markov and a unigram model of four fifths of the corpus."""
+    documents = read(spark, data_dir)
+    model = train_language_model(documents.where(~held_out(5, 1)))
+    return _with_split(score_texts(documents, model), held_out(5, 1))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the ``lang`` labels of three quarters of the corpus."""
+    documents = read(spark, data_dir)
+    model = train_language_identifier(documents.where(~held_out(4, 2)))
+    return _with_split(identify_languages(documents, model), held_out(4, 2))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, for five-word shingles and a Jaccard index of 0.8 or more."""
+    return JaccardJoin(read(spark, data_dir)).classes()
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its number of documents."""
     return mix_sources(read(spark, data_dir), copy_column="copy")
@@ -44,6 +94,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return checked_tokens(read(spark, data_dir), model_path)
+
+
+def checked_tokens(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``token_ids``, and in ``round_trip`` whether decoding gives the text back."""
+    model = load_piece_model(documents.sparkSession, model_path)
+    encoded = encode(documents, model, carry=["doc_id", F.xxhash64(whole_text()).alias("text_hash")])
+    return decode(encoded, model).selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "xxhash64(text) = text_hash AS round_trip"
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy of its text that stays and the number of copies."""
     return mark_exact_duplicates(read(spark, data_dir))
@@ -64,3 +128,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(array_sort(array_distinct(matches.label)), ',') AS labels",
         "coalesce(array_max(matches.containment), 0D) AS score",
     )
+
+
+def _with_split(result: DataFrame, is_held_out: Column) -> DataFrame:
+    return result.select("doc_id", is_held_out, *result.drop("doc_id").columns)

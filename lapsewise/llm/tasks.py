@@ -5,7 +5,6 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -63,9 +62,7 @@ def map_partitions(frame: DataFrame, task: Callable[[Batches], Batches], schema:
 def blocks(batches: Batches, column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold at most ``size`` bytes or array elements in ``column``."""
     for batch in batches:
-        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        lengths = measure(batch[column]).fill_null(0).to_numpy()
-        for rows in arrays.runs_within(arrays.offsets_of(lengths), size):
+        for rows in arrays.runs_within(_size_offsets(batch[column]), size):
             yield batch[rows]
 
 
@@ -85,42 +82,48 @@ def map_column(
     return map_partitions(frame, task, StructType(frame.drop(column).schema.fields + added.fields))
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Sequence], schema: str):
-    """The columns that ``compute`` returns for each group of rows with the same numeric ``keys``.
+def map_groups(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    compute: Callable[[pa.RecordBatch, np.ndarray], Sequence],
+    schema: str,
+    sized_by: str,
+) -> DataFrame:
+    """The columns that ``compute`` returns for blocks of whole groups, given the offsets of the groups.
 
-    Groups travel in common batches, which suits millions of small ones. The caller must bound their size.
+    A group is the rows with equal numeric ``keys``, sorted by ``order``; the caller must bound its size. Small
+    groups share a block, as far as the bytes in ``sized_by`` allow, so that millions of them cost few calls.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Batches) -> Batches:
-        results, size = [], 0
-        for group in _groups(batches, keys):
-            results.append(pa.record_batch(list(compute(group)), schema=fields))
-            size += results[-1].get_total_buffer_size() + 256
-            if size >= BLOCK_BYTES:
-                yield pa.concat_batches(results)
-                results, size = [], 0
-        if results:
-            yield pa.concat_batches(results)
-
-    together = frame.repartition(shuffle_partitions(frame.sparkSession), *keys).sortWithinPartitions(*keys)
+        for batch, offsets in _whole_groups(batches, keys):
+            for run in arrays.runs_within(_size_offsets(batch[sized_by])[offsets], BLOCK_BYTES):
+                bounds = offsets[run.start : run.stop + 1]
+                yield pa.record_batch(list(compute(batch[bounds[0] : bounds[-1]], bounds - bounds[0])), schema=fields)
+
+    together = frame.repartition(shuffle_partitions(frame.sparkSession), *keys).sortWithinPartitions(*keys, order)
     return map_partitions(together, task, schema)
 
 
-def _groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    parts, current = [], None
+def _whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    unfinished = []
     for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
         values = np.column_stack([batch[key].to_numpy() for key in keys])
-        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
-            key = values[start].tolist()
-            if parts and key != current:
-                yield pa.concat_batches(parts)
-                parts = []
-            parts.append(batch.slice(start, stop - start))
-            current = key
-    if parts:
-        yield pa.concat_batches(parts)
+        starts = np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1)))
+        yield batch, starts
+        unfinished = [batch[starts[-1] :]]
+    for batch in unfinished:
+        yield batch, np.array([0, len(batch)])
+
+
+def _size_offsets(cells: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(cells.type):
+        return sum(map(_size_offsets, cells.flatten()))
+    measure = pc.list_value_length if pa.types.is_list(cells.type) else pc.binary_length
+    return arrays.offsets_of(measure(cells).fill_null(0).to_numpy())
 
 
 def sum_over(frame: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], shape: Sequence[int]) -> np.ndarray:
