@@ -27,9 +27,9 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 # The larger a block, the more of its words repeat and are solved only once.
 _TEXT_BLOCK_BYTES = 6 << 20
-_CHUNK_CHARS_AT_ONCE = 1 << 20
 
 _CHUNKS = "chunks array<struct<before: string, body: string, after: string>>"
+_MATRICES = "matrix binary, overhangs array<int>"
 _IDS = "token_ids array<int>"
 
 _prepare = lru_cache(maxsize=2)(PieceModel)
@@ -59,14 +59,11 @@ def encode(
     """
     if chunk_chars < 2 * model.longest:
         raise ValueError(f"A chunk must hold two of the longest pieces, {2 * model.longest} characters")
-
-    def encode_whole(texts: pa.Array) -> list:
-        return [segment(model, pa.array(map(model.processor.normalize, texts.to_pylist()), pa.string()))]
-
+    with_model = _sharing(documents.sparkSession, model)
     texts = documents.select(F.struct(*carry).alias("carried"), whole_text())
     is_giant = F.octet_length("text") > giant_bytes
-    ordinary = map_column(texts.where(~is_giant), "text", encode_whole, _IDS, _TEXT_BLOCK_BYTES)
-    encoded = ordinary.unionByName(_encode_in_chunks(texts.where(is_giant), model, chunk_chars))
+    ordinary = map_column(texts.where(~is_giant), "text", with_model(_encode_whole), _IDS, _TEXT_BLOCK_BYTES)
+    encoded = ordinary.unionByName(_encode_in_chunks(texts.where(is_giant), with_model, chunk_chars))
     return encoded.select(F.col("carried").withField("token_ids", F.col("token_ids")).alias("row")).select("row.*")
 
 
@@ -77,42 +74,56 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     space, comes back as a space. A null list is empty. Null or foreign ids decode as the unknown piece, and bytes
     that are not UTF-8 as U+FFFD.
     """
-
-    def spell(lists: pa.ListArray) -> list:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        data, bounds = arrays.unpack(model.surfaces.take(np.where((ids >= 0) & (ids < model.size), ids, model.unknown)))
-        offsets = bounds[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        return [lists, arrays.pack(data, offsets)]
-
     typed = encoded.drop("text").withColumn("token_ids", F.col("token_ids").try_cast("array<int>"))
-    spelled = map_column(typed, "token_ids", spell, f"{_IDS}, text binary")
+    spelled = map_column(typed, "token_ids", partial(_spell, model.surfaces, model.unknown), f"{_IDS}, text binary")
     added_space = F.lit(model.adds_space) & F.expr("substring(text, 1, 1) = X'20'")
     text = F.when(added_space, F.expr("substring(text, 2)")).otherwise(F.col("text"))
     return spelled.withColumn("text", F.make_valid_utf8(text.cast("string")))
 
 
-def _encode_in_chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
-    def transfer(chunks: pa.StructArray) -> list:
-        matrices, overhangs = transfer_matrices(model, chunks.to_pylist())
-        return [[matrix.tobytes() for matrix in matrices], [overhang.tolist() for overhang in overhangs]]
+def _sharing(spark: SparkSession, model: PieceModel) -> Callable[[Callable], Callable]:
+    """Send the model to the executors once, and bind it to the functions of a model and a block that run there."""
+    shared = spark.sparkContext.broadcast(model)
+    return lambda compute, **options: lambda block: compute(shared.value, block, **options)
 
-    cut = map_column(texts, "text", partial(_cut, model, chunk_chars), _CHUNKS)
+
+def _encode_in_chunks(texts: DataFrame, with_model: Callable, chunk_chars: int) -> DataFrame:
+    cut = map_column(texts, "text", with_model(_cut, size=chunk_chars), _CHUNKS)
     giants = materialize(cut.withColumn("giant", F.monotonically_increasing_id()))
     chunks = giants.select("giant", F.posexplode("chunks").alias("number", "chunk"))
     chunks = chunks.repartition(shuffle_partitions(texts.sparkSession), "giant", "number")
 
-    matrices = map_column(chunks, "chunk", transfer, "matrix binary, overhangs array<int>", _CHUNK_CHARS_AT_ONCE)
+    matrices = map_column(chunks, "chunk", with_model(_transfer), _MATRICES)
     cuts = map_groups(matrices, ["giant"], "number", _scan, "giant long, number int, skip int, extend int", "matrix")
     own_part = "substring(concat(chunk.body, left(chunk.after, extend)), skip + 1) AS text"
     parts = chunks.join(cuts, ["giant", "number"]).selectExpr("giant", "number", own_part)
-    traced = map_column(parts, "text", lambda block: [segment(model, block)], _IDS, _TEXT_BLOCK_BYTES)
+    traced = map_column(parts, "text", with_model(_trace), _IDS, _TEXT_BLOCK_BYTES)
 
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "token_ids")))["token_ids"])
     joined = giants.join(traced.groupBy("giant").agg(in_order.alias("token_ids")), "giant", "left")
     return joined.selectExpr("carried", "coalesce(token_ids, array()) AS token_ids")
 
 
-def _cut(model: PieceModel, size: int, texts: pa.Array) -> list:
+def _encode_whole(model: PieceModel, texts: pa.Array) -> list:
+    return _trace(model, pa.array(map(model.processor.normalize, texts.to_pylist()), pa.string()))
+
+
+def _trace(model: PieceModel, normalised: pa.Array) -> list:
+    return [segment(model, normalised)]
+
+
+def _transfer(model: PieceModel, chunks: pa.StructArray) -> list:
+    matrices, overhangs = transfer_matrices(model, chunks.to_pylist())
+    return [[matrix.tobytes() for matrix in matrices], [overhang.tolist() for overhang in overhangs]]
+
+
+def _spell(surfaces: pa.Array, unknown: int, lists: pa.ListArray) -> list:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    data, bounds = arrays.unpack(surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)))
+    return [lists, arrays.pack(data, bounds[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())])]
+
+
+def _cut(model: PieceModel, texts: pa.Array, size: int) -> list:
     def chunks(text: str) -> list[tuple[str, str, str]]:
         return [
             (text[max(0, at - model.longest) : at], text[at : at + size], text[at + size : at + size + model.longest])
