@@ -3,7 +3,7 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
@@ -88,19 +88,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     dropped when the application ends or the surrounding :func:`intermediates_scope` does.
     """
     path = output_folder(frame.sparkSession, None, "intermediate")
-    stored = write_table(frame, path)
-    file_system, location = _locate(frame.sparkSession, path)
     scope = _scope.get()
+    if scope is not None:
+        scope.callback(claim_folder(frame.sparkSession, path))
+    stored = write_table(frame, path)
     if scope is None:
+        file_system, location = _locate(frame.sparkSession, path)
         file_system.deleteOnExit(location)
-    else:
-        scope.callback(file_system.delete, location, True)
     return stored
 
 
+def claim_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Make a folder and return the function that drops it. A folder that was there already is never dropped."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        return lambda: None
+    file_system.mkdirs(location)
+    return lambda: file_system.delete(location, True)
+
+
 @contextmanager
 def intermediates_scope() -> Iterator[None]:
-    """Drop the tables that :func:`materialize` makes inside this block at its end, as a stream must."""
+    """Drop the tables that :func:`materialize` makes inside this block, or decorated function, at its end.
+
+    Whatever leaves the scope must no longer read them.
+    """
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -135,8 +147,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
+    write_file(spark, path, b"")
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder. Nothing may lie at ``new_path`` yet."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Cannot move {path} to {new_path}")
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -149,9 +175,8 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Put a small file into a new shared folder that lasts as long as the application, and return its path."""
     path = child(output_folder(spark, None, "file"), name)
+    write_file(spark, path, content)
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(content)
     file_system.deleteOnExit(location.getParent())
     return file_system.makeQualified(location).toString()
 
