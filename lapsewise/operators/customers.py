@@ -2,19 +2,21 @@
 
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
 from lapsewise.functions import rules
-from lapsewise.functions.amounts import AMOUNTS, amount_sum, with_amount_parts
+from lapsewise.functions.amounts import AMOUNT_PARTS, AMOUNTS, amount_sum, with_amount_parts
 from lapsewise.functions.columns import Steps, built_once, named, reversed_order, with_steps
 from lapsewise.functions.rounding import EXACT_MONEY, percent, quotient, to_cents
 
 AsOf = date | Column | None
 
 PROFILE_COLUMNS = ("customer_name", "segment", "region", "state", "city")
+PROFILE_TIE_BREAK = ("segment", "region", "state", "city", "customer_name")
 LIFETIME_COLUMNS = (
     "customer_id", "customer_name", "first_order_date", "last_order_date", "total_orders",
     "active_order_days", "lifetime_sales", "lifetime_profit", "avg_line_sales", "avg_order_value",
@@ -62,7 +64,7 @@ def latest_profile(lines: DataFrame) -> DataFrame:
     least texts win, nulls last, so the choice never depends on row order.
     """
     newest_order = reversed_order(F.col("order_id"), lines.schema["order_id"].dataType)
-    texts = (f"isnull({name}), {name}" for name in ("segment", "region", "state", "city", "customer_name"))
+    texts = (f"isnull({name}), {name}" for name in PROFILE_TIE_BREAK)
     latest = lines.withColumn("newest_order", newest_order).groupBy("customer_id").agg(
         *named(line=f"min(struct(-unix_date(order_date), newest_order, {', '.join(texts)}))")
     )
@@ -81,54 +83,93 @@ def customer_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
+def customer_totals(lines: DataFrame, as_of: AsOf = None, counts_needed: bool = False) -> DataFrame:
     """Exact, unrounded counts and sums per customer, from which every other measure follows.
 
     With ``as_of``, later lines are ignored and ages are measured from that date.
 
-    Each of the four parts combines on the map side, so a customer with a third of all lines reaches
-    the last shuffle as one row per task. They are unique on the join key and partitioned by it: the
-    joins add no shuffle, and Spark drops a part, scan included, when none of its columns is selected.
-    The churn score reads only the first part and so costs a single shuffle.
+    Every aggregate combines on the map side, so a customer with a third of all lines reaches the last
+    shuffle as one row per task. The parts are unique on the join key and partitioned by it: the joins add
+    no shuffle, and Spark drops a part, scan included, when none of its columns is selected.
+
+    ``counts_needed`` changes only the plan. Say so if a count of distinct orders or days will be read: the sums
+    then come out of the same scan. Otherwise they are a part of their own, which takes a single shuffle.
     """
     if as_of is None:
         anchor = latest_date(lines)
     else:
         anchor = F.lit(as_of)
         lines = lines.where(F.col("order_date") <= anchor)
-    aged = with_amount_parts(lines).withColumn("age", F.datediff(anchor, "order_date"))
-    sums, order_flags, order_counts = _aggregates()
-    orders = aged.groupBy("customer_id", "order_id").agg(*order_flags)
-    parts = [
-        aged.groupBy("customer_id").agg(*sums),
-        orders.groupBy("customer_id").agg(*order_counts),
-        lines.groupBy("customer_id").agg(*named(active_order_days="count(DISTINCT order_date)")),
-        latest_profile(lines),
-    ]
-    return reduce(lambda left, right: left.join(right, "customer_id", "left"), parts)
+    aggregates = _aggregates()
+    tallies = _as_tallies(lines).withColumn("age", F.datediff(anchor, "order_date"))
+
+    # A row for each order, in which the age is null, and one for each day, in which the order is.
+    grains = [["customer_id", "order_id"], ["customer_id", "order_date", "age"]]
+    reduced = tallies.groupingSets(grains, "customer_id", "order_id", "order_date", "age")
+    orders_and_days = reduced.agg(*aggregates.tallies, *aggregates.periods).groupBy("customer_id")
+    if counts_needed:
+        totals = orders_and_days.agg(*aggregates.sums, *aggregates.counts)
+        parts = [totals.withColumn("is_one_time", F.expr("total_orders = 1"))]
+    else:
+        parts = [tallies.groupBy("customer_id").agg(*aggregates.sums), orders_and_days.agg(*aggregates.counts)]
+    return reduce(lambda left, right: left.join(right, "customer_id", "left"), [*parts, latest_profile(lines)])
+
+
+def day_tallies(lines: DataFrame) -> DataFrame:
+    """Lines reduced to a row per customer and day, which is all that :func:`score_inputs_from_days` needs."""
+    return _as_tallies(lines).groupBy("customer_id", "order_date").agg(*_aggregates().tallies)
+
+
+def score_inputs_from_days(days: DataFrame) -> DataFrame:
+    """The measures that the risk score reads, and ``lifetime_sales``, from stored :func:`day_tallies`."""
+    aged = days.withColumn("age", F.datediff(latest_date(days), "order_date"))
+    totals = aged.groupBy("customer_id").agg(*_aggregates().sums)
+    return with_score_inputs(totals).withColumn("lifetime_sales", to_cents(F.col("lifetime_sales")))
+
+
+def _as_tallies(lines: DataFrame) -> DataFrame:
+    """Each line as a tally of one, so that the same sums serve for lines and for days."""
+    return with_amount_parts(lines).selectExpr(
+        "*",
+        "1 AS lines",
+        "int(sales IS NOT NULL) AS priced_lines",
+        "order_id AS least_order_id",
+        "order_id AS greatest_order_id",
+    )
+
+
+class _Aggregates(NamedTuple):
+    """Tallies and period flags over the lines of an order or day, and a customer's sums and counts over those."""
+
+    tallies: list[Column]
+    periods: list[Column]
+    sums: list[Column]
+    counts: list[Column]
 
 
 @built_once
-def _aggregates() -> tuple[list[Column], list[Column], list[Column]]:
-    """Sums over a customer's lines, period flags over an order's lines, and counts over those orders."""
+def _aggregates() -> _Aggregates:
+    tallies = {name: f"sum({name})" for name in ("lines", "priced_lines", *AMOUNT_PARTS)}
+    tallies |= {"least_order_id": "min(least_order_id)", "greatest_order_id": "max(greatest_order_id)"}
+    dated = "FILTER (WHERE age IS NOT NULL)"
     sums = {
         "analysis_date": "date_add(max(order_date), min(age))",
         "first_order_date": "min(order_date)",
         "last_order_date": "max(order_date)",
-        "is_one_time": "min(order_id) = max(order_id)",
-        "line_count": "count(*)",
-        "priced_lines": "count(sales)",
-        "lifetime_sales": amount_sum("sales"),
-        "lifetime_profit": amount_sum("profit"),
+        "is_one_time": "min(least_order_id) = max(greatest_order_id)",
+        "line_count": f"sum(lines) {dated}",
+        "priced_lines": f"sum(priced_lines) {dated}",
+        "lifetime_sales": amount_sum("sales", dated),
+        "lifetime_profit": amount_sum("profit", dated),
     }
-    order_flags, order_counts = {}, {"total_orders": "count(order_id)"}
+    periods, counts = {}, {"total_orders": "count(order_id)", "active_order_days": "count(order_date)"}
     for name, youngest, oldest in policy.PERIODS:
         in_period = f"age >= {youngest} AND age <= {oldest}"
-        sums[f"lines_{name}"] = f"count(*) FILTER (WHERE {in_period})"
+        sums[f"lines_{name}"] = f"sum(if({in_period}, lines, 0))"
         sums |= {f"{amount}_{name}": amount_sum(amount, f"FILTER (WHERE {in_period})") for amount in AMOUNTS}
-        order_flags[name] = f"bool_or({in_period})"
-        order_counts[f"orders_{name}"] = f"count_if({name})"
-    return named(**sums), named(**order_flags), named(**order_counts)
+        periods[name] = f"bool_or({in_period})"
+        counts[f"orders_{name}"] = f"count(order_id) FILTER (WHERE {name})"
+    return _Aggregates(*(named(**group) for group in (tallies, periods, sums, counts)))
 
 
 def with_measures(totals: DataFrame) -> DataFrame:
@@ -201,26 +242,26 @@ def _change_steps() -> Steps:
     ]
 
 
-def customer_features(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
+def customer_features(lines: DataFrame, as_of: AsOf = None, counts_needed: bool = False) -> DataFrame:
     """Every customer measure in one wide row. Select what you need; the rest is never computed."""
-    return with_measures(customer_totals(lines, as_of))
+    return with_measures(customer_totals(lines, as_of, counts_needed))
 
 
 def customer_lifetime(lines: DataFrame) -> DataFrame:
     """Each customer's whole history: dates, orders, sales, profit, averages and margin."""
-    return customer_features(lines).selectExpr(*LIFETIME_COLUMNS)
+    return customer_features(lines, counts_needed=True).selectExpr(*LIFETIME_COLUMNS)
 
 
 def customer_base(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Lifetime value with cadence, recency and a frequency segment."""
-    return customer_features(lines, as_of).selectExpr(*BASE_COLUMNS)
+    return customer_features(lines, as_of, counts_needed=True).selectExpr(*BASE_COLUMNS)
 
 
 def period_activity(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Orders, sales and profit in the last 90 days, the 90 before them, and the last year."""
-    return customer_features(lines, as_of).selectExpr(*ACTIVITY_COLUMNS)
+    return customer_features(lines, as_of, counts_needed=True).selectExpr(*ACTIVITY_COLUMNS)
 
 
 def behavior_trend(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Period activity with its percent changes and a trend label."""
-    return customer_features(lines, as_of).selectExpr(*TREND_COLUMNS)
+    return customer_features(lines, as_of, counts_needed=True).selectExpr(*TREND_COLUMNS)

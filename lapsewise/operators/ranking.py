@@ -39,27 +39,27 @@ def with_percentiles(
     """Add, for each ``name: column``, the mean rank among ties over the number of non-null values.
 
     So 10, 20, 20 and 40 give 0.25, 0.625, 0.625 and 1, which neither ``percent_rank`` nor
-    ``cume_dist`` does. Ties are counted before anything is sorted. The columns must share a type, and
-    ``customers`` is read twice; pass a stored table.
+    ``cume_dist`` does. Ties are counted before anything is sorted, and all columns, which must share a type,
+    are ranked and joined back together. ``customers`` has a row per id and is read twice; pass a stored table.
     """
     # Structs compare equal where their fields are null, so null groups and values join like any others.
     scope = "".join(f", {name}" for name in within)
-    keys = {
-        name: f"struct(struct({measure} AS measure{scope}) AS scope, {column} AS value)"
-        for measure, (name, column) in enumerate(columns.items())
-    }
-    cells = customers.selectExpr(f"explode(array({', '.join(keys.values())})) AS ranked")
+    keys = (
+        f"struct(struct({measure} AS measure{scope}) AS scope, {column} AS value)"
+        for measure, column in enumerate(columns.values())
+    )
+    cells = customers.selectExpr("*", f"explode(array({', '.join(keys)})) AS ranked")
     counts = cells.groupBy("ranked").agg(*named(ties="count(*)"))
     heavy = heavy_keys(counts, ["ranked"], weight="ties")
     percentiles = with_positions(counts.selectExpr("*", "ranked.*"), "value", ["scope"]).selectExpr(
         "ranked", "nvl2(value, try_divide(below + (ties + 1) / 2, population), NULL) AS percentile"
     )
-
-    for name, key in keys.items():
-        keyed = customers.selectExpr("*", f"{key} AS ranked")
-        placed = salted_join(keyed, percentiles, ["ranked"], heavy, ["customer_id"], "left")
-        customers = placed.drop("ranked").withColumnRenamed("percentile", name)
-    return customers
+    side_by_side = {
+        name: f"max(percentile) FILTER (WHERE ranked.scope.measure = {measure})" for measure, name in enumerate(columns)
+    }
+    carried = {name: f"first(`{name}`)" for name in customers.columns if name != "customer_id"}
+    placed = salted_join(cells, percentiles, ["ranked"], heavy, ["customer_id"], "left")
+    return placed.groupBy("customer_id").agg(*named(**carried, **side_by_side))
 
 
 def with_priority_score(customers: DataFrame) -> DataFrame:
@@ -74,9 +74,12 @@ def with_priority_rank(customers: DataFrame, within: Sequence[str] = ()) -> Data
     ``customers`` is read several times; pass a stored table. A rounded score has about 10,000
     possible values, so ranks are taken over the distinct scores and joined back.
     """
-    scored = with_priority_score(with_percentiles(customers, within=within)).drop(*VALUE_PERCENTILES)
-    keyed = materialize(scored).withColumn("ranked", F.struct(*within, "retention_priority_score"))
+    scored = with_priority_score(with_percentiles(customers, within=within))
+    return _with_ranks(materialize(scored.drop(*VALUE_PERCENTILES)), within)
 
+
+def _with_ranks(scored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    keyed = scored.withColumn("ranked", F.struct(*within, "retention_priority_score"))
     best_first = Window.partitionBy(*(f"ranked.{name}" for name in within)).orderBy(
         F.desc("ranked.retention_priority_score")
     )
@@ -96,9 +99,13 @@ def priority_order() -> list[Column]:
 
 
 def ranked_detail(detail: DataFrame) -> DataFrame:
-    """:func:`with_priority_rank` for a wide stored table: four columns are ranked, and joined back once."""
-    ranks = with_priority_rank(detail.select(*RANKING_INPUTS))
-    return detail.join(ranks.select("customer_id", *PRIORITY_COLUMNS), "customer_id")
+    """:func:`with_priority_rank` for a wide stored table: four columns are ranked, and joined back once.
+
+    The scores need not be stored: the ranks and the join both read the shuffle that gathered the percentiles by id.
+    """
+    scored = with_priority_score(with_percentiles(detail.select(*RANKING_INPUTS)))
+    ranks = _with_ranks(scored.select("customer_id", "retention_priority_score"))
+    return ranks.join(detail, "customer_id", "left").selectExpr(*detail.columns, *PRIORITY_COLUMNS)
 
 
 def priority_rank(detail: DataFrame) -> DataFrame:

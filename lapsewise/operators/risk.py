@@ -62,9 +62,12 @@ def _risk_steps() -> Steps:
     ]
 
 
-def scored_customers(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """Every customer measure and risk result in one wide row, for reports to select from."""
-    return with_risk(customer_features(lines, as_of))
+def scored_customers(lines: DataFrame, as_of: AsOf = None, counts_needed: bool = False) -> DataFrame:
+    """Every customer measure and risk result in one wide row, for reports to select from.
+
+    ``counts_needed`` picks the plan that suits a report with order counts or frequency segments.
+    """
+    return with_risk(customer_features(lines, as_of, counts_needed))
 
 
 def risk_score(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
@@ -74,9 +77,9 @@ def risk_score(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 def risk_indicators(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Each customer's risk result with the measures behind it."""
-    return scored_customers(lines, as_of).selectExpr(*INDICATOR_COLUMNS)
+    return scored_customers(lines, as_of, counts_needed=True).selectExpr(*INDICATOR_COLUMNS)
 
 
 def customer_detail(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """The dashboard's customer table: risk results with the latest segment and place."""
-    return scored_customers(lines, as_of).selectExpr(*DETAIL_COLUMNS)
+    return scored_customers(lines, as_of, counts_needed=True).selectExpr(*DETAIL_COLUMNS)

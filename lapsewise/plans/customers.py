@@ -9,8 +9,9 @@ from lapsewise.operators import cadence, customers, history, linking, risk
 from lapsewise.sources.tables import read_lines
 
 
-def _per_customer(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return risk.scored_customers(read_lines(spark, data_dir)).select("customer_id", *columns)
+def _per_customer(spark: SparkSession, data_dir: str, *columns: str, counts_needed: bool = False) -> DataFrame:
+    scored = risk.scored_customers(read_lines(spark, data_dir), counts_needed=counts_needed)
+    return scored.select("customer_id", *columns)
 
 
 def analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def inactivity_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer is a one-time, repeat or loyal buyer."""
-    return _per_customer(spark, data_dir, "total_orders", "customer_segment")
+    return _per_customer(spark, data_dir, "total_orders", "customer_segment", counts_needed=True)
 
 
 def customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent change in each customer's orders, sales and profit between the two periods."""
-    return _per_customer(spark, data_dir, *customers.CHANGE_COLUMNS)
+    return _per_customer(spark, data_dir, *customers.CHANGE_COLUMNS, counts_needed=True)
 
 
 def behavior_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import cadence, ranking, summaries
-from lapsewise.operators.risk import INDICATOR_COLUMNS, customer_detail, scored_customers
+from lapsewise.operators.customers import day_tallies, score_inputs_from_days
+from lapsewise.operators.risk import INDICATOR_COLUMNS, customer_detail, scored_customers, with_risk
 from lapsewise.sources.orders import scan_warehouse
-from lapsewise.sources.storage import child, materialize, output_folder, write_grouped_table
+from lapsewise.sources.storage import child, intermediates_scope, materialize, output_folder, write_grouped_table
 from lapsewise.sources.tables import read_lines
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_customers(read_lines(spark, data_dir))
+def _scored(spark: SparkSession, data_dir: str, counts_needed: bool = False) -> DataFrame:
+    return scored_customers(read_lines(spark, data_dir), counts_needed=counts_needed)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +22,14 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_kpis(spark: SparkSession, data_dir: str, source_format: str = "parquet") -> DataFrame:
-    """The executive KPIs straight from normalised warehouse tables."""
-    lines = scan_warehouse(spark, data_dir, source_format)
-    return summaries.kpi_summary(scored_customers(lines))
+    """The executive KPIs straight from normalised warehouse tables, which are joined only once."""
+    days = materialize(day_tallies(scan_warehouse(spark, data_dir, source_format)))
+    return summaries.kpi_summary(with_risk(score_inputs_from_days(days)))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, value and inactivity by frequency segment, risk band, recency status and action."""
-    return summaries.segment_summary(_scored(spark, data_dir))
+    return summaries.segment_summary(_scored(spark, data_dir, counts_needed=True))
 
 
 def action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactivity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long customers have been silent, for every setting of the dashboard's three filters."""
-    return summaries.inactivity_by_segment(_scored(spark, data_dir))
+    return summaries.inactivity_by_segment(_scored(spark, data_dir, counts_needed=True))
 
 
 def top_risk_customers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -88,6 +89,7 @@ def top_priorities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return ranking.top_priorities(_scored(spark, data_dir), k)
 
 
+@intermediates_scope()
 def regional_priority_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each regional team its own outreach ranking, with value measured within the region."""
     customers = _scored(spark, data_dir).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators import cadence, linking
 from lapsewise.operators.changes import apply_changes
 from lapsewise.operators.skew import heavy_keys, salted_join, with_preceding, with_range_blocks
-from lapsewise.plans import dashboard
+from lapsewise.plans import customers, dashboard
 from lapsewise.schemas import LINE_COLUMNS
 from lapsewise.sources.orders import to_order_lines
 from lapsewise.sources.storage import small_table
@@ -118,3 +118,17 @@ def test_the_kpis_take_one_shuffle_by_customer_and_read_no_text(spark, small_dir
     plan = capsys.readouterr().out
     assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 1
     assert not re.search(r"ReadSchema: .*string|Window|Join", plan)
+
+
+def test_the_full_risk_table_takes_three_scans(spark, small_dir, capsys):
+    customers.risk_indicators(spark, small_dir).explain("formatted")
+
+    plan = capsys.readouterr().out
+    assert (plan.count("ReadSchema"), plan.count("Arguments: hashpartitioning")) == (3, 3)
+
+
+def test_the_warehouse_is_joined_once_for_its_kpis(spark, small_dir, written_plans):
+    kpis = dashboard.star_schema_kpis(spark, small_dir)
+
+    assert "".join(written_plans).count("lineitem.parquet") == 1
+    assert not any("lineitem" in file for file in kpis.inputFiles())
