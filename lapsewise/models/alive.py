@@ -26,12 +26,13 @@ _LOG_PARAMETER_LIMIT = 20.0
 
 
 class PurchaseModel(NamedTuple):
-    """The four BG/NBD parameters, with time in days."""
+    """The four BG/NBD parameters, with time in days, and whether they are a true maximum of the likelihood."""
 
     r: float
     alpha: float
     a: float
     b: float
+    converged: bool = True
 
 
 def purchase_histories(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def fit_purchase_model(histories: DataFrame) -> PurchaseModel:
     by_count = groups.groupBy("repeat_purchases").agg(F.sum("count"), F.expr("sum(age_days * count)")).collect()
     repeats, customers, days = np.array(by_count, dtype=np.int64).reshape(-1, 3).T
     if not repeats.any():
-        return PurchaseModel(r=1.0, alpha=float(np.exp(_LOG_PARAMETER_LIMIT)), a=1.0, b=1.0)
+        return PurchaseModel(r=1.0, alpha=float(np.exp(_LOG_PARAMETER_LIMIT)), a=1.0, b=1.0, converged=False)
 
     # For whole purchase counts the gamma functions reduce to one term per purchase number.
     purchase = np.arange(repeats.max())
@@ -72,8 +73,9 @@ def fit_purchase_model(histories: DataFrame) -> PurchaseModel:
         return -(count_terms + _timing_terms(groups, points)) / customers.sum()
 
     mean_gap = days.sum() / (repeats @ customers)
-    best = minimize(with_differences(mean_loss), np.log([1.0, mean_gap, 1.0, 3.0]), tolerance=1e-9)
-    return PurchaseModel(*_parameters(best).tolist())
+    start = np.log([1.0, mean_gap, 1.0, 3.0])
+    best = minimize(with_differences(mean_loss), start, tolerance=1e-9, limit=_LOG_PARAMETER_LIMIT)
+    return PurchaseModel(*_parameters(best.point).tolist(), best.converged)
 
 
 def _parameters(log_points: np.ndarray) -> np.ndarray:

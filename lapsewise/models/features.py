@@ -33,8 +33,7 @@ BEHAVIOR_TERMS = {
     "log_tenure": "ln(1 + least(customer_lifespan_days + days_since_last_order, 1080) / 90)",
 }
 
-# Four training dates a quarter apart cover every season once.
-TRAINING_DATES = 4
+# Training dates a quarter apart cover every season alike.
 DAYS_BETWEEN_TRAINING_DATES = 91
 
 
@@ -44,21 +43,22 @@ def end_of_history(lines: DataFrame, days_before: int = 0) -> date:
     return (span[1] if span else date(2000, 1, 1)) - timedelta(days_before)
 
 
-def training_dates(known_until: date, horizon_days: int) -> list[date]:
-    """Past dates whose next ``horizon_days`` days are fully observed by ``known_until``."""
-    latest = known_until - timedelta(horizon_days)
-    return [latest - timedelta(step * DAYS_BETWEEN_TRAINING_DATES) for step in range(TRAINING_DATES)]
+def training_dates(first_day: date, known_until: date, horizon_days: int) -> list[date]:
+    """Dates back to ``first_day`` whose next ``horizon_days`` days are fully observed by ``known_until``."""
+    ages = range(horizon_days, (known_until - first_day).days + 1, DAYS_BETWEEN_TRAINING_DATES)
+    return [known_until - timedelta(age) for age in ages]
 
 
 def split_by_time(
     lines: DataFrame, cutoff: date, horizon_days: int, keep: Sequence[str], **windows: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Examples to learn from, whose outcomes end by ``cutoff``, and all customers as they stood on it.
+    """Examples from the whole history, whose outcomes end by ``cutoff``, and all customers as they stood on it.
 
     Both come from one pass over the lines and hold ``HISTORY_COLUMNS``, the risk columns named in
     ``keep`` and the further ``windows``. An outcome window must not look beyond ``horizon_days``.
     """
-    timeline = timeline_on(lines, [*training_dates(cutoff, horizon_days), cutoff])
+    first_day, _ = date_span(lines) or (cutoff, cutoff)
+    timeline = timeline_on(lines, [*training_dates(first_day, cutoff, horizon_days), cutoff])
     scored = score_probes(timeline, **HISTORY_WINDOWS, **windows)
     examples = materialize(scored.selectExpr("customer_id", "analysis_date", *HISTORY_COLUMNS, *keep, *windows))
     return examples.where(f"analysis_date < DATE '{cutoff}'"), examples.where(f"analysis_date = DATE '{cutoff}'")

@@ -18,9 +18,6 @@ YEAR_DAYS = 365
 # A customer's value per order day is blended with the typical one as if by this many further days.
 TYPICAL_VALUE_WEIGHT = 2
 
-# A year counts in the fit as at most this multiple of the run rate, so one mistyped amount cannot bend it.
-MAX_GROWTH_FACTOR = 50
-
 _NEXT_ORDER = {"next_order_date": f"min(order_date) {days_ahead(policy.LAPSE_DAYS)}"}
 _LAST_YEAR = {
     f"{measure}_{policy.LAST_YEAR.name}": f"sum({measure}) {days_back(0, policy.LAST_YEAR.oldest)}"
@@ -67,13 +64,13 @@ def churn_scores(model: PipelineModel, customers: DataFrame) -> DataFrame:
 def sales_holdout(lines: DataFrame) -> Forecast:
     """Forecast each customer's sales in the latest year from what was known before it.
 
-    The model learns by what factor a customer beats or misses their own yearly run rate, so each
-    forecast keeps its account's scale. Accounts weigh in the fit by how often they buy, not by how much.
+    A Poisson model learns by what factor a customer beats or misses their own number of order days a year, and
+    each day is valued as theirs have been. Amounts stay out of the fit, so a mistyped one cannot bend it.
     """
     next_year = f"CAST(coalesce(sum(sales) {days_ahead(YEAR_DAYS)}, 0) AS {EXACT_MONEY})"
     training, customers = split_by_time(
         lines, end_of_history(lines, YEAR_DAYS), YEAR_DAYS, ("lifetime_sales", "line_count"),
-        actual_sales=next_year, **_LAST_YEAR,
+        actual_sales=next_year, coming_order_days=f"count(order_date) {days_ahead(YEAR_DAYS)}", **_LAST_YEAR,
     )
     typical = customers.selectExpr("exp(avg(ln(double(lifetime_sales) / order_days)))").first()[0] or 1.0
     day_value = (
@@ -84,7 +81,7 @@ def sales_holdout(lines: DataFrame) -> Forecast:
     days_per_year = f"order_days / ({tenure}) * {YEAR_DAYS}"
     run_rate = f"({day_value} * {days_per_year})"
 
-    factor = f"least(greatest(actual_sales, 0) / {run_rate}, {MAX_GROWTH_FACTOR})"
+    factor = f"coming_order_days / ({days_per_year})"
     model = regression.fit(training, BEHAVIOR_TERMS, factor, family="poisson", weight=days_per_year)
     forecast = model.transform(customers).withColumns(rounded_period_sum("sales", policy.LAST_YEAR))
     predictions = forecast.selectExpr(

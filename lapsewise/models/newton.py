@@ -1,37 +1,56 @@
 """Newton's method for models with a handful of parameters, whose data Spark has summed up."""
 
+import logging
 from collections.abc import Callable
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
-MAX_EVALUATIONS = 100
 MAX_STEP = 2.0
 MIN_CURVATURE = 1e-7
 
+# A step must deliver this share of the decrease that it promises.
+SUFFICIENT_DECREASE = 1e-4
+
+
+class Optimum(NamedTuple):
+    """Where a search ended, and whether that is a true minimum."""
+
+    point: np.ndarray
+    converged: bool
+
 
-def minimize(objective: Objective, start: np.ndarray, tolerance: float) -> np.ndarray:
+def minimize(objective: Objective, start: np.ndarray, tolerance: float, limit: float = np.inf) -> Optimum:
     """The point at which ``objective``, giving value, gradient and Hessian, is least.
 
-    Stops once a full step promises less than ``tolerance``. A step that does not help is halved.
+    The search goes on until a step promises less than ``tolerance``; one that does not help is halved. It has
+    not converged, and logs so, if it stalls, ends where the objective is flat, or takes a coordinate beyond
+    ``limit``. The last two are how an objective without a finite minimum shows.
     """
     point = np.asarray(start, dtype=float)
     value, gradient, hessian = objective(point)
-    damping = 1.0
-    for _ in range(MAX_EVALUATIONS):
+    damping, converged = 1.0, False
+    while np.abs(point).max() < limit:
         curvatures, axes = np.linalg.eigh(hessian)
         step = -axes @ (axes.T @ gradient / np.maximum(np.abs(curvatures), MIN_CURVATURE))
         step *= damping / max(1.0, np.abs(step).max() / MAX_STEP)
-        if -gradient @ step < tolerance:
-            return point + step
+        promised = -gradient @ step
+        if not promised >= tolerance:
+            point, converged = point + step, bool(damping == 1 and curvatures.min() > MIN_CURVATURE)
+            break
         trial = objective(point + step)
-        if trial[0] < value:
+        if trial[0] < value - SUFFICIENT_DECREASE * promised:
             point, (value, gradient, hessian), damping = point + step, trial, 1.0
         else:
             damping /= 2
-    return point
+    if not converged:
+        log.warning("The fit has not converged; the data may give it no finite optimum. It ended at %s", point)
+    return Optimum(point, converged)
 
 
 def with_differences(values_at: Callable[[np.ndarray], np.ndarray], spacing: float = 1e-3) -> Objective:

@@ -2,46 +2,62 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import named
+from lapsewise.operators.skew import with_preceding, with_range_blocks
 from lapsewise.sources.storage import small_table
 
 # The ridge penalty is that of a unit normal prior on each weight: firm on little data, fading on much.
 PRIOR_PRECISION = 1.0
 
-# Scores are compared at this many places, which bounds the table behind the area under the ROC curve.
-ROC_PLACES = 4
-
 
 def fit(
-    examples: DataFrame, terms: Mapping[str, str], label: str, family: str = "binomial", weight: str = "1"
+    examples: DataFrame,
+    terms: Mapping[str, str],
+    label: str,
+    family: str = "binomial",
+    weight: str = "1",
+    categories: Mapping[str, str] | None = None,
 ) -> PipelineModel:
-    """Fit ``label`` on ``terms``, all SQL expressions over ``examples``. The model adds ``prediction``.
+    """Fit ``label`` on ``terms`` and ``categories``, all SQL over ``examples``. The model adds ``prediction``.
+
+    Every value of a category, null included, gets a weight of its own; one that was not seen adds nothing. Spark's
+    solver refuses more than 4,096 weights.
 
     Reweighted least squares needs under ten passes over the examples, each a small tree aggregate. The
     terms travel with the model, so a saved copy cannot drift from them. Two blank examples with the
     labels 0 and 1 keep the fit defined when there are no others, or only one outcome.
     """
-    term_columns = ", ".join(f"coalesce(double({value}), 0D) AS {name}" for name, value in terms.items())
-    add_terms = SQLTransformer(statement=f"SELECT *, {term_columns} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=list(terms), outputCol="features")
-
-    table = add_terms.transform(examples).selectExpr(f"double({label}) AS label", f"double({weight}) AS weight", *terms)
-    blanks = [(outcome, 1.0, *[0.0] * len(terms)) for outcome in (0.0, 1.0)]
+    categories = categories or {}
+    columns = [f"coalesce(double({value}), 0D) AS {name}" for name, value in terms.items()]
+    columns += [f"coalesce(concat('=', {value}), 'null') AS {name}" for name, value in categories.items()]
+    add_terms = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+    outcome = (f"double({label}) AS label", f"double({weight}) AS weight")
+    table = add_terms.transform(examples).selectExpr(*outcome, *terms, *categories)
+    blanks = [(blank_label, 1.0, *[0.0] * len(terms), *["blank"] * len(categories)) for blank_label in (0.0, 1.0)]
     table = table.union(small_table(examples.sparkSession, blanks, table.schema))
-    vectors = assemble.transform(table).select("label", "weight", "features").persist()
+    encoding = _encoding(list(terms), list(categories)).fit(table)
+    vectors = encoding.transform(table).select("label", "weight", "features").persist()
     try:
         penalty = PRIOR_PRECISION / vectors.count()
         estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
         regression = estimator.fit(vectors)
     finally:
         vectors.unpersist()
-    return PipelineModel([add_terms, assemble, regression])
+    return PipelineModel([add_terms, *encoding.stages, regression])
+
+
+def _encoding(terms: list[str], categories: list[str]) -> Pipeline:
+    numbers, indicators = ([f"{name}_{form}" for name in categories] for form in ("number", "indicators"))
+    number = StringIndexer(inputCols=categories, outputCols=numbers, handleInvalid="keep")
+    indicate = OneHotEncoder(inputCols=numbers, outputCols=indicators)
+    assemble = VectorAssembler(inputCols=terms + indicators, outputCol="features")
+    return Pipeline(stages=[number, indicate, assemble] if categories else [assemble])
 
 
 def save(model: PipelineModel, path: str) -> None:
@@ -61,13 +77,12 @@ def _by_predictor(results: DataFrame, actual: str, predictors: Sequence[str]) ->
 
 
 def ranking_quality(results: DataFrame, outcome: str, predictors: Sequence[str]) -> DataFrame:
-    """Each predictor's area under the ROC curve for a 0/1 outcome, ties counting half."""
-    levels = (
-        _by_predictor(results, outcome, predictors)
-        .groupBy("predictor", F.round("predicted", ROC_PLACES).alias("level"))
-        .agg(*named(positives="sum(actual)", negatives="sum(1 - actual)"))
-        .selectExpr("*", "sum(negatives) OVER (PARTITION BY predictor ORDER BY level) - negatives / 2 AS outranked")
-    )
+    """Each predictor's exact area under the ROC curve for a 0/1 outcome, ties counting half."""
+    ties = _by_predictor(results, outcome, predictors).groupBy("predictor", "predicted")
+    counts = ties.agg(*named(positives="sum(actual)", negatives="sum(1 - actual)"))
+    blocked = with_range_blocks(counts, ["predictor", "predicted"])
+    placed = with_preceding(blocked, ["predictor"], ["predicted"], below=("sum", "negatives"))
+    levels = placed.selectExpr("*", "below + negatives / 2 AS outranked")
     return levels.groupBy("predictor").agg(
         *named(
             customers="bigint(sum(positives + negatives))",

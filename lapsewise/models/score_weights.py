@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lapsewise.functions.columns import named
-from lapsewise.models.newton import minimize
+from lapsewise.models.newton import Optimum, minimize
 from lapsewise.operators.history import scores_with_outcome
 from lapsewise.operators.risk import POINT_COLUMNS
 from lapsewise.sources.storage import small_table
@@ -16,7 +16,7 @@ WEIGHT_PENALTY = 0.0005
 
 
 class WeightFit(NamedTuple):
-    """The intercept and weights, and each pattern of points with its fitted chance of lapsing."""
+    """The intercept and weights, marked ``converged`` or not, and each pattern's fitted chance of lapsing."""
 
     weights: DataFrame
     patterns: DataFrame
@@ -34,12 +34,13 @@ def fit_score_weights(lines: DataFrame) -> WeightFit:
     rows = sorted(counts.collect())
     table = np.array(rows, dtype=float).reshape(len(rows), len(counts.columns))
     inputs = np.column_stack([np.ones(len(rows)), table[:, :-2] / POINTS_PER_UNIT])
-    weights = _logistic_weights(inputs, customers=table[:, -2], lapsed=table[:, -1])
+    weights, converged = _logistic_weights(inputs, customers=table[:, -2], lapsed=table[:, -1])
 
     spark = lines.sparkSession
     fitted = [(*row, chance) for row, chance in zip(rows, _logistic(inputs @ weights).tolist())]
+    terms = [(term, weight, converged) for term, weight in zip(("intercept", *POINT_COLUMNS), weights.tolist())]
     return WeightFit(
-        small_table(spark, zip(("intercept", *POINT_COLUMNS), weights.tolist()), "term string, weight double"),
+        small_table(spark, terms, "term string, weight double, converged boolean"),
         small_table(spark, fitted, f"{counts.schema.toDDL()}, fitted_probability double"),
     )
 
@@ -48,12 +49,12 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _logistic_weights(inputs: np.ndarray, customers: np.ndarray, lapsed: np.ndarray) -> np.ndarray:
+def _logistic_weights(inputs: np.ndarray, customers: np.ndarray, lapsed: np.ndarray) -> Optimum:
     weights = np.zeros(inputs.shape[1])
     total = customers.sum()
     if lapsed.sum() in (0, total):
         weights[0] = np.inf if lapsed.any() else -np.inf
-        return weights
+        return Optimum(weights, converged=False)
 
     penalty = np.diag([0] + [WEIGHT_PENALTY] * len(POINT_COLUMNS))
 

@@ -11,9 +11,7 @@ from lapsewise.operators.campaigns import ENTRY_KEY, IS_TREATED, controlled_resp
 from lapsewise.operators.timeline import SO_FAR, score_probes, timeline_at
 from lapsewise.sources.storage import materialize
 
-# The most frequent goals and segments get a term of their own; rarer ones share the baseline.
 CATEGORIES = ("goal", "segment_at_contact")
-TERMS_PER_CATEGORY = 12
 
 
 def contact_examples(responses: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:
@@ -28,16 +26,6 @@ def contact_examples(responses: DataFrame, campaigns: DataFrame, lines: DataFram
     return scored.selectExpr(*carried, "analysis_date", "responded", "segment_at_contact", *HISTORY_COLUMNS)
 
 
-def _category_terms(training: DataFrame) -> dict[str, str]:
-    """Indicator terms. Values are named by their hash, so no text from the data becomes SQL."""
-    terms = {}
-    for column in CATEGORIES:
-        counts = training.groupBy(F.xxhash64(column).alias("code")).count()
-        frequent = counts.orderBy(F.desc("count"), "code").take(TERMS_PER_CATEGORY)
-        terms |= {f"{column}_{n}": f"int(xxhash64({column}) = {row.code}L)" for n, row in enumerate(frequent)}
-    return terms
-
-
 def uplift_holdout(responses: DataFrame, campaigns: DataFrame, lines: DataFrame) -> Forecast:
     """Learn from windows that ended a year before the end, and predict the uplift of all later contacts.
 
@@ -50,13 +38,14 @@ def uplift_holdout(responses: DataFrame, campaigns: DataFrame, lines: DataFrame)
 
     shared = {
         **BEHAVIOR_TERMS,
-        **_category_terms(training),
         "never_bought": "int(order_days = 0)",
         "log_window": f"ln(greatest(response_days, 1) / {policy.DEFAULT_RESPONSE_DAYS})",
     }
     if_treated = {f"treated_{name}": f"is_treated * ({term})" for name, term in {"at_all": "1", **shared}.items()}
+    categories = {f"each_{name}": name for name in CATEGORIES}
+    categories |= {f"treated_{name}": f"if(is_treated = 1, concat_ws(':', '', {name}), NULL)" for name in CATEGORIES}
     as_assigned = training.selectExpr("*", f"int({IS_TREATED}) AS is_treated")
-    model = regression.fit(as_assigned, shared | if_treated, "responded")
+    model = regression.fit(as_assigned, shared | if_treated, "responded", categories=categories)
 
     later = examples.where(f"analysis_date > {cutoff}")
     for is_treated, name in enumerate(("held_back_chance", "treated_chance")):

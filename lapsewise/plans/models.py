@@ -1,13 +1,18 @@
 """Training, testing and applying the learned models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise import policy
 from lapsewise.models import alive, clusters, forecasts, regression, score_weights, uplift
 from lapsewise.models.features import end_of_history
+from lapsewise.operators import drift
 from lapsewise.operators.campaigns import campaign_responses
-from lapsewise.operators.risk import scored_customers
+from lapsewise.operators.history import days_before_end
+from lapsewise.operators.risk import risk_indicators, scored_customers
 from lapsewise.publishing import log_table
-from lapsewise.sources.storage import child, materialize, output_folder, small_table, write_table
+from lapsewise.sources.storage import child, intermediates_scope, materialize, output_folder, small_table, write_table
 from lapsewise.sources.tables import read_campaign_tables, read_lines
 
 
@@ -27,6 +32,7 @@ def churn_model_holdout(spark: SparkSession, data_dir: str, out_dir: str | None
     return predictions
 
 
+@intermediates_scope()
 def churn_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a churn model on all history, and write every customer's score from the saved copy."""
     lines = read_lines(spark, data_dir)
@@ -56,7 +62,7 @@ def alive_probability(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The chance that each customer is still a customer; the fitted purchase model is stored."""
     histories = materialize(alive.purchase_histories(read_lines(spark, data_dir)))
     model = alive.fit_purchase_model(histories)
-    parameters = small_table(spark, [model], "r double, alpha double, a double, b double")
+    parameters = small_table(spark, [model], "r double, alpha double, a double, b double, converged boolean")
     write_table(parameters, child(output_folder(spark, out_dir, "alive_probability"), "purchase_model"))
     return alive.with_alive_probability(histories, model)
 
@@ -65,7 +71,7 @@ def behavior_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5, seed: int = 0
 ) -> DataFrame:
     """Group customers by recency, frequency and spending; the centres and their scaling are stored."""
-    clustering = clusters.behavior_clusters(scored_customers(read_lines(spark, data_dir)), k, seed)
+    clustering = clusters.behavior_clusters(scored_customers(read_lines(spark, data_dir), counts_needed=True), k, seed)
     write_table(clustering.centres, child(output_folder(spark, out_dir, "behavior_clusters"), "cluster_centres"))
     return clustering.customers
 
@@ -76,3 +82,10 @@ def campaign_uplift_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     model, predictions = uplift.uplift_holdout(campaign_responses(*tables), tables.campaigns, tables.lines)
     regression.save(model, child(output_folder(spark, out_dir, "campaign_uplift_model"), "uplift_model"))
     return predictions
+
+
+def feature_drift(spark: SparkSession, data_dir: str, baseline_date: date | None = None) -> DataFrame:
+    """How far today's customers have moved from those of a past date, by default that of the last backtest."""
+    lines = read_lines(spark, data_dir)
+    baseline = risk_indicators(lines, baseline_date or days_before_end(lines, policy.LAPSE_DAYS))
+    return drift.feature_drift(baseline, risk_indicators(lines))

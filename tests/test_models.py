@@ -1,21 +1,21 @@
 """The learned models: held-out accuracy, no look at the future, and sense on thin or odd data."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from lapsewise.models import alive, clusters, forecasts, regression
-from lapsewise.models.features import end_of_history
+from lapsewise.models import alive, clusters, forecasts, newton, regression
+from lapsewise.models.features import end_of_history, split_by_time
 from lapsewise.operators.matching import matched_campaign_effect
 from lapsewise.operators.risk import POINT_COLUMNS
 from lapsewise.plans import models
 from lapsewise.sources.storage import small_table
 from lapsewise.sources.tables import read_campaign_tables, read_lines
 from tests import awkward_data
-from tests.building import line
+from tests.building import line, lines_frame
 from tests.comparing import statement_table
 
 # Each job's prediction, and the range that it may not leave.
@@ -45,7 +45,7 @@ def test_the_churn_model_beats_the_rule_on_a_later_period(spark, medium_dir, tmp
     assert areas["churn_probability"] > areas["churn_risk_score"] + 0.05
     assert ((found.churn_probability - found.lapsed) ** 2).mean() < 0.7 * found.lapsed.var()
     reported = pd.read_parquet(tmp_path / "churn_model_quality").set_index("predictor").area_under_roc
-    assert reported.to_dict() == pytest.approx(areas, abs=1e-4)
+    assert reported.to_dict() == pytest.approx(areas, abs=1e-12)
 
 
 def test_the_saved_churn_model_scores_like_the_trained_one(spark, medium_dir):
@@ -60,6 +60,8 @@ def test_the_saved_churn_model_scores_like_the_trained_one(spark, medium_dir):
     by_status = found.groupby("inactivity_status").churn_probability.mean()
     assert by_status[["Active", "Watch", "At Risk", "Inactive", "Churned"]].is_monotonic_increasing
     assert by_status["Churned"] > by_status["Active"] + 0.4
+    lapsed_share = statement_table("scores_with_outcome", medium_dir).lapsed.mean()
+    assert found.churn_probability.mean() == pytest.approx(lapsed_share, abs=0.15)
 
 
 def test_the_sales_forecast_ranks_better_than_last_year_and_adds_up(spark, medium_dir, tmp_path):
@@ -134,7 +136,9 @@ def purchase_log_likelihood(histories, r, alpha, a, b) -> float:
 def test_the_purchase_model_maximises_the_likelihood(spark, medium_dir, tmp_path):
     found = models.alive_probability(spark, medium_dir, str(tmp_path)).toPandas()
 
-    best = pd.read_parquet(tmp_path / "purchase_model").to_numpy()[0]
+    stored = pd.read_parquet(tmp_path / "purchase_model")
+    assert stored.pop("converged").all()
+    best = stored.to_numpy()[0]
     histories = found[["repeat_purchases", "customer_lifespan_days", "age_days"]].to_numpy()
     peak = purchase_log_likelihood(histories, *best)
     for nudge in (*np.eye(4), (1, 1, 0, 0), (0, 0, 1, 1)):
@@ -224,3 +228,58 @@ def test_predictions_stay_in_range_with_next_to_no_data(request, side_by_side, s
         assert all(lowest <= row[column] <= highest for row in rows)
 
     side_by_side(request.node, check)
+
+
+def test_training_examples_reach_back_to_the_first_orders(spark):
+    lines = lines_frame(spark, [line(1, 1, date(2015, 1, 1)), line(2, 2, 0)])
+
+    training, _ = split_by_time(lines, awkward_data.END, 180, ())
+
+    days = sorted(row.analysis_date for row in training.collect())
+    assert days[0] < date(2015, 4, 2) and days[-1] == awkward_data.END - timedelta(180)
+    assert set(np.diff(days)) == {timedelta(91)}
+
+
+def test_the_rarest_of_many_goals_gets_a_weight_of_its_own(spark):
+    rows = [(f"goal {goal}", goal == 20) for goal in range(21) for _ in range(60 - goal)] + [(None, True)] * 40
+    examples = small_table(spark, rows, "goal string, bought boolean")
+
+    model = regression.fit(examples, {}, "bought", categories={"each_goal": "goal"})
+
+    chances = dict(model.transform(examples).select("goal", "prediction").collect())
+    assert min(chances.pop("goal 20"), chances.pop(None)) > 0.9 and max(chances.values()) < 0.1
+
+
+def test_a_fit_without_a_finite_optimum_says_so(caplog):
+    def bowl(point):
+        return point @ point, 2 * point, 2 * np.eye(1)
+
+    def ever_flatter(point):
+        return np.exp(-point[0]), -np.exp(-point), np.diag(np.exp(-point))
+
+    assert newton.minimize(bowl, np.array([900.0]), 1e-12).converged and not caplog.text
+    assert not newton.minimize(ever_flatter, np.zeros(1), 1e-12).converged
+    assert not newton.minimize(ever_flatter, np.zeros(1), 1e-12, limit=5).converged
+    assert "not converged" in caplog.text
+
+
+def test_uplift_covers_the_later_contacts_and_ignores_their_arm_and_later_lines(spark, awkward_dir, tmp_path):
+    tables, last_known = awkward_data.tables(seed=1), awkward_data.END - timedelta(150)
+    closed = statement_table("campaign_responses", awkward_dir).query("window_closed")
+    controlled = closed[closed.groupby("campaign_id").arm.transform("nunique") == 2]
+    later = controlled[controlled.contact_date > awkward_data.END - timedelta(365)]
+    dates = dict(zip(zip(later.campaign_id, later.customer_id), later.contact_date))
+    other_arm = {"treated": "control", "control": "treated"}
+    tables["campaign_contacts"] = [
+        (*row[:4], other_arm.get(row[4]), row[5]) if row[1:3] in dates else row for row in tables["campaign_contacts"]
+    ]
+    tables["order_lines"] = [row for row in tables["order_lines"] if row[3] <= last_known] + [line(1, 9_000, 0)]
+
+    first, second = (
+        {row[:2]: row.predicted_uplift for row in models.campaign_uplift_model(spark, folder).collect()}
+        for folder in (awkward_dir, awkward_data.write_folder(tmp_path, tables))
+    )
+
+    assert first.keys() == dates.keys()
+    known = [key for key, day in dates.items() if day <= last_known]
+    assert len(known) > 50 and [first[key] for key in known] == pytest.approx([second[key] for key in known], abs=1e-9)
