@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewise import policy
 from lapsewise.functions import rules
 from lapsewise.functions.columns import named
-from lapsewise.functions.dates import month_ends
+from lapsewise.functions.dates import month_ends, month_of
 from lapsewise.functions.rounding import percent
 from lapsewise.operators.cadence import reorder_waits
 from lapsewise.operators.customers import date_span, latest_date
@@ -40,6 +40,19 @@ def snapshot_dates(lines: DataFrame) -> list[date]:
     return month_ends(*span) if span else []
 
 
+def snapshot_versions(lines: DataFrame) -> dict[date, str]:
+    """Each of the :func:`snapshot_dates` with a fingerprint of all that a snapshot reads of the lines up to it."""
+    checksum = "CAST(xxhash64(customer_id, order_id, order_date, isnull(sales), sales, profit) AS decimal(38,0))"
+    measures = named(last_day="max(order_date)", lines="count(*)", checksum=f"sum({checksum})")
+    # The calendar bounds the number of months.
+    months = lines.groupBy(month_of("order_date").alias("month")).agg(*measures).orderBy("month").collect()
+    versions = {}
+    for day in month_ends(months[0].month, months[-1].last_day) if months else []:
+        so_far = [month for month in months if month.last_day <= day]
+        versions[day] = f"{sum(month.lines for month in so_far)}_{sum(int(month.checksum) for month in so_far):x}"
+    return versions
+
+
 def risk_snapshots(lines: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
     """Each customer's risk result on each date since their first order; by default on every month end."""
     scored = score_probes(timeline_on(lines, snapshot_dates(lines) if dates is None else sorted(set(dates))))

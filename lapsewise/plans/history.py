@@ -10,6 +10,8 @@ from lapsewise.sources.dated import DatedTable
 from lapsewise.sources.storage import child, output_folder, write_table
 from lapsewise.sources.tables import read_lines
 
+_RETIRED = "retired"
+
 
 def backfill_risk_snapshots(
     spark: SparkSession,
@@ -20,19 +22,28 @@ def backfill_risk_snapshots(
 ) -> DataFrame:
     """Store every customer's risk result for each month end of the history, and return those snapshots.
 
-    Finished dates are skipped, so a stopped backfill resumes and a later run adds only new months.
-    ``redo_date`` replaces that one snapshot instead.
+    A date is skipped if it was finished from the very lines that now lie on or before it. So a stopped backfill
+    resumes, and after late orders only the months from the earliest changed one are redone. A stored date that is
+    no longer a snapshot date, such as the last day of an earlier run, is emptied. ``redo_date`` replaces that one
+    snapshot instead.
     """
     lines = read_lines(spark, data_dir)
     table = DatedTable(spark, child(output_folder(spark, out_dir, "backfill"), "risk_snapshots"), "snapshot_date")
-    dates = history.snapshot_dates(lines)
-    pending = [redo_date] if redo_date else sorted(set(dates) - table.finished_dates())
+    versions, no_rows = history.snapshot_versions(lines), history.risk_snapshots(lines, []).limit(0)
+    if redo_date and redo_date not in versions:
+        raise ValueError(f"{redo_date} is neither a month end of the order history nor its last day")
+
+    pending = [redo_date] if redo_date else table.outdated(versions)
     for start in range(0, len(pending), dates_per_pass):
         some = pending[start : start + dates_per_pass]
         table.replace(history.risk_snapshots(lines, some), some)
-    if not dates:
-        return history.risk_snapshots(lines, [])
-    return table.read({*dates, *pending}).select(*history.SNAPSHOT_COLUMNS)
+        for day in some:
+            table.mark(day, versions[day])
+    if not redo_date:
+        for day in table.outdated(dict.fromkeys(table.stored_dates() - versions.keys(), _RETIRED)):
+            table.replace(no_rows, [day])
+            table.mark(day, _RETIRED)
+    return table.read(versions).select(*history.SNAPSHOT_COLUMNS) if versions else no_rows
 
 
 def risk_band_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Parquet table with one partition per date, whose dates are written and replaced one by one."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import array_literal
-from lapsewise.sources.storage import child, list_names, touch, write_table
-
-_MARKS = "_finished"
+from lapsewise.sources.storage import child, exists, list_names, touch, write_table
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """Plain Parquet, partitioned by the date ``column``. Each finished write leaves a mark with its date range."""
+    """Plain Parquet, partitioned by the date ``column``.
+
+    A date can be marked with the version of the input that it was built from. The mark lies in the date's own
+    folder, so whatever replaces the rows takes it away.
+    """
 
     spark: SparkSession
     path: str
@@ -25,20 +27,32 @@ class DatedTable:
         """Make ``rows`` the content of ``dates`` and leave all other dates as they are."""
         if len(dates) == 1:
             # Writing the partition's own folder also replaces a date that has lost all its rows.
-            write_table(rows.drop(self.column), child(self.path, f"{self.column}={dates[0]}"))
+            write_table(rows.drop(self.column), self._folder(dates[0]))
         else:
             # Rebalancing splits large dates, and keeps every task from writing a small file into each one.
             writer = rows.hint("rebalance", self.column).write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=self.column)
-        touch(self.spark, child(self.path, _MARKS, f"{min(dates)}_{max(dates)}"))
 
-    def finished_dates(self) -> set[date]:
-        """The stored dates whose write ran to its end."""
-        ranges = [name.split("_") for name in list_names(self.spark, child(self.path, _MARKS))]
-        stored = (name.partition("=")[2] for name in list_names(self.spark, self.path))
-        return {date.fromisoformat(day) for day in stored if any(first <= day <= last for first, last in ranges)}
+    def mark(self, day: date, version: str) -> None:
+        """Record that the rows of ``day`` are complete for this ``version`` of the input."""
+        touch(self.spark, self._mark(day, version))
+
+    def outdated(self, versions: Mapping[date, str]) -> list[date]:
+        """The dates that are not marked with these versions, oldest first."""
+        return sorted(day for day, version in versions.items() if not exists(self.spark, self._mark(day, version)))
+
+    def stored_dates(self) -> set[date]:
+        """The dates that have a folder."""
+        names = (name.partition("=") for name in list_names(self.spark, self.path))
+        return {date.fromisoformat(day) for column, _, day in names if column == self.column}
 
     def read(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates."""
         wanted = F.array_contains(array_literal(dates, "date"), F.col(self.column))
         return self.spark.read.parquet(self.path).where(wanted)
+
+    def _folder(self, day: date) -> str:
+        return child(self.path, f"{self.column}={day}")
+
+    def _mark(self, day: date, version: str) -> str:
+        return child(self._folder(day), f"_input_{version}")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lapsewise.operators.history import SNAPSHOT_COLUMNS
 from lapsewise.plans import history
 from lapsewise.sources import dated
 from tests import awkward_data
@@ -19,14 +20,14 @@ def files_by_folder(table: Path) -> dict[str, set[str]]:
 def test_a_backfill_resumes_and_one_date_can_be_redone(spark, awkward_dir, tmp_path, monkeypatch):
     table, touch, marks = tmp_path / "risk_snapshots", dated.touch, []
 
-    def stop_before_the_second_mark(session, path):
-        if marks:
+    def stop_in_the_second_pass(session, path):
+        if len(marks) == 5:
             raise RuntimeError("stopped")
         marks.append(path)
         touch(session, path)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(dated, "touch", stop_before_the_second_mark)
+        patch.setattr(dated, "touch", stop_in_the_second_pass)
         history.backfill_risk_snapshots(spark, awkward_dir, str(tmp_path), dates_per_pass=5)
     stopped = files_by_folder(table)
 
@@ -40,6 +41,22 @@ def test_a_backfill_resumes_and_one_date_can_be_redone(spark, awkward_dir, tmp_p
     assert_matches_statement(snapshots, "backfill_risk_snapshots", awkward_dir)
 
 
+def test_late_and_newer_orders_leave_the_stored_table_as_a_fresh_build_would(spark, tmp_path):
+    table = tmp_path / "risk_snapshots"
+    booked = [line(1, 1, date(2023, 11, 5)), line(2, 2, date(2024, 3, 20))]
+    history.backfill_risk_snapshots(spark, awkward_data.write_folder(tmp_path / "a", {"order_lines": booked}), tmp_path)
+    before = files_by_folder(table)
+    more = [*booked, line(3, 3, date(2024, 1, 9)), line(1, 4, date(2024, 3, 30))]
+    data_dir = awkward_data.write_folder(tmp_path / "b", {"order_lines": more})
+
+    history.backfill_risk_snapshots(spark, data_dir, tmp_path)
+
+    stored = spark.read.parquet(str(table)).select(*SNAPSHOT_COLUMNS)
+    assert_matches_statement(stored, "backfill_risk_snapshots", data_dir)
+    untouched = [folder for folder, files in sorted(files_by_folder(table).items()) if before.get(folder) == files]
+    assert untouched == ["snapshot_date=2023-11-30", "snapshot_date=2023-12-31"]
+
+
 def test_alerts_add_up_over_dates_but_not_over_reruns(spark, tmp_path):
     earlier = [line(1, 1, 100), line(2, 2, 30), line(3, 4, 125)]
     for name, rows in (("first", earlier), ("again", earlier), ("later", [*earlier, line(2, 3, 0)])):
