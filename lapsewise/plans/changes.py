@@ -7,7 +7,7 @@ than what the table has seen, so running again, or after a failure, changes noth
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators.comparisons import monthly_kpi_changes, risk_changes
-from lapsewise.sources.storage import output_folder
+from lapsewise.sources.storage import child, exists, intermediates_scope, output_folder, read_file, write_file
 from lapsewise.sources.tables import read_lines, read_table
 from lapsewise.streaming.months import MonthlyKpiTable
 from lapsewise.streaming.orders import OrderTable
@@ -17,9 +17,23 @@ from lapsewise.streaming.risk import RiskTable
 def _apply_feed(
     spark: SparkSession, data_dir: str, job: OrderTable | RiskTable | MonthlyKpiTable
 ) -> tuple[DataFrame, DataFrame]:
-    """Process the feed as the job's next batch, and return its table before and after."""
-    batch = job.table.last_batch() + 1
-    job.process(read_table(spark, data_dir, "order_feed"), batch)
+    """Process the feed as the job's next batch, and return its table before and after.
+
+    Each batch notes which feed it saw. A run on the feed of the last finished batch is a retry, and gets that
+    batch's tables again, so a stop after the merge does not lose the report of what changed.
+    """
+    feed = read_table(spark, data_dir, "order_feed")
+    # Rows with one id are copies, so the ids stand for the content.
+    summary = feed.selectExpr("count(*)", "sum(CAST(xxhash64(event_id) AS decimal(38,0)))").first()
+    fingerprint = " ".join(map(str, summary)).encode()
+
+    batch = job.table.last_batch()
+    last_note, next_note = (child(job.folder, "feeds_seen", f"batch={number}") for number in (batch, batch + 1))
+    if not (exists(spark, last_note) and read_file(spark, last_note) == fingerprint):
+        batch += 1
+        write_file(spark, next_note, fingerprint)
+        with intermediates_scope():
+            job.process(feed, batch)
     return job.table.read(batch - 1), job.table.read(batch)
 
 

@@ -5,14 +5,14 @@ failure therefore sees the same state and replaces its own half-written output.
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from lapsewise.sources.storage import child, is_complete, list_names, small_table, write_table
+from lapsewise.sources.storage import child, claim_folder, is_complete, list_names, small_table, write_table
 
 _FOLDER_NAME = re.compile(r"(batch|snapshot)=(\d+)")
 _BATCH = StructField("batch", LongType())
@@ -45,6 +45,9 @@ class KeyedTable:
 
     Parquet cannot be updated in place, so a batch stores only its changes and a read lays them over the
     last full snapshot. After ``max_pending`` batches they are folded into a new snapshot.
+
+    Folders older than the second-newest snapshot serve no retry. With ``expiring``, the table drops those that it
+    made itself, so a long-running stream does not pile them up; what earlier runs wrote is left alone.
     """
 
     spark: SparkSession
@@ -52,6 +55,8 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     max_pending: int = 20
+    expiring: bool = True
+    _own_folders: list[tuple[int, Callable]] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def last_batch(self) -> int | None:
         """The newest completely written batch, or ``None`` for a table that was never written."""
@@ -64,7 +69,12 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make ``rows`` the whole content and return the stored copy."""
-        return write_table(rows.selectExpr(*self.schema.names), child(self.path, f"snapshot={batch}"))
+        stored = self._write(rows.selectExpr(*self.schema.names), "snapshot", batch)
+        needed, _ = self._live_batches(batch - 1)
+        while self.expiring and needed is not None and self._own_folders[0][0] < needed:
+            _, drop = self._own_folders.pop(0)
+            drop()
+        return stored
 
     def replace(self, rows: DataFrame, batch: int, cleared: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of everything stored under their keys or the ``cleared`` keys.
@@ -75,13 +85,18 @@ class KeyedTable:
         if cleared is not None:
             marks = cleared.selectExpr(*self.keys, "true AS cleared")
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        stored = write_table(changes, child(self.path, f"batch={batch}"))
+        stored = self._write(changes, "batch", batch)
 
         snapshot, pending = self._live_batches(batch - 1)
         if len(pending) >= self.max_pending:
             self.overwrite(self._merged(snapshot, [batch, *pending]), batch)
         return stored.where("NOT cleared").drop("cleared")
 
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> DataFrame:
+        path = child(self.path, f"{kind}={batch}")
+        self._own_folders.append((batch, claim_folder(self.spark, path)))
+        return write_table(rows, path)
+
     def _live_batches(self, up_to: int | None) -> tuple[int | None, list[int]]:
         """The newest complete snapshot, and the complete batches after it from newest to oldest."""
         matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))

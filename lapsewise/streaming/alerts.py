@@ -14,7 +14,7 @@ from lapsewise.sources.storage import child, write_table_once
 
 _SILENCE_ALERT = "customer_id bigint, alert_date date, inactivity_status string, last_order_date date"
 _WINBACK_ALERT = """customer_id bigint, event_id bigint, order_id bigint, order_date date, order_sales decimal(38,4),
-    silent_days int, churn_risk_band string"""
+    silent_days int, churn_risk_band string, event_time timestamp"""
 
 
 def _status_entries(order_days: DataFrame, after: Column, until: Column) -> DataFrame:
@@ -69,7 +69,11 @@ class InactivityAlerts:
 
 
 class WinbackAlerts:
-    """One alert per customer who was flagged as churning at the end of the history and has ordered since."""
+    """One alert per customer who was flagged as churning at the end of the history and has ordered since.
+
+    The alerts are the only state that grows, so it never exceeds the flagged customers. A batch is reduced to a row
+    per customer on the map side before any join, so a dominant buyer burdens no task.
+    """
 
     def __init__(self, history: DataFrame, folder: str):
         flagged = scored_customers(history).where("churn_flag = 1")
@@ -79,21 +83,17 @@ class WinbackAlerts:
         schema = StructType.fromDDL(_WINBACK_ALERT)
         self.table = KeyedTable(history.sparkSession, child(folder, "winback_alerts"), schema, ["customer_id"])
 
-    def first_orders(self, feed: DataFrame) -> DataFrame:
-        """The stream to process: each customer's earliest new order, revised if an earlier one arrives.
-
-        Spark's state store holds one row per customer, however many events they have.
-        """
-        history_end = self.flagged.agg(F.max("analysis_date")).first()[0]
-        new_orders = placed_events(feed).where(F.col("order_date") > F.lit(history_end))
+    def process(self, events: DataFrame, batch: int) -> None:
+        """Store each flagged customer's earliest new order, unless an earlier one is stored already."""
+        history_end = self.flagged.agg(F.max("analysis_date")).scalar()
+        new_orders = placed_events(events).where(F.col("order_date") > history_end)
         order = F.struct("event_time", "event_id", "order_id", "order_date", *named(order_sales=event_total("sales")))
-        return new_orders.groupBy("customer_id").agg(F.min(order).alias("first")).select("customer_id", "first.*")
-
-    def process(self, first_orders: DataFrame, batch: int) -> None:
-        """Store an alert for each flagged customer among the updated rows of :meth:`first_orders`."""
-        returned = first_orders.join(self.flagged, "customer_id")
-        self.table.replace(returned.selectExpr("*", "datediff(order_date, last_order_date) AS silent_days"), batch)
+        firsts = new_orders.groupBy("customer_id").agg(F.min(order).alias("first")).select("customer_id", "first.*")
+        alerted = self.table.read(batch - 1).selectExpr("customer_id", "struct(event_time, event_id) AS alerted")
+        returned = firsts.join(self.flagged, "customer_id").join(alerted, "customer_id", "left")
+        earlier = returned.where("alerted IS NULL OR struct(event_time, event_id) < alerted")
+        self.table.replace(earlier.selectExpr("*", "datediff(order_date, last_order_date) AS silent_days"), batch)
 
     def result(self) -> DataFrame:
         """One row per customer who came back."""
-        return self.table.read()
+        return self.table.read().drop("event_time")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapsewise.functions.columns import named
 from lapsewise.operators.campaigns import IS_TREATED
 from lapsewise.operators.changes import placed_events
-from lapsewise.operators.skew import heavy_keys, salted_join, with_preceding, with_range_blocks
+from lapsewise.operators.skew import lookup_join, with_preceding, with_range_blocks
 from lapsewise.session import in_parallel
 from lapsewise.sources.batches import AppendTable, KeyedTable
 from lapsewise.sources.storage import child, materialize
@@ -31,6 +32,16 @@ def contacts_and_orders(contacts: DataFrame, feed: DataFrame) -> DataFrame:
     return treated.unionByName(placed, allowMissingColumns=True)
 
 
+def orders_in_reach(contacts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders of the contacted customers, from their first contact to the end of their last one's window."""
+    span = named(opens="min(micros)", closes=f"max(micros) + {CONVERSION_WINDOW}")
+    opens, closes = contacts.agg(*span).first()
+    # The overall span reaches the scan as a constant, so older files are skipped.
+    recent = orders.where(F.col("micros").between(F.lit(opens), F.lit(closes)))
+    theirs = lookup_join(recent, contacts.groupBy("customer_id").agg(*span), "customer_id", ["event_id"])
+    return theirs.where("micros > opens AND micros <= closes").select(*orders.columns)
+
+
 def first_orders_after(contacts: DataFrame, orders: DataFrame) -> DataFrame:
     """Match each contact with its customer's next order, if that comes within the conversion window.
 
@@ -79,10 +90,9 @@ class CampaignConversions:
         orders = self.orders.read(batch)
         buyers = new_orders.select("customer_id").distinct()
         earlier = within_reach(self.contacts.read(batch - 1), new_orders)
-        reopened = salted_join(earlier, buyers, ["customer_id"], heavy_keys(earlier, ["customer_id"]), ["contact_id"])
+        reopened = lookup_join(earlier, buyers, "customer_id", ["contact_id"])
         contacts = materialize(within_reach(new_contacts, orders).unionByName(reopened).distinct())
-        later_orders = orders.where(F.col("micros") > contacts.agg(F.min("micros")).scalar())
-        self.table.replace(first_orders_after(contacts, later_orders), batch)
+        self.table.replace(first_orders_after(contacts, orders_in_reach(contacts, orders)), batch)
 
     def result(self) -> DataFrame:
         """One row per converted contact."""

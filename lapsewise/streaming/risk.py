@@ -16,6 +16,7 @@ from lapsewise.operators.customers import (
     PROFILE_COLUMNS,
     customer_features,
     customer_totals,
+    latest_profile,
     with_dated_measures,
 )
 from lapsewise.operators.risk import DETAIL_COLUMNS, INDICATOR_COLUMNS, scored_customers, with_risk
@@ -44,7 +45,7 @@ class RiskTable:
     columns: Sequence[str] = INDICATOR_COLUMNS
 
     def __init__(self, history: DataFrame, folder: str):
-        initial = scored_customers(history).selectExpr(*self.columns, "line_count")
+        initial = scored_customers(history, counts_needed=True).selectExpr(*self.columns, "line_count")
         self.folder = folder
         self.book = OrderBook(history, folder)
         self.table = KeyedTable(history.sparkSession, child(folder, "customer_risk"), initial.schema, ["customer_id"])
@@ -62,7 +63,7 @@ class RiskTable:
         lines = self.book.lines(batch)
         heavy = heavy_keys(before, ["customer_id"], weight="line_count")
         their_lines = lookup_join(lines, touched, "customer_id", ["order_id"], heavy)
-        theirs = materialize(customer_features(their_lines).selectExpr(*kept_columns))
+        theirs = _lifetime_measures(their_lines, kept_columns)
 
         after = before.join(touched, "customer_id", "anti").unionByName(theirs)
         previous_date, today = in_parallel(lines.sparkSession, *(partial(_last_day, rows) for rows in (before, after)))
@@ -100,6 +101,17 @@ class RiskDashboard(RiskTable):
         )
 
 
+def _lifetime_measures(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The undated ``columns`` from one full pass over ``lines``; profiles need only the customers' last order days."""
+    # These measures do not depend on the analysis date, so any late one will do and saves a scan to find it.
+    features = customer_features(lines, date.max, counts_needed=True).selectExpr(*columns)
+    totals = materialize(features.drop(*PROFILE_COLUMNS))
+    # The calendar bounds the set of days.
+    last_days = totals.agg(F.collect_set("last_order_date")).first()[0]
+    profiles = latest_profile(lines.where(F.col("order_date").isin(last_days)))
+    return totals.join(profiles, "customer_id", "left").selectExpr(*columns)
+
+
 def _last_day(customers: DataFrame) -> date | None:
     return customers.agg(F.max("last_order_date")).first()[0]
 
@@ -107,7 +119,8 @@ def _last_day(customers: DataFrame) -> date | None:
 def _rescored(customers: DataFrame, lines: DataFrame, today: date | None) -> DataFrame:
     anchor = F.lit(today).cast("date")
     recent_lines = lines.where(F.col("order_date") >= F.date_sub(anchor, policy.PREVIOUS_PERIOD.oldest))
-    recent = customer_totals(recent_lines, anchor).selectExpr("customer_id", *PERIOD_COUNTS, *PERIOD_SUMS)
+    totals = customer_totals(recent_lines, anchor, counts_needed=True)
+    recent = totals.selectExpr("customer_id", *PERIOD_COUNTS, *PERIOD_SUMS)
     joined = customers.join(recent, "customer_id", "left").fillna(0, list(PERIOD_COUNTS))
     dated = joined.withColumns({"analysis_date": anchor, "is_one_time": F.expr("total_orders = 1")})
     return with_risk(with_dated_measures(dated))

@@ -11,7 +11,7 @@ COLUMNS = "key int, value int"
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"], max_pending=2)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"], max_pending=2, expiring=False)
     draw, expected, versions = random.Random(0), {}, []
 
     for batch in range(1, 8):
@@ -26,6 +26,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert sorted(folder.name for folder in tmp_path.glob("snapshot=*")) == ["snapshot=3", "snapshot=6"]
 
 
+def test_a_table_drops_its_own_superseded_folders_and_no_others(spark, tmp_path):
+    earlier_run, table = (KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"]) for _ in range(2))
+    earlier_run.overwrite(small_table(spark, [(1, 0)], COLUMNS), 0)
+
+    for batch, write in enumerate([table.overwrite, table.replace, table.overwrite, table.replace, table.overwrite], 1):
+        write(small_table(spark, [(1, batch)], COLUMNS), batch)
+
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["batch=4", "snapshot=0", "snapshot=3", "snapshot=5"]
+    assert (table.read(4).collect(), table.read().collect()) == ([(1, 4)], [(1, 5)])
+
+
 def test_a_half_written_batch_is_invisible_until_it_is_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"])
     assert (table.last_batch(), table.read().collect()) == (None, [])

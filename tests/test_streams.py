@@ -1,5 +1,6 @@
 """Streaming and incremental jobs end as a full rebuild would, whatever happens on the way."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from lapsewise.plans.catalog import JOBS
 from lapsewise.plans.sql import statement
 from lapsewise.sources.tables import read_lines
 from lapsewise.streaming import runner
-from lapsewise.streaming.alerts import InactivityAlerts
+from lapsewise.streaming.alerts import InactivityAlerts, WinbackAlerts
+from lapsewise.streaming.conversions import HOUR, orders_in_reach
 from lapsewise.streaming.landing import FileLanding
 from lapsewise.streaming.months import MonthlyKpiTable, RetentionTable
 from lapsewise.streaming.orders import OrderBook, OrderTable
@@ -174,3 +176,40 @@ def test_invalid_events_are_quarantined_once(spark, tmp_path):
     assert sorted(job.quarantine.read().select("event_id", "status").collect()) == [
         (1, "unknown_change_type"), (2, "missing_customer_id"),
     ]
+
+
+def test_a_retried_restatement_reports_its_changed_months_again(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        changes = JOBS["restate_monthly_kpis"](spark, awkward_dir, str(tmp_path))
+
+    assert_matches_statement(changes, "restate_monthly_kpis", awkward_dir)
+
+
+def test_a_risk_batch_makes_one_unpruned_pass_over_the_history(spark, small_dir, tmp_path, written_plans):
+    job = RiskTable(read_lines(spark, small_dir), str(tmp_path))
+    written_plans.clear()
+
+    job.process(feed_frame(spark, [event(1, "placed", 1, order=5, customer=5)]), 1)
+
+    scans = [step for plan in written_plans for step in plan.splitlines() if "order_lines.parquet" in step]
+    pruning = r"order_(id|date)#\w+ (>=|=|IN)"
+    assert len([scan for scan in scans if not re.search(pruning, scan)]) == 1
+
+
+def test_a_late_contact_meets_only_its_own_customers_orders(spark):
+    orders = spark.range(20_000).selectExpr("id % 500 AS customer_id", f"id * {HOUR} AS micros", "id AS event_id")
+    contact = spark.range(1).selectExpr("7L AS customer_id", f"{7 * HOUR} AS micros")
+
+    assert [row.event_id for row in orders_in_reach(contact, orders).collect()] == [507]
+
+
+def test_winback_state_holds_only_flagged_customers(spark, tmp_path):
+    job = WinbackAlerts(lines_frame(spark, [line(1, 1, 300), line(2, 2, 0)]), str(tmp_path))
+
+    for batch, hour in enumerate((5, 3, 4), start=1):
+        events = [event(10 * batch + buyer, "placed", hour, 10 * batch + buyer, buyer, age=-1) for buyer in (1, 2, 3)]
+        job.process(feed_frame(spark, events), batch)
+
+    stored = spark.read.parquet(str(tmp_path / "winback_alerts")).select("batch", "customer_id")
+    assert sorted(stored.collect()) == [(1, 1), (2, 1)]
+    assert job.result().select("event_id", "silent_days").collect() == [(21, 301)]
