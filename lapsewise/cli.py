@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -13,79 +13,57 @@ from lapsewise import publishing
 from lapsewise.plans.catalog import JOBS
 from lapsewise.session import build_session
 from lapsewise.sources.csv_files import export_csv
-from lapsewise.sources.orders import FORMATS, scan_orders
-from lapsewise.sources.relations import Database
 from lapsewise.sources.storage import write_table
-from lapsewise.sources.tables import table_path
 
-IMPORT_COMMAND = "import_orders"
 
+class _AddPair(argparse.Action):
+    """Collects repeated ``--option KEY VALUE`` into a dictionary."""
 
-def _job_options(job: Callable) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the data folder."""
-    return list(inspect.signature(job).parameters.values())[2:]
+    def __call__(self, parser, namespace, pair, option_string=None):
+        setattr(namespace, self.dest, {**(getattr(namespace, self.dest) or {}), pair[0]: pair[1]})
+
+
+# How an option is read, for the parameter types that cannot convert a word themselves.
+_READERS = {
+    date: {"type": date.fromisoformat},
+    bool: {"action": "store_true"},
+    Mapping[str, str]: {"action": _AddPair, "nargs": 2, "metavar": ("NAME", "SOURCE")},
+}
+
+
+def _job_parameters(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session: its input, usually a data folder, and then its options."""
+    return list(inspect.signature(job).parameters.values())[1:]
 
 
 def _add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    command.add_argument("data_dir", help="folder that holds the input tables as <table>.parquet")
-    for option in _job_options(job):
+    source, *options = _job_parameters(job)
+    command.add_argument(source.name, help="the input; a data folder holds each table as <table>.parquet")
+    for option in options:
         kind = (typing.get_args(option.annotation) or (option.annotation,))[0]
-        convert = date.fromisoformat if kind is date else kind
-        command.add_argument("--" + option.name.replace("_", "-"), type=convert, default=option.default)
+        reader = _READERS.get(kind, {"type": kind})
+        command.add_argument("--" + option.name.replace("_", "-"), default=option.default, **reader)
     target = command.add_mutually_exclusive_group()
     target.add_argument("--to-parquet", metavar="PATH", help="write the result there instead of showing it")
     target.add_argument("--to-csv", metavar="PATH", help="the same as CSV")
 
 
-def _add_import(commands) -> None:
-    summary = "Copy order lines from files, a catalog table or PostgreSQL into a data folder."
-    command = commands.add_parser(IMPORT_COMMAND, help=summary, description=summary)
-    command.add_argument("source", help="a path, or the name of a table or view")
-    command.add_argument("data_dir", help="folder in which order_lines.parquet is written")
-    command.add_argument(
-        "--format", choices=(*FORMATS, "postgres"), default="parquet", help="postgres connects by the PG* variables"
-    )
-    command.add_argument(
-        "--column", nargs=2, action="append", default=[], metavar=("NAME", "SOURCE"), help="a renamed source column"
-    )
-    command.add_argument("--id-type", choices=("bigint", "string"), default="bigint")
-    command.add_argument("--date-format", help="pattern of dates given as text, such as M/d/yyyy")
-    command.add_argument("--split-column", help="numeric or date column by which a database is read in parallel")
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="lapsewise", description="Churn and retention analytics on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    _add_import(commands)
     for name, job in JOBS.items():
         _add_job(commands, name, job)
     return parser
 
 
-def _import_orders(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    from_database = arguments.format == "postgres"
-    database = Database.from_environment(split_column=arguments.split_column) if from_database else None
-    lines = scan_orders(
-        spark,
-        arguments.source,
-        "table" if database else arguments.format,
-        dict(arguments.column),
-        arguments.id_type,
-        arguments.date_format,
-        database,
-    )
-    write_table(lines, table_path(arguments.data_dir, "order_lines"))
-
-
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run a job and deliver its result. Returns whether all checks passed, for a job that makes any."""
     job = JOBS[arguments.command]
-    options = {option.name: getattr(arguments, option.name) for option in _job_options(job)}
-    result = job(spark, arguments.data_dir, **options)
+    result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _job_parameters(job)})
     if arguments.to_parquet:
         write_table(result, arguments.to_parquet)
     elif arguments.to_csv:
@@ -101,7 +79,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
     spark = spark or build_session(f"lapsewise {arguments.command}", arguments.master)
-    if arguments.command == IMPORT_COMMAND:
-        _import_orders(spark, arguments)
-        return 0
     return 0 if _run_job(spark, arguments) else 1

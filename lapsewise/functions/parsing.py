@@ -1,12 +1,15 @@
 """Strict conversion of text fields. Each parser gives null for text that breaks its form."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted forms: plain digits; month/day/year from 1900 on; a signed number without grouping or exponent.
+# Accepted forms: plain digits; days and months of one or two digits, and years from 1900 on;
+# a signed number without grouping or exponent.
 PADDING = " \t\r\n"
 ID_FORM = r"\A[0-9]{1,18}\z"
-DATE_FORM = r"\A([0-9]{1,2})/([0-9]{1,2})/(19[0-9]{2}|[2-9][0-9]{3})\z"
+DATE_PARTS = {"d": "(?<day>[0-9]{1,2})", "M": "(?<month>[0-9]{1,2})", "y": "(?<year>19[0-9]{2}|[2-9][0-9]{3})"}
 AMOUNT_FORM = r"\A[+-]?[0-9]{1,13}(\.[0-9]+)?\z"
 
 
@@ -25,9 +28,13 @@ def parse_id(text: Column) -> Column:
     return F.when(text.rlike(ID_FORM), text).try_cast("bigint")
 
 
-def parse_date(text: Column) -> Column:
-    """A real calendar date written month/day/year."""
-    return F.when(text.rlike(DATE_FORM), F.regexp_replace(text, DATE_FORM, "$3-$1-$2")).try_cast("date")
+def parse_date(text: Column, date_format: str = "M/d/yyyy") -> Column:
+    """A real calendar date. A format other than day, month and year between two separators is left to Spark."""
+    layout = re.fullmatch(r"(dd?|MM?|yyyy)([-./ ])(dd?|MM?|yyyy)\2(dd?|MM?|yyyy)", date_format)
+    if not layout:
+        return F.try_to_date(text, date_format)
+    form = r"\A" + re.escape(layout[2]).join(DATE_PARTS[part[0]] for part in layout.group(1, 3, 4)) + r"\z"
+    return F.when(text.rlike(form), F.regexp_replace(text, form, "${year}-${month}-${day}")).try_cast("date")
 
 
 def parse_amount(text: Column) -> Column:

@@ -1,11 +1,12 @@
 """From raw text to typed order lines, and reports on what is wrong with the data."""
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import Steps, built_once, first_match, named, with_steps
+from lapsewise.functions.columns import Steps, first_match, named, with_steps
 from lapsewise.functions.parsing import PARSERS, trimmed, trimmed_or_null
 from lapsewise.operators.customers import latest_profile
 from lapsewise.operators.skew import LINE_SPREAD, ROWS_PER_SLICE, heavy_keys, lookup_join, salted_join
@@ -20,19 +21,18 @@ class CleanedOrders(NamedTuple):
     rejected: DataFrame
 
 
-@built_once
-def _validation_steps() -> Steps:
+def _validation_steps(parsers: Mapping[str, Callable[[Column], Column]]) -> Steps:
     text = {name: F.col(f"trimmed_{name}") for name in LINE_COLUMNS}
-    value = {name: F.col(f"parsed_{name}") for name in PARSERS}
+    value = {name: F.col(f"parsed_{name}") for name in parsers}
     faults = []
-    for name in PARSERS:
+    for name in parsers:
         if name in REQUIRED_COLUMNS:
             faults.append((text[name].isNull(), f"missing_{name}"))
         faults.append((text[name].isNotNull() & value[name].isNull(), f"invalid_{name}"))
     typed_line = F.struct(*(value.get(name, text[name]).alias(name) for name in LINE_COLUMNS))
     return [
         {f"trimmed_{name}": trimmed_or_null(name) for name in LINE_COLUMNS},
-        {f"parsed_{name}": parse(text[name]) for name, parse in PARSERS.items()},
+        {f"parsed_{name}": parse(text[name]) for name, parse in parsers.items()},
         {"reject_reason": first_match(faults)},
         {
             "accepted": F.when(F.isnull("reject_reason"), typed_line),
@@ -41,14 +41,14 @@ def _validation_steps() -> Steps:
     ]
 
 
-def validate_orders(raw: DataFrame) -> DataFrame:
+def validate_orders(raw: DataFrame, parsers: Mapping[str, Callable[[Column], Column]] = PARSERS) -> DataFrame:
     """Check every raw row once. Columns other than the ten order fields pass through.
 
     A good row has its typed line in ``accepted``. A bad one has ``reject_reason``, which names its first
     faulty column, and its untouched text in ``received``.
     """
     others = [name for name in raw.columns if name not in LINE_COLUMNS]
-    return with_steps(raw, _validation_steps()).select(*others, "accepted", "received", "reject_reason")
+    return with_steps(raw, _validation_steps(parsers)).select(*others, "accepted", "received", "reject_reason")
 
 
 def accepted_lines(validated: DataFrame, *keep: str) -> DataFrame:

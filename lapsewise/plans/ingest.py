@@ -1,17 +1,56 @@
 """Getting orders in: delivered files, raw text, warehouse tables, and checks on their quality."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import cleaning
-from lapsewise.schemas import LINE_COLUMNS
-from lapsewise.sources import deliveries
-from lapsewise.sources.orders import scan_warehouse
-from lapsewise.sources.storage import child, materialize, output_folder, write_table
+from lapsewise.publishing import log_table
+from lapsewise.schemas import LINE_COLUMNS, PARTNER_DATE_FORMAT, PARTNER_HEADINGS
+from lapsewise.sources import deliveries, importing
+from lapsewise.sources.orders import read_source, scan_warehouse
+from lapsewise.sources.relations import Database
+from lapsewise.sources.storage import child, intermediates_scope, materialize, output_folder, write_table
 from lapsewise.sources.tables import read_lines, read_table, table_path
 
 REJECTED_TABLE = "rejected_orders"
 
 
+@intermediates_scope()
+def import_orders(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    source_format: str = "exports",
+    columns: Mapping[str, str] | None = None,
+    date_format: str | None = None,
+    id_type: str = "string",
+    split_column: str | None = None,
+) -> DataFrame:
+    """Bring another system's orders into the order-line table, accounting for every record.
+
+    By default ``source`` is a data folder whose ``partner_exports`` table holds CSV files in the partner's layout.
+    It may also be a ``csv`` or ``parquet`` path, a catalog ``table``, or a ``postgres`` table that the ``PG*``
+    variables lead to and ``split_column`` divides. ``columns`` maps our column names to the source's.
+
+    Beside the lines, which replace earlier ones, ``out_dir`` gets the refused files and rejected records with
+    their reasons, and the counts. It can then serve as the data folder of every report.
+    """
+    if source_format == "exports":
+        files, headings = read_table(spark, source, "partner_exports"), columns or PARTNER_HEADINGS
+        origin = ("export_id", "file_name")
+        imported = importing.import_files(files, origin, headings, date_format or PARTNER_DATE_FORMAT, id_type)
+    else:
+        database = Database.from_environment(split_column=split_column) if source_format == "postgres" else None
+        rows = read_source(spark, source, "table" if database else source_format, database)
+        imported = importing.import_rows(rows, columns or {}, date_format or "yyyy-M-d", id_type)
+    folder = output_folder(spark, out_dir, "import_orders")
+    write_table(imported.quarantine, child(folder, "import_quarantine"))
+    log_table("Import", write_table(imported.counts, child(folder, "import_counts")))
+    return write_table(imported.lines.drop("file_name"), table_path(folder, "order_lines"))
+
+
+@intermediates_scope()
 def load_order_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the latest delivery of each CSV file into the raw order table, and quarantine what is unreadable.
 
@@ -27,6 +66,7 @@ def load_order_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(raw, table_path(folder, "orders_raw"))
 
 
+@intermediates_scope()
 def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed, validated order table from raw text, and quarantine the rejected rows.
 

@@ -47,6 +47,23 @@ ORDER_FILES = _struct(
     content=StringType(),
 )
 
+PARTNER_EXPORTS = _struct(export_id=LongType(), file_name=StringType(), content=StringType())
+
+# What the partner shop's exports call each order-line column, and how they write dates.
+PARTNER_HEADINGS = {
+    "customer_id": "Client Ref",
+    "customer_name": "Client",
+    "order_id": "Order Ref",
+    "order_date": "Ordered",
+    "sales": "Net (EUR)",
+    "profit": "Margin",
+    "segment": "Cust. Group",
+    "region": "Area",
+    "state": "Province",
+    "city": "Town",
+}
+PARTNER_DATE_FORMAT = "d.M.yyyy"
+
 ORDER_FEED = _struct(
     event_id=LongType(),
     change_type=StringType(),
@@ -85,6 +102,7 @@ TABLES = {
     "order_lines": ORDER_LINES,
     "orders_raw": ORDERS_RAW,
     "order_files": ORDER_FILES,
+    "partner_exports": PARTNER_EXPORTS,
     "order_feed": ORDER_FEED,
     "campaign_contacts": CAMPAIGN_CONTACTS,
     "campaigns": CAMPAIGNS,

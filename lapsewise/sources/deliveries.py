@@ -1,24 +1,21 @@
-"""Delivered CSV order exports, held as one row per file."""
+"""CSV order exports that are held as one row per file, with the whole file in ``content``."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lapsewise.functions.columns import first_match, named
-from lapsewise.schemas import LINE_COLUMNS, ORDERS_RAW
-from lapsewise.sources.csv_files import DIALECT
+from lapsewise.schemas import LINE_COLUMNS
 
 DELIVERY_COLUMNS = ("file_name", "delivery_id", "delivered_at")
 EMPTY_FILE, WRONG_HEADER, WRONG_FIELD_COUNT = "empty_file", "wrong_header", "wrong_field_count"
 
-# A record runs to the next line break outside quotes. The possessive quantifiers keep matching linear
-# and off the stack, and a quote that is never closed takes the rest of its file.
+# A record runs to the next line break outside quotes, and a field to the next comma outside them. The possessive
+# quantifiers keep matching linear and off the stack, and a quote that is never closed takes the rest of its file.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
+_FIELD = r',((?:[^",]++|"[^"]*+"?+)*+)'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_RECORD_SCHEMA = StructType([*ORDERS_RAW.fields, StructField("malformed", StringType())])
-
-# from_csv takes U+FFFF for the end of its input, so that character is parsed under a two-character stand-in.
-_STAND_INS = ((chr(0xFFFE), chr(0xFFFE) + "0"), (chr(0xFFFF), chr(0xFFFE) + "1"))
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -27,57 +24,62 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest.select("file_name", "latest.delivery_id", "latest.delivered_at")
 
 
-def _fields(record: Column) -> Column:
-    for character, stand_in in _STAND_INS:
-        record = F.replace(record, F.lit(character), F.lit(stand_in))
-    return F.from_csv(record, _RECORD_SCHEMA.simpleString(), {**DIALECT, "columnNameOfCorruptRecord": "malformed"})
-
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """:func:`parse_files` for our own deliveries, whose header must be exactly the ten raw columns."""
+    return parse_files(deliveries, DELIVERY_COLUMNS)
 
-def _restored(field: str) -> str:
-    for character, stand_in in reversed(_STAND_INS):
-        field = f"replace({field}, '{stand_in}', '{character}')"
-    return field
 
+def parse_files(files: DataFrame, origin: Sequence[str], headings: Mapping[str, str] | None = None) -> DataFrame:
+    """Cut files into records, and records into the ten raw fields. The ``origin`` columns identify a file.
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Cut files into records, and records into the ten raw fields.
+    ``headings`` names each raw field in the header, where it must occur exactly once, in any place.
 
-    Every file gives one row with ``record_number`` 0 for its header, whose ``fault`` says whether the
-    file was refused. Other files add a row per record; one without exactly ten fields has a ``fault``
+    Every file gives one row with ``record_number`` 0 for its header, whose ``fault`` says whether the file was
+    refused. Other files add a row per record; one that is not as wide as its header, by any margin, has a ``fault``
     and keeps its text in ``record``. Records are spread before parsing, so a long file is shared out.
     """
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    files = deliveries.select(*DELIVERY_COLUMNS, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-
-    expected = F.struct(*(F.lit(name).alias(name) for name in LINE_COLUMNS), *named(malformed="string(NULL)"))
-    header = F.get("records", 0)
-    file_fault = first_match([(header.isNull(), EMPTY_FILE), (_fields(header) != expected, WRONG_HEADER)])
-    records = files.withColumn("file_fault", file_fault).selectExpr(
-        *DELIVERY_COLUMNS,
-        "file_fault",
+    split = files.select(*origin, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+    headed = split.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+
+    header, wanted = F.col("header"), F.lit([(headings or {}).get(name, name) for name in LINE_COLUMNS])
+    if headings is None:
+        fits = header == wanted
+    else:
+        fits = F.forall(wanted, lambda name: F.size(F.array_remove(header, name)) == F.size(header) - 1)
+    layout = {
+        "file_fault": first_match([(header.isNull(), EMPTY_FILE), (~fits, WRONG_HEADER)]),
+        "width": F.size(header),
+        "places": F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int")),
+    }
+    records = headed.withColumns(layout).selectExpr(
+        *origin,
+        *layout,
         "posexplode(if(file_fault IS NULL, records, array(get(records, 0)))) AS (record_number, record)",
     )
 
-    parsed = records.repartition("delivery_id", "record_number").withColumn("fields", _fields(F.col("record")))
-    checked = parsed.selectExpr(
-        "*", f"coalesce(file_fault, if(fields.malformed IS NULL, NULL, '{WRONG_FIELD_COUNT}')) AS fault"
-    )
-    return checked.selectExpr(
-        *DELIVERY_COLUMNS,
-        "record_number",
-        "fault",
-        "if(fault IS NULL, NULL, record) AS record",
-        *(f"{_restored(f'fields.{name}')} AS {name}" for name in LINE_COLUMNS),
-    )
+    parsed = records.repartition(*origin, "record_number").withColumn("fields", _fields(F.col("record")))
+    fault = f"coalesce(file_fault, if(size(fields) = width, NULL, '{WRONG_FIELD_COUNT}')) AS fault"
+    checked = parsed.selectExpr("*", fault)
+    values = {name: _unquoted(F.expr(f"get(fields, places[{place}])")) for place, name in enumerate(LINE_COLUMNS)}
+    return checked.select(*origin, "record_number", "fault", *named(record="if(fault IS NULL, NULL, record)", **values))
 
 
 def raw_records(parsed: DataFrame) -> DataFrame:
-    """The well-formed data records among the rows of :func:`parse_deliveries`."""
+    """The well-formed data records among the rows of :func:`parse_files`."""
     return parsed.where("record_number > 0 AND fault IS NULL").drop("fault", "record")
 
 
-def unreadable_records(parsed: DataFrame) -> DataFrame:
+def unreadable_records(parsed: DataFrame, origin: Sequence[str] = ("file_name", "delivery_id")) -> DataFrame:
     """Refused files and malformed records, with the reason and the offending text."""
-    return parsed.where("fault IS NOT NULL").selectExpr(
-        "file_name", "delivery_id", "record_number", "fault AS reason", "record"
-    )
+    return parsed.where("fault IS NOT NULL").selectExpr(*origin, "record_number", "fault AS reason", "record")
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's value; null if it is empty, quoted or not."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return first_match([(field.isin("", '""'), None), (field.startswith('"') & field.endswith('"'), inner)], field)

@@ -61,13 +61,15 @@ def to_order_lines(
 ) -> DataFrame:
     """Map and convert a frame to order lines. Ids with letters in them need ``id_type="string"``.
 
-    Rows without a customer, an order or a date are not order lines and are left out. Text that may be
-    malformed belongs in :func:`lapsewise.operators.cleaning.clean_orders`, which keeps what it refuses.
+    A row without a customer, an order or a date is an error. Input that may be faulty belongs in
+    :mod:`lapsewise.sources.importing`, which counts and keeps what it refuses.
     """
     picked = pick_line_columns(frame, columns)
     if date_format:
         picked = picked.withColumn("order_date", F.to_date("order_date", date_format))
-    return with_line_types(picked, id_type).where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
+    complaint = "An order line has no {}; import_orders sets such rows aside"
+    required = {name: F.coalesce(name, F.raise_error(complaint.format(name))) for name in REQUIRED_COLUMNS}
+    return with_line_types(picked, id_type).withColumns(required)
 
 
 def scan_orders(
@@ -87,8 +89,9 @@ def scan_warehouse(spark: SparkSession, location: str, source_format: str = "par
     """Order lines from the six tables of a TPC-H style warehouse in a folder or a catalog schema.
 
     Such a warehouse has no cost or city. Retail price stands in for cost, and the nation with the order
-    key's remainder by seven for the city. Customers are joined to orders rather than to lines, with
-    dominant ones split. Adaptive execution splits a dominant order or part.
+    key's remainder by seven for the city. An order without a date has not been placed and gives no lines.
+    Customers are joined to orders rather than to lines, with dominant ones split.
+    Adaptive execution splits a dominant order or part.
     """
 
     def table(name: str) -> DataFrame:
@@ -115,7 +118,7 @@ def scan_warehouse(spark: SparkSession, location: str, source_format: str = "par
     owners = customers.withColumnRenamed("c_custkey", "o_custkey")
     owned = salted_join(orders, owners, ["o_custkey"], heavy_keys(orders, ["o_custkey"]), ["o_orderkey"])
     sold = items.join(owned, F.expr("l_orderkey = o_orderkey"))
-    return to_order_lines(
+    picked = pick_line_columns(
         sold,
         {
             "customer_id": "o_custkey",
@@ -129,3 +132,4 @@ def scan_warehouse(spark: SparkSession, location: str, source_format: str = "par
             "city": F.expr("concat(n_name, '-', o_orderkey % 7)"),
         },
     )
+    return with_line_types(picked, "bigint").where("order_date IS NOT NULL")

@@ -131,6 +131,23 @@ def order_files(draw: random.Random) -> list[tuple]:
     return rows
 
 
+def partner_exports(draw: random.Random) -> list[tuple]:
+    names = [*schemas.PARTNER_HEADINGS.values(), "State", None]
+    rows = []
+    for export_id in range(40):
+        header = draw.sample(names, len(names))
+        header = _mostly(draw, header, [[*header, "Town"], names[1:], [name and name.lower() for name in names]], 0.2)
+        records = [csv_record(header, draw)]
+        for _ in range(draw.choice([0, 5, 25])):
+            values = dict(zip(names, raw_row(draw)))
+            values["Ordered"] = values["Ordered"] and values["Ordered"].replace("/", _mostly(draw, ".", "/x"))
+            row = [values.get(name, "paid") for name in header]
+            records += [csv_record(_mostly(draw, row, [row[1:], [*row, None]], 0.1), draw)] * draw.choice([1, 1, 2])
+        content = draw.choice(["", "\ufeff"]) + draw.choice(["\n", "\r\n"]).join(records)
+        rows.append((export_id, f"shop {export_id % 30}.csv", _mostly(draw, content, [None, ""], 0.1)))
+    return rows
+
+
 def order_feed(draw: random.Random) -> list[tuple]:
     rows = []
     for event_id in draw.sample(range(5000), 420):
@@ -209,6 +226,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "campaigns": campaigns(),
         "campaign_contacts": campaign_contacts(draw),
         **warehouse(draw),
+        "partner_exports": partner_exports(draw),
     }
 
 

@@ -17,11 +17,11 @@ CD-2,Cy Dunn,T-2023-2,1/2/2023,957.5775,-383.031,Trade,North,West,Port
 def test_a_csv_export_becomes_the_dashboard_reports(spark, tmp_path, capsys):
     (tmp_path / "shop.csv").write_text(SHOP_EXPORT)
     renamed = {"customer_id": "Client", "customer_name": "Client Name", "order_id": "Ticket", "order_date": "Day"}
-    mapping = [word for pair in renamed.items() for word in ("--column", *pair)]
-    layout = ["--format", "csv", "--id-type", "string", "--date-format", "M/d/yyyy", *mapping]
+    mapping = [word for pair in renamed.items() for word in ("--columns", *pair)]
+    layout = ["--source-format", "csv", "--date-format", "M/d/yyyy", *mapping]
     data_dir = str(tmp_path / "data")
 
-    assert main(["import_orders", str(tmp_path / "shop.csv"), data_dir, *layout], spark) == 0
+    assert main(["import_orders", str(tmp_path / "shop.csv"), "--out-dir", data_dir, *layout], spark) == 0
     assert main(["report_reconciliation", data_dir, "--out-dir", str(tmp_path / "reports")], spark) == 0
     assert main(["top_risk_customers", data_dir, "--k", "1", "--to-csv", str(tmp_path / "top")], spark) == 0
 

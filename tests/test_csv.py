@@ -10,13 +10,14 @@ import pytest
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
-from lapsewise.plans import ingest
-from lapsewise.schemas import LINE_COLUMNS, ORDER_FILES
+from lapsewise.plans import ingest, live
+from lapsewise.schemas import LINE_COLUMNS, ORDER_FILES, PARTNER_HEADINGS
 from lapsewise.sources import deliveries
 from lapsewise.sources.csv_files import export_csv, read_export
 from lapsewise.sources.storage import small_table
 from tests import awkward_data
 from tests.awkward_data import NAMES, NOON
+from tests.building import line, lines_frame
 
 HEADER = ",".join(LINE_COLUMNS)
 RARE_CHARACTERS = "".join(map(chr, (0, 0x85, 0xE9, 0xFEFF, 0xFFFE, 0xFFFF, 0x1F600)))
@@ -24,10 +25,10 @@ TEXTS = st.text(st.sampled_from("a01 ,\"\\\r\n\t#'" + RARE_CHARACTERS), max_size
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 
 
-def records_in(folder: Path) -> list[list[str]]:
-    """The data records of an export, in file order."""
+def records_in(export: Path) -> list[list[str]]:
+    """The data records of an exported file or folder, in file order."""
     records = []
-    for part in sorted(folder.glob("part-*.csv")):
+    for part in [export] if export.is_file() else sorted(export.glob("part-*.csv")):
         with part.open(encoding="utf-8", newline="") as text:
             records += list(csv.reader(text))[1:]
     return records
@@ -113,3 +114,54 @@ def test_unreadable_files_and_records_are_quarantined_once(spark, tmp_path):
         ("header.csv", "wrong_header"),
         ("open_quote.csv", "wrong_field_count"),
     ]
+
+
+def test_a_very_wide_record_or_header_stops_neither_the_job_nor_the_stream(spark, tmp_path):
+    # Made-up files, two of them deliberately corrupted.
+    good, wide = "1,Ada,2,3/7/2024,5,1,Home,North,East,Town", "," * 30_000
+    contents = {"good.csv": f"{HEADER}\n{good}", "record.csv": f"{HEADER}\n{wide}\n{good}", "top.csv": wide}
+    rows = [(n, name, NOON, content) for n, (name, content) in enumerate(contents.items())]
+    data_dir = awkward_data.write_folder(tmp_path / "in", {"order_files": rows})
+
+    raw = ingest.load_order_files(spark, data_dir, str(tmp_path / "job"))
+    ledger = live.stream_order_files(spark, data_dir, str(tmp_path / "stream"))
+
+    assert sorted(row.file_name for row in raw.collect()) == ["good.csv", "record.csv"]
+    quarantine = spark.read.parquet(str(tmp_path / "job" / "unreadable_records")).select("file_name", "reason")
+    assert sorted(quarantine.collect()) == [("record.csv", "wrong_field_count"), ("top.csv", "wrong_header")]
+    assert sorted(ledger.select("file_name", "status", "accepted_lines", "malformed_records").collect()) == [
+        ("good.csv", "loaded", 1, 0), ("record.csv", "loaded", 1, 1), ("top.csv", "refused", 0, 0),
+    ]
+
+
+def test_an_import_accounts_for_every_file_and_record(spark, tmp_path):
+    # Made-up exports with deliberately corrupted records.
+    header, good = ",".join(["Note", *PARTNER_HEADINGS.values()]), "-, 007 ,Ada,W-2,7.3.2024,5.00005,,Home,N,E,Town"
+    records = [good, good, good.replace(" 007 ", ""), good.replace("7.3.", "3/7/"), good + "," * 30_000]
+    rows = [(1, "a.csv", "\n".join([header, *records])), (2, "b.csv", f"{header},Town\n{good},x"), (3, "c.csv", None)]
+    data_dir = awkward_data.write_folder(tmp_path / "in", {"partner_exports": rows})
+
+    for _ in range(2):
+        lines = ingest.import_orders(spark, data_dir, str(tmp_path))
+
+    accepted = (1, "007", "Ada", "W-2", date(2024, 3, 7), Decimal("5.0001"), None, "Home", "N", "E", "Town")
+    assert lines.collect() == [accepted] * 2
+    assert spark.read.parquet(str(tmp_path / "import_counts")).collect() == [(2, 5, 2, 3)]
+    assert sorted(spark.read.parquet(str(tmp_path / "import_quarantine")).select("file_name", "reason").collect()) == [
+        ("a.csv", "invalid_order_date"),
+        ("a.csv", "missing_customer_id"),
+        ("a.csv", "wrong_field_count"),
+        ("b.csv", "wrong_header"),
+        ("c.csv", "empty_file"),
+    ]
+
+
+def test_an_import_of_typed_rows_quarantines_the_incomplete_ones(spark, tmp_path):
+    rows = [line(1, 2, 0, sales=12_500_000), line(None, 3, 0)]
+    typed = lines_frame(spark, rows)
+    typed.withColumn("sales", typed.sales.cast("double")).write.parquet(str(tmp_path / "source"))
+
+    lines = ingest.import_orders(spark, str(tmp_path / "source"), str(tmp_path), "parquet", id_type="bigint")
+
+    assert lines.collect() == rows[:1]
+    assert spark.read.parquet(str(tmp_path / "import_counts")).collect() == [(0, 2, 1, 1)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import lapsewise
 from lapsewise.plans import publish
+from lapsewise.session import in_parallel
 from lapsewise.sources.csv_files import export_csv
 from lapsewise.sources.orders import WAREHOUSE_COLUMNS, scan_warehouse, to_order_lines
 from lapsewise.sources.relations import Database, UnreadableRelation, publish_table, read_relation
@@ -44,6 +45,11 @@ def test_columns_are_mapped_by_name_or_expression(spark):
     assert (mapped.customer_id, mapped.sales, mapped.order_date) == (1, Decimal(20), date(2024, 3, 7))
 
 
+def test_an_incomplete_row_is_never_dropped_silently(spark):
+    with pytest.raises(Exception, match="no customer_id"):
+        to_order_lines(lines_frame(spark, [line(1, 2, 0), line(None, 3, 0)])).collect()
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     incomplete = lines_frame(spark, [line(1, 2, 0)]).drop("profit")
     incomplete.write.parquet(str(tmp_path / "order_lines.parquet"))
@@ -120,6 +126,7 @@ def test_a_scope_drops_its_own_intermediate_tables_and_no_others(spark):
     outside = files_of(materialize(spark.range(3)))
     with intermediates_scope():
         inside = files_of(materialize(spark.range(3)))
+        inside += files_of(*in_parallel(spark, lambda: materialize(spark.range(3))))
         assert inside and all(path.exists() for path in inside)
 
     assert not any(path.exists() for path in inside)
