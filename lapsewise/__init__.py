@@ -4,6 +4,7 @@ The functions below cover the main path from order lines to dashboard reports. A
 :mod:`lapsewise.operators`, and jobs that run straight from a data folder in :mod:`lapsewise.plans`.
 """
 
+from lapsewise.catalog_views import install_views
 from lapsewise.operators.cleaning import clean_orders
 from lapsewise.operators.cohorts import monthly_kpis, monthly_retention, retention_matrix
 from lapsewise.operators.customers import behavior_trend, customer_base, period_activity
@@ -26,6 +27,7 @@ __all__ = [
     "customer_detail",
     "export_csv",
     "export_reports",
+    "install_views",
     "kpi_summary",
     "monthly_kpis",
     "monthly_retention",

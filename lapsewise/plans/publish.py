@@ -6,24 +6,34 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise import publishing
+from lapsewise import catalog_views, publishing
 from lapsewise.operators import cleaning
 from lapsewise.operators.customers import customer_lifetime
 from lapsewise.operators.risk import customer_detail, scored_customers
 from lapsewise.plans.ingest import REJECTED_TABLE
+from lapsewise.schemas import LINE_COLUMNS, require_columns, with_line_types
 from lapsewise.sources import csv_files, relations
-from lapsewise.sources.storage import child, exists, output_folder, small_table, touch, write_table
+from lapsewise.sources.storage import (
+    child,
+    exists,
+    intermediates_scope,
+    materialize,
+    output_folder,
+    small_table,
+    touch,
+    write_table,
+)
 from lapsewise.sources.tables import read_lines, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the nine reporting views under their SQL names, and return the size of each."""
+    """Publish the nine reporting views under their SQL names in this session, and return the size of each."""
     lines = read_lines(spark, data_dir)
     names = publishing.register_views(lines)
     # Seven views share this plan. It is cached for the checks only, so the views stay live afterwards.
-    scored = scored_customers(lines).persist()
+    scored = scored_customers(lines, counts_needed=True).persist()
     try:
         sizes = publishing.view_sizes(spark, names)
         counted = small_table(spark, sizes.collect(), sizes.schema)
@@ -33,6 +43,15 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted
 
 
+def install_catalog_views(spark: SparkSession, table: str, database: str = "default") -> DataFrame:
+    """Install the nine reporting views over a catalog table in a database, and return their control totals.
+
+    The views belong to the catalog, so every session on it can query them, and they show the table's current rows.
+    """
+    catalog_views.install_views(spark, table, database)
+    return catalog_views.control_totals(spark, database)
+
+
 def read_relation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table_name: str | None = None
 ) -> DataFrame:
@@ -61,6 +80,25 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return small_table(spark, sizes, "report string, row_count bigint, column_count int")
 
 
+@intermediates_scope()
+def export_from_table(
+    spark: SparkSession, table: str, out_dir: str | None = None, postgres: bool = False, split_column: str | None = None
+) -> DataFrame:
+    """Publish the seven reports straight from a named table or view, and return the written customer report.
+
+    Ids may be text or numbers, and further columns are ignored. With ``postgres``, the name is looked up in the
+    database that the ``PG*`` variables describe, and read in parallel by ``split_column``.
+    """
+    database = relations.Database.from_environment(split_column=split_column) if postgres else None
+    orders = relations.read_relation(spark, table, database)
+    require_columns(orders, LINE_COLUMNS, f"Table {table}")
+    lines = with_line_types(orders)
+    if database or not relations.has_fixed_files(spark, table):
+        lines = materialize(lines)
+    exports = publishing.export_reports(lines, output_folder(spark, out_dir, "reports"))
+    return exports[publishing.DETAIL_REPORT].read(spark)
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the reports, read them back, and check that they agree with each other."""
     folder = output_folder(spark, out_dir, "reports")
@@ -72,6 +110,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | Non
     return checks
 
 
+@intermediates_scope()
 def raw_to_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,10 @@
 """Hand results to analysts and dashboards: SQL views, CSV reports, and checks on those reports."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from datetime import datetime, timezone
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -15,7 +18,15 @@ from lapsewise.operators import cohorts, customers, ranking, risk, summaries
 from lapsewise.schemas import LINE_COLUMNS, require_columns
 from lapsewise.session import in_parallel
 from lapsewise.sources.csv_files import export_csv, read_export
-from lapsewise.sources.storage import child, materialize
+from lapsewise.sources.storage import (
+    child,
+    claim_folder,
+    exists,
+    intermediates_scope,
+    list_names,
+    materialize,
+    move,
+)
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +41,7 @@ DETAIL_VIEW = "vw_churn_powerbi_customer_detail"
 SEGMENT_VIEW = "vw_churn_powerbi_segment_summary"
 MONTHLY_VIEW = "vw_churn_powerbi_monthly_kpis"
 
-# The folder names under which dashboards expect the seven CSV reports.
+# The names under which dashboards expect the seven CSV reports. The first is a folder, the others are files.
 DETAIL_REPORT = "churn_customer_detail"
 SEGMENT_REPORT = "churn_segment_summary"
 MONTHLY_REPORT = "churn_monthly_kpis"
@@ -39,6 +50,9 @@ MATRIX_REPORT = "churn_retention_matrix"
 ACTION_REPORT = "churn_action_summary"
 KPI_REPORT = "churn_kpi_summary"
 
+# Where the reports of earlier runs are kept, below the output folder.
+ARCHIVE = "_earlier"
+
 PASSED = "passed"
 
 
@@ -57,7 +71,7 @@ class Export(NamedTuple):
 def register_views(lines: DataFrame) -> list[str]:
     """Create or replace the nine views in the session and return their names. No data is read yet."""
     require_columns(lines, LINE_COLUMNS, "The order table")
-    scored = risk.scored_customers(lines)
+    scored = risk.scored_customers(lines, counts_needed=True)
     views = {
         BASE_VIEW: scored.selectExpr(*customers.BASE_COLUMNS),
         ACTIVITY_VIEW: scored.selectExpr(*customers.ACTIVITY_COLUMNS),
@@ -103,19 +117,49 @@ def log_table(title: str, table: DataFrame, max_rows: int = 100) -> None:
 
 
 def export_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
-    """Write the seven dashboard reports below ``out_dir``, replacing those of an earlier run.
+    """Publish the seven dashboard reports in ``out_dir``, in place of those of an earlier run.
+
+    The customer report is a folder of files; each of the others is the one file ``<name>.csv``. All are written to
+    a staging folder first, so a failure leaves the earlier reports whole. Those then move to :data:`ARCHIVE`.
 
-    Customers and months are each computed once and shared by the reports that need them. ``lines`` is
-    scanned several times: a Parquet path keeps the file list that it was opened with, so all reports see
-    one state. Store any source that can change meanwhile with ``materialize`` first.
+    Customers and months are each computed once and shared by the reports that need them. All reports see one
+    state of ``lines``: a path keeps the file list that it was opened with, and any other source is stored once.
     """
     require_columns(lines, LINE_COLUMNS, "The order table")
     spark = lines.sparkSession
-    by_customer, by_month = in_parallel(
-        spark, lambda: _export_customer_reports(lines, out_dir), lambda: _export_month_reports(lines, out_dir)
-    )
-    log_table("Key figures", by_customer[KPI_REPORT].read(spark))
-    return by_customer | by_month
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = child(out_dir, f"_staging-{run}")
+    with intermediates_scope(), ExitStack() as cleanup:
+        cleanup.callback(claim_folder(spark, staging))
+        if not lines.inputFiles():
+            lines = materialize(lines.select(*LINE_COLUMNS))
+        by_customer, by_month = in_parallel(
+            spark, lambda: _export_customer_reports(lines, staging), lambda: _export_month_reports(lines, staging)
+        )
+        exports = _publish(spark, by_customer | by_month, out_dir, child(out_dir, ARCHIVE, run))
+    for export in exports.values():
+        log.info("Wrote %d rows to %s", export.row_count, export.path)
+    log_table("Key figures", exports[KPI_REPORT].read(spark))
+    return exports
+
+
+def _publish(spark: SparkSession, staged: Mapping[str, Export], out_dir: str, archive: str) -> dict[str, Export]:
+    """Swap the staged reports in by renaming alone. If one rename fails, those before it are undone."""
+    published = {}
+    with ExitStack() as undo:
+        for name, export in staged.items():
+            source, final_name = export.path, name
+            if name != DETAIL_REPORT:
+                [part] = (part for part in list_names(spark, source) if part.endswith(".csv"))
+                source, final_name = child(source, part), f"{name}.csv"
+            target = child(out_dir, final_name)
+            earlier = [(target, child(archive, final_name))] if exists(spark, target) else []
+            for old_path, new_path in (*earlier, (source, target)):
+                move(spark, old_path, new_path)
+                undo.callback(move, spark, new_path, old_path)
+            published[name] = export._replace(path=target)
+        undo.pop_all()
+    return published
 
 
 def _export_customer_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
@@ -151,9 +195,7 @@ def _export_month_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
 def _export_all(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str) -> dict[str, Export]:
     def export(name: str) -> Export:
         path = child(out_dir, name)
-        written = Export(path, export_csv(reports[name], path), reports[name].schema)
-        log.info("Wrote %d rows to %s", written.row_count, path)
-        return written
+        return Export(path, export_csv(reports[name], path), reports[name].schema)
 
     return dict(zip(reports, in_parallel(spark, *(partial(export, name) for name in reports))))
 

@@ -58,6 +58,12 @@ def read_relation(spark: SparkSession, name: str, database: Database | None = No
         raise UnreadableRelation(f"Cannot read table or view {name} from the database") from error
 
 
+def has_fixed_files(spark: SparkSession, name: str) -> bool:
+    """Whether a catalog relation lists its files once, when it is opened, so that every scan sees the same state."""
+    is_table = spark.catalog.getTable(name).tableType in ("MANAGED", "EXTERNAL")
+    return is_table and not any(column.isPartition for column in spark.catalog.listColumns(name))
+
+
 def _read_jdbc(spark: SparkSession, name: str, database: Database) -> DataFrame:
     def load(**options) -> DataFrame:
         return spark.read.load(format="jdbc", url=database.url, **{"fetchsize": 10_000, **database.options, **options})

@@ -1,17 +1,20 @@
 """Views, CSV reports, their reconciliation, and the run from raw text to reports."""
 
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise import publishing
+from lapsewise import catalog_views, publishing
 from lapsewise.operators import cleaning
 from lapsewise.operators.cohorts import matrix_cells
 from lapsewise.plans import publish
 from lapsewise.plans.sql import statement
+from lapsewise.sources.storage import shared_folder
 from lapsewise.sources.tables import read_lines
-from tests.comparing import assert_matches_statement, run_sql
+from tests.building import line, lines_frame
+from tests.comparing import assert_matches_statement, run_sql, statement_table
 from tests.test_csv import records_in
 
 VIEWS = {
@@ -64,7 +67,7 @@ def test_a_report_holds_the_rows_of_the_last_run_only(exports, reports_dir, awkw
     columns, rows = run_sql(statement(REPORTS[report]), awkward_dir)
     expected = [["" if value is None else str(value) for value in row] for row in rows]
 
-    written = records_in(reports_dir / report)
+    written = records_in(reports_dir / (report if report == "churn_customer_detail" else f"{report}.csv"))
 
     assert sorted(written) == sorted(expected)
     assert (exports[report].row_count, exports[report].schema.names) == (len(rows), [name for name, _ in columns])
@@ -121,3 +124,57 @@ def test_a_stopped_run_resumes_without_cleaning_again(spark, awkward_dir, tmp_pa
     assert_matches_statement(spark.read.parquet(str(tmp_path / "rejected_orders")), "rejected_orders", awkward_dir)
     with pytest.raises(RuntimeError, match="stopped"):
         publish.raw_to_reports(spark, awkward_dir, str(tmp_path), run_id="tuesday")
+
+
+def test_installed_views_serve_other_sessions_and_follow_the_table(spark, empty_dir, awkward_dir):
+    read_lines(spark, empty_dir).write.saveAsTable("booked_orders", format="parquet")
+    for _ in range(2):
+        totals = publish.install_catalog_views(spark, "booked_orders", "reporting")
+    assert {row.view_name: row[1:] for row in totals.collect()} == {view: (int("kpi_s" in view), 0) for view in VIEWS}
+
+    read_lines(spark, awkward_dir).write.insertInto("booked_orders", overwrite=True)
+
+    other = spark.newSession()
+    for view, name in VIEWS.items():
+        assert_matches_statement(other.sql(f"SELECT * FROM reporting.{view}"), name, awkward_dir)
+    scores = statement_table("risk_indicators", awkward_dir).churn_risk_score
+    risk_total = catalog_views.control_totals(other, "reporting").where("view_name = 'vw_churn_risk_indicators'")
+    assert risk_total.first()[1:] == (len(scores), int(scores.sum()))
+
+
+def test_a_named_view_with_text_ids_is_published_and_served(spark, tmp_path):
+    rows = [line(1, 0, 0, city=city) for city in ("A-10", "A-9", "a-1", "A-")]
+    named = lines_frame(spark, rows).withColumns({"order_id": F.col("city"), "customer_id": F.expr("left(city, 1)")})
+    named.withColumn("note", F.lit("extra")).write.saveAsTable("lettered_orders", format="parquet")
+    spark.sql("CREATE VIEW lettered_view AS SELECT * FROM lettered_orders")
+
+    detail = publish.export_from_table(spark, "lettered_view", str(tmp_path))
+    catalog_views.install_views(spark, "lettered_view", "lettered")
+
+    for customers in (detail, spark.table("lettered.vw_churn_powerbi_customer_detail")):
+        assert sorted(customers.select("customer_id", "city").collect()) == [("A", "A-9"), ("a", "a-1")]
+    assert len([file for file in tmp_path.glob("churn_*.csv") if file.is_file()]) == 6
+    with pytest.raises(LookupError, match="no_such_orders"):
+        publish.export_from_table(spark, "no_such_orders", str(tmp_path))
+
+
+@pytest.mark.parametrize("step", ["export_csv", "move"])
+def test_a_failed_export_leaves_the_earlier_reports_and_nothing_else(
+    spark, exports, reports_dir, empty_dir, monkeypatch, step
+):
+    def state() -> tuple[dict, set]:
+        files = {file: file.read_bytes() for file in reports_dir.rglob("*") if file.is_file()}
+        return files, set(Path(shared_folder(spark).removeprefix("file:")).glob("*/intermediate-*"))
+
+    def fail_on_the_matrix(*arguments):
+        if "_staging" in str(arguments[1]) and "matrix" in str(arguments[1]):
+            raise OSError("disk full")
+        return original(*arguments)
+
+    original, before = getattr(publishing, step), state()
+    monkeypatch.setattr(publishing, step, fail_on_the_matrix)
+
+    with pytest.raises(OSError, match="disk full"):
+        publish.export_reports(spark, empty_dir, str(reports_dir))
+
+    assert state() == before
