@@ -28,6 +28,11 @@ def percent(part: Column, whole: Column) -> Column:
     return _rounded_once(part, whole, _PLACES_SHIFT // 100)
 
 
+def fine_quotient(dividend: Column, divisor: Column) -> Column:
+    """:func:`quotient` to the four places of a line amount."""
+    return (F.try_divide(dividend.cast(EXACT_MONEY), divisor * Decimal(100)) * 100).cast(EXACT_MONEY)
+
+
 def _rounded_once(dividend: Column, divisor: Column, divisor_factor: int) -> Column:
     shifted = F.try_divide(dividend.cast(EXACT_MONEY), divisor * Decimal(divisor_factor))
     return to_cents(shifted * _PLACES_SHIFT)

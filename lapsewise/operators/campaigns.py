@@ -78,9 +78,10 @@ def campaign_responses(contacts: DataFrame, campaigns: DataFrame, lines: DataFra
     )
 
 
-def controlled_responses(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
+def controlled_responses(responses: DataFrame, campaigns: DataFrame, *keep: str) -> DataFrame:
     """The finished responses of campaigns that have both arms among them, with goal and window length."""
-    closed = materialize(responses.where("window_closed").select(*ENTRY_KEY, "arm", "contact_date", "response_orders"))
+    outcome = (*ENTRY_KEY, "arm", "contact_date", "response_orders", *keep)
+    closed = materialize(responses.where("window_closed").select(*outcome))
     arms = closed.groupBy("campaign_id").agg(*named(**ARM_COUNTS))
     settings = campaigns.selectExpr("campaign_id", "goal", RESPONSE_DAYS)
     controlled = settings.join(arms.where("treated_customers > 0 AND control_customers > 0"), "campaign_id", "semi")
@@ -123,10 +124,15 @@ def campaign_effect(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def campaign_lift_by_band(responses: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:
     """Lift by campaign goal and by the risk band that each customer had on their day of contact."""
-    probes = controlled_responses(responses, campaigns).withColumnRenamed("contact_date", "analysis_date")
+    return lift_by_band(controlled_responses(responses, campaigns), lines)
+
+
+def lift_by_band(controlled: DataFrame, lines: DataFrame, **further_measures: Column) -> DataFrame:
+    """:func:`campaign_lift_by_band` from :func:`controlled_responses`, with further aggregates for each group."""
+    probes = controlled.withColumnRenamed("contact_date", "analysis_date")
     band = f"if(line_count IS NULL, '{NO_HISTORY_BAND}', churn_risk_band)"
     groups = score_probes(timeline_at(lines, probes)).groupBy("goal", *named(band_at_contact=band))
-    return groups.agg(*named(**ARM_COUNTS)).withColumn("lift_pct", _lift_pct())
+    return groups.agg(*named(**ARM_COUNTS, **further_measures)).withColumn("lift_pct", _lift_pct())
 
 
 def campaign_balance(contacts: DataFrame, campaigns: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from lapsewise.functions.columns import array_literal, named
 from lapsewise.functions.dates import utc_date
 from lapsewise.operators.campaigns import IS_CONTROL, IS_TREATED, campaign_entries
 from lapsewise.operators.customers import latest_date
+from lapsewise.operators.skew import lookup_join
 from lapsewise.operators.timeline import SO_FAR, days_ahead, score_probes, timeline_at, timeline_on
 from lapsewise.sources.storage import materialize
 
-# A customer whom any campaign treated this close to the comparison date does not count as uncontacted.
+# A customer whom any campaign treated this close to the comparison date, or at any time in the response window
+# that follows it, does not count as uncontacted.
 QUIET_DAYS = 60
 
 # Customers are alike if they share a band, a month of silence up to the twelfth, and a doubling of order days.
@@ -29,7 +31,7 @@ def matched_campaign_effect(
 ) -> DataFrame:
     """Per campaign, how much more often its treated customers bought than similar uncontacted ones.
 
-    The treated are classed as they stood on their day of contact, and everybody else on the campaign's
+    The treated are classed as they stood on their day of contact, and customers outside the campaign on its
     mean contact date. Each class's uncontacted buying rate is weighted by the class's treated customers.
     This removes the bias of targeting by risk, recency and frequency, but not of anything unrecorded; with
     ``uncontrolled_only=False`` the estimate can be checked against campaigns that did hold customers back.
@@ -53,10 +55,12 @@ def matched_campaign_effect(
     )
     others = (
         _classed(timeline_on(lines, dates), horizon)
-        .join(_contacted_near(contacts, dates), ["customer_id", "analysis_date"], "anti")
-        .groupBy(F.col("analysis_date").alias("comparison_date"), *STRATUM, "wait")
+        .withColumnRenamed("analysis_date", "comparison_date")
+        .join(_barred(contacts, entries, studied, dates, horizon), ["customer_id", "comparison_date"], "left")
+        .groupBy("comparison_date", "barred_for", *STRATUM, "wait")
         .count()
         .join(studied, "comparison_date")
+        .where("barred_for IS NULL OR NOT array_contains(barred_for, campaign_id)")
         .groupBy("campaign_id", *STRATUM)
         .agg(*named(others="sum(count)", other_rate="sum(if(wait <= response_days, count, 0)) / sum(count)"))
     )
@@ -89,11 +93,21 @@ def _classed(timeline: DataFrame, horizon: int) -> DataFrame:
     return scored.where("order_days > 0").select("*", *named(**STRATUM, wait=wait))
 
 
-def _contacted_near(contacts: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Each customer with those of ``dates`` around which they were treated."""
-    contact_date = utc_date("contacted_at")
-    near = F.filter(array_literal(dates, "date"), lambda day: F.abs(F.datediff(day, contact_date)) <= QUIET_DAYS)
-    return contacts.where(IS_TREATED).select("customer_id", F.explode(near).alias("analysis_date")).distinct()
+def _barred(
+    contacts: DataFrame, entries: DataFrame, studied: DataFrame, dates: Sequence[date], horizon: int
+) -> DataFrame:
+    """Per customer and comparison date, the campaigns ``barred_for`` which they cannot stand in as uncontacted."""
+    contact_date = F.col("contact_date")
+    reach = (-QUIET_DAYS, max(QUIET_DAYS, horizon))
+    near = F.filter(array_literal(dates, "date"), lambda day: F.datediff(contact_date, day).between(*reach))
+    treated = contacts.where(IS_TREATED).select("customer_id", utc_date("contacted_at").alias("contact_date"))
+    around = treated.select("*", F.explode(near).alias("comparison_date"))
+    disturbed = lookup_join(around, studied, "comparison_date", ["customer_id"]).where(
+        f"datediff(contact_date, comparison_date) <= greatest(response_days, {QUIET_DAYS})"
+    )
+    members = lookup_join(entries.select("campaign_id", "customer_id"), studied, "campaign_id", ["customer_id"])
+    barred = disturbed.drop("contact_date").unionByName(members).groupBy("customer_id", "comparison_date")
+    return barred.agg(*named(barred_for="sort_array(collect_set(campaign_id))"))
 
 
 def _pooled_over_classes(classes: DataFrame) -> DataFrame:

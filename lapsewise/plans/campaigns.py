@@ -1,13 +1,18 @@
 """Planning retention campaigns and measuring what they achieve."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise import policy
 from lapsewise.operators import campaigns, matching, ranking
+from lapsewise.operators.budget import CUSTOMER_COLUMNS, best_choices, fund, outreach_options
 from lapsewise.operators.risk import scored_customers
-from lapsewise.sources.storage import child, materialize, output_folder, write_table
+from lapsewise.sources.storage import child, intermediates_scope, materialize, output_folder, write_table
 from lapsewise.sources.tables import read_campaign_tables, read_lines, read_table
 
 
+@intermediates_scope()
 def campaign_audience(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Write the next campaign's audience: high-risk customers not treated lately, a tenth held back."""
     customers = scored_customers(read_lines(spark, data_dir)).select(
@@ -36,6 +41,19 @@ def campaign_lift_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_lift_by_band(campaigns.campaign_responses(*tables), tables.campaigns, tables.lines)
 
 
+def outreach_budget_plan(spark: SparkSession, data_dir: str, budget: Decimal | None = None) -> DataFrame:
+    """The kind of campaign expected to pay best for each customer, and which of these choices the budget funds.
+
+    The default budget is the policy's amount for every customer on the books.
+    """
+    tables = read_campaign_tables(spark, data_dir)
+    customers = materialize(scored_customers(tables.lines, counts_needed=True).select(*CUSTOMER_COLUMNS))
+    options = outreach_options(campaigns.campaign_responses(*tables), tables.campaigns, tables.lines)
+    if budget is None:
+        budget = policy.BUDGET_PER_CUSTOMER * customers.count()
+    return fund(best_choices(customers, options), budget)
+
+
 def campaign_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each campaign's treated and held-back customers were alike before the contact."""
     return campaigns.campaign_balance(*read_campaign_tables(spark, data_dir))

@@ -22,8 +22,9 @@ members AS (
     WHERE NOT EXISTS (
         FROM campaign_contacts c
         WHERE c.customer_id = known.customer_id AND arm = 'treated'
-            AND abs(make_timestamp(epoch_us(contacted_at))::DATE - comparison_date) <= 60
-    )
+            AND make_timestamp(epoch_us(contacted_at))::DATE - comparison_date
+                BETWEEN -60 AND greatest(studied.response_days, 60)
+    ) AND NOT EXISTS (FROM entries e WHERE e.campaign_id = studied.campaign_id AND e.customer_id = known.customer_id)
 ),
 probes AS (SELECT DISTINCT customer_id, analysis_date FROM members),
 outcomes AS (

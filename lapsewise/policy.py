@@ -94,3 +94,6 @@ LAPSE_DAYS = CHURNED.min_days - 1
 TREATED = "treated"
 CONTROL = "control"
 DEFAULT_RESPONSE_DAYS = 30
+
+# What an outreach plan may cost for each customer on the books, unless a budget is given.
+BUDGET_PER_CUSTOMER = Decimal("0.25")

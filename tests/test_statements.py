@@ -3,6 +3,7 @@
 from importlib.resources import files
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lapsewise.operators import cadence, linking, skew
 from lapsewise.plans.catalog import JOBS
@@ -15,21 +16,49 @@ ORDERED_JOBS = {
 }
 SPLITTING_JOBS = (
     "campaign_attribution", "campaign_lift_by_band", "campaign_responses", "clean_orders", "critical_customer_orders",
-    "incremental_risk_refresh", "linked_accounts", "order_line_conflicts", "order_sequence", "percentile_rank",
-    "regional_priority_rank", "scan_orders", "stream_campaign_conversions",
+    "incremental_risk_refresh", "linked_accounts", "matched_campaign_effect", "order_line_conflicts",
+    "order_sequence", "outreach_budget_plan", "percentile_rank", "regional_priority_rank", "scan_orders",
+    "stream_campaign_conversions",
 )
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scalable(frame: DataFrame) -> None:
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def inspecting(spark):
+    """A session in which the plan of every table that a job writes is checked first."""
+    session, write = spark.newSession(), DataFrameWriter.parquet
+    session.conf.set("tests.inspectWrites", "true")
+
+    def inspect_and_write(writer, *arguments, **options):
+        if writer._spark.conf.get("tests.inspectWrites", None):
+            assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield session
+
+
+def test_an_unscalable_write_is_noticed(inspecting, tmp_path):
+    with pytest.raises(AssertionError):
+        inspecting.range(9).crossJoin(inspecting.range(9).toDF("other")).write.parquet(str(tmp_path / "pairs"))
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
 @pytest.mark.parametrize("data", ["awkward", "ordinary", "empty"])
-def test_job_matches_its_statement(request, side_by_side, spark, awkward_dir, small_dir, empty_dir, data, name):
+def test_job_matches_its_statement(
+    request, side_by_side, spark, inspecting, awkward_dir, small_dir, empty_dir, data, name
+):
     def check(data, name):
         folder = {"awkward": awkward_dir, "ordinary": small_dir, "empty": empty_dir}[data]
-        result = JOBS[name](spark, folder)
+        result = JOBS[name](inspecting if data == "ordinary" else spark, folder)
         assert_matches_statement(result, name, folder, ordered=name in ORDERED_JOBS)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_scalable(result)
 
     side_by_side(request.node, check)
 
