@@ -49,6 +49,7 @@ def _moves(edges: DataFrame, level: int) -> DataFrame:
         """A star collapses in two levels under one order, and at once under the order that :func:`unite` uses."""
         return F.xxhash64(node, F.lit(level // 2)) if level >= 4 else F.col(node)
 
-    neighbours = edges.groupBy("node").agg(F.min_by("other", order("other")).alias("first"), F.count("*").alias("degree"))
+    first = F.min_by("other", order("other"))
+    neighbours = edges.groupBy("node").agg(first.alias("first"), F.count("*").alias("degree"))
     target = F.when(order("first") < order("node"), F.col("first")).otherwise(F.col("node"))
     return neighbours.select("node", target.alias("target"), "degree")

@@ -10,10 +10,14 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, PVLDB 2012):
 Pairs exist only inside tasks. Each node has a home, a slice of its largest bucket, which near copies mostly
 share. Step 3 tells a node only the homes of its partners, and step 4 sends its text once to each pair of homes
 in which it is needed. Large buckets are cut into slices whose pairs are separate tasks, so none is capped and
-none is held whole. The comparisons within one bucket still grow with the square of its distinct texts.
+none is held whole.
+
+A crowd of near copies would still need a square number of comparisons. But the Jaccard distance is a metric:
+texts within half the allowed distance of one central text are all linked to each other. Such a core is found with
+one comparison for each member, and only pairs with a node outside the core are compared.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 import numpy as np
@@ -21,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm import arrays
-from lapsewise.llm.components import connected_components, unite
+from lapsewise.functions.columns import named
+from lapsewise.llm.components import connected_components
+from lapsewise.llm.jaccard_cells import list_links, partner_homes, summarise_links
 from lapsewise.llm.minhash import VALUE_TYPE, ShingleSets, Similarity
 from lapsewise.llm.tasks import map_column, map_groups, whole_text
 from lapsewise.operators.skew import broadcast_if_short, heavy_keys, lookup_join, salted_join
@@ -74,7 +79,7 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``jaccard`` for each link between the representatives of :meth:`copies`."""
         kind = self._texts.schema["doc_id"].dataType.simpleString()
-        return self._verify(_list_links, f"left_id {kind}, right_id {kind}, jaccard double")
+        return self._verify(self._no_cores(), list_links, f"left_id {kind}, right_id {kind}, jaccard double")
 
     def copies(self) -> DataFrame:
         """``doc_id`` and ``representative_id``, the smallest id with the very same shingles, for each row."""
@@ -96,42 +101,91 @@ class JaccardJoin:
         return materialize(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"))
 
     @cached_property
-    def _candidates(self) -> DataFrame:
-        """The nodes that share ``buckets`` with others, each with its ``home``."""
+    def _bands(self) -> DataFrame:
+        """The ``bucket`` of each band of each node."""
         size = self.similarity.band_width * VALUE_TYPE.itemsize
         starts = range(1, self.similarity.hashes * VALUE_TYPE.itemsize - size + 2, size)
         keys = ", ".join(f"xxhash64({start}, substring(signature, {start}, {size}))" for start in starts)
-        entries = self._nodes.selectExpr("node", "shingles", f"explode(array({keys})) AS bucket")
-        slices = F.expr(f"ceil(sum(1 + shingles div {SHINGLES_PER_WEIGHT}) / {self.slice_texts})")
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), slices.alias("parts"))
-        shared = materialize(sizes.where("members > 1"))
-        members = lookup_join(entries, shared, "bucket", ["node"], heavy_keys(shared, ["bucket"], "members"))
-        places = F.expr("collect_list(struct(members, bucket, parts, pmod(xxhash64(node, bucket), parts) AS side))")
-        placed = members.groupBy("node").agg(places.alias("buckets")).join(self._nodes, "node")
-        return materialize(placed.withColumn("home", F.xxhash64(F.array_max("buckets"))))
+        weight = f"1 + shingles div {SHINGLES_PER_WEIGHT} AS weight"
+        return self._nodes.selectExpr("node", weight, f"explode(array({keys})) AS bucket")
+
+    @cached_property
+    def _shared_buckets(self) -> DataFrame:
+        sizes = self._bands.groupBy("bucket").agg(*named(members="count(*)", load="sum(weight)"))
+        return materialize(sizes.where("members > 1"))
 
     @cached_property
-    def _survivors(self) -> DataFrame:
+    def _entries(self) -> DataFrame:
+        """A row for each node in each bucket that it shares with others."""
+        return materialize(self._join_by_bucket(self._bands, self._shared_buckets))
+
+    def _cores(self) -> DataFrame:
+        """The nodes of crowded buckets that lie in the ``core`` of the most central node that they meet."""
+        crowded = self._entries.where(F.col("load") > self.slice_texts).select("node", "bucket", "members")
+        if crowded.isEmpty():
+            return self._no_cores()
+        rated = crowded.selectExpr("*", "sum(members) OVER (PARTITION BY node) AS centrality")
+        centres = materialize(rated.groupBy("bucket").agg(*named(centre="max(struct(centrality, node))")))
+        nearest = self._join_by_bucket(crowded, centres).groupBy("node").agg(*named(core="max(centre).node"))
+        hopefuls = materialize(nearest.join(self._nodes.select("node", "locator", "copies"), "node"))
+
+        texts = materialize(self._with_texts(hopefuls))
+        central = texts.selectExpr("node AS core", "text AS centre")
+        paired = salted_join(texts, central, ["core"], heavy_keys(hopefuls, ["core"]), ["node"])
+        pairs = paired.selectExpr("node", "core", "copies", "struct(text, centre) AS pair")
+        compared = map_column(pairs, "pair", partial(_jaccard_of_pairs, self.similarity), "jaccard double")
+        return materialize(compared.where(F.col("jaccard") > (1 + self.similarity.threshold) / 2))
+
+    def _no_cores(self) -> DataFrame:
+        return self._nodes.selectExpr("node", "node AS core", "copies").limit(0)
+
+    def _candidates(self, cores: DataFrame) -> DataFrame:
+        """The nodes that share ``buckets`` with others, each with its ``core`` and ``home``.
+
+        A bucket has ``parts`` slices. Those from ``outer_parts`` on hold its largest core and need not meet.
+        """
+        # A node outside all cores gets a negative number, which no other node has.
+        entries = self._entries.join(cores, "node", "left").selectExpr(
+            "node", "bucket", "weight", "members", "coalesce(core, ~node) AS core"
+        )
+        by_core = entries.groupBy("bucket", *named(core="greatest(core, -1)")).agg(*named(load="sum(weight)"))
+        inner_load = "max(if(core >= 0, load, 0))"
+        layout = named(
+            inner_core="max_by(core, load) FILTER (WHERE core >= 0)",
+            inner_parts=f"ceil({inner_load} / {self.slice_texts})",
+            outer_parts=f"ceil((sum(load) - {inner_load}) / {self.slice_texts})",
+        )
+        laid_out = self._join_by_bucket(entries, materialize(by_core.groupBy("bucket").agg(*layout)))
+        draw = "xxhash64(node, bucket)"
+        side = f"if(core = inner_core, outer_parts + pmod({draw}, inner_parts), pmod({draw}, outer_parts))"
+        place = f"struct(members, bucket, {side} AS side, outer_parts, outer_parts + inner_parts AS parts)"
+        placed = laid_out.groupBy("node").agg(*named(core="min(core)", buckets=f"collect_list({place})"))
+        return materialize(placed.join(self._nodes, "node").withColumn("home", F.xxhash64(F.array_max("buckets"))))
+
+    def _survivors(self, candidates: DataFrame) -> DataFrame:
         """The candidates that pruning leaves any partner, with the ``partner_homes``."""
-        entries = self._candidates.selectExpr("node", "home", "signature", "inline(buckets)")
-        cells = _in_cells(entries, "sequence(0, parts - 1)").drop("members", "parts")
-        prune, schema = partial(_partner_homes, self.similarity), "node long, homes array<long>"
+        entries = candidates.selectExpr("node", "core", "home", "signature", "inline(buckets)").where("outer_parts > 0")
+        cells = _in_cells(entries, "sequence(0, if(side < outer_parts, parts, outer_parts) - 1)", "bucket", "home")
+        prune, schema = partial(partner_homes, self.similarity), "node long, homes array<long>"
         found = map_groups(cells, ["bucket", "low", "high"], "side", prune, schema, "signature")
-        homes = found.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("partner_homes"))
-        return materialize(self._candidates.drop("buckets").join(homes, "node"))
+        homes = found.groupBy("node").agg(*named(partner_homes="array_distinct(flatten(collect_set(homes)))"))
+        return materialize(candidates.drop("buckets").join(homes, "node"))
 
-    def _verify(self, report: Callable[..., Sequence], schema: str) -> DataFrame:
-        wanted = broadcast_if_short(self._survivors.select("locator", "node"))
-        texts = self._texts.join(wanted, "locator").select("node", "text").dropDuplicates(["node"])
-        members = self._survivors.join(texts, "node").withColumnRenamed("home", "side")
-        cells = _in_cells(members, "partner_homes")
-        narrow = cells.select("low", "high", "side", "node", "doc_id", "copies", "signature", "text")
-        return map_groups(narrow, ["low", "high"], "side", partial(report, self.similarity), schema, "text")
+    def _verify(self, cores: DataFrame, report: Callable[..., Sequence], schema: str) -> DataFrame:
+        """What ``report`` makes of the links that do not lie within one of the ``cores``."""
+        members = self._with_texts(self._survivors(self._candidates(cores))).withColumnRenamed("home", "side")
+        cells = _in_cells(members, "partner_homes", "doc_id", "copies", "text")
+        return map_groups(cells, ["low", "high"], "side", partial(report, self.similarity), schema, "text")
 
     @cached_property
     def _linked_nodes(self) -> DataFrame:
         """The nodes whose documents have links, with ``n_links``, ``class_size`` and the class's ``first`` document."""
-        summaries = materialize(self._verify(_summarise_links, "node long, other long, links long"))
+        cores = self._cores()
+        core_sizes = cores.groupBy("core").agg(*named(documents="sum(copies)"))
+        sized = salted_join(cores, core_sizes, ["core"], heavy_keys(cores, ["core"]), ["node"])
+        verified = self._verify(cores, summarise_links, "node long, other long, links long")
+        summaries = materialize(verified.union(sized.selectExpr("node", "core", "documents - copies")))
+
         links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = self._nodes.join(links.join(connected_components(summaries), "node"), "node", "left").selectExpr(
             "digest",
@@ -145,55 +199,23 @@ class JaccardJoin:
         joined = salted_join(linked, classes, ["component"], heavy_keys(linked, ["component"]), ["digest"])
         return joined.select("digest", "document.locator", "n_links", "class_size", "first")
 
+    def _join_by_bucket(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        heavy = heavy_keys(self._shared_buckets, ["bucket"], "members")
+        return lookup_join(entries, buckets, "bucket", ["node"], heavy)
+
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        """Stored nodes, each with its ``text``."""
+        wanted = broadcast_if_short(nodes.select("locator", "node"))
+        return nodes.join(self._texts.join(wanted, "locator").select("node", "text").dropDuplicates(["node"]), "node")
+
 
-def _in_cells(rows: DataFrame, other_sides: str) -> DataFrame:
-    """Repeat each row for the cell, ``low`` and ``high``, that its ``side`` forms with each of ``other_sides``."""
+def _in_cells(rows: DataFrame, other_sides: str, *carried: str) -> DataFrame:
+    """Repeat each row for the cell that its ``side`` forms with each of ``other_sides``."""
     paired = rows.selectExpr("*", f"explode({other_sides}) AS other_side")
-    return paired.selectExpr("*", "least(side, other_side) AS low", "greatest(side, other_side) AS high")
-
-
-def _surviving_pairs(
-    similarity: Similarity, cells: pa.RecordBatch, offsets: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Prune the pairs of each cell: those across its two sides, or all pairs if both are the same."""
-    side, low, high = (cells[name].to_numpy() for name in ("side", "low", "high"))
-    cell = arrays.owners(offsets)
-    high_side_starts = offsets[:-1] + arrays.sums(side != high, offsets, np.int64)
-    first_partners = np.maximum(high_side_starts[cell], np.arange(len(cells)) + 1)
-    partner_counts = np.where(side == low, offsets[cell + 1] - first_partners, 0)
-    return similarity.surviving_pairs(cells["signature"], first_partners, partner_counts)
-
-
-def _partner_homes(similarity: Similarity, cells: pa.RecordBatch, offsets: np.ndarray) -> Sequence:
-    nodes, node_numbers = np.unique(cells["node"].to_numpy(), return_inverse=True)
-    homes, home_numbers = np.unique(cells["home"].to_numpy(), return_inverse=True)
-    needs = np.zeros((len(nodes), len(homes)), np.bool_)
-    for left, right in _surviving_pairs(similarity, cells, offsets):
-        needs[node_numbers[left], home_numbers[right]] = needs[node_numbers[right], home_numbers[left]] = True
-    counts = needs.sum(axis=1)
-    return nodes[counts > 0], arrays.as_lists(homes[needs.nonzero()[1]], arrays.offsets_of(counts[counts > 0]))
-
-
-def _links(similarity: Similarity, cells: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    sets = ShingleSets(cells["text"], similarity)
-    for left, right in _surviving_pairs(similarity, cells, offsets):
-        jaccard = sets.jaccard(left, right)
-        similar = jaccard >= similarity.threshold
-        yield left[similar], right[similar], jaccard[similar]
-
-
-def _list_links(similarity: Similarity, cells: pa.RecordBatch, offsets: np.ndarray) -> Sequence:
-    left, right, jaccard = map(np.concatenate, zip(*_links(similarity, cells, offsets)))
-    return cells["doc_id"].take(left), cells["doc_id"].take(right), jaccard
-
-
-def _summarise_links(similarity: Similarity, cells: pa.RecordBatch, offsets: np.ndarray) -> Sequence:
-    """Each linked node, the smallest node that these cells connect it to, and how many documents it is linked to."""
-    nodes, numbers = np.unique(cells["node"].to_numpy(), return_inverse=True)
-    copies = cells["copies"].to_numpy()
-    roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for left, right, _ in _links(similarity, cells, offsets):
-        np.add.at(links, numbers[left], copies[right])
-        np.add.at(links, numbers[right], copies[left])
-        unite(roots, numbers[left], numbers[right])
-    return nodes[links > 0], nodes[roots[links > 0]], links[links > 0]
+    cell = ("least(side, other_side) AS low", "greatest(side, other_side) AS high")
+    return paired.selectExpr(*cell, "side", "node", "core", "signature", *carried)
+
+
+def _jaccard_of_pairs(similarity: Similarity, pairs: pa.StructArray) -> list:
+    rows = np.arange(len(pairs))
+    return [ShingleSets(pa.concat_arrays(pairs.flatten()), similarity).jaccard(rows, rows + len(pairs))]

@@ -38,7 +38,8 @@ def test_a_summary_is_small_and_undercounts_within_its_bound():
 
 
 def test_only_verified_frequent_texts_are_broadcast(spark):
-    digests = spark.range(900, numPartitions=6).selectExpr("id AS doc_id", "binary(string(if(id % 3 = 0, 0, id))) digest")
+    digest = "binary(string(if(id % 3 = 0, 0, id))) AS digest"
+    digests = spark.range(900, numPartitions=6).selectExpr("id AS doc_id", digest)
 
     assert list(map(tuple, exact_dedup.frequent_winners(digests, counters=4).collect())) == [(b"0", 897, 300)]
 

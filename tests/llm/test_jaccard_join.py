@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lapsewise.llm import queries
+from lapsewise.llm import jaccard_join, queries
 from lapsewise.llm.components import connected_components
 from lapsewise.llm.jaccard_join import JaccardJoin
 from lapsewise.llm.minhash import Similarity
@@ -71,6 +71,23 @@ def test_sliced_groups_chains_borderline_pairs_and_odd_rows_match_all_pairs(spar
     )
 
 
+def test_a_crowd_of_near_copies_is_linked_without_pairing_it_up(spark, monkeypatch):
+    crowd = [f"{corpus.prose(1, 60)} visitor-{number}" for number in range(3000)]
+    outsider = corpus.prose(1, 60) + " with ten more words that keep it outside of the core"
+    dealt, map_groups = [], jaccard_join.map_groups
+
+    def count_and_map(cells, *arguments):
+        dealt.append(cells.count())
+        return map_groups(cells, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", count_and_map)
+
+    classes = JaccardJoin(corpus.numbered(spark, [*crowd, outsider]), slice_texts=16).classes()
+
+    assert Counter(row[1:] for row in classes.collect()) == {(0, 3001, 3000): 3001}
+    assert dealt[0] < 40 * len(crowd) and dealt[1] < 2 * len(crowd)
+
+
 @pytest.mark.parametrize("texts", [[], [corpus.prose(1), corpus.prose(2)]], ids=["empty", "unrelated"])
 def test_without_candidates_each_document_is_alone(spark, texts):
     classes = JaccardJoin(corpus.numbered(spark, texts)).classes()

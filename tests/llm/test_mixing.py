@@ -31,9 +31,8 @@ def test_counts_invert_the_poisson_distribution_at_small_and_huge_rates(document
 
     mixed = mix_sources(documents, {"web": 1, "books": 2, None: 2, "absent": 9}, copy_column="copy").collect()
 
-    assert sorted((row.doc_id, row.copy) for row in mixed) == [
-        (doc_id, copy) for doc_id, source, draw in draws.collect() for copy in range(poisson_quantile(rates[source], draw))
-    ]
+    counts = {doc_id: poisson_quantile(rates[source], draw) for doc_id, source, draw in draws.collect()}
+    assert sorted((row.doc_id, row.copy) for row in mixed) == [(i, copy) for i in counts for copy in range(counts[i])]
     assert Counter(row.source for row in mixed) == pytest.approx({"web": 1000, "books": 2000, None: 2000}, rel=0.1)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from lapsewise.llm import quality, queries
 from lapsewise.llm.quality_signals import measure
-from lapsewise.sources.storage import materialize
+from lapsewise.sources.storage import materialize, small_table
 from tests.llm import corpus
 
 
@@ -21,7 +21,8 @@ def test_the_job_predicts_held_out_labels(spark, medium_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_the_prior_and_the_bad_class_are_found_without_bad_examples(spark):
@@ -53,7 +54,8 @@ def test_signals_of_a_hand_worked_text():
 @pytest.mark.parametrize("labels", [[(7, 1), (7, 1), (5, None), (None, 1), (99, 1)], []], ids=["odd", "none"])
 def test_odd_rows_each_get_a_score(spark, tmp_path, labels):
     documents = corpus.with_clashing_columns(corpus.table(spark, corpus.odd_rows()))
-    folder = corpus.write_folder(tmp_path, documents=documents, labels=spark.createDataFrame(labels, "doc_id long, quality int"))
+    labelled = small_table(spark, labels, "doc_id long, quality int")
+    folder = corpus.write_folder(tmp_path, documents=documents, labels=labelled)
 
     rows = queries.quality_scores(spark, folder).collect()
 
