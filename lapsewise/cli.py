@@ -50,19 +50,18 @@ def _add_job(commands, name: str, job: Callable) -> None:
     target.add_argument("--to-csv", metavar="PATH", help="the same as CSV")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="lapsewise", description="Churn and retention analytics on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+def _run_job(spark: SparkSession, job: Callable, arguments: argparse.Namespace) -> bool:
     """Run a job and deliver its result. Returns whether all checks passed, for a job that makes any."""
-    job = JOBS[arguments.command]
     result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _job_parameters(job)})
     if arguments.to_parquet:
         write_table(result, arguments.to_parquet)
@@ -73,10 +72,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return publishing.PASSED not in result.columns or result.where(f"NOT {publishing.PASSED}").isEmpty()
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Callable] = JOBS
+) -> int:
     """Run one command and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
     spark = spark or build_session(f"lapsewise {arguments.command}", arguments.master)
-    return 0 if _run_job(spark, arguments) else 1
+    return 0 if _run_job(spark, jobs[arguments.command], arguments) else 1
