@@ -4,11 +4,12 @@ A value is covered with words, dates, repeats, keyboard walks and brute-force sp
 logarithms of guess counts, so they add up, and dynamic programming finds the cheapest cover.
 """
 
+import heapq
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from math import comb, inf, log10
+from operator import attrgetter
 from typing import NamedTuple
 
 # Common passwords, placeholders and words that follow "password" in prose, roughly the likeliest first.
@@ -40,6 +41,9 @@ _KEYS = {
     if key != " "
 }
 
+# A longer walk is guessed as several.
+LONGEST_WALK = 16
+
 # Capitals, and the signs that people type in place of letters.
 _PLAIN_LETTERS = str.maketrans(string.ascii_uppercase + "4@31!05$7", string.ascii_lowercase + "aaeiiosst")
 
@@ -79,32 +83,38 @@ class Guesser:
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The least cost of ``value`` and the segments that reach it, in time linear in its length."""
-        ending_at = defaultdict(list)
-        for segment in self.patterns(value):
-            ending_at[segment.end].append(segment)
-
-        costs, last_segments = [-JOINT_COST], [None]
-        forced_start, forced_total = 0, inf
-        for end in range(1, len(value) + 1):
-            if costs[-1] + JOINT_COST < forced_total:
-                forced_start, forced_total = end - 1, costs[-1] + JOINT_COST
+        # The cheapest cover of each prefix, and its last segment: a pattern, or where brute force began.
+        costs = [-JOINT_COST] + [inf] * len(value)
+        endings: list[Segment | int] = [0] * len(costs)
+        patterns = self.patterns(value)
+        pattern, forced_start, forced_total = next(patterns, None), 0, inf
+        for at in range(len(value)):
+            opening = costs[at] + JOINT_COST
+            while pattern and pattern.start == at:
+                if opening + pattern.cost < costs[pattern.end]:
+                    costs[pattern.end], endings[pattern.end] = opening + pattern.cost, pattern
+                pattern = next(patterns, None)
+            if opening < forced_total:
+                forced_start, forced_total = at, opening
             forced_total += BRUTE_FORCE_COST
-            forced = Segment("brute_force", forced_start, end, (end - forced_start) * BRUTE_FORCE_COST)
-            best = min([*ending_at.pop(end, ()), forced], key=lambda option: costs[option.start] + option.cost)
-            costs.append(costs[best.start] + JOINT_COST + best.cost)
-            last_segments.append(best)
+            if forced_total < costs[at + 1]:
+                costs[at + 1], endings[at + 1] = forced_total, forced_start
 
         segments, end = [], len(value)
         while end:
-            segments.append(last_segments[end])
-            end = segments[-1].start
+            last = endings[end]
+            if not isinstance(last, Segment):
+                last = Segment("brute_force", last, end, (end - last) * BRUTE_FORCE_COST)
+            segments.append(last)
+            end = last.start
         return max(costs[-1], 0.0), segments[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """The stretches of ``value`` that can be guessed other than by brute force."""
-        yield from self._words(value)
-        yield from _dates(value)
-        yield from _keyboard_walks(value)
+        """The stretches of ``value`` that can be guessed other than by brute force, in the order of their starts."""
+        kinds = (self._words, _dates, self._repeats, _keyboard_walks)
+        return heapq.merge(*(find(value) for find in kinds), key=attrgetter("start"))
+
+    def _repeats(self, value: str) -> Iterator[Segment]:
         for repeat in _REPEAT.finditer(value):
             unit_cost, _ = self.cheapest(repeat[1])
             yield Segment("repeat", *repeat.span(), unit_cost + log10(len(repeat[0]) / len(repeat[1])))
@@ -152,7 +162,7 @@ def _keyboard_walks(value: str) -> Iterator[Segment]:
     steps = list(map(_key_step, value, value[1:]))
     for start in range(len(steps)):
         legs = shifts = 0
-        for at in range(start, min(len(steps), start + len(_KEYS) // 2)):
+        for at in range(start, min(len(steps), start + LONGEST_WALK - 1)):
             if steps[at] is None:
                 break
             legs += at == start or steps[at] != steps[at - 1]

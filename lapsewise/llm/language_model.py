@@ -19,6 +19,7 @@ from lapsewise.llm import arrays
 from lapsewise.llm.hmm import HiddenMarkovModel, Sequences
 from lapsewise.llm.tasks import Batches, blocks, map_column, map_partitions, sum_over, whole_text
 from lapsewise.llm.text import Words, positions_in, split_words
+from lapsewise.operators.skew import heavy_keys, salted_join
 from lapsewise.sources.storage import intermediates_scope, materialize
 
 # Added to every count, and given to unknown words.
@@ -133,9 +134,10 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     partial = map_column(texts, "text", score_with_lexicon, _PARTIAL_SCORES, _TEXT_BLOCK_BYTES)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
-    # The frequent words are settled, so what remains is spread evenly over the words.
-    rare_tokens = partial.select("row", F.explode("rare_words").alias("word")).join(model.vocabulary, "word")
-    corrections = rare_tokens.groupBy("row").agg(
+    # A word outside the lexicon can still be frequent here, if it is very long or was rare in training.
+    rare_tokens = partial.select("row", F.posexplode("rare_words").alias("place", "word"))
+    counted = salted_join(rare_tokens, model.vocabulary, ["word"], heavy_keys(rare_tokens, ["word"]), ["row", "place"])
+    corrections = counted.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_log")
     )
     counts_log = F.col("counts_log") + F.coalesce("rare_log", F.lit(0.0))
