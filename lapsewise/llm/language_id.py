@@ -23,6 +23,9 @@ from lapsewise.sources.storage import small_table
 
 UNDETERMINED = "und"
 
+# A text is rejected unless its best language has come this share of the way from mere chance to certainty.
+MARGIN = 1 / 3
+
 LONGEST_SUBWORD = 4
 BUCKET_BITS = 17
 # Bucket 0 stands for "no subword here", and its embedding stays zero.
@@ -64,21 +67,21 @@ class LanguageIdentifier:
         return np.where(subwords > 0, likeliest, UNDETERMINED), np.where(subwords > 0, probabilities.max(axis=1), 0.0)
 
 
-def identify_languages(documents: DataFrame, model: LanguageIdentifier, least_score: float = 0.6) -> DataFrame:
-    """``doc_id``, ``lang_pred``, its probability ``score``, and ``rejected`` if that is below ``least_score``.
+def identify_languages(documents: DataFrame, model: LanguageIdentifier, margin: float = MARGIN) -> DataFrame:
+    """``doc_id``, ``lang_pred``, its calibrated probability ``score``, and ``rejected`` (see :data:`MARGIN`).
 
     Only the text enters a prediction, whole at any length. A null or empty text, or one without a letter, is
     ``und`` with score 0, as is every text if the model knows no language. Ties go to the first language in
     alphabetical order. Repeated rows and null ids get a row each, an empty table gives none, and other columns
     are ignored.
     """
-    predicted = documents.select("doc_id", _prediction(documents, model, least_score).alias("prediction"))
+    predicted = documents.select("doc_id", _prediction(documents, model, margin).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageIdentifier, least_score: float = 0.6) -> DataFrame:
+def drop_unidentified(documents: DataFrame, model: LanguageIdentifier, margin: float = MARGIN) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, with all their columns."""
-    return documents.where(~_prediction(documents, model, least_score)["rejected"])
+    return documents.where(~_prediction(documents, model, margin)["rejected"])
 
 
 def train_language_identifier(
@@ -139,7 +142,9 @@ def subword_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield buckets, np.clip(offsets - start, 0, size)
 
 
-def _prediction(documents: DataFrame, model: LanguageIdentifier, least_score: float) -> Column:
+def _prediction(documents: DataFrame, model: LanguageIdentifier, margin: float) -> Column:
+    least_score = 1 - (1 - margin) * (1 - 1 / max(len(model.languages), 1))
+
     def predict(texts: pa.Array) -> pa.Array:
         parts = [model.predict(block["text"]) for block in blocks([pa.record_batch({"text": texts})], "text")]
         languages, scores = map(np.concatenate, zip(*parts))

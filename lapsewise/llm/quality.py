@@ -24,6 +24,9 @@ from lapsewise.sources.storage import intermediates_scope, materialize
 
 log = logging.getLogger(__name__)
 
+# A normal prior on the weights adds this, over the number of examples, to the ridge: firm on few, fading on many.
+WEIGHT_PRECISION = 0.5
+
 _TERMS = 1 + 2 * len(SIGNALS)
 _SCORE_BINS = 2048
 
@@ -99,7 +102,7 @@ def fit_quality_model(
             return model
         model = _discriminant(examples, model, shrinkage=ridge + _TERMS / counts.min())
         model = _with_prior(examples, model, prior)
-        return _minimise_risk(examples, model, ridge, tolerance, most_passes)
+        return _minimise_risk(examples, model, ridge + WEIGHT_PRECISION / counts.min(), tolerance, most_passes)
 
 
 def best_bin(histograms: np.ndarray, counts: np.ndarray) -> tuple[int, float]:
