@@ -31,6 +31,7 @@ _TEXT_BLOCK_BYTES = 6 << 20
 _CHUNKS = "chunks array<struct<before: string, body: string, after: string>>"
 _MATRICES = "matrix binary, overhangs array<int>"
 _IDS = "token_ids array<int>"
+_SPELLED = f"{_IDS}, text binary"
 
 _prepare = lru_cache(maxsize=2)(PieceModel)
 
@@ -49,6 +50,7 @@ def encode(
     carry: Sequence[Column | str] = ("doc_id",),
     giant_bytes: int = 1 << 15,
     chunk_chars: int = 1 << 12,
+    and_decode: bool = False,
 ) -> DataFrame:
     """The ``carry`` columns and the ``token_ids`` of ``text``, for each row of ``documents``.
 
@@ -56,15 +58,21 @@ def encode(
     they are one of the best. Texts of over ``giant_bytes`` are cut into chunks of ``chunk_chars``, which changes
     only where the work is done. Null and empty texts have no tokens. Repeated rows and null ids get a row each,
     an empty table gives none, and columns that are not carried are ignored.
+
+    ``and_decode`` gives what :func:`decode` would make of the result, but needs no second Python worker in a task.
     """
     if chunk_chars < 2 * model.longest:
         raise ValueError(f"A chunk must hold two of the longest pieces, {2 * model.longest} characters")
     with_model = _sharing(documents.sparkSession, model)
     texts = documents.select(F.struct(*carry).alias("carried"), whole_text())
     is_giant = F.octet_length("text") > giant_bytes
-    ordinary = map_column(texts.where(~is_giant), "text", with_model(_encode_whole), _IDS, _TEXT_BLOCK_BYTES)
-    encoded = ordinary.unionByName(_encode_in_chunks(texts.where(is_giant), with_model, chunk_chars))
-    return encoded.select(F.col("carried").withField("token_ids", F.col("token_ids")).alias("row")).select("row.*")
+    giants = _encode_in_chunks(texts.where(is_giant), with_model, chunk_chars)
+    compute, schema = (_encode_and_spell, _SPELLED) if and_decode else (_encode_whole, _IDS)
+    ordinary = map_column(texts.where(~is_giant), "text", with_model(compute), schema, _TEXT_BLOCK_BYTES)
+    row = F.col("carried").withField("token_ids", F.col("token_ids"))
+    if and_decode:
+        ordinary, giants, row = _with_text(ordinary, model), decode(giants, model), row.withField("text", F.col("text"))
+    return ordinary.unionByName(giants).select(row.alias("row")).select("row.*")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -75,7 +83,12 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     that are not UTF-8 as U+FFFD.
     """
     typed = encoded.drop("text").withColumn("token_ids", F.col("token_ids").try_cast("array<int>"))
-    spelled = map_column(typed, "token_ids", partial(_spell, model.surfaces, model.unknown), f"{_IDS}, text binary")
+    spelled = map_column(typed, "token_ids", partial(_spell, model.surfaces, model.unknown), _SPELLED)
+    return _with_text(spelled, model)
+
+
+def _with_text(spelled: DataFrame, model: PieceModel) -> DataFrame:
+    """Turn the spelled bytes into text, without the space that encoding put in front."""
     added_space = F.lit(model.adds_space) & F.expr("substring(text, 1, 1) = X'20'")
     text = F.when(added_space, F.expr("substring(text, 2)")).otherwise(F.col("text"))
     return spelled.withColumn("text", F.make_valid_utf8(text.cast("string")))
@@ -108,6 +121,10 @@ def _encode_whole(model: PieceModel, texts: pa.Array) -> list:
     return _trace(model, pa.array(map(model.processor.normalize, texts.to_pylist()), pa.string()))
 
 
+def _encode_and_spell(model: PieceModel, texts: pa.Array) -> list:
+    return _spell(model.surfaces, model.unknown, *_encode_whole(model, texts))
+
+
 def _trace(model: PieceModel, normalised: pa.Array) -> list:
     return [segment(model, normalised)]
 

@@ -11,7 +11,7 @@ from lapsewise.llm.license_scan import scan_licenses
 from lapsewise.llm.license_templates import NAMES, NOTICES
 from lapsewise.llm.mixing import mix_sources
 from lapsewise.llm.neighbours import nearest_neighbours
-from lapsewise.llm.pieces import decode, encode, load_piece_model
+from lapsewise.llm.pieces import encode, load_piece_model
 from lapsewise.llm.quality import fit_quality_model, score_quality, text_signals
 from lapsewise.llm.secret_scan import CREDENTIAL, FORMATS, scan_secrets
 from lapsewise.llm.tasks import whole_text
@@ -102,8 +102,8 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = No
 def checked_tokens(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids``, and in ``round_trip`` whether decoding gives the text back."""
     model = load_piece_model(documents.sparkSession, model_path)
-    encoded = encode(documents, model, carry=["doc_id", F.xxhash64(whole_text()).alias("text_hash")])
-    return decode(encoded, model).selectExpr(
+    carry = ["doc_id", F.xxhash64(whole_text()).alias("text_hash")]
+    return encode(documents, model, carry, and_decode=True).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "xxhash64(text) = text_hash AS round_trip"
     )
 

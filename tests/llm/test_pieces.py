@@ -91,15 +91,17 @@ def test_odd_rows_make_the_round_trip(spark, model):
     documents = corpus.with_clashing_columns(corpus.table(spark, rows))
 
     decoded = pieces.decode(pieces.encode(documents, model, carry=["doc_id", "token_ids"]), model)
+    in_one_pass = pieces.encode(documents, model, and_decode=True)
 
     expected = [(doc_id, model.processor.encode(text or ""), text or "") for doc_id, text, *_ in rows]
-    assert corpus.in_order(decoded.collect()) == corpus.in_order(expected)
+    assert corpus.in_order(decoded.collect()) == corpus.in_order(in_one_pass.collect()) == corpus.in_order(expected)
     assert queries.checked_tokens(documents.limit(0)).isEmpty()
 
 
 def test_damaged_ids_decode_without_failing(spark, model):
     half_a_character, unknown = int(model.byte_ids[0xC3]), model.processor.decode([model.unknown])
-    encoded = small_table(spark, enumerate([None, [half_a_character], [None, -5, 10**6]]), "n int, token_ids array<int>")
+    damaged = [None, [half_a_character], [None, -5, 10**6]]
+    encoded = small_table(spark, enumerate(damaged), "n int, token_ids array<int>")
 
     assert [row.text for row in sorted(pieces.decode(encoded, model).collect())] == ["", "�", (unknown * 3)[1:]]
 
