@@ -25,8 +25,8 @@ from lapsewise.sources.storage import child, materialize, read_file
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-# The larger a block, the more of its words repeat and are solved only once.
-_TEXT_BLOCK_BYTES = 6 << 20
+# The larger a block, the more of its words repeat and are solved only once. It takes 25 times its size.
+_TEXT_BLOCK_BYTES = 3 << 20
 
 _CHUNKS = "chunks array<struct<before: string, body: string, after: string>>"
 _MATRICES = "matrix binary, overhangs array<int>"
