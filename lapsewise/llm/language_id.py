@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm import arrays
-from lapsewise.llm.tasks import blocks, map_column, ship_library, uniform, whole_text
+from lapsewise.llm.tasks import blocks, map_column, prepare_session, uniform, whole_text
 from lapsewise.llm.text import code_points
 from lapsewise.sources.storage import small_table
 
@@ -151,7 +151,7 @@ def _prediction(documents: DataFrame, model: LanguageIdentifier, margin: float)
         columns = [pa.array(languages, pa.string()), scores, (scores < least_score) | (scores == 0)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
-    ship_library(documents.sparkSession)
+    prepare_session(documents.sparkSession)
     return F.arrow_udf(predict, _PREDICTION)(whole_text())
 
 

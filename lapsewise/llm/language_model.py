@@ -8,6 +8,7 @@ the vocabulary is complete and stays a distributed table.
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,10 @@ END = 1 << CLASS_BITS
 # Longer words are left to the join, so the lexicon is bounded in bytes as well as in words.
 LONGEST_LEXICON_WORD = 48
 
-# Building the lexicon's hash table, and each step of a recursion, should be shared by many tokens.
+# The lexicon's hash table, each step of a recursion and each partial count should serve many tokens.
 _TEXT_BLOCK_BYTES = 4 << 20
 _SYMBOL_BLOCK_BYTES = 3 << 20
+_BLOCKS_COUNTED_AT_ONCE = 64
 
 _PARTIAL_SCORES = "n_tokens long, n_known long, counts_log double, model_log double, rare_words array<string>"
 
@@ -154,9 +156,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in batches:
-        words = pa.chunked_array([split_words(block["text"]).values for block in blocks([batch], "text")], pa.string())
-        yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
+    split = (split_words(block["text"]).values for block in blocks(batches, "text"))
+    while words := list(islice(split, _BLOCKS_COUNTED_AT_ONCE)):
+        yield pa.record_batch(pc.value_counts(pa.chunked_array(words)).flatten(), ["word", "count"])
 
 
 def _lexicon(vocabulary: DataFrame, size: int, own_emissions: int) -> Lexicon:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm import arrays
-from lapsewise.llm.tasks import ship_library
+from lapsewise.llm.tasks import prepare_session
 from lapsewise.session import shuffle_partitions
 
 # Collision counters are updated in slabs of this many, which stay in the processor's cache.
@@ -83,7 +83,7 @@ def nearest_neighbours(
             return _FOUND.empty_table()
         return ProjectionIndex(Vectors.of(shard), hashing).search(Vectors.of(asked), k)
 
-    ship_library(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
     indexed = dealt(vectors, "shard", shards, "query_block", query_blocks)
     asking = dealt(queries, "query_block", query_blocks, "shard", shards)
     found = indexed.cogroup(asking).applyInArrow(search_cell, "query_id long, vec_id long, score double")

@@ -22,13 +22,24 @@ from lapsewise.sources.storage import share_file
 # The working arrays of a block this size stay in the processor's cache.
 BLOCK_BYTES = 1 << 19
 
+# A batch is held several times over, outside the JVM's heap, on its way to Python.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 _shipping = threading.Lock()
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for Python tasks: send them this package, and bound Arrow batches unless the user has."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, once for each application."""
     package = Path(__file__).resolve().parents[1]
     with _shipping:
@@ -54,9 +65,18 @@ def uniform(*seeds: Column | str) -> Column:
 
 
 def map_partitions(frame: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a task that uses this package."""
-    ship_library(frame.sparkSession)
-    return frame.mapInArrow(task, schema)
+    """``mapInArrow`` for a task that uses this package.
+
+    Workers live on between tasks. So Arrow shares NumPy's allocator, which returns free memory after each task.
+    """
+
+    def frugal_task(batches: Batches) -> Batches:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from task(batches)
+        pa.system_memory_pool().release_unused()
+
+    prepare_session(frame.sparkSession)
+    return frame.mapInArrow(frugal_task, schema)
 
 
 def blocks(batches: Batches, column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
