@@ -4,7 +4,7 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, PVLDB 2012):
 
 1. Documents with the same shingles become one node.
 2. Nodes that agree in a band of their MinHash signatures share a bucket and are candidates.
-3. Candidates compare signatures step by step, and most are pruned before any text has moved.
+3. Candidates compare signatures step by step, and most are pruned.
 4. The texts of the others are brought together and compared exactly.
 
 Pairs exist only inside tasks. Each node has a home, a slice of its largest bucket, which near copies mostly
@@ -96,7 +96,8 @@ class JaccardJoin:
     @cached_property
     def _nodes(self) -> DataFrame:
         """For each distinct set of shingles, its first document and the number of ``copies``."""
-        first = F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, locator, shingles, signature))")
+        weight = f"1 + shingles div {SHINGLES_PER_WEIGHT} AS weight"
+        first = F.expr(f"min(struct(doc_id IS NULL AS nameless, doc_id, locator, {weight}, signature))")
         nodes = self._sketches.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
         return materialize(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"))
 
@@ -106,31 +107,38 @@ class JaccardJoin:
         size = self.similarity.band_width * VALUE_TYPE.itemsize
         starts = range(1, self.similarity.hashes * VALUE_TYPE.itemsize - size + 2, size)
         keys = ", ".join(f"xxhash64({start}, substring(signature, {start}, {size}))" for start in starts)
-        weight = f"1 + shingles div {SHINGLES_PER_WEIGHT} AS weight"
-        return self._nodes.selectExpr("node", weight, f"explode(array({keys})) AS bucket")
+        return self._nodes.selectExpr("node", "weight", f"explode(array({keys})) AS bucket")
 
     @cached_property
     def _shared_buckets(self) -> DataFrame:
-        sizes = self._bands.groupBy("bucket").agg(*named(members="count(*)", load="sum(weight)"))
-        return materialize(sizes.where("members > 1"))
+        sizes = named(members="count(*)", slices=f"ceil(sum(weight) / {self.slice_texts})")
+        return materialize(self._bands.groupBy("bucket").agg(*sizes).where("members > 1"))
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """The nodes that share ``buckets`` with others, each with its ``home``."""
+        entries = self._join_by_bucket(self._bands, self._shared_buckets)
+        placed = entries.groupBy("node").agg(*named(buckets="collect_list(struct(members, bucket, slices))"))
+        home = "xxhash64(array_max(buckets).bucket, pmod(xxhash64(node), array_max(buckets).slices)) AS home"
+        return materialize(placed.join(self._nodes, "node").selectExpr("*", home))
 
     @cached_property
-    def _entries(self) -> DataFrame:
-        """A row for each node in each bucket that it shares with others."""
-        return materialize(self._join_by_bucket(self._bands, self._shared_buckets))
+    def _candidate_texts(self) -> DataFrame:
+        wanted = broadcast_if_short(self._candidates.select("locator", "node"))
+        return materialize(self._texts.join(wanted, "locator").select("node", "text").dropDuplicates(["node"]))
 
     def _cores(self) -> DataFrame:
         """The nodes of crowded buckets that lie in the ``core`` of the most central node that they meet."""
-        crowded = self._entries.where(F.col("load") > self.slice_texts).select("node", "bucket", "members")
+        centrality = "aggregate(buckets.members, 0L, (total, members) -> total + members) AS centrality"
+        crowded = _entries(self._candidates, "node", "copies", centrality, crowded=True)
         if crowded.isEmpty():
             return self._no_cores()
-        rated = crowded.selectExpr("*", "sum(members) OVER (PARTITION BY node) AS centrality")
-        centres = materialize(rated.groupBy("bucket").agg(*named(centre="max(struct(centrality, node))")))
-        nearest = self._join_by_bucket(crowded, centres).groupBy("node").agg(*named(core="max(centre).node"))
-        hopefuls = materialize(nearest.join(self._nodes.select("node", "locator", "copies"), "node"))
+        centres = materialize(crowded.groupBy("bucket").agg(*named(centre="max(struct(centrality, node))")))
+        met = self._join_by_bucket(crowded, centres).groupBy("node", "copies")
+        hopefuls = materialize(met.agg(*named(core="max(centre).node")))
 
-        texts = materialize(self._with_texts(hopefuls))
-        central = texts.selectExpr("node AS core", "text AS centre")
+        texts = hopefuls.join(self._candidate_texts, "node")
+        central = self._candidate_texts.selectExpr("node AS core", "text AS centre")
         paired = salted_join(texts, central, ["core"], heavy_keys(hopefuls, ["core"]), ["node"])
         pairs = paired.selectExpr("node", "core", "copies", "struct(text, centre) AS pair")
         compared = map_column(pairs, "pair", partial(_jaccard_of_pairs, self.similarity), "jaccard double")
@@ -139,33 +147,35 @@ class JaccardJoin:
     def _no_cores(self) -> DataFrame:
         return self._nodes.selectExpr("node", "node AS core", "copies").limit(0)
 
-    def _candidates(self, cores: DataFrame) -> DataFrame:
-        """The nodes that share ``buckets`` with others, each with its ``core`` and ``home``.
+    def _bucket_cells(self, candidates: DataFrame) -> DataFrame:
+        """Deal the candidates to the cells of their buckets.
 
-        A bucket has ``parts`` slices. Those from ``outer_parts`` on hold its largest core and need not meet.
+        The slices of a bucket from ``outer_slices`` on hold its largest core, and need not meet each other.
         """
-        # A node outside all cores gets a negative number, which no other node has.
-        entries = self._entries.join(cores, "node", "left").selectExpr(
-            "node", "bucket", "weight", "members", "coalesce(core, ~node) AS core"
-        )
-        by_core = entries.groupBy("bucket", *named(core="greatest(core, -1)")).agg(*named(load="sum(weight)"))
+        columns = ("node", "core", "home", "signature", "weight")
+        crowded, roomy = (_entries(candidates, *columns, crowded=kind) for kind in (True, False))
+        by_core = crowded.groupBy("bucket", *named(core="greatest(core, -1)"))
         inner_load = "max(if(core >= 0, load, 0))"
         layout = named(
             inner_core="max_by(core, load) FILTER (WHERE core >= 0)",
-            inner_parts=f"ceil({inner_load} / {self.slice_texts})",
-            outer_parts=f"ceil((sum(load) - {inner_load}) / {self.slice_texts})",
+            inner_slices=f"ceil({inner_load} / {self.slice_texts})",
+            outer_slices=f"ceil((sum(load) - {inner_load}) / {self.slice_texts})",
         )
-        laid_out = self._join_by_bucket(entries, materialize(by_core.groupBy("bucket").agg(*layout)))
+        layouts = materialize(by_core.agg(*named(load="sum(weight)")).groupBy("bucket").agg(*layout))
+        laid_out = self._join_by_bucket(crowded, layouts.where("outer_slices > 0"))
         draw = "xxhash64(node, bucket)"
-        side = f"if(core = inner_core, outer_parts + pmod({draw}, inner_parts), pmod({draw}, outer_parts))"
-        place = f"struct(members, bucket, {side} AS side, outer_parts, outer_parts + inner_parts AS parts)"
-        placed = laid_out.groupBy("node").agg(*named(core="min(core)", buckets=f"collect_list({place})"))
-        return materialize(placed.join(self._nodes, "node").withColumn("home", F.xxhash64(F.array_max("buckets"))))
-
-    def _survivors(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that pruning leaves any partner, with the ``partner_homes``."""
-        entries = candidates.selectExpr("node", "core", "home", "signature", "inline(buckets)").where("outer_parts > 0")
-        cells = _in_cells(entries, "sequence(0, if(side < outer_parts, parts, outer_parts) - 1)", "bucket", "home")
+        side = f"if(core = inner_core, outer_slices + pmod({draw}, inner_slices), pmod({draw}, outer_slices)) AS side"
+        other_sides = "sequence(0, outer_slices + if(side < outer_slices, inner_slices, 0) - 1)"
+        sliced = _in_cells(laid_out.selectExpr("*", side), other_sides, "bucket", "home")
+        whole = roomy.selectExpr("*", "0L AS low", "0L AS high", "0L AS side")
+        return sliced.union(whole.select(*sliced.columns))
+
+    def _survivors(self, cores: DataFrame) -> DataFrame:
+        """The candidates that pruning leaves any partner, with their ``core`` and the ``partner_homes``."""
+        in_cores = self._candidates.join(broadcast_if_short(cores.select("node", "core")), "node", "left")
+        # A node outside all cores gets a negative number, which no other node has.
+        candidates = in_cores.withColumn("core", F.expr("coalesce(core, ~node)"))
+        cells = self._bucket_cells(candidates)
         prune, schema = partial(partner_homes, self.similarity), "node long, homes array<long>"
         found = map_groups(cells, ["bucket", "low", "high"], "side", prune, schema, "signature")
         homes = found.groupBy("node").agg(*named(partner_homes="array_distinct(flatten(collect_set(homes)))"))
@@ -173,7 +183,7 @@ class JaccardJoin:
 
     def _verify(self, cores: DataFrame, report: Callable[..., Sequence], schema: str) -> DataFrame:
         """What ``report`` makes of the links that do not lie within one of the ``cores``."""
-        members = self._with_texts(self._survivors(self._candidates(cores))).withColumnRenamed("home", "side")
+        members = self._survivors(cores).join(self._candidate_texts, "node").withColumnRenamed("home", "side")
         cells = _in_cells(members, "partner_homes", "doc_id", "copies", "text")
         return map_groups(cells, ["low", "high"], "side", partial(report, self.similarity), schema, "text")
 
@@ -203,10 +213,11 @@ class JaccardJoin:
         heavy = heavy_keys(self._shared_buckets, ["bucket"], "members")
         return lookup_join(entries, buckets, "bucket", ["node"], heavy)
 
-    def _with_texts(self, nodes: DataFrame) -> DataFrame:
-        """Stored nodes, each with its ``text``."""
-        wanted = broadcast_if_short(nodes.select("locator", "node"))
-        return nodes.join(self._texts.join(wanted, "locator").select("node", "text").dropDuplicates(["node"]), "node")
+
+def _entries(candidates: DataFrame, *columns: str, crowded: bool) -> DataFrame:
+    """A row for each ``bucket`` of each candidate that has several slices, or for each that has only one."""
+    chosen = f"filter(buckets, entry -> (entry.slices > 1) = {crowded}).bucket"
+    return candidates.selectExpr(*columns, f"explode({chosen}) AS bucket")
 
 
 def _in_cells(rows: DataFrame, other_sides: str, *carried: str) -> DataFrame:
