@@ -17,6 +17,7 @@ JOBS = (
     queries.piece_tokens,
     queries.embedding_neighbours,
 )
+COMMANDS = {job.__name__: job for job in JOBS}
 
 if __name__ == "__main__":
-    sys.exit(main(jobs={job.__name__: job for job in JOBS}))
+    sys.exit(main(jobs=COMMANDS))

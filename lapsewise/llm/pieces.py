@@ -109,7 +109,8 @@ def _encode_in_chunks(texts: DataFrame, with_model: Callable, chunk_chars: int)
     matrices = map_column(chunks, "chunk", with_model(_transfer), _MATRICES)
     cuts = map_groups(matrices, ["giant"], "number", _scan, "giant long, number int, skip int, extend int", "matrix")
     own_part = "substring(concat(chunk.body, left(chunk.after, extend)), skip + 1) AS text"
-    parts = chunks.join(cuts, ["giant", "number"]).selectExpr("giant", "number", own_part)
+    # Hashing the few numbers of each chunk spares sorting, or broadcasting, the text.
+    parts = chunks.join(cuts.hint("shuffle_hash"), ["giant", "number"]).selectExpr("giant", "number", own_part)
     traced = map_column(parts, "text", with_model(_trace), _IDS, _TEXT_BLOCK_BYTES)
 
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "token_ids")))["token_ids"])
