@@ -29,7 +29,7 @@ def backfill_risk_snapshots(
     """
     lines = read_lines(spark, data_dir)
     table = DatedTable(spark, child(output_folder(spark, out_dir, "backfill"), "risk_snapshots"), "snapshot_date")
-    versions, no_rows = history.snapshot_versions(lines), history.risk_snapshots(lines, []).limit(0)
+    versions = history.snapshot_versions(lines)
     if redo_date and redo_date not in versions:
         raise ValueError(f"{redo_date} is neither a month end of the order history nor its last day")
 
@@ -41,9 +41,9 @@ def backfill_risk_snapshots(
             table.mark(day, versions[day])
     if not redo_date:
         for day in table.outdated(dict.fromkeys(table.stored_dates() - versions.keys(), _RETIRED)):
-            table.replace(no_rows, [day])
+            table.replace(history.risk_snapshots(lines.limit(0), [day]), [day])
             table.mark(day, _RETIRED)
-    return table.read(versions).select(*history.SNAPSHOT_COLUMNS) if versions else no_rows
+    return table.read(versions).select(*history.SNAPSHOT_COLUMNS) if versions else history.risk_snapshots(lines, [])
 
 
 def risk_band_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
