@@ -2,8 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
 from functools import partial, reduce
 from typing import NamedTuple
@@ -26,6 +26,7 @@ from lapsewise.sources.storage import (
     list_names,
     materialize,
     move,
+    write_table,
 )
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,10 @@ class Export(NamedTuple):
         """What the report's files hold."""
         return read_export(spark, self.path, self.schema)
 
+    def read_first_files(self, spark: SparkSession) -> DataFrame:
+        """What the first ten files of a report's folder hold. A sorted report begins with these rows."""
+        return read_export(spark, child(self.path, "part-0000?-*"), self.schema)
+
 
 def register_views(lines: DataFrame) -> list[str]:
     """Create or replace the nine views in the session and return their names. No data is read yet."""
@@ -109,7 +114,9 @@ def inspect_views(spark: SparkSession) -> None:
 
 
 def log_table(title: str, table: DataFrame, max_rows: int = 100) -> None:
-    """Show the first rows of a summary in the log."""
+    """Show the first rows of a summary in the log. They are not computed for a log that would drop them."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     rows = [table.columns, *([str(value) for value in row] for row in table.take(max_rows))]
     widths = [max(map(len, column)) for column in zip(*rows)]
     text = "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in rows)
@@ -127,58 +134,86 @@ def export_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
     """
     require_columns(lines, LINE_COLUMNS, "The order table")
     spark = lines.sparkSession
-    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = child(out_dir, f"_staging-{run}")
-    with intermediates_scope(), ExitStack() as cleanup:
-        cleanup.callback(claim_folder(spark, staging))
+    with intermediates_scope(), _staging_area(spark, out_dir) as (staging, archive):
         if not lines.inputFiles():
             lines = materialize(lines.select(*LINE_COLUMNS))
         by_customer, by_month = in_parallel(
             spark, lambda: _export_customer_reports(lines, staging), lambda: _export_month_reports(lines, staging)
         )
-        exports = _publish(spark, by_customer | by_month, out_dir, child(out_dir, ARCHIVE, run))
+        exports = _publish(spark, by_customer | by_month, out_dir, archive)
     for export in exports.values():
         log.info("Wrote %d rows to %s", export.row_count, export.path)
     log_table("Key figures", exports[KPI_REPORT].read(spark))
+    log_table("First to contact", ranking.first_priorities(exports[DETAIL_REPORT].read_first_files(spark)))
     return exports
 
 
-def _publish(spark: SparkSession, staged: Mapping[str, Export], out_dir: str, archive: str) -> dict[str, Export]:
-    """Swap the staged reports in by renaming alone. If one rename fails, those before it are undone."""
-    published = {}
+class TablePublisher:
+    """Replaces a set of Parquet tables in ``out_dir`` time and again, and only once all of them are written.
+
+    Tables that an earlier run left there move to :data:`ARCHIVE`. Those that this publisher wrote itself are dropped
+    when it replaces them, so a long-running stream piles nothing up.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out_dir = spark, out_dir
+        self._own_tables: set[str] = set()
+
+    def publish(self, **tables: DataFrame) -> None:
+        """Put each table in the folder of its name."""
+        with _staging_area(self.spark, self.out_dir) as (staging, archive):
+            staged = {name: child(staging, name) for name in tables}
+            in_parallel(self.spark, *(partial(write_table, table, staged[name]) for name, table in tables.items()))
+            if self._own_tables.issuperset(tables):
+                archive = child(staging, ARCHIVE)
+            _swap_in(self.spark, staged, self.out_dir, archive)
+        self._own_tables.update(tables)
+
+
+@contextmanager
+def _staging_area(spark: SparkSession, out_dir: str) -> Iterator[tuple[str, str]]:
+    """A new folder that lasts as long as the block, and the archive path for what its content replaces."""
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = child(out_dir, f"_staging-{run}")
+    with ExitStack() as cleanup:
+        cleanup.callback(claim_folder(spark, staging))
+        yield staging, child(out_dir, ARCHIVE, run)
+
+
+def _swap_in(spark: SparkSession, staged: Mapping[str, str], out_dir: str, archive: str) -> None:
+    """Give each staged path its name in ``out_dir`` by renaming alone. If one rename fails, the others are undone."""
     with ExitStack() as undo:
-        for name, export in staged.items():
-            source, final_name = export.path, name
-            if name != DETAIL_REPORT:
-                [part] = (part for part in list_names(spark, source) if part.endswith(".csv"))
-                source, final_name = child(source, part), f"{name}.csv"
-            target = child(out_dir, final_name)
-            earlier = [(target, child(archive, final_name))] if exists(spark, target) else []
+        for name, source in staged.items():
+            target = child(out_dir, name)
+            earlier = [(target, child(archive, name))] if exists(spark, target) else []
             for old_path, new_path in (*earlier, (source, target)):
                 move(spark, old_path, new_path)
                 undo.callback(move, spark, new_path, old_path)
-            published[name] = export._replace(path=target)
         undo.pop_all()
+
+
+def _publish(spark: SparkSession, staged: Mapping[str, Export], out_dir: str, archive: str) -> dict[str, Export]:
+    sources, published = {}, {}
+    for name, export in staged.items():
+        source, final_name = export.path, name
+        if name != DETAIL_REPORT:
+            [part] = (part for part in list_names(spark, source) if part.endswith(".csv"))
+            source, final_name = child(source, part), f"{name}.csv"
+        sources[final_name] = source
+        published[name] = export._replace(path=child(out_dir, final_name))
+    _swap_in(spark, sources, out_dir, archive)
     return published
 
 
 def _export_customer_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:
     detail = materialize(risk.customer_detail(lines))
-    summary_reports = {
+    reports = {
+        DETAIL_REPORT: ranking.ranked_detail(detail).orderBy(*ranking.priority_order()),
         SEGMENT_REPORT: summaries.segment_summary(detail),
         ACTION_REPORT: summaries.action_summary(detail),
         KPI_REPORT: summaries.kpi_summary(detail),
     }
-    spark = lines.sparkSession
-    ranked, summary_exports = in_parallel(
-        spark, lambda: ranking.ranked_detail(detail), lambda: _export_all(spark, summary_reports, out_dir)
-    )
-    detail_export, _ = in_parallel(
-        spark,
-        lambda: _export_all(spark, {DETAIL_REPORT: ranked.orderBy(*ranking.priority_order())}, out_dir),
-        lambda: log_table("First to contact", ranking.first_priorities(ranked)),
-    )
-    return detail_export | summary_exports
+    return _export_all(lines.sparkSession, reports, out_dir)
 
 
 def _export_month_reports(lines: DataFrame, out_dir: str) -> dict[str, Export]:

@@ -178,3 +178,18 @@ def test_a_failed_export_leaves_the_earlier_reports_and_nothing_else(
         publish.export_reports(spark, empty_dir, str(reports_dir))
 
     assert state() == before
+
+
+def test_tables_are_replaced_together_and_only_an_earlier_runs_are_archived(spark, tmp_path):
+    def sizes(folder) -> list[int]:
+        return [spark.read.parquet(str(folder / name)).count() for name in ("cards", "segments")]
+
+    publishing.TablePublisher(spark, str(tmp_path)).publish(cards=spark.range(1), segments=spark.range(1))
+    publisher = publishing.TablePublisher(spark, str(tmp_path))
+    for size in (2, 3):
+        publisher.publish(cards=spark.range(size), segments=spark.range(size))
+    with pytest.raises(Exception, match="disk full"):
+        publisher.publish(cards=spark.range(4), segments=spark.range(4).selectExpr("int(raise_error('disk full')) AS n"))
+
+    [archive] = (tmp_path / publishing.ARCHIVE).iterdir()
+    assert (sizes(tmp_path), sizes(archive)) == ([3, 3], [1, 1])
