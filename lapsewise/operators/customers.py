@@ -1,5 +1,6 @@
 """One row per customer: lifetime value, recent activity, buying cadence and trend."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise import policy
 from lapsewise.functions import rules
-from lapsewise.functions.amounts import AMOUNT_PARTS, AMOUNTS, amount_sum, with_amount_parts
+from lapsewise.functions.amounts import AMOUNT_PARTS, AMOUNTS, amount_from_parts, amount_sum, with_amount_parts
 from lapsewise.functions.columns import Steps, built_once, named, reversed_order, with_steps
 from lapsewise.functions.rounding import EXACT_MONEY, percent, quotient, to_cents
 
@@ -40,6 +41,13 @@ TREND_COLUMNS = (*ACTIVITY_COLUMNS, *CHANGE_COLUMNS, "behavior_trend")
 PERIOD_COUNTS = tuple(f"{unit}_{period.name}" for period in policy.PERIODS for unit in ("lines", "orders"))
 PERIOD_SUMS = tuple(f"{amount}_{period.name}" for period in policy.PERIODS for amount in AMOUNTS)
 
+# What is tallied of each line, and the aggregate that combines tallies in any number of steps.
+_TALLIES = {
+    **dict.fromkeys(("lines", "priced_lines", *AMOUNT_PARTS), "sum"),
+    "least_order_id": "min",
+    "greatest_order_id": "max",
+}
+
 
 def analysis_date(lines: DataFrame) -> DataFrame:
     """The date from which ages are measured: the latest order date, so that results never drift."""
@@ -63,12 +71,16 @@ def latest_profile(lines: DataFrame) -> DataFrame:
     The latest line has the greatest date, then the greatest order id. Among lines that still tie, the
     least texts win, nulls last, so the choice never depends on row order.
     """
+    return _profiles(lines)
+
+
+def _profiles(lines: DataFrame, **further_aggregates: str) -> DataFrame:
     newest_order = reversed_order(F.col("order_id"), lines.schema["order_id"].dataType)
     texts = (f"isnull({name}), {name}" for name in PROFILE_TIE_BREAK)
     latest = lines.withColumn("newest_order", newest_order).groupBy("customer_id").agg(
-        *named(line=f"min(struct(-unix_date(order_date), newest_order, {', '.join(texts)}))")
+        *named(line=f"min(struct(-unix_date(order_date), newest_order, {', '.join(texts)}))", **further_aggregates)
     )
-    return latest.selectExpr("customer_id", *(f"line.{name}" for name in PROFILE_COLUMNS))
+    return latest.selectExpr("customer_id", *(f"line.{name}" for name in PROFILE_COLUMNS), *further_aggregates)
 
 
 def customer_orders(lines: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ def customer_totals(lines: DataFrame, as_of: AsOf = None, counts_needed: bool =
     shuffle as one row per task. The parts are unique on the join key and partitioned by it: the joins add
     no shuffle, and Spark drops a part, scan included, when none of its columns is selected.
 
-    ``counts_needed`` changes only the plan. Say so if a count of distinct orders or days will be read: the sums
+    ``counts_needed`` changes only the plan. Say so if a count of distinct orders will be read: the sums
     then come out of the same scan. Otherwise they are a part of their own, which takes a single shuffle.
     """
     if as_of is None:
@@ -102,17 +114,14 @@ def customer_totals(lines: DataFrame, as_of: AsOf = None, counts_needed: bool =
         lines = lines.where(F.col("order_date") <= anchor)
     aggregates = _aggregates()
     tallies = _as_tallies(lines).withColumn("age", F.datediff(anchor, "order_date"))
-
-    # A row for each order, in which the age is null, and one for each day, in which the order is.
-    grains = [["customer_id", "order_id"], ["customer_id", "order_date", "age"]]
-    reduced = tallies.groupingSets(grains, "customer_id", "order_id", "order_date", "age")
-    orders_and_days = reduced.agg(*aggregates.tallies, *aggregates.periods).groupBy("customer_id")
+    orders = tallies.groupBy("customer_id", "order_id").agg(*aggregates.per_order).groupBy("customer_id")
     if counts_needed:
-        totals = orders_and_days.agg(*aggregates.sums, *aggregates.counts)
-        parts = [totals.withColumn("is_one_time", F.expr("total_orders = 1"))]
+        parts = [orders.agg(*aggregates.sums_of_orders, *aggregates.order_counts)]
     else:
-        parts = [tallies.groupBy("customer_id").agg(*aggregates.sums), orders_and_days.agg(*aggregates.counts)]
-    return reduce(lambda left, right: left.join(right, "customer_id", "left"), [*parts, latest_profile(lines)])
+        parts = [tallies.groupBy("customer_id").agg(*aggregates.sums), orders.agg(*aggregates.order_counts)]
+    # The profile's pass sorts each task's lines by customer anyway, and the calendar bounds the set of days.
+    parts.append(_profiles(lines, active_order_days="bigint(size(collect_set(order_date)))"))
+    return reduce(lambda left, right: left.join(right, "customer_id", "left"), parts)
 
 
 def day_tallies(lines: DataFrame) -> DataFrame:
@@ -127,6 +136,42 @@ def score_inputs_from_days(days: DataFrame) -> DataFrame:
     return with_score_inputs(totals).withColumn("lifetime_sales", to_cents(F.col("lifetime_sales")))
 
 
+def additive_days(lines: DataFrame) -> DataFrame:
+    """A row per customer and day, whose columns can be added and subtracted as whole orders come and go.
+
+    An order counts on the day of its earliest line. Amounts are counted as well as summed, because a sum goes back
+    to null when its last amount leaves.
+    """
+    sums = {"lines": "count(*)", **{f"{amount}_count": f"count({amount})" for amount in AMOUNTS}}
+    sums |= {part: f"sum({part})" for part in AMOUNT_PARTS}
+    # A row for each order, and one for each day, in which the order is null.
+    grains = [["customer_id", "order_id"], ["customer_id", "day"]]
+    dated = with_amount_parts(lines).withColumn("day", F.col("order_date"))
+    reduced = dated.groupingSets(grains, "customer_id", "order_id", "day").agg(
+        *named(order_date="min(order_date)", **sums)
+    )
+    of_days = {name: f"sum({name}) FILTER (WHERE order_id IS NULL)" for name in sums}
+    return reduced.groupBy("customer_id", "order_date").agg(*named(orders="count(order_id)", **of_days))
+
+
+def lifetime_from_days(days: DataFrame) -> DataFrame:
+    """The measures that do not move with the analysis date, from :func:`additive_days`."""
+    amounts = {f"lifetime_{amount}": f"if(sum({amount}_count) > 0, {amount_sum(amount)}, NULL)" for amount in AMOUNTS}
+    totals = days.groupBy("customer_id").agg(
+        *named(
+            first_order_date="min(order_date)",
+            last_order_date="max(order_date)",
+            active_order_days="count(*)",
+            total_orders="sum(orders)",
+            is_one_time="sum(orders) = 1",
+            line_count="sum(lines)",
+            priced_lines="sum(sales_count)",
+            **amounts,
+        )
+    )
+    return with_steps(totals, _rhythm_steps(), _value_steps())
+
+
 def _as_tallies(lines: DataFrame) -> DataFrame:
     """Each line as a tally of one, so that the same sums serve for lines and for days."""
     return with_amount_parts(lines).selectExpr(
@@ -139,37 +184,52 @@ def _as_tallies(lines: DataFrame) -> DataFrame:
 
 
 class _Aggregates(NamedTuple):
-    """Tallies and period flags over the lines of an order or day, and a customer's sums and counts over those."""
+    """A customer's ``sums`` come straight from ``tallies``, or with the ``order_counts`` from a row ``per_order``."""
 
     tallies: list[Column]
-    periods: list[Column]
     sums: list[Column]
-    counts: list[Column]
+    per_order: list[Column]
+    sums_of_orders: list[Column]
+    order_counts: list[Column]
 
 
 @built_once
 def _aggregates() -> _Aggregates:
-    tallies = {name: f"sum({name})" for name in ("lines", "priced_lines", *AMOUNT_PARTS)}
-    tallies |= {"least_order_id": "min(least_order_id)", "greatest_order_id": "max(greatest_order_id)"}
-    dated = "FILTER (WHERE age IS NOT NULL)"
+    terms = {name: (combine, name) for name, combine in _TALLIES.items()}
+    terms |= {"first_day": ("min", "order_date"), "last_day": ("max", "order_date"), "least_age": ("min", "age")}
+    order_counts = {"total_orders": "count(*)"}
+    for period, youngest, oldest in policy.PERIODS:
+        in_period = f"age >= {youngest} AND age <= {oldest}"
+        terms[f"lines_{period}"] = ("sum", f"if({in_period}, lines, 0)")
+        terms |= {f"{part}_{period}": ("sum", f"if({in_period}, {part}, NULL)") for part in AMOUNT_PARTS}
+        order_counts[f"orders_{period}"] = f"count_if(lines_{period} > 0)"
+    first_step = {name: f"{combine}({term})" for name, (combine, term) in terms.items()}
+    second_step = {name: f"{combine}({name})" for name, (combine, _) in terms.items()}
+    return _Aggregates(
+        tallies=named(**{name: first_step[name] for name in _TALLIES}),
+        sums=_customer_sums(first_step),
+        per_order=named(**first_step),
+        sums_of_orders=_customer_sums(second_step, is_one_time="count(*) = 1"),
+        order_counts=named(**order_counts),
+    )
+
+
+def _customer_sums(combined: Mapping[str, str], is_one_time: str | None = None) -> list[Column]:
+    """A customer's dates and sums, given the SQL that combines each term."""
     sums = {
-        "analysis_date": "date_add(max(order_date), min(age))",
-        "first_order_date": "min(order_date)",
-        "last_order_date": "max(order_date)",
-        "is_one_time": "min(least_order_id) = max(greatest_order_id)",
-        "line_count": f"sum(lines) {dated}",
-        "priced_lines": f"sum(priced_lines) {dated}",
-        "lifetime_sales": amount_sum("sales", dated),
-        "lifetime_profit": amount_sum("profit", dated),
+        "analysis_date": f"date_add({combined['last_day']}, {combined['least_age']})",
+        "first_order_date": combined["first_day"],
+        "last_order_date": combined["last_day"],
+        "is_one_time": is_one_time or f"{combined['least_order_id']} = {combined['greatest_order_id']}",
+        "line_count": combined["lines"],
+        "priced_lines": combined["priced_lines"],
+        **{f"lifetime_{amount}": amount_from_parts(amount, combined.get) for amount in AMOUNTS},
     }
-    periods, counts = {}, {"total_orders": "count(order_id)", "active_order_days": "count(order_date)"}
-    for name, youngest, oldest in policy.PERIODS:
-        in_period = f"age >= {youngest} AND age <= {oldest}"
-        sums[f"lines_{name}"] = f"sum(if({in_period}, lines, 0))"
-        sums |= {f"{amount}_{name}": amount_sum(amount, f"FILTER (WHERE {in_period})") for amount in AMOUNTS}
-        periods[name] = f"bool_or({in_period})"
-        counts[f"orders_{name}"] = f"count(order_id) FILTER (WHERE {name})"
-    return _Aggregates(*(named(**group) for group in (tallies, periods, sums, counts)))
+    for period, _, _ in policy.PERIODS:
+        parts = {part: combined[f"{part}_{period}"] for part in AMOUNT_PARTS}
+        sums[f"lines_{period}"] = combined[f"lines_{period}"]
+        sums |= {f"{amount}_{period}": amount_from_parts(amount, parts.get) for amount in AMOUNTS}
+    return named(**sums)
 
 
 def with_measures(totals: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Both are sums over customers. A batch subtracts what the touched customers contr
 what they contribute now, which also moves a customer whose first order changed to another cohort.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -12,53 +12,18 @@ from lapsewise.functions.amounts import amount_sum
 from lapsewise.functions.columns import named
 from lapsewise.functions.rounding import EXACT_MONEY, MONEY
 from lapsewise.operators import cohorts
-from lapsewise.operators.changes import change_lines
 from lapsewise.operators.comparisons import monthly_kpi_changes
 from lapsewise.sources.batches import KeyedTable
-from lapsewise.sources.storage import child, materialize
+from lapsewise.sources.storage import child
+from lapsewise.streaming.ledger import CustomerLedger, balance
 from lapsewise.streaming.orders import OrderBook
 
 
-def _balance(keys: Sequence[str], standing: DataFrame, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """``standing + added - removed`` per key, for every other column of ``added``."""
-    measures = [name for name in added.columns if name not in keys]
-    rows = standing.selectExpr(*keys, *measures).unionByName(added)
-    if removed is not None:
-        rows = rows.union(_negated(removed, keys))
-    return rows.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in measures}))
+def _customer_months(history: DataFrame, folder: str, sums: Mapping[str, str]) -> CustomerLedger:
+    def totals(lines: DataFrame) -> DataFrame:
+        return cohorts.by_customer_month(lines).agg(*named(lines="count(*)", **sums))
 
-
-def _negated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*keys, *(f"-{name} AS {name}" for name in rows.columns if name not in keys))
-
-
-class _CustomerMonths:
-    """Stored sums per customer and month. Orders change as a whole, so even their distinct count adds up."""
-
-    _KEYS = ("customer_id", "order_month")
-
-    def __init__(self, history: DataFrame, folder: str, sums: Mapping[str, str]):
-        self.sums = {"lines": "count(*)", **sums}
-        self.book = OrderBook(history, folder)
-        schema = self._totals(history).schema
-        self.table = KeyedTable(history.sparkSession, child(folder, "customer_months"), schema, ["customer_id"])
-
-    def load(self) -> DataFrame:
-        """Store and return the months of the history."""
-        return self.table.overwrite(self._totals(self.book.history), 0)
-
-    def update(self, events: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """Apply a batch and return all months of the touched customers, before and after it."""
-        changes = self.book.record(events, batch)
-        removed = _negated(self._totals(self.book.replaced_lines(changes, batch)), self._KEYS)
-        moves = materialize(self._totals(change_lines(changes)).union(removed))
-        touched = moves.select("customer_id").distinct()
-        before = self.table.read(batch - 1).join(touched, "customer_id", "semi")
-        after = _balance(self._KEYS, before, moves).where("lines > 0")
-        return before, self.table.replace(after, batch, cleared=touched)
-
-    def _totals(self, lines: DataFrame) -> DataFrame:
-        return cohorts.by_customer_month(lines).agg(*named(**self.sums))
+    return CustomerLedger(OrderBook(history, folder), child(folder, "customer_months"), "order_month", totals)
 
 
 class RetentionTable:
@@ -66,7 +31,7 @@ class RetentionTable:
 
     def __init__(self, history: DataFrame, folder: str):
         self.folder = folder
-        self.months = _CustomerMonths(history, folder, {})
+        self.months = _customer_months(history, folder, {})
         schema = cohorts.monthly_retention(history).schema
         keys = ["cohort_month", "activity_month"]
         self.table = KeyedTable(history.sparkSession, child(folder, "monthly_retention"), schema, keys)
@@ -75,8 +40,9 @@ class RetentionTable:
 
     def process(self, events: DataFrame, batch: int) -> None:
         """Apply a batch of feed events. Cells and cohorts left without customers disappear."""
-        before, after = map(cohorts.cohort_cells, self.months.update(events, batch))
-        cells = _balance(self.table.keys, self.table.read(batch - 1), after, before)
+        months = self.months.update(events, batch)
+        before, after = cohorts.cohort_cells(months.before), cohorts.cohort_cells(months.after)
+        cells = balance(self.table.keys, self.table.read(batch - 1), after, before)
         self.table.overwrite(cohorts.retention_rates(cells.where("retained_customers > 0")), batch)
 
     def result(self) -> DataFrame:
@@ -101,7 +67,7 @@ class MonthlyKpiTable:
     def __init__(self, history: DataFrame, folder: str):
         spark = history.sparkSession
         self.folder = folder
-        self.months = _CustomerMonths(history, folder, self._MONTH_SUMS)
+        self.months = _customer_months(history, folder, self._MONTH_SUMS)
         totals = self._totals(self.months.table.read())
         self.totals = KeyedTable(spark, child(folder, "monthly_totals"), totals.schema, ["order_month"])
         self.table = KeyedTable(spark, child(folder, "monthly_kpis"), self._kpis(totals).schema, ["order_month"])
@@ -110,8 +76,9 @@ class MonthlyKpiTable:
 
     def process(self, events: DataFrame, batch: int) -> None:
         """Apply a batch of feed events and merge the changed months into the published table."""
-        before, after = map(self._totals, self.months.update(events, batch))
-        totals = _balance(["order_month"], self.totals.read(batch - 1), after, before)
+        months = self.months.update(events, batch)
+        before, after = self._totals(months.before), self._totals(months.after)
+        totals = balance(["order_month"], self.totals.read(batch - 1), after, before)
         restated = self._kpis(self.totals.overwrite(totals.where("active_customers > 0"), batch))
         changes = monthly_kpi_changes(self.table.read(batch - 1), restated)
         self.table.replace(changes.where("change != 'deleted'"), batch, cleared=changes.where("change = 'deleted'"))

@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
-from lapsewise.operators.changes import change_lines
 from lapsewise.operators.customers import (
     LIFETIME_COLUMNS,
     PERIOD_COUNTS,
     PERIOD_SUMS,
     PROFILE_COLUMNS,
-    customer_features,
+    additive_days,
     customer_totals,
     latest_profile,
+    lifetime_from_days,
     with_dated_measures,
 )
 from lapsewise.operators.risk import DETAIL_COLUMNS, INDICATOR_COLUMNS, scored_customers, with_risk
 from lapsewise.operators.skew import heavy_keys, lookup_join
 from lapsewise.operators.summaries import kpi_summary, segment_summary
+from lapsewise.publishing import TablePublisher
 from lapsewise.session import in_parallel
 from lapsewise.sources.batches import KeyedTable
-from lapsewise.sources.storage import child, materialize, write_table
+from lapsewise.sources.storage import child, materialize
+from lapsewise.streaming.ledger import CustomerLedger
 from lapsewise.streaming.orders import OrderBook
 
 # The results that depend only on a customer's own lines, and not on the analysis date.
@@ -37,9 +39,10 @@ _UNDATED_COLUMNS = {
 class RiskTable:
     """Risk results that equal a full rebuild after every batch, without being one.
 
-    Lifetime measures are redone only for customers whose orders changed. While the analysis date stands,
-    only those customers are rescored. When it moves, everybody is, from their stored lifetime measures
-    and the last 180 days of lines.
+    Lifetime measures are redone only for customers whose orders changed, from a ledger of their days that each
+    batch corrects. While the analysis date stands, only those customers are rescored. When it moves, everybody is,
+    from their stored lifetime measures and the last 180 days of lines. Every scan of the history that a batch makes
+    is bounded by order id or by date.
     """
 
     columns: Sequence[str] = INDICATOR_COLUMNS
@@ -48,26 +51,25 @@ class RiskTable:
         initial = scored_customers(history, counts_needed=True).selectExpr(*self.columns, "line_count")
         self.folder = folder
         self.book = OrderBook(history, folder)
+        self.days = CustomerLedger(self.book, child(folder, "customer_days"), "order_date", additive_days)
         self.table = KeyedTable(history.sparkSession, child(folder, "customer_risk"), initial.schema, ["customer_id"])
         if self.table.last_batch() is None:
-            self.table.overwrite(initial, 0)
+            in_parallel(history.sparkSession, self.days.load, partial(self.table.overwrite, initial, 0))
 
     def process(self, events: DataFrame, batch: int) -> None:
         """Apply a batch of feed events and bring the risk table up to date."""
-        changes = self.book.record(events, batch)
-        moved_lines = self.book.replaced_lines(changes, batch).unionByName(change_lines(changes))
-        touched = materialize(moved_lines.select("customer_id").distinct())
+        touched, _, their_days = self.days.update(events, batch)
 
         kept_columns = [name for name in self.table.schema.names if name in _UNDATED_COLUMNS]
         before = self.table.read(batch - 1).selectExpr(*kept_columns)
         lines = self.book.lines(batch)
         heavy = heavy_keys(before, ["customer_id"], weight="line_count")
-        their_lines = lookup_join(lines, touched, "customer_id", ["order_id"], heavy)
-        theirs = _lifetime_measures(their_lines, kept_columns)
+        theirs = _with_profiles(materialize(lifetime_from_days(their_days)), lines, heavy).selectExpr(*kept_columns)
 
         after = before.join(touched, "customer_id", "anti").unionByName(theirs)
         previous_date, today = in_parallel(lines.sparkSession, *(partial(_last_day, rows) for rows in (before, after)))
         if today == previous_date:
+            their_lines = lookup_join(lines, touched, "customer_id", ["order_id"], heavy)
             self.table.replace(_rescored(theirs, their_lines, today), batch, cleared=touched)
         else:
             self.table.overwrite(_rescored(after, lines, today), batch)
@@ -84,6 +86,7 @@ class RiskDashboard(RiskTable):
 
     def __init__(self, history: DataFrame, folder: str):
         super().__init__(history, folder)
+        self.publisher = TablePublisher(history.sparkSession, folder)
         if self.table.last_batch() == 0:
             self._publish_summaries(0)
 
@@ -94,22 +97,17 @@ class RiskDashboard(RiskTable):
 
     def _publish_summaries(self, batch: int) -> None:
         detail = self.table.read(batch)
-        in_parallel(
-            detail.sparkSession,
-            lambda: write_table(kpi_summary(detail), child(self.folder, "kpi_summary")),
-            lambda: write_table(segment_summary(detail), child(self.folder, "segment_summary")),
-        )
-
-
-def _lifetime_measures(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The undated ``columns`` from one full pass over ``lines``; profiles need only the customers' last order days."""
-    # These measures do not depend on the analysis date, so any late one will do and saves a scan to find it.
-    features = customer_features(lines, date.max, counts_needed=True).selectExpr(*columns)
-    totals = materialize(features.drop(*PROFILE_COLUMNS))
+        self.publisher.publish(kpi_summary=kpi_summary(detail), segment_summary=segment_summary(detail))
+
+
+def _with_profiles(customers: DataFrame, lines: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add names and places to stored ``customers``, from the lines of their last order days alone."""
+    last_orders = customers.select("customer_id", "last_order_date")
     # The calendar bounds the set of days.
-    last_days = totals.agg(F.collect_set("last_order_date")).first()[0]
-    profiles = latest_profile(lines.where(F.col("order_date").isin(last_days)))
-    return totals.join(profiles, "customer_id", "left").selectExpr(*columns)
+    last_days = last_orders.agg(F.collect_set("last_order_date")).first()[0]
+    dated = lines.where(F.col("order_date").isin(last_days))
+    theirs = lookup_join(dated, last_orders, "customer_id", ["order_id"], heavy).where("order_date = last_order_date")
+    return customers.join(latest_profile(theirs), "customer_id", "left")
 
 
 def _last_day(customers: DataFrame) -> date | None:

@@ -185,7 +185,7 @@ def test_a_retried_restatement_reports_its_changed_months_again(spark, awkward_d
     assert_matches_statement(changes, "restate_monthly_kpis", awkward_dir)
 
 
-def test_a_risk_batch_makes_one_unpruned_pass_over_the_history(spark, small_dir, tmp_path, written_plans):
+def test_a_risk_batch_makes_no_unpruned_pass_over_the_history(spark, small_dir, tmp_path, written_plans):
     job = RiskTable(read_lines(spark, small_dir), str(tmp_path))
     written_plans.clear()
 
@@ -193,7 +193,20 @@ def test_a_risk_batch_makes_one_unpruned_pass_over_the_history(spark, small_dir,
 
     scans = [step for plan in written_plans for step in plan.splitlines() if "order_lines.parquet" in step]
     pruning = r"order_(id|date)#\w+ (>=|=|IN)"
-    assert len([scan for scan in scans if not re.search(pruning, scan)]) == 1
+    assert scans and all(re.search(pruning, scan) for scan in scans)
+
+
+def test_lifetime_measures_follow_orders_that_span_days_or_take_the_last_amount_away(spark, tmp_path):
+    kept = [line(1, 1, 50, sales=None, profit=None), line(2, 3, 95), line(2, 3, 85), line(3, 5, 0)]
+    cancelled = [line(1, 2, 300), line(1, 2, 50), line(1, 2, 10, city="Port"), line(2, 2, 85)]
+    job = RiskTable(lines_frame(spark, [*kept, *cancelled, line(2, 4, 400)]), str(tmp_path))
+
+    job.process(feed_frame(spark, [event(1, "cancelled", 1, order=2), event(2, "amended", 1, 4, customer=3, age=7)]), 1)
+
+    rebuilt = lapsewise.risk_indicators(lines_frame(spark, [*kept, line(3, 4, 7)]))
+    assert_same_rows(job.result().collect(), rebuilt.collect())
+    lifetimes = job.result().select("customer_id", "total_orders", "active_order_days", "lifetime_sales")
+    assert sorted(lifetimes.collect()) == [(1, 1, 1, None), (2, 1, 2, 20), (3, 2, 2, 20)]
 
 
 def test_a_late_contact_meets_only_its_own_customers_orders(spark):
