@@ -1,4 +1,8 @@
-"""The recursions of a hidden Markov model, run over many sequences side by side."""
+"""The recursions of a hidden Markov model, run over many sequences side by side.
+
+A long sequence is cut into chunks that also run side by side. Each chunk's transfer matrix carries the state
+distribution exactly from one cut to the next, so the results are those of one unbroken recursion.
+"""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,18 +11,29 @@ import numpy as np
 
 from lapsewise.llm import arrays
 
+CHUNK_SYMBOLS = 2048
+
+# By lane, and up to a factor: how likely a chunk's symbols and the state after them are, given its first state.
+Transfers = dict[int, np.ndarray]
+
 
 class Sequences:
-    """Ragged sequences, none empty, rearranged by time: all first symbols, then all second ones, and so on.
+    """Ragged sequences, none empty, as chunks rearranged by time: all first symbols, then all second ones, and so on.
 
-    Longer sequences come first within a time step, so those that go on are always a leading slice.
+    Each chunk has a lane, its place within a time step. Longer chunks come first, so those that go on are always a
+    leading slice. ``openings`` are the lanes in which a sequence starts. ``cuts`` has a row for each cut, in reading
+    order, with the lanes before and after it.
     """
 
-    def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
-        lengths = np.diff(offsets)
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, chunk_symbols: int = CHUNK_SYMBOLS):
+        chunks = -(-np.diff(offsets) // chunk_symbols)
+        numbers = arrays.ranges(0, chunks)
+        lengths = np.diff(np.repeat(offsets[:-1], chunks) + numbers * chunk_symbols, append=offsets[-1])
         lanes = np.argsort(np.argsort(-lengths, kind="stable"))
         step_offsets = arrays.offsets_of(arrays.longer_than_each(lengths))
         self.offsets = offsets
+        self.openings = lanes[numbers == 0]
+        self.cuts = lanes[np.flatnonzero(numbers)[:, None] + [-1, 0]]
         self.steps = list(pairwise(step_offsets.tolist()))
         self.places = step_offsets[arrays.ranges(0, lengths)] + np.repeat(lanes, lengths)
         self.symbols = np.empty(len(symbols), np.intp)
@@ -50,29 +65,56 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, sequences: Sequences) -> np.ndarray:
         """The exact log probability of each sequence, summed over all state paths."""
-        _, scales = self._forward(sequences, np.float64)
+        _, scales = self._forward(sequences, self._transfers(sequences), np.float64)
         return arrays.sums(np.log10(scales)[sequences.places], sequences.offsets)
 
     def expected_counts(self, sequences: Sequences) -> np.ndarray:
         """The expectation step: a row of start counts, above the transition counts, above the emission counts."""
-        beliefs, _ = self._forward(sequences, np.float32)
+        transfers = self._transfers(sequences)
+        beliefs, _ = self._forward(sequences, transfers, np.float32)
         transition = self.transition.astype(np.float32)
-        reverse, moves = transition.T.copy(), np.zeros_like(self.transition)
+        reverse, moves = transition.T.copy(), self._smooth_across_cuts(sequences, transfers, beliefs)
         # Going backwards turns each belief given the past into the belief given the whole sequence.
         for (start, stop), (earlier_start, _) in pairwise(reversed(sequences.steps)):
             earlier = beliefs[earlier_start : earlier_start + stop - start]
             surprise = beliefs[start:stop] / earlier.dot(transition)
             moves += earlier.T.dot(surprise)
             earlier *= surprise.dot(reverse)
-        starts = beliefs[slice(*sequences.steps[0])].sum(axis=0, dtype=np.float64)
+        starts = beliefs[sequences.openings].sum(axis=0, dtype=np.float64)
         emitted = [np.bincount(sequences.symbols, belief, len(self.emission)) for belief in beliefs.T]
         return np.vstack([starts, moves * self.transition, np.column_stack(emitted)])
 
-    def _forward(self, sequences: Sequences, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    def _transfers(self, sequences: Sequences) -> Transfers:
+        lanes = np.unique(sequences.cuts)
+        states = len(self.start)
+        matrices = np.tile(np.eye(states), (len(lanes), 1, 1))
+        for start, stop in sequences.steps if len(lanes) else ():
+            running = matrices[: np.searchsorted(lanes, stop - start)]
+            running *= self.emission[sequences.symbols[start + lanes[: len(running)]], None]
+            moved = running.reshape(-1, states).dot(self.transition).reshape(running.shape)
+            np.multiply(moved, 1 / moved.sum(axis=(1, 2), keepdims=True), out=running)
+        return dict(zip(lanes, matrices))
+
+    def _smooth_across_cuts(self, sequences: Sequences, transfers: Transfers, beliefs: np.ndarray) -> np.ndarray:
+        """Condition the belief before each cut on all that follows, and return the weights of the moves across."""
+        moves, ahead = np.zeros_like(self.transition), {}
+        last_step = beliefs[slice(*sequences.steps[-1])]
+        for before, after in sequences.cuts[::-1]:
+            future = transfers[after].dot(ahead.get(after, np.ones_like(self.start)))
+            ahead[before] = future / last_step[before].dot(self.transition).dot(future)
+            moves += np.outer(last_step[before], ahead[before])
+            last_step[before] *= self.transition.dot(ahead[before])
+        return moves
+
+    def _forward(self, sequences: Sequences, transfers: Transfers, dtype: type) -> tuple[np.ndarray, np.ndarray]:
         """The scaled forward recursion: each state's and each symbol's probability given the symbols so far."""
         beliefs = self.emission.astype(dtype).take(sequences.symbols, axis=0)
         scales = np.empty(len(beliefs), dtype)
-        transition, predicted = self.transition.astype(dtype), self.start.astype(dtype)[None]
+        entering = np.tile(self.start, (len(sequences.openings) + len(sequences.cuts), 1))
+        for before, after in sequences.cuts:
+            reached = entering[before].dot(transfers[before])
+            entering[after] = reached / reached.sum()
+        transition, predicted = self.transition.astype(dtype), entering.astype(dtype)
         ones = np.ones_like(transition)
         for start, stop in sequences.steps:
             belief = beliefs[start:stop]

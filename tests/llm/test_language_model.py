@@ -15,7 +15,8 @@ from tests.comparing import assert_same_rows
 from tests.llm import corpus
 
 
-def test_likelihoods_and_counts_equal_the_sum_over_all_paths():
+@pytest.mark.parametrize("chunk_symbols", [1, 2, 3, 5])
+def test_likelihoods_and_counts_equal_the_sum_over_all_paths(chunk_symbols):
     draw = np.random.default_rng(1)
     chain = HiddenMarkovModel(draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 4, 3).T)
     texts = [[0, 1], [3], [2, 2, 0, 1, 3], [1, 0], [3, 1, 2]]
@@ -32,12 +33,25 @@ def test_likelihoods_and_counts_equal_the_sum_over_all_paths():
             rows = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in symbols)]
             np.add.at(counts, (rows, [*path, *path]), probability / likelihoods[-1])
 
-    sequences = Sequences(np.concatenate(texts), arrays.offsets_of(list(map(len, texts))))
+    sequences = Sequences(np.concatenate(texts), arrays.offsets_of(list(map(len, texts))), chunk_symbols)
 
     assert chain.log10_likelihoods(sequences) == pytest.approx(np.log10(likelihoods), rel=1e-12)
     assert chain.expected_counts(sequences) == pytest.approx(counts, rel=1e-4)
 
 
+def test_cutting_long_sequences_changes_neither_likelihoods_nor_counts():
+    draw = np.random.default_rng(2)
+    chain = HiddenMarkovModel.initial(np.geomspace(1e-12, 1, 50), states=8, seed=0)
+    offsets = arrays.offsets_of([1, 2048, 2049, 30_000, 7, 4096])
+    symbols = draw.integers(50, size=offsets[-1])
+
+    cut, unbroken = Sequences(symbols, offsets), Sequences(symbols, offsets, len(symbols))
+
+    assert len(cut.steps) < len(unbroken.steps) / 10
+    assert chain.log10_likelihoods(cut) == pytest.approx(chain.log10_likelihoods(unbroken), rel=1e-12)
+    assert chain.expected_counts(cut) == pytest.approx(chain.expected_counts(unbroken), rel=1e-4)
+
+
 @pytest.mark.parametrize("rows", [None, corpus.odd_rows(), []], ids=["given", "odd", "empty"])
 def test_the_job_matches_plain_counting(spark, medium_dir, tmp_path, rows):
     folder = medium_dir
