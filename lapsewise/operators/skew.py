@@ -53,14 +53,23 @@ def salted_join(
     that key for each slice. The hash is repeatable, so a retried task sends every row the same way.
     ``heavy`` comes from :func:`heavy_keys`, whose row limit bounds the broadcast.
     """
+    salt, slices = _unused_name("slice", rows, table), _unused_name("slices", rows, table)
 
     def with_slice(frame: DataFrame, slice_number: str) -> DataFrame:
-        marked = frame.join(F.broadcast(heavy), list(on), "left")
-        return marked.withColumn("slice", F.expr(slice_number)).drop("slices")
+        marked = frame.join(F.broadcast(heavy.withColumnRenamed("slices", slices)), list(on), "left")
+        return marked.withColumn(salt, F.expr(slice_number)).drop(slices)
 
-    spread = with_slice(rows, f"coalesce(pmod(hash({', '.join(spread_by)}), slices), 0)")
-    repeated = with_slice(table, "explode(sequence(0, coalesce(slices, 1) - 1))")
-    return spread.join(repeated, [*on, "slice"], how).drop("slice")
+    spread = with_slice(rows, f"coalesce(pmod(hash({', '.join(spread_by)}), {slices}), 0)")
+    repeated = with_slice(table, f"explode(sequence(0, coalesce({slices}, 1) - 1))")
+    return spread.join(repeated, [*on, salt], how).drop(salt)
+
+
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until none of the ``frames`` has such a column in any letter case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def broadcast_if_short(table: DataFrame) -> DataFrame:

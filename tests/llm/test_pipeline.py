@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from lapsewise.operators import skew
 from lapsewise.sources.storage import materialize
 from tests.llm import corpus
 
@@ -29,6 +30,17 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
     assert encoded == mixed and docs.where("NOT round_trip").isEmpty()
 
 
+def test_near_copies_are_removed_when_the_lookup_tables_are_too_long_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    originals = [(n, corpus.prose(n), "aa", "web") for n in range(10)]
+    near_copies = [(100 + n, corpus.prose(n) + " bel", "aa", "books") for n in range(5)]
+    docs = corpus.table(spark, [*originals, *near_copies, originals[0], originals[9]])
+
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+
+    assert corpus.in_order(kept.collect()) == originals
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, corpus.write_folder(tmp_path, documents=corpus.table(spark, [])))
 

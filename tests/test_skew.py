@@ -40,6 +40,20 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_heavy_key(spark, setti
     assert largest_task_share(salted) < 0.25 < 0.5 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("in_rows, in_table", [("slice", "slices"), ("Slices", "SLICE"), ("slices_", "slices")])
+def test_a_salted_join_keeps_columns_that_are_named_like_its_own(spark, how, in_rows, in_table):
+    rows = spark.range(40).selectExpr("id % 4 AS key", "id", f"id + 100 AS {in_rows}")
+    table = spark.range(3).selectExpr("id AS key", f"id + 200 AS {in_table}")
+    heavy = small_table(spark, [(1, 5)], "key long, slices int")
+
+    salted = salted_join(rows, table, ["key"], heavy, ["id"], how)
+
+    plain = rows.join(table, "key", how)
+    assert salted.columns == plain.columns
+    assert_same_rows(salted.collect(), plain.collect())
+
+
 def test_preceding_aggregates_equal_one_window_per_group(spark, settings):
     settings(PLAIN_SHUFFLES)
     rows = spark.range(3_000).selectExpr("id", "least(id % 9, 2) AS team", "nullif(pmod(hash(id), 999), 7) AS amount")
