@@ -12,6 +12,7 @@ from lapsewise.llm import jaccard_join, queries
 from lapsewise.llm.components import connected_components
 from lapsewise.llm.jaccard_join import JaccardJoin
 from lapsewise.llm.minhash import Similarity
+from lapsewise.operators import skew
 from lapsewise.sources.storage import small_table
 from tests.llm import corpus
 
@@ -71,6 +72,19 @@ def test_sliced_groups_chains_borderline_pairs_and_odd_rows_match_all_pairs(spar
     )
 
 
+def test_buckets_that_are_too_many_to_broadcast_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
+    draw = random.Random(2)
+    crowd = [edited(corpus.prose(20), draw.sample(range(120), draw.randint(0, 3)), f"w{n % 7}") for n in range(60)]
+    couples = [corpus.prose(30 + n) + ending for n in range(5) for ending in ("", " bel")]
+    rows = [*enumerate(crowd + couples, start=100), *corpus.odd_rows()]
+
+    classes = JaccardJoin(corpus.table(spark, rows), slice_texts=8).classes()
+
+    assert corpus.in_order(classes.collect()) == plain_classes([row[0] for row in rows], [row[1] for row in rows])
+
+
 def test_a_crowd_of_near_copies_is_linked_without_pairing_it_up(spark, monkeypatch):
     crowd = [f"{corpus.prose(1, 60)} visitor-{number}" for number in range(3000)]
     outsider = corpus.prose(1, 60) + " with ten more words that keep it outside of the core"
