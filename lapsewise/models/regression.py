@@ -1,5 +1,6 @@
 """Fitting, saving and testing generalised linear models."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,6 +15,9 @@ from lapsewise.sources.storage import small_table
 # The ridge penalty is that of a unit normal prior on each weight: firm on little data, fading on much.
 PRIOR_PRECISION = 1.0
 
+# As vectors of ten terms, this many examples take about 30 MB.
+EXAMPLES_PER_TASK = 250_000
+
 
 def fit(
     examples: DataFrame,
@@ -38,13 +42,14 @@ def fit(
     add_terms = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
     outcome = (f"double({label}) AS label", f"double({weight}) AS weight")
-    table = add_terms.transform(examples).selectExpr(*outcome, *terms, *categories)
+    count = examples.count()
+    table = add_terms.transform(_in_bounded_partitions(examples, count)).selectExpr(*outcome, *terms, *categories)
     blanks = [(blank_label, 1.0, *[0.0] * len(terms), *["blank"] * len(categories)) for blank_label in (0.0, 1.0)]
     table = table.union(small_table(examples.sparkSession, blanks, table.schema))
     encoding = _encoding(list(terms), list(categories)).fit(table)
     vectors = encoding.transform(table).select("label", "weight", "features").persist()
     try:
-        penalty = PRIOR_PRECISION / vectors.count()
+        penalty = PRIOR_PRECISION / (count + len(blanks))
         estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
         regression = estimator.fit(vectors)
     finally:
@@ -52,6 +57,14 @@ def fit(
     return PipelineModel([add_terms, *encoding.stages, regression])
 
 
+def _in_bounded_partitions(examples: DataFrame, count: int) -> DataFrame:
+    """Deal the examples out by their number. Spark splits them by stored size, far below that of their vectors."""
+    if count <= EXAMPLES_PER_TASK:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(max(math.ceil(count / EXAMPLES_PER_TASK), cores))
+
+
 def _encoding(terms: list[str], categories: list[str]) -> Pipeline:
     numbers, indicators = ([f"{name}_{form}" for name in categories] for form in ("number", "indicators"))
     number = StringIndexer(inputCols=categories, outputCols=numbers, handleInvalid="keep")

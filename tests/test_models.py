@@ -6,6 +6,8 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 
 from lapsewise.models import alive, clusters, forecasts, newton, regression
 from lapsewise.models.features import end_of_history, split_by_time
@@ -250,6 +252,25 @@ def test_the_rarest_of_many_goals_gets_a_weight_of_its_own(spark):
     assert min(chances.pop("goal 20"), chances.pop(None)) > 0.9 and max(chances.values()) < 0.1
 
 
+def test_a_fit_deals_all_examples_to_tasks_of_bounded_size_and_finds_the_same_model(spark, monkeypatch):
+    examples = spark.range(0, 6_000, 1, 1).selectExpr("id % 100 AS silence", "id % 100 > id % 73 AS lapsed")
+    whole = regression.fit(examples, {"months": "silence / 30"}, "lapsed").stages[-1]
+    sizes, fit = [], GeneralizedLinearRegression.fit
+
+    def measure_and_fit(estimator, vectors):
+        sizes.extend(row["count"] for row in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", measure_and_fit)
+    monkeypatch.setattr(regression, "EXAMPLES_PER_TASK", 300, raising=False)
+
+    dealt = regression.fit(examples, {"months": "silence / 30"}, "lapsed").stages[-1]
+
+    assert sum(sizes) == 6_002 and max(sizes) <= 300
+    assert dealt.getRegParam() == regression.PRIOR_PRECISION / 6_002
+    assert [dealt.intercept, *dealt.coefficients] == pytest.approx([whole.intercept, *whole.coefficients], rel=1e-9)
+
+
 def test_a_fit_without_a_finite_optimum_says_so(caplog):
     def bowl(point):
         return point @ point, 2 * point, 2 * np.eye(1)
