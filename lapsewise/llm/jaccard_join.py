@@ -18,7 +18,7 @@ one comparison for each member, and only pairs with a node outside the core are
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,9 @@ from lapsewise.sources.storage import materialize
 # When buckets are sliced, a text counts once more for each so many shingles, so that a slice is bounded in bytes.
 SHINGLES_PER_WEIGHT = 2048
 
+# Nearly all buckets are distinct, so a task that counts them holds an entry for each band of each node that it reads.
+BANDS_PER_SCAN = 8
+
 
 class JaccardJoin:
     """Links the rows of ``documents`` (``doc_id``, ``text``) whose whole texts are similar.
@@ -103,11 +106,13 @@ class JaccardJoin:
 
     @cached_property
     def _bands(self) -> DataFrame:
-        """The ``bucket`` of each band of each node."""
+        """The ``bucket`` of each band of each node. A task gets only a few of the bands."""
         size = self.similarity.band_width * VALUE_TYPE.itemsize
         starts = range(1, self.similarity.hashes * VALUE_TYPE.itemsize - size + 2, size)
-        keys = ", ".join(f"xxhash64({start}, substring(signature, {start}, {size}))" for start in starts)
-        return self._nodes.selectExpr("node", "weight", f"explode(array({keys})) AS bucket")
+        keys = [f"xxhash64({start}, substring(signature, {start}, {size}))" for start in starts]
+        groups = [", ".join(keys[first : first + BANDS_PER_SCAN]) for first in range(0, len(keys), BANDS_PER_SCAN)]
+        scans = [self._nodes.selectExpr("node", "weight", f"explode(array({group})) AS bucket") for group in groups]
+        return reduce(lambda bands, scan: bands.union(scan), scans)
 
     @cached_property
     def _shared_buckets(self) -> DataFrame:
@@ -138,7 +143,8 @@ class JaccardJoin:
         hopefuls = materialize(met.agg(*named(core="max(centre).node")))
 
         texts = hopefuls.join(self._candidate_texts, "node")
-        central = self._candidate_texts.selectExpr("node AS core", "text AS centre")
+        chosen = broadcast_if_short(hopefuls.select("core").distinct())
+        central = self._candidate_texts.selectExpr("node AS core", "text AS centre").join(chosen, "core", "left_semi")
         paired = salted_join(texts, central, ["core"], heavy_keys(hopefuls, ["core"]), ["node"])
         pairs = paired.selectExpr("node", "core", "copies", "struct(text, centre) AS pair")
         compared = map_column(pairs, "pair", partial(_jaccard_of_pairs, self.similarity), "jaccard double")

@@ -102,6 +102,34 @@ def test_a_crowd_of_near_copies_is_linked_without_pairing_it_up(spark, monkeypat
     assert dealt[0] < 40 * len(crowd) and dealt[1] < 2 * len(crowd)
 
 
+@pytest.mark.parametrize("threshold, bands", [(0.8, 32), (0.7, 53)])
+def test_a_task_holds_few_bands_of_a_text_and_no_band_is_lost(spark, threshold, bands):
+    join = JaccardJoin(corpus.numbered(spark, [corpus.prose(n) for n in range(3)]), Similarity(threshold))
+
+    entries = join._bands.selectExpr("node", "bucket", "spark_partition_id() AS task").collect()
+
+    assert list(Counter(entry.node for entry in entries).values()) == [bands] * 3
+    assert len({entry.bucket for entry in entries}) == 3 * bands
+    assert max(Counter((entry.node, entry.task) for entry in entries).values()) <= 8
+
+
+def test_only_central_texts_are_sent_to_meet_a_crowd(spark, monkeypatch):
+    crowd = [f"{corpus.prose(1)} visitor-{number}" for number in range(40)]
+    couples = [corpus.prose(30 + n) + ending for n in range(5) for ending in ("", " bel")]
+    sent = []
+
+    def count_and_join(rows, table, *arguments):
+        sent.append(table.count())
+        return skew.salted_join(rows, table, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "salted_join", count_and_join)
+
+    cores = JaccardJoin(corpus.numbered(spark, crowd + couples), slice_texts=8)._cores()
+
+    assert list(Counter(row.core for row in cores.collect()).values()) == [len(crowd)]
+    assert sent == [1]
+
+
 @pytest.mark.parametrize("texts", [[], [corpus.prose(1), corpus.prose(2)]], ids=["empty", "unrelated"])
 def test_without_candidates_each_document_is_alone(spark, texts):
     classes = JaccardJoin(corpus.numbered(spark, texts)).classes()
