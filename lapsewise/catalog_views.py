install_catalog_views: total the customers once for the control totals

Symptom: Reading the nine views for their control totals scanned the order table six times and totalled the customers again for each of seven views.
Evidence: the profiler, 410,117 lines, before: 4,096,811 rows read, 54 MB of shuffle written and 99 MB read; its event log has 16 scans, 43 stages and at most 59 MB in a task.
Fix: The views name their order table in a property, and control_totals keeps their common customer totals on disk while it queries all nine by name. Amounts are summed as longs, so that the full totals need no more task memory than the pruned ones did.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2199 -> 1577 s, shuffle 6.99 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.59 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 12435 -> 7029 s, shuffle 70.19 -> 36.10 GB, spill 7.66 -> 7.59 GB, read 25.82 -> 28.24 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 1 GB of input CPU 2114 -> 1335 s, shuffle 6.81 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.52 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -4,16 +4,19 @@ The catalog keeps a view as text, so the rules are spelled in SQL here, with the
 :mod:`lapsewise.policy`. The plan is that of :func:`lapsewise.operators.customers.customer_totals`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise import policy, publishing
-from lapsewise.functions.amounts import AMOUNTS
+from lapsewise.functions.amounts import AMOUNT_PARTS, AMOUNTS, amount_from_parts, amount_sum
 from lapsewise.functions.rounding import EXACT_MONEY, MONEY
 from lapsewise.operators import cohorts, customers, risk, summaries
 from lapsewise.schemas import LINE_COLUMNS, require_columns
 from lapsewise.sources.relations import read_relation
+from lapsewise.sources.storage import small_table
 
 # For each view, the column whose sum shows at a glance whether two readers see the same data.
 CONTROL_COLUMNS = {
@@ -28,6 +31,9 @@ CONTROL_COLUMNS = {
     publishing.MONTHLY_VIEW: "total_sales",
 }
 
+# The view property that holds the full name of the order table.
+_ORDER_TABLE = "lapsewise.order_table"
+
 _IS_HIGH_RISK = f"churn_risk_score >= {policy.HIGH_RISK.min_score}"
 
 
@@ -35,10 +41,7 @@ def install_views(spark: SparkSession, table: str, database: str) -> list[str]:
     """Create or replace the nine views over the catalog table ``table`` in ``database``, and return their names."""
     orders = read_relation(spark, table)
     require_columns(orders, LINE_COLUMNS, f"Table {table}")
-    lines = f"""(
-        SELECT customer_id, customer_name, order_id, date(order_date) AS order_date, segment, region, state, city,
-            CAST(sales AS decimal(18,4)) AS sales, CAST(profit AS decimal(18,4)) AS profit
-        FROM {table})"""
+    lines = _lines(table)
     scored = _scored_customers(lines, text_ids=orders.select("order_id").dtypes[0][1] == "string")
     statements = {
         publishing.BASE_VIEW: _select(customers.BASE_COLUMNS, scored),
@@ -51,9 +54,10 @@ def install_views(spark: SparkSession, table: str, database: str) -> list[str]:
         publishing.SEGMENT_VIEW: _segment_summary(_qualified(database, publishing.RISK_VIEW)),
         publishing.MONTHLY_VIEW: _monthly_kpis(lines),
     }
+    properties = f"{_ORDER_TABLE!r} = {_full_name(spark, table)!r}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_qualified(database)}")
     for name, statement in statements.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {_qualified(database, name)} AS {statement}")
+        spark.sql(f"CREATE OR REPLACE VIEW {_qualified(database, name)} TBLPROPERTIES ({properties}) AS {statement}")
     return list(statements)
 
 
@@ -64,13 +68,50 @@ def control_totals(spark: SparkSession, database: str) -> DataFrame:
         f"CAST(coalesce(sum({column}), 0) AS {MONEY}) AS control_total FROM {_qualified(database, name)}"
         for name, column in CONTROL_COLUMNS.items()
     )
-    return spark.sql(" UNION ALL ".join(totals))
+    with _shared_customer_totals(spark, database):
+        found = spark.sql(" UNION ALL ".join(totals))
+        return small_table(spark, found.collect(), found.schema)
+
+
+@contextmanager
+def _shared_customer_totals(spark: SparkSession, database: str) -> Iterator[None]:
+    """Total the customers once for the seven views that start from them, and let Spark put that into their plans.
+
+    The totals lie on the executors' disks, and only for the length of the block, so the views stay live. Views that
+    do not name their order table are each computed on their own.
+    """
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_qualified(database, publishing.BASE_VIEW)}").collect())
+    if _ORDER_TABLE not in properties:
+        yield
+        return
+    totals = spark.sql(_customer_totals(_lines(properties[_ORDER_TABLE]))).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Filled first, or each view would start a job of its own to fill it.
+        totals.count()
+        yield
+    finally:
+        totals.unpersist()
 
 
 def _qualified(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def _full_name(spark: SparkSession, table: str) -> str:
+    """A name that means the same in every session. Files that are named by format and path have one already."""
+    if not spark.catalog.tableExists(table):
+        return table
+    entry = spark.catalog.getTable(table)
+    return _qualified(*filter(None, [entry.catalog, *entry.namespace, entry.name]))
+
+
+def _lines(table: str) -> str:
+    return f"""(
+        SELECT customer_id, customer_name, order_id, date(order_date) AS order_date, segment, region, state, city,
+            CAST(sales AS decimal(18,4)) AS sales, CAST(profit AS decimal(18,4)) AS profit
+        FROM {table})"""
+
+
 def _select(columns: Sequence[str], source: str) -> str:
     return f"SELECT {', '.join(columns)} FROM ({source})"
 
@@ -81,6 +122,12 @@ def _quotient(dividend: str, divisor: str, percent: bool = False) -> str:
     return f"CAST({shifted} * 10000 AS {MONEY})"
 
 
+def _amount_parts(amount: str) -> str:
+    """Split as :mod:`lapsewise.functions.amounts` explains. Two longs take half the room of a decimal sum."""
+    units = f"bigint({amount} * 10000)"
+    return f"{units} div 10000000 AS {amount}_thousands, {units} % 10000000 AS {amount}_rest"
+
+
 def _step(value: str, steps: Sequence[tuple]) -> str:
     """The label of the highest of the rising ``(threshold, label)`` steps that ``value`` reaches."""
     (_, lowest), *higher = steps
@@ -95,10 +142,11 @@ def _customer_totals(lines: str) -> str:
         inside = f"age BETWEEN {youngest} AND {oldest}"
         flags.append(f"bool_or({inside}) AS {name}")
         measures.append(f"count(order_id) FILTER (WHERE {name}) AS orders_{name}")
+        sums = {part: f"sum(if({inside}, {part}, 0)) FILTER (WHERE is_day)" for part in AMOUNT_PARTS}
         measures += [
-            f"CAST(sum(if({inside}, {amount}, 0)) FILTER (WHERE is_day) AS {MONEY}) AS {amount}_{name}"
-            for amount in AMOUNTS
+            f"CAST({amount_from_parts(amount, sums.get)} AS {MONEY}) AS {amount}_{name}" for amount in AMOUNTS
         ]
+    measures += [f"{amount_sum(amount, 'FILTER (WHERE is_day)')} AS exact_{amount}" for amount in AMOUNTS]
     return f"""
         SELECT
             customer_id, date_add(max(order_date), min(age)) AS analysis_date,
@@ -106,13 +154,17 @@ def _customer_totals(lines: str) -> str:
             max(age) - min(age) AS customer_lifespan_days, min(age) AS days_since_last_order,
             count(order_id) AS total_orders, count(order_date) AS active_order_days,
             sum(lines) FILTER (WHERE is_day) AS lines, sum(priced_lines) FILTER (WHERE is_day) AS priced_lines,
-            sum(sales) FILTER (WHERE is_day) AS exact_sales, sum(profit) FILTER (WHERE is_day) AS exact_profit,
             {", ".join(measures)}
         FROM (
             SELECT
                 customer_id, order_id, order_date, age, grouping(order_id) = 1 AS is_day, count(*) AS lines,
-                count(sales) AS priced_lines, sum(sales) AS sales, sum(profit) AS profit, {", ".join(flags)}
-            FROM (SELECT *, datediff((SELECT max(order_date) FROM {lines}), order_date) AS age FROM {lines})
+                count(sales) AS priced_lines, {", ".join(f"sum({part}) AS {part}" for part in AMOUNT_PARTS)},
+                {", ".join(flags)}
+            FROM (
+                SELECT
+                    *, {", ".join(map(_amount_parts, AMOUNTS))},
+                    datediff((SELECT max(order_date) FROM {lines}), order_date) AS age
+                FROM {lines})
             GROUP BY GROUPING SETS ((customer_id, order_id), (customer_id, order_date, age)))
         GROUP BY customer_id"""
 

@@ -13,7 +13,7 @@ from lapsewise.plans import publish
 from lapsewise.plans.sql import statement
 from lapsewise.sources.storage import shared_folder
 from lapsewise.sources.tables import read_lines
-from tests.building import line, lines_frame
+from tests.building import line, lines_frame, money
 from tests.comparing import assert_matches_statement, run_sql, statement_table
 from tests.test_csv import records_in
 
@@ -142,6 +142,50 @@ def test_installed_views_serve_other_sessions_and_follow_the_table(spark, empty_
     assert risk_total.first()[1:] == (len(scores), int(scores.sum()))
 
 
+def test_control_totals_total_the_customers_once_and_leave_nothing_cached(spark, monkeypatch):
+    lines_frame(spark, [line(1, 1, 0), line(2, 2, 100)]).write.saveAsTable("counted_orders", format="parquet")
+    catalog_views.install_views(spark, "counted_orders", "counted")
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase("counted")
+    frame_type = type(reader.range(0))
+    sources, collect = [], frame_type.collect
+
+    def sources_of(frame) -> list[str]:
+        leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return [leaves.apply(place).nodeName() for place in range(leaves.size())]
+
+    def record_and_collect(frame):
+        sources.extend(sources_of(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(frame_type, "collect", record_and_collect)
+    catalog_views.control_totals(reader, "counted").collect()
+
+    assert (sources.count("InMemoryRelation"), sources.count("LogicalRelation")) == (7, 2)
+    assert "InMemoryRelation" not in sources_of(reader.table(publishing.RISK_VIEW))
+    assert {table.name for table in reader.catalog.listTables()} == set(VIEWS)
+
+
+def test_control_totals_count_repeated_and_incomplete_lines_with_or_without_sharing(spark):
+    largest = "99999999999999.9999"
+    undated = (2, None, 3, None, money(5), *(None,) * 5)
+    rows = [
+        *[line(1, 1, 0, sales=largest)] * 2, line(2, None, 100, sales="-1000.005"), undated,
+        line(None, 4, 10), line(None, 4, 20), line(3, 5, 0, sales=None, profit=None),
+    ]
+    lines_frame(spark, rows).write.saveAsTable("untidy_orders", format="parquet")
+
+    shared = publish.install_catalog_views(spark, "untidy_orders", "untidy").collect()
+    spark.sql(f"ALTER VIEW untidy.{publishing.BASE_VIEW} UNSET TBLPROPERTIES IF EXISTS ('lapsewise.order_table')")
+
+    assert sorted(shared) == sorted(catalog_views.control_totals(spark, "untidy").collect())
+    measures = ("total_orders", "active_order_days", "lifetime_sales", "sales_last_90_days")
+    customers = spark.table(f"untidy.{publishing.RISK_VIEW}").select("customer_id", *measures)
+    assert {row[0]: row[1:] for row in customers.collect()} == {
+        1: (1, 1, 2 * 10**14, 2 * 10**14), 2: (1, 1, money("-995.01"), 0), 3: (1, 1, None, None), None: (1, 2, 20, 20),
+    }
+
+
 def test_a_named_view_with_text_ids_is_published_and_served(spark, tmp_path):
     rows = [line(1, 0, 0, city=city) for city in ("A-10", "A-9", "a-1", "A-")]
     named = lines_frame(spark, rows).withColumns({"order_id": F.col("city"), "customer_id": F.expr("left(city, 1)")})
