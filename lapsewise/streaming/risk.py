stream_risk_refresh: look up only what a batch does not already tell

Symptom: To find the analysis date and the changed customers' names and places, each batch read the stored customers twice more and shuffled most of the history, texts included.
Evidence: the profiler, 4,089,236 lines, before: 33,083,787 rows read, 768 MB of shuffle written (86 MB for that lookup) and 13 MB broadcast; its event log has 34 scans, 58 stages and at most 139 MB in a task.
Fix: Both lookups start from the changed customers' last order days. The others are searched for the date only if those days fall short of the stored one; days after it skip the history, which is narrowed to the wanted customers before it meets the changed orders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 1086 s, shuffle 5.91 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.78 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6466 -> 4938 s, shuffle 66.02 -> 46.94 GB, spill 0.00 -> 0.00 GB, read 22.69 -> 22.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1285 -> 1273 s, shuffle 5.83 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.67 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise import policy
+from lapsewise.operators.changes import change_lines
 from lapsewise.operators.customers import (
     LIFETIME_COLUMNS,
     PERIOD_COUNTS,
@@ -23,6 +24,7 @@ from lapsewise.operators.risk import DETAIL_COLUMNS, INDICATOR_COLUMNS, scored_c
 from lapsewise.operators.skew import heavy_keys, lookup_join
 from lapsewise.operators.summaries import kpi_summary, segment_summary
 from lapsewise.publishing import TablePublisher
+from lapsewise.schemas import LINE_COLUMNS
 from lapsewise.session import in_parallel
 from lapsewise.sources.batches import KeyedTable
 from lapsewise.sources.storage import child, materialize
@@ -61,23 +63,49 @@ class RiskTable:
         touched, _, their_days = self.days.update(events, batch)
 
         kept_columns = [name for name in self.table.schema.names if name in _UNDATED_COLUMNS]
-        before = self.table.read(batch - 1).selectExpr(*kept_columns)
-        lines = self.book.lines(batch)
-        heavy = heavy_keys(before, ["customer_id"], weight="line_count")
-        theirs = _with_profiles(materialize(lifetime_from_days(their_days)), lines, heavy).selectExpr(*kept_columns)
+        before = self.table.read(batch - 1)
+        untouched = before.selectExpr(*kept_columns).join(touched, "customer_id", "anti")
+        lifetimes = materialize(lifetime_from_days(their_days))
+        previous_date, last_days = in_parallel(
+            before.sparkSession, partial(_scored_on, before), partial(_last_days, lifetimes)
+        )
+        today = max(last_days, default=None)
+        # Nobody else has ordered after the previous date, so the others matter only if the touched fall short of it.
+        if previous_date and (today is None or today < previous_date):
+            today = max(filter(None, (today, _last_day(untouched))), default=None)
 
-        after = before.join(touched, "customer_id", "anti").unionByName(theirs)
-        previous_date, today = in_parallel(lines.sparkSession, *(partial(_last_day, rows) for rows in (before, after)))
+        heavy = heavy_keys(before, ["customer_id"], weight="line_count")
+        last_lines = self._lines_of_last_days(lifetimes, last_days, previous_date, heavy, batch)
+        theirs = _with_profiles(lifetimes, last_lines).selectExpr(*kept_columns)
+        lines = self.book.lines(batch)
         if today == previous_date:
             their_lines = lookup_join(lines, touched, "customer_id", ["order_id"], heavy)
             self.table.replace(_rescored(theirs, their_lines, today), batch, cleared=touched)
         else:
-            self.table.overwrite(_rescored(after, lines, today), batch)
+            self.table.overwrite(_rescored(untouched.unionByName(theirs), lines, today), batch)
 
     def result(self) -> DataFrame:
         """One row per customer who has a line."""
         return self.table.read().drop("line_count")
 
+    def _lines_of_last_days(
+        self, customers: DataFrame, last_days: list[date], previous_date: date | None, heavy: DataFrame, batch: int
+    ) -> DataFrame:
+        """Lines that stand after ``batch``, among them all those of each of the ``customers``' last order day.
+
+        The history is narrowed to these customers before it meets the changed orders, so that join gets few lines.
+        Days after ``previous_date`` are not looked up in it at all, since only this batch has lines on them.
+        """
+        old_days = [day for day in last_days if previous_date and day <= previous_date]
+        last_orders = customers.select("customer_id", "last_order_date").where(F.col("last_order_date").isin(old_days))
+        dated = self.book.history.where(F.col("order_date").isin(old_days))
+        theirs = lookup_join(dated, last_orders, "customer_id", ["order_id"], heavy)
+        changes = self.book.changes.read(batch)
+        # An outer join, because Spark would run an anti join first, on the whole history.
+        matched = theirs.alias("line").join(changes.alias("change"), F.expr("line.order_id = change.order_id"), "left")
+        unchanged = matched.where("change.order_id IS NULL AND line.order_date = last_order_date").select("line.*")
+        return unchanged.select(*LINE_COLUMNS).union(change_lines(changes).where(F.col("order_date").isin(last_days)))
+
 
 class RiskDashboard(RiskTable):
     """The dashboard's customer table, with the KPI row and the segment summary beside it."""
@@ -100,14 +128,20 @@ class RiskDashboard(RiskTable):
         self.publisher.publish(kpi_summary=kpi_summary(detail), segment_summary=segment_summary(detail))
 
 
-def _with_profiles(customers: DataFrame, lines: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Add names and places to stored ``customers``, from the lines of their last order days alone."""
-    last_orders = customers.select("customer_id", "last_order_date")
-    # The calendar bounds the set of days.
-    last_days = last_orders.agg(F.collect_set("last_order_date")).first()[0]
-    dated = lines.where(F.col("order_date").isin(last_days))
-    theirs = lookup_join(dated, last_orders, "customer_id", ["order_id"], heavy).where("order_date = last_order_date")
-    return customers.join(latest_profile(theirs), "customer_id", "left")
+def _with_profiles(customers: DataFrame, last_lines: DataFrame) -> DataFrame:
+    """Add names and places to ``customers``, from the lines of their last order days alone."""
+    return customers.join(latest_profile(last_lines), "customer_id", "left")
+
+
+def _scored_on(customers: DataFrame) -> date | None:
+    """The analysis date of a stored table. All its rows share it, so one of them tells."""
+    row = customers.select("analysis_date").dropna().first()
+    return row.analysis_date if row else None
+
+
+def _last_days(customers: DataFrame) -> list[date]:
+    """The distinct last order days, which the calendar bounds."""
+    return customers.agg(F.collect_set("last_order_date")).first()[0]
 
 
 def _last_day(customers: DataFrame) -> date | None:

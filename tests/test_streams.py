@@ -10,7 +10,7 @@ import lapsewise
 from lapsewise.plans.catalog import JOBS
 from lapsewise.plans.sql import statement
 from lapsewise.sources.tables import read_lines
-from lapsewise.streaming import runner
+from lapsewise.streaming import risk, runner
 from lapsewise.streaming.alerts import InactivityAlerts, WinbackAlerts
 from lapsewise.streaming.conversions import HOUR, orders_in_reach
 from lapsewise.streaming.landing import FileLanding
@@ -196,6 +196,38 @@ def test_a_risk_batch_makes_no_unpruned_pass_over_the_history(spark, small_dir,
     assert scans and all(re.search(pruning, scan) for scan in scans)
 
 
+def test_orders_on_a_new_day_need_no_search_for_profiles_or_for_the_date(
+    spark, small_dir, tmp_path, written_plans, monkeypatch
+):
+    job = RiskTable(read_lines(spark, small_dir), str(tmp_path))
+    monkeypatch.setattr(risk, "_last_day", lambda customers: pytest.fail("searched all customers for the date"))
+
+    job.process(feed_frame(spark, [event(1, "placed", 1, order=5, customer=5, age=-2000)]), 1)
+
+    [recent_scan] = [step for step in written_plans[-1].splitlines() if "order_lines.parquet" in step]
+    assert "customer_name" not in recent_scan
+
+
+def test_profiles_follow_cancelled_moved_repeated_and_nameless_lines(spark, tmp_path):
+    kept = [
+        *[line(1, 1, 300, name=None, city=None)] * 2, line(1, 1, 300, name=None, city="Port"),
+        line(2, 30, 50, city="Hill"), line(3, 4, 50, city="Dale"), line(4, 6, 70, name="Bo"), line(None, 8, 20),
+    ]
+    job = RiskDashboard(lines_frame(spark, [*kept, line(1, 2, 0), line(4, 7, 10)]), str(tmp_path))
+    events = [
+        event(1, "cancelled", 1, order=2), event(2, "placed", 1, 20, customer=2, age=50),
+        event(3, "placed", 1, 21, customer=3, age=50), event(4, "amended", 1, 7, customer=4, age=300),
+    ]
+
+    job.process(feed_frame(spark, events * 2), 1)
+
+    rebuilt = lapsewise.customer_detail(lines_frame(spark, [*kept, line(2, 20, 50), line(3, 21, 50), line(4, 7, 300)]))
+    shown = ("customer_id", "customer_name", "city", "analysis_date", "last_order_date", "lifetime_sales")
+    assert_same_rows(job.result().select(*shown).collect(), rebuilt.select(*shown).collect())
+    cities = dict(job.result().select("customer_id", "city").collect())
+    assert cities == {1: "Port", 2: "Hill", 3: "Town", 4: "Town", None: None}
+
+
 def test_lifetime_measures_follow_orders_that_span_days_or_take_the_last_amount_away(spark, tmp_path):
     kept = [line(1, 1, 50, sales=None, profit=None), line(2, 3, 95), line(2, 3, 85), line(3, 5, 0)]
     cancelled = [line(1, 2, 300), line(1, 2, 50), line(1, 2, 10, city="Port"), line(2, 2, 85)]
