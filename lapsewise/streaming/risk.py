incremental_risk_refresh: take the first analysis date from the ledger

Symptom: The first load read the order history four times, once only to find its last day, which the ledger of customer days already holds.
Evidence: the profiler, 4,089,236 lines, before: 31,774,609 rows read and 709 MB of shuffle written; its event log has 29 scans, 49 stages and at most 139 MB in a task.
Fix: Store the ledger first and score the history as of its last day. A history with undated lines is scored as before, since a stated day would leave them out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1494 -> 1404 s, shuffle 6.18 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.53 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8115 -> 6031 s, shuffle 67.71 -> 48.63 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 21.18 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1482 -> 1427 s, shuffle 6.08 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -16,6 +16,7 @@ from lapsewise.operators.customers import (
     PROFILE_COLUMNS,
     additive_days,
     customer_totals,
+    latest_date,
     latest_profile,
     lifetime_from_days,
     with_dated_measures,
@@ -50,13 +51,13 @@ class RiskTable:
     columns: Sequence[str] = INDICATOR_COLUMNS
 
     def __init__(self, history: DataFrame, folder: str):
-        initial = scored_customers(history, counts_needed=True).selectExpr(*self.columns, "line_count")
         self.folder = folder
         self.book = OrderBook(history, folder)
         self.days = CustomerLedger(self.book, child(folder, "customer_days"), "order_date", additive_days)
-        self.table = KeyedTable(history.sparkSession, child(folder, "customer_risk"), initial.schema, ["customer_id"])
+        schema = self._scored_history().schema
+        self.table = KeyedTable(history.sparkSession, child(folder, "customer_risk"), schema, ["customer_id"])
         if self.table.last_batch() is None:
-            in_parallel(history.sparkSession, self.days.load, partial(self.table.overwrite, initial, 0))
+            self.table.overwrite(self._scored_history(as_of=_closing_date(self.days.load())), 0)
 
     def process(self, events: DataFrame, batch: int) -> None:
         """Apply a batch of feed events and bring the risk table up to date."""
@@ -88,6 +89,9 @@ class RiskTable:
         """One row per customer who has a line."""
         return self.table.read().drop("line_count")
 
+    def _scored_history(self, as_of: date | None = None) -> DataFrame:
+        return scored_customers(self.book.history, as_of, counts_needed=True).selectExpr(*self.columns, "line_count")
+
     def _lines_of_last_days(
         self, customers: DataFrame, last_days: list[date], previous_date: date | None, heavy: DataFrame, batch: int
     ) -> DataFrame:
@@ -133,6 +137,17 @@ def _with_profiles(customers: DataFrame, last_lines: DataFrame) -> DataFrame:
     return customers.join(latest_profile(last_lines), "customer_id", "left")
 
 
+def _closing_date(days: DataFrame) -> date | None:
+    """The last day of a stored ledger, which saves a pass over the lines behind it.
+
+    ``None`` if a line has no date, because scoring as of a stated day would leave that line out.
+    """
+    undated = days.agg(F.bool_or(F.isnull("order_date"))).scalar()
+    # Spark answers both subqueries from one scan.
+    last_day, any_undated = days.sparkSession.range(1, numPartitions=1).select(latest_date(days), undated).first()
+    return None if any_undated else last_day
+
+
 def _scored_on(customers: DataFrame) -> date | None:
     """The analysis date of a stored table. All its rows share it, so one of them tells."""
     row = customers.select("analysis_date").dropna().first()

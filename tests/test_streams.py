@@ -18,7 +18,7 @@ from lapsewise.streaming.months import MonthlyKpiTable, RetentionTable
 from lapsewise.streaming.orders import OrderBook, OrderTable
 from lapsewise.streaming.risk import RiskDashboard, RiskTable
 from tests import awkward_data
-from tests.building import event, feed_frame, line, lines_frame
+from tests.building import event, feed_frame, line, lines_frame, money
 from tests.comparing import assert_matches_statement, assert_same_rows, run_sql
 
 STREAMED_TABLES = ("order_feed", "order_files", "campaign_contacts")
@@ -185,6 +185,23 @@ def test_a_retried_restatement_reports_its_changed_months_again(spark, awkward_d
     assert_matches_statement(changes, "restate_monthly_kpis", awkward_dir)
 
 
+def test_the_first_risk_load_does_not_search_the_history_for_its_last_day(spark, small_dir, tmp_path, written_plans):
+    RiskTable(read_lines(spark, small_dir), str(tmp_path))
+
+    scans = [step for plan in written_plans for step in plan.splitlines() if "order_lines.parquet" in step]
+    assert len(scans) == 3 and all("customer_id" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("undated", [[], [(1, None, 5, None, money(7), *(None,) * 5), (4, None, 6, *(None,) * 7)]])
+def test_the_first_risk_load_keeps_repeated_and_incomplete_lines(spark, tmp_path, undated):
+    rows = [*[line(1, 1, 40)] * 2, line(2, None, 100, sales=None, name=None), line(None, 3, 0), *undated]
+    history = lines_frame(spark, rows)
+
+    job = RiskTable(history, str(tmp_path))
+
+    assert_same_rows(job.result().collect(), lapsewise.risk_indicators(history).collect())
+
+
 def test_a_risk_batch_makes_no_unpruned_pass_over_the_history(spark, small_dir, tmp_path, written_plans):
     job = RiskTable(read_lines(spark, small_dir), str(tmp_path))
     written_plans.clear()
